@@ -11,11 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from cratehouse.models.cells import Cells
 from cratehouse.models.sound_space import point_matrix, sound_points, squared_distances
 from cratehouse.operators.ranking import uniform_draw
 from cratehouse.runtime import materialize, ship_with_tasks
+from cratehouse.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema
 
 ship_with_tasks(__name__)
 
@@ -24,8 +27,10 @@ MIN_CELL_POINTS, CELL_POINTS, LEAF_POINTS = 2_000, 200_000, 256
 MAX_CELLS, SAMPLE_PER_CELL, MIN_SAMPLE = 2**17, 32, 4096
 VISITS_PER_BLOCK = 4096
 
-NEIGHBORS = "neighbors array<struct<distance: double, neighbor_id: string, same_genre: boolean>>"
-PLACED = f"track_id string, genre string, point array<double>, hash long, cell long, {NEIGHBORS}"
+NEIGHBORS = schema(track_id=TEXT, neighbors=ArrayType(schema(distance=DOUBLE, neighbor_id=TEXT, same_genre=BOOLEAN)))
+AT_HOME = schema(
+    NEIGHBORS, genre=TEXT, point=ArrayType(DOUBLE), hash=LONG, cell=LONG, reach=DOUBLE, other_cells=ArrayType(LONG)
+)
 
 
 def similar_tracks(tracks: DataFrame, k: int = 5, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -44,15 +49,15 @@ def similar_tracks(tracks: DataFrame, k: int = 5, cell_points: int = CELL_POINTS
         return _search_away(visitors, residents, k)
 
     by_cell = points.withColumn("cell", F.arrow_udf(locate, "long")("point", "hash")).groupBy("cell")
-    at_home = materialize(by_cell.applyInArrow(search_home, f"{PLACED}, reach double, other_cells array<long>"))
+    at_home = materialize(by_cell.applyInArrow(search_home, AT_HOME))
 
     visitors = at_home.select(*points.columns, "reach", F.explode("other_cells").alias("cell"))
     residents = at_home.select(*[F.col(name).alias(name) for name in (*points.columns, "cell")])
     visits = visitors.groupBy("cell").cogroup(residents.groupBy("cell"))
-    away = visits.applyInArrow(search_away, f"track_id string, {NEIGHBORS}")
+    away = visits.applyInArrow(search_away, NEIGHBORS)
 
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k).alias("neighbors")
-    merged = at_home.select(*away.columns).union(away).groupBy("track_id").agg(nearest)
+    merged = at_home.select(*NEIGHBORS.names).union(away).groupBy("track_id").agg(nearest)
     ranked = merged.select("track_id", F.posexplode("neighbors").alias("index", "neighbor"))
     position = (F.col("index") + 1).alias("position")
     return ranked.select("track_id", position, "neighbor.neighbor_id", "neighbor.distance", "neighbor.same_genre")
@@ -81,7 +86,7 @@ def _search_home(residents: pa.Table, cells: Cells, k: int) -> pa.Table:
     rows, other_cells = cells.others_within(points, reach)
     to_visit = _lists(np.bincount(rows, minlength=len(points)), pa.array(other_cells[np.argsort(rows)]))
     added = {"neighbors": _describe(residents, residents, found), "reach": reach, "other_cells": to_visit}
-    return pa.table(dict(zip(residents.column_names, residents.columns)) | added)
+    return pa.table(dict(zip(residents.column_names, residents.columns)) | added, to_arrow_schema(AT_HOME))
 
 
 def _search_away(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:

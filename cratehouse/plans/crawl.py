@@ -1,5 +1,6 @@
 """Calling the artist and feature services for a catalogue, a share per run, and landing every response."""
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from cratehouse.operators.responses import lookup_outcomes, resolved_items
 from cratehouse.schemas import REQUEST_KEYS
 from cratehouse.sources import files
 from cratehouse.sources.inputs import input_path, read_input
-from cratehouse.sources.services import MAX_ATTEMPTS, Service, fetch
+from cratehouse.sources.services import MAX_ATTEMPTS, HttpGet, Service, fetch
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,19 @@ class Crawl:
     artists_per_run: int | None = worklists.ARTISTS_PER_RUN
     batches_per_run: int | None = math.ceil(worklists.TRACKS_PER_RUN / worklists.IDS_PER_REQUEST)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Crawl":
+        """A crawl over HTTP from a JSON object with this class's fields and an optional ``user_agent``.
+
+        Each endpoint is an object with a ``url`` that holds ``{key}``, and any other fields of a ``Service``.
+        """
+        settings = json.loads(text)
+        user_agent = settings.pop("user_agent", HttpGet.user_agent)
+        for endpoint in ("artist_search", "track_resolution", "feature_detail"):
+            transport = HttpGet(settings[endpoint].pop("url"), user_agent)
+            settings[endpoint] = Service(transport, **settings[endpoint])
+        return cls(**settings)
+
     def search_artists(self, records: DataFrame, logs: str) -> None:
         """Search the registry for the artists of the raw records."""
         _land(worklists.artist_names(records), self.artist_search, logs, "artist_searches", self.artists_per_run)

@@ -72,7 +72,8 @@ class Lakehouse:
 
     def is_done(self, stage: str) -> bool:
         """Whether a stage has finished since it, or a stage before it, last started."""
-        return files.read_text(self.spark, self._progress(stage)) == "done"
+        marker = self._progress(stage)
+        return files.exists(self.spark, marker) and files.read_text(self.spark, marker) == "done"
 
     def _progress(self, stage: str) -> str:
         return self.path(f"progress/{stage}")

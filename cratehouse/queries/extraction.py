@@ -47,7 +47,7 @@ WITH kinds AS (
     FROM raw_tracks UNPIVOT INCLUDE NULLS (value FOR column_name IN ({for_each('"{0}"', CATALOG_FIELDS)}))
 ), counts AS (
     SELECT column_name, {for_each("count(*) FILTER (kind = '{0}') AS n_{0}", ("null", "integer", "decimal", "text"))}
-    FROM kinds GROUP BY column_name
+    FROM unnest({list(CATALOG_FIELDS)}) AS fields(column_name) LEFT JOIN kinds USING (column_name) GROUP BY column_name
 )
 SELECT column_name,
     if(n_text > 0 OR n_integer + n_decimal = 0, 'string', if(n_decimal > 0, 'double', 'bigint')) AS inferred_type,

@@ -34,11 +34,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of one small UTF-8 file, or ``None`` if it is missing."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        raise FileNotFoundError(f"There is no file at {path}.")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

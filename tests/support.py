@@ -4,9 +4,13 @@ import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cratehouse import schemas
@@ -15,6 +19,9 @@ from cratehouse.sources.inputs import INPUT_SCHEMAS, input_path
 
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
+# Makes small tables take the paths of large ones: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -37,6 +44,21 @@ def tracks(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, schemas.MATCHED_TRACKS, *numbered)
 
 
+def write_inputs(folder: Path, tables: dict[str, list[dict]], part: int = 0) -> str:
+    """Add one Parquet file to each of the named input tables in a folder; a running stream sees it only whole."""
+    for name, rows in tables.items():
+        table = Path(input_path(str(folder), name))
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[name])), table / "_landing")
+        (table / "_landing").rename(table / f"{part}.parquet")
+    return str(folder)
+
+
+def file_times(folder: str) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
