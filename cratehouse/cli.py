@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _extract(house: Lakehouse, args: Namespace) -> None:
     """Land the catalogue CSV as bronze and run the chosen lookups."""
-    log.info("Extracted: %s", extract(house, args.csv, _lookups(house, args), **_csv_options(args)))
+    log.info("Extracted: %s", extract(house, args.csv, _lookups(house, args), args.delimiter))
 
 
 def _transform(house: Lakehouse, args: Namespace) -> DataFrame:
@@ -61,7 +61,7 @@ def _load(house: Lakehouse, args: Namespace) -> DataFrame:
 
 def _all(house: Lakehouse, args: Namespace) -> None:
     """Extract, transform and load."""
-    run_all(house, args.csv, args.lookup, args.run_date, _lookups(house, args), **_csv_options(args))
+    run_all(house, args.csv, args.lookup, args.run_date, _lookups(house, args), args.delimiter)
 
 
 def _resume(house: Lakehouse, args: Namespace) -> None:
@@ -71,12 +71,12 @@ def _resume(house: Lakehouse, args: Namespace) -> None:
 
 def _sample(house: Lakehouse, args: Namespace) -> None:
     """Copy the first records of the CSV to samples/catalog, for trial runs."""
-    export_sample(read_catalog(house.spark, args.csv, **_csv_options(args)), house.path("samples/catalog"), args.rows)
+    export_sample(read_catalog(house.spark, args.csv, args.delimiter), house.path("samples/catalog"), args.rows)
 
 
 def _backfill(house: Lakehouse, args: Namespace) -> None:
     """Replace one decade of bronze from a corrected CSV."""
-    increments.backfill_decade(house, args.decade, read_catalog(house.spark, args.csv, **_csv_options(args)))
+    increments.backfill_decade(house, args.decade, read_catalog(house.spark, args.csv, args.delimiter))
 
 
 def _deliver(house: Lakehouse, args: Namespace) -> None:
@@ -103,10 +103,6 @@ def _dashboard(house: Lakehouse, args: Namespace) -> DataFrame:
     return getattr(dashboard.Dashboard(house.star()), args.question)(**options)
 
 
-def _csv_options(args: Namespace) -> dict:
-    return {"delimiter": args.delimiter, "multiline": not args.single_line}
-
-
 def _lookups(house: Lakehouse, args: Namespace) -> Lookups:
     crawl = Crawl.from_json(files.read_text(house.spark, args.services)) if args.services else None
     return Lookups(args.artist_origins, args.live_features, args.request_logs, crawl)
@@ -127,7 +123,6 @@ def _parser() -> argparse.ArgumentParser:
     csv, lookups, lookup, dated, inputs = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     csv.add_argument("csv", help="the catalogue: a CSV file, folder or glob")
     csv.add_argument("--delimiter", default=",")
-    csv.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
     lookups.add_argument("--artist-origins", action="store_true", help="run the artist lookup")
     lookups.add_argument("--live-features", action="store_true", help="run the feature lookup")
     lookups.add_argument("--request-logs", help="the folder of the landed request logs (default: raw/requests)")

@@ -4,21 +4,24 @@ Spark's ``from_csv`` quietly repairs stray and unclosed quotes, so it can't tell
 All quantifiers here are possessive: matching takes linear time and no stack, however long a field is.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:"{QUOTED_CONTENT}"|[^",\r\n]*+)'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def is_record(line: Column, n_fields: int) -> Column:
-    """Whether a line is one well-formed comma-separated record of exactly ``n_fields`` fields; false for null."""
-    return line.isNotNull() & line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{n_fields - 1}}}+\z")
+def is_record(line: Column, n_fields: int, delimiter: str = ",") -> Column:
+    """Whether a line is one well-formed record of exactly ``n_fields`` fields; false for null."""
+    separator = re.escape(delimiter)
+    field = rf'(?:{QUOTED_FIELD}|[^"{separator}\r\n]*+)'
+    return line.isNotNull() & line.rlike(rf"\A{field}(?:{separator}{field}){{{n_fields - 1}}}+\z")
 
 
 def split_record(line: Column) -> Column:
-    """The unquoted fields of a well-formed record."""
-    spelled_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({FIELD}),"), 1)
+    """The unquoted fields of a well-formed, comma-separated record."""
+    spelled_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"), 1)
     return F.when(line.contains('"'), F.transform(spelled_fields, _unquote)).otherwise(F.split(line, ","))
 
 

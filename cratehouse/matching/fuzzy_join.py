@@ -1,125 +1,130 @@
 """The best token-set match of each record in another table, found without comparing all pairs.
 
-Records meet through signatures made from their words, ordered from the rarest to the most frequent:
+Two kinds of blocking propose candidates, which are then scored exactly:
 
-* A rare word is a signature by itself, so any two records that share one are compared.
-* Common words would make huge blocks, so they sign in pairs. Two records meet on a pair only if it is *leading* in
-  one of them: the rarer words that it skips are short enough to lose without falling below the score. This is prefix
-  filtering (Chaudhuri et al., 2006), and finds the records that mostly lie within one another.
-* A record with at most one rare word also signs with its two rarest words less one letter, which finds typos.
+* Records that share a *rare* word meet on that word. Such blocks are small by definition, and bit masks rule out
+  most of their pairs inside the join without losing a match.
+* Blocks of *common* words would be huge, so records that share only those meet on finer signatures; see
+  :mod:`cratehouse.matching.signatures`.
 
-Indexed records with the same signature and the same words after it contain the same things, so they stand in for one
-another. That keeps the candidates per record few even when one artist has a third of all tracks.
-
-Every reported score is exact. A match can be missed only if the two share no rare word, and either differ by several
-typos or have so many common words that the shared ones lie more than ``PAIR_REACH`` places apart.
+A match can be missed only if the two records share no rare word, and either differ by several typos or have so many
+common words that the shared ones lie far apart in frequency.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.matching.scoring import score_pairs, text_length
+from cratehouse.matching.scoring import droppable_length, score_pairs, spare_characters, text_length
+from cratehouse.matching.signatures import signatures
 from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.ranking import best_per_key
-from cratehouse.runtime import concurrently, materialize
+from cratehouse.operators.reshaping import union_all
+from cratehouse.runtime import materialize
 
 MIN_SCORE = 90
-PAIR_REACH = 12
+RARE_UP_TO = 2000
 
 
 def best_matches(
-    probes: DataFrame, index: DataFrame, *, rare_up_to: int, max_gap: int = 0, min_score: float = MIN_SCORE
+    probes: DataFrame, index: DataFrame, *, max_gap: int = 0, min_score: float = MIN_SCORE, rare_up_to: int = RARE_UP_TO
 ) -> DataFrame:
     """For each probe with a match in ``index``: its ``id``, the best ``match_id``, their ``score`` and ``gap``.
 
     Both tables have a unique ``id``, sorted distinct ``words`` and an integer ``measure``, such as a duration, in
-    which a match may differ by at most ``max_gap``. A word is rare if at most ``rare_up_to`` indexed records have it.
+    which a match may differ by at most ``max_gap``. A word is rare if at most ``rare_up_to`` records have it.
     """
-    probes, index = concurrently(probes.sparkSession, lambda: _stored(probes), lambda: _stored(index))
-    frequencies = index.select(F.explode("words").alias("word")).groupBy("word").count()
+    # Both sides are stored as one table, which fixes the compact numbers that travel in place of the records.
+    sides = union_all([probes, index.withColumnRenamed("id", "match_id")])
+    added = {"number": F.monotonically_increasing_id(), "is_probe": F.isnotnull("id")}
+    records = materialize(sides.withColumns({**added, "measure": F.col("measure").cast("long")}))
+    frequencies = records.select(F.explode("words").alias("word")).groupBy("word").count()
     common_words = materialize(frequencies.where(F.col("count") > rare_up_to))
 
-    asked = _signatures(_rarest_first(probes, common_words), min_score)
-    offered = _signatures(_rarest_first(index, common_words), min_score)
-    candidates = _candidates(asked, offered, max_gap)
-
-    matches = index.toDF(*[f"match_{name}" for name in index.columns])
-    pairs = lookup_join(candidates, matches, ["match_number"], spread_by=["number"], how="inner").join(probes, "number")
-    scored = score_pairs(pairs, "words", "match_words", min_score)
-    found = scored.select("id", "match_id", "score", F.abs(F.col("measure") - F.col("match_measure")).alias("gap"))
-    return best_per_key(found, ["id"], [F.desc("score"), "gap", "match_id"])
-
-
-def _stored(records: DataFrame) -> DataFrame:
-    """The records with a compact ``number`` to travel in place of their id; storing them keeps it stable."""
-    number = F.monotonically_increasing_id().alias("number")
-    return materialize(records.select("id", "words", F.col("measure").cast("long"), number))
-
-
-def _rarest_first(records: DataFrame, common_words: DataFrame) -> DataFrame:
-    """Each record's words by ascending frequency, and ``n_rare``, how many of them are rare."""
-    words = records.select("number", "measure", F.explode("words").alias("word"))
-    counted = lookup_join(words, common_words, ["word"], spread_by=["number"])
-    return counted.groupBy("number", "measure").agg(
-        F.sort_array(F.collect_list(F.struct("count", "word"))).word.alias("words"),
-        F.count_if(F.isnull("count")).alias("n_rare"),
-    )
-
-
-def _signatures(records: DataFrame, min_score: float) -> DataFrame:
-    """One row per record and ``signature``, with whether it ``leads`` and a hash of ``kin`` that can stand in."""
-    words, n_rare, length = F.col("words"), F.col("n_rare"), F.col("length")
-    slack = length * (200 - 2 * min_score) / (200 - min_score)
-    nothing = F.lit("")
-
-    def signature(word: Column, partner: Column, leads: Column = F.lit(True), kin: Column = F.col("whole")) -> Column:
-        either_order = F.xxhash64(F.least(word, partner), F.greatest(word, partner))
-        return F.struct(either_order.alias("signature"), leads.alias("leads"), kin.alias("kin"))
-
-    def containing(word: Column, partner: Column, kept: Column) -> Column:
-        leads = length - text_length(kept) <= slack
-        return signature(word, partner, leads, kin=F.xxhash64(kept, F.when(leads, length)))
-
-    def of_word(word: Column, place: Column) -> Column:
-        def with_partner(partner: Column, step: Column) -> Column:
-            return containing(word, partner, F.concat(F.array(word), F.slice(words, place + step + 2, F.size(words))))
-
-        pairs = F.transform(F.slice(words, place + 2, PAIR_REACH), with_partner)
-        alone = F.array(containing(word, nothing, F.array(word)))
-        return F.when(place < n_rare, F.array(signature(word, nothing))).otherwise(F.concat(alone, pairs))
-
-    def misspelt(word: Column, partner: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(word) + 1)
-        return F.transform(places, lambda place: signature(F.overlay(word, nothing, place, 1), F.upper(partner)))
-
-    # Partners are raised to upper case, and a lone word gets a dash, to keep typo signatures apart from the others.
-    first, second = words[0], F.coalesce(F.get(words, 1), F.lit("-"))
-    run_together = signature(F.array_join(F.sort_array(words), ""), F.lit("-"))
-    groups = F.array(
-        F.flatten(F.transform(words, of_word)),
-        F.when(n_rare <= 1, misspelt(first, second)),
-        F.when((n_rare == 0) & (F.size(words) > 1), misspelt(second, first)),
-        F.array(run_together),
-    )
-    described = records.withColumns({"length": text_length(words), "whole": F.xxhash64(words)})
-    return described.select("number", "measure", F.inline(F.flatten(F.array_compact(groups))))
-
-
-def _candidates(asked: DataFrame, offered: DataFrame, max_gap: int) -> DataFrame:
-    """The distinct ``number`` and ``match_number`` of records that meet on a signature within the allowed gap.
-
-    Measures are cut into cells as wide as a probe's window, so the window covers an end of each cell that it touches.
-    If any of a cell's stand-ins lies in the window, then so does the lowest or the highest, and those two suffice.
-    """
-    measure, width = F.col("measure"), 2 * max_gap + 1
-    lowest = F.struct(F.min_by("number", measure).alias("match_number"), F.min(measure).alias("match_measure"))
-    highest = F.struct(F.max_by("number", measure).alias("match_number"), F.max(measure).alias("match_measure"))
-    kin = offered.groupBy("signature", F.floor(measure / width).alias("cell"), "kin", "leads")
-    ends = kin.agg(F.when(F.count("*") > 1, F.array(lowest, highest)).otherwise(F.array(lowest)).alias("ends"))
-    stand_ins = ends.select("signature", "cell", F.col("leads").alias("match_leads"), F.inline("ends"))
-
-    cells = F.sequence(F.floor((measure - max_gap) / width), F.floor((measure + max_gap) / width))
+    asked, offered = _sides(_rare_words(records, common_words, min_score))
+    by_word = _meet(asked, offered, max_gap).where(_masks_allow_match(min_score))
+    asked, offered = _sides(signatures(records, common_words, min_score))
+    by_signature = _meet(asked, _stand_ins(offered, max_gap), max_gap).where(F.col("leads") | F.col("match_leads"))
+    numbers = ("number", "match_number")
+    candidates = by_word.select(*numbers).union(by_signature.select(*numbers)).distinct()
+
+    asked, offered = _sides(records)
+    matches = _as_matches(offered.select("number", F.col("match_id").alias("id"), "words", "measure"))
+    pairs = lookup_join(materialize(candidates), matches, ["match_number"], spread_by=["number"], how="inner")
+    scored = score_pairs(pairs.join(asked.drop("match_id"), "number"), "words", "match_words", min_score)
+    return best_per_key(scored.select("id", "match_id", "score", _gap()), ["id"], [F.desc("score"), "gap", "match_id"])
+
+
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("is_probe"), rows.where("NOT is_probe")
+
+
+def _as_matches(indexed: DataFrame) -> DataFrame:
+    return indexed.toDF(*[f"match_{name}" for name in indexed.columns])
+
+
+def _gap() -> Column:
+    return F.abs(F.col("measure") - F.col("match_measure")).alias("gap")
+
+
+def _cell(measure: Column, max_gap: int) -> Column:
+    """Measures are cut into cells as wide as a probe's window, which so covers an end of at most two of them."""
+    return F.floor(measure / (2 * max_gap + 1))
+
+
+def _meet(asked: DataFrame, offered: DataFrame, max_gap: int) -> DataFrame:
+    """The probe rows and index rows with the same ``block`` whose measures are close enough."""
+    cells = F.sequence(_cell(F.col("measure") - max_gap, max_gap), _cell(F.col("measure") + max_gap, max_gap))
+    same_block = (F.col("block") == F.col("match_block")) & (F.col("cell") == _cell(F.col("match_measure"), max_gap))
     # Spark takes exploded rows to be as small as their source, and might broadcast them without the hint.
-    met = asked.withColumn("cell", F.explode(cells)).join(stand_ins.hint("merge"), ["signature", "cell"])
-    close = met.where((F.col("leads") | F.col("match_leads")) & (F.abs(measure - F.col("match_measure")) <= max_gap))
-    return materialize(close.select("number", "match_number").distinct())
+    met = asked.withColumn("cell", F.explode(cells)).join(_as_matches(offered).hint("merge"), same_block)
+    return met.where(_gap() <= max_gap)
+
+
+def _rare_words(records: DataFrame, common_words: DataFrame, min_score: float) -> DataFrame:
+    """One row per record and rare word, as its ``block``, with the record's length and three 64-bit masks."""
+    words, length, no_bits = F.col("words"), F.col("length"), F.lit(0).cast("long")
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", no_bits + 1, place)
+
+    def mask(some_words: Column) -> Column:
+        return F.aggregate(some_words, no_bits, lambda bits, word: bits.bitwiseOR(bit(F.hash(word))))
+
+    letters = F.split(F.array_join(words, " "), "")
+    masks = {
+        "all_words": mask(words),
+        "long_words": mask(F.filter(words, lambda word: F.length(word) + 1 > droppable_length(length, min_score))),
+        "odd_letters": F.aggregate(letters, no_bits, lambda bits, letter: bits.bitwiseXOR(bit(F.ascii(letter)))),
+    }
+    described = records.withColumn("length", text_length(words)).withColumns(masks)
+    counted = lookup_join(described.withColumn("word", F.explode(words)), common_words, ["word"], spread_by=["number"])
+    rare = counted.where(F.isnull("count"))
+    return rare.select("number", "is_probe", "measure", F.xxhash64("word").alias("block"), length, *masks)
+
+
+def _masks_allow_match(min_score: float) -> Column:
+    """False only for pairs that can't reach the score.
+
+    To lie mostly within the other, a record must share every word that is too long to drop. To be nearly the same
+    text, the two can't have more letters in unequal numbers than they have characters to spare.
+    """
+
+    def covered(long_words: str, by: str) -> Column:
+        return F.col(long_words).bitwiseAND(F.bitwise_not(by)) == 0
+
+    length, other_length = F.col("length"), F.col("match_length")
+    unequal_letters = F.bit_count(F.col("odd_letters").bitwiseXOR(F.col("match_odd_letters")))
+    spare = spare_characters(length + other_length, min_score)
+    alike = (unequal_letters <= spare) & (F.abs(length - other_length) <= spare)
+    return covered("long_words", by="match_all_words") | covered("match_long_words", by="all_words") | alike
+
+
+def _stand_ins(offered: DataFrame, max_gap: int) -> DataFrame:
+    """At most two of the indexed records that share a block, a cell and their ``kin``, and so can replace one another.
+
+    If any of them lies in a probe's window, then so does the one with the lowest or the one with the highest measure.
+    """
+    record = F.struct("measure", "number")
+    kin = offered.groupBy("block", _cell(F.col("measure"), max_gap), "kin", "leads")
+    ends = kin.agg(F.array_distinct(F.array(F.min(record), F.max(record))).alias("ends"))
+    return ends.select("block", "leads", F.inline("ends"))

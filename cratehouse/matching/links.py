@@ -12,10 +12,6 @@ from cratehouse.runtime import materialize
 
 MAX_DURATION_GAP_MS = 3000
 
-# Up to how many records may have a word for it to be a block by itself. Durations thin out the blocks of tracks.
-RARE_AMONG_ARTISTS = 20
-RARE_AMONG_TRACKS = 100
-
 
 def match_artists(tracks: DataFrame, origins: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """For each artist key that the origins lack, the best similar ``lookup_key`` with its score and country."""
@@ -26,7 +22,7 @@ def match_artists(tracks: DataFrame, origins: DataFrame, min_score: float = MIN_
 
     keys = with_artist_key(tracks.select("artist_name").distinct()).select("artist_key").distinct()
     open_keys = keys.join(origins, "artist_key", "left_anti")
-    matches = best_matches(records(open_keys), records(origins), rare_up_to=RARE_AMONG_ARTISTS, min_score=min_score)
+    matches = best_matches(records(open_keys), records(origins), min_score=min_score)
     countries = origins.select(F.col("artist_key").alias("match_id"), "country")
     placed = lookup_join(materialize(matches), countries, ["match_id"], spread_by=["id"])
     return placed.select(F.col("id").alias("artist_key"), F.col("match_id").alias("lookup_key"), "score", "country")
@@ -38,7 +34,7 @@ def match_entries(
     """For each entry that has one, the track whose artist and title score best among those of about its duration."""
     probes = _songs(entries.select("entry_id", F.get("artists", 0), "title", "duration_ms"))
     index = _songs(tracks.select("track_id", "artist_name", "track_name", "duration_ms"))
-    matches = best_matches(probes, index, rare_up_to=RARE_AMONG_TRACKS, max_gap=max_gap_ms, min_score=min_score)
+    matches = best_matches(probes, index, max_gap=max_gap_ms, min_score=min_score)
     return matches.withColumn("gap", F.col("gap").cast("int")).toDF("entry_id", "track_id", "score", "duration_gap_ms")
 
 

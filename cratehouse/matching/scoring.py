@@ -8,41 +8,54 @@ C starts both A and B, so its two pairings need only lengths, and the third need
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
+from cratehouse.functions.evaluation import once
 from cratehouse.runtime import ship_with_tasks
+from cratehouse.schemas import INT, TEXT, schema
 
 ship_with_tasks(__name__)
 
+PARTS = schema(length=INT, rest=TEXT, other_length=INT, other_rest=TEXT)
+
 
 def text_length(words: Column) -> Column:
     """The length of words joined by single spaces."""
     return F.length(F.array_join(words, " "))
 
 
+def droppable_length(length: Column, min_score: float) -> Column:
+    """How many characters of a text may be missing from another that holds all its other words."""
+    return length * (200 - 2 * min_score) / (200 - min_score)
+
+
+def spare_characters(summed_length: Column, min_score: float) -> Column:
+    """How many characters of two texts together may lie outside their longest common subsequence."""
+    return summed_length * (100 - min_score) / 100
+
+
 def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) -> DataFrame:
     """The rows whose two columns of sorted distinct words score at least ``min_score``, with that ``score``.
 
     Python is needed only for the subsequence, and sees only the pairs that bounds on the JVM can't rule out.
     """
-    parts = {
-        "_shared": text_length(F.array_intersect(one, other)),
-        "_shorter": F.least(text_length(F.col(one)), text_length(F.col(other))),
-        "_both": text_length(F.col(one)) + text_length(F.col(other)),
-        "_rest": F.array_join(F.array_except(one, other), " "),
-        "_other_rest": F.array_join(F.array_except(other, one), " "),
-    }
-    shared, shorter, both, rest, other_rest = map(F.col, parts)
+    def text(words: str, others: str) -> list[Column]:
+        return [text_length(F.col(words)), F.array_join(F.array_except(words, others), " ")]
+
+    parts = F.struct(*text(one, other), *text(other, one)).cast(PARTS)
+    length, rest, other_length, other_rest = (F.col("_parts")[name] for name in PARTS.names)
+    both, shorter = length + other_length, F.least(length, other_length)
+    # The shared words and, unless they are all of one side, the space after them.
+    common_start = shorter - F.least(F.length(rest), F.length(other_rest))
+    shared = F.when(common_start == shorter, shorter).otherwise(F.greatest(common_start - 1, F.lit(0)))
     by_containment = 200.0 * shared / (shared + shorter)
 
     # The characters outside the subsequence are at least as many as the gap in length, and as the edit distance.
-    spare = both * (100 - min_score) / 100
-    may_be_close = (both - 2 * shorter <= spare) & (F.levenshtein(rest, other_rest) <= spare)
-    promising = pairs.withColumns(parts).where((by_containment >= min_score) | may_be_close)
+    spare = spare_characters(both, min_score)
+    may_be_close = (F.abs(length - other_length) <= spare) & (F.levenshtein(rest, other_rest) <= spare)
+    promising = pairs.withColumn("_parts", once(parts)).where((by_containment >= min_score) | may_be_close)
 
-    common_start = shorter - F.least(F.length(rest), F.length(other_rest))
     # Marked as non-deterministic only so that Spark doesn't evaluate it again for the filter below.
-    subsequence = F.arrow_udf(_subsequence_lengths, IntegerType()).asNondeterministic()(rest, other_rest)
+    subsequence = F.arrow_udf(_subsequence_lengths, INT).asNondeterministic()(rest, other_rest)
     score = F.greatest(by_containment, 200.0 * (common_start + subsequence) / both)
     return promising.select(*pairs.columns, score.alias("score")).where(F.col("score") >= min_score)
 

@@ -18,7 +18,7 @@ from cratehouse.models.cells import Cells
 from cratehouse.models.sound_space import point_matrix, sound_points, squared_distances
 from cratehouse.operators.ranking import uniform_draw
 from cratehouse.runtime import materialize, ship_with_tasks
-from cratehouse.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema
+from cratehouse.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,7 @@ VISITS_PER_BLOCK = 4096
 
 NEIGHBORS = schema(track_id=TEXT, neighbors=ArrayType(schema(distance=DOUBLE, neighbor_id=TEXT, same_genre=BOOLEAN)))
 AT_HOME = schema(
-    NEIGHBORS, genre=TEXT, point=ArrayType(DOUBLE), hash=LONG, cell=LONG, reach=DOUBLE, other_cells=ArrayType(LONG)
+    NEIGHBORS, genre=TEXT, point=ArrayType(DOUBLE), hash=LONG, cell=INT, reach=DOUBLE, other_cells=ArrayType(INT)
 )
 
 
@@ -40,7 +40,7 @@ def similar_tracks(tracks: DataFrame, k: int = 5, cell_points: int = CELL_POINTS
     cells = _plan_cells(points, n, cell_points)
 
     def locate(point: pa.Array, hashes: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(_untied(point, hashes)))
+        return pa.array(cells.locate(_untied(point, hashes)), pa.int32())
 
     def search_home(residents: pa.Table) -> pa.Table:
         return _search_home(residents, cells, k)
@@ -48,7 +48,9 @@ def similar_tracks(tracks: DataFrame, k: int = 5, cell_points: int = CELL_POINTS
     def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _search_away(visitors, residents, k)
 
-    by_cell = points.withColumn("cell", F.arrow_udf(locate, "long")("point", "hash")).groupBy("cell")
+    # One task per cell; hashing so few keys would give some tasks several cells and others none.
+    located = points.withColumn("cell", F.arrow_udf(locate, INT)("point", "hash"))
+    by_cell = located.repartitionById(len(cells.cuts), "cell").groupBy("cell")
     at_home = materialize(by_cell.applyInArrow(search_home, AT_HOME))
 
     visitors = at_home.select(*points.columns, "reach", F.explode("other_cells").alias("cell"))

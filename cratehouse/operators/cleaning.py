@@ -1,6 +1,7 @@
 """From raw catalogue records, whose fields are text, to typed tracks with one row per id."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,13 @@ def typed_tracks(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Unreadable numbers become null. Numbers that are merely out of range stay, for the quality checks to report.
     """
-    return records.select(
+    return records.select(*_silver_columns(), *keep)
+
+
+@cache
+def _silver_columns() -> tuple[Column | str, ...]:
+    """Built once per process, as every expression takes many calls to the JVM."""
+    return (
         "track_id",
         "track_name",
         "artist_name",
@@ -37,7 +44,6 @@ def typed_tracks(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "genre",
         *[parse_number(F.col(feature)).alias(feature) for feature in FEATURES],
         integer_field("duration_ms"),
-        *keep,
     )
 
 

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     levels = []
     for sweep in count():
-        chunks = edges.toDF("one", "other").hint("rebalance", "other")
+        # Sorting makes a retried task cut the same chunks, whose votes then agree with those already fetched.
+        chunks = edges.toDF("one", "other").hint("rebalance", "other").sortWithinPartitions("other", "one")
         priorities = {f"{end}_priority": F.xxhash64(F.lit(sweep), end) for end in chunks.columns}
         contract = partial(_contract_chunks, edges_per_chunk)
         votes = chunks.withColumns(priorities).mapInArrow(contract, "node string, leader string, priority long")

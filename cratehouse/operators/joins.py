@@ -10,7 +10,7 @@ from cratehouse.runtime import local_frame
 from cratehouse.schemas import INT, LONG, schema
 
 SAMPLED_SHARE = 0.01
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -21,6 +21,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     how: str = "left",
+    keys_like: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, with the result of a plain left or inner join.
@@ -29,8 +30,11 @@ def lookup_join(
     the limit, the rows of each hot key, null included, are dealt out to several salts by a hash of ``spread_by``,
     and only those keys' lookup rows are repeated for each salt. Adaptive skew handling can't be relied on here: Spark
     skips it when the lookup is the result of an aggregation on the join key, as most lookups are.
+
+    Hot keys are found in a sample of ``rows``, or of ``keys_like`` if that has much the same keys and is cheaper.
     """
-    hot_keys = [] if _fits_broadcast(lookup) or _fits_broadcast(rows) else _hot_keys(rows, on, rows_per_salt)
+    is_small = _fits_broadcast(lookup) or _fits_broadcast(rows)
+    hot_keys = [] if is_small else _hot_keys(rows if keys_like is None else keys_like, on, rows_per_salt)
     if not hot_keys:
         return rows.join(lookup, list(on), how)
 

@@ -6,12 +6,13 @@ a retried task can't move a row to another range. Only one row per range, that i
 """
 
 import json
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratehouse.operators.ranking import Columns
-from cratehouse.runtime import materialize
+from cratehouse.runtime import materialize_measured
 
 # monotonically_increasing_id counts the rows of a partition, from 0, in its lower 33 bits.
 ROW_IN_PARTITION_MASK = 2**33 - 1
@@ -20,24 +21,23 @@ ROW_IN_PARTITION_MASK = 2**33 - 1
 def number_rows(rows: DataFrame, order: Columns, name: str, after: int = 0) -> DataFrame:
     """Put a column in front that counts from ``after + 1`` without gaps, in the given order."""
     index = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK)
-    ranged = materialize(rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_index": index}))
-    number = _size_of_earlier_ranges(ranged, F.count("*")) + F.col("_index") + (after + 1)
-    return ranged.select(number.alias(name), *rows.columns)
+    ranged, rows_before = _store_ranges(rows.orderBy(*order).withColumn("_index", index), F.count("*"))
+    return ranged.select((rows_before + F.col("_index") + (after + 1)).alias(name), *rows.columns)
 
 
 def running_total(rows: DataFrame, order: Columns, weight: str, name: str) -> DataFrame:
     """Add the sum of the integer ``weight`` over each row and all before it; ``order`` must tell all rows apart."""
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged, weight_before = _store_ranges(rows.repartitionByRange(*order), F.sum(weight))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = _size_of_earlier_ranges(ranged, F.sum(weight)) + F.sum(weight).over(so_far)
-    return ranged.select(*rows.columns, running.alias(name))
+    return ranged.select(*rows.columns, (weight_before + F.sum(weight).over(so_far)).alias(name))
 
 
-def _size_of_earlier_ranges(ranged: DataFrame, size: Column) -> Column:
-    offsets, passed = {}, 0
-    for range_id, range_size in sorted(ranged.groupBy("_range").agg(size).collect()):
-        offsets[range_id] = passed
-        passed += range_size
-    by_range = [offsets.get(range_id) for range_id in range(max(offsets, default=0) + 1)]
+def _store_ranges(ranged: DataFrame, size: Column) -> tuple[DataFrame, Column]:
+    """The rows as stored with their ``_range``, and an expression for the summed ``size`` of all earlier ranges."""
+    tagged = ranged.withColumn("_range", F.spark_partition_id())
+    stored, measured = materialize_measured(tagged, F.max("_range").alias("last"))
+    last = measured["last"] or 0
+    sizes = dict(stored.groupBy("_range").agg(size).collect()) if last else {}
+    offsets = list(accumulate((sizes.get(earlier, 0) for earlier in range(last)), initial=0))
     # As JSON the list reaches the JVM in one call, however long it is, and is folded into a constant there.
-    return F.get(F.from_json(F.lit(json.dumps(by_range)), "array<long>"), "_range")
+    return stored, F.get(F.from_json(F.lit(json.dumps(offsets)), "array<long>"), "_range")

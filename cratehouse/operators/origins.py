@@ -42,9 +42,12 @@ def collapse_lookup(lookup: DataFrame) -> DataFrame:
     return with_artist_key(lookup).groupBy("artist_key").agg(*[F.min(name).alias(name) for name in ORIGIN_COLUMNS])
 
 
-def attach_origins(tracks: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every track with the country, registry id and area of its artist key, and the ``match_method``."""
-    joined = lookup_join(tracks, origins, ["artist_key"], spread_by=["track_id"])
+def attach_origins(tracks: DataFrame, origins: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """Every track with the country, registry id and area of its artist key, and the ``match_method``.
+
+    If the tracks aren't stored, pass the typed ``listings`` behind them, which show the hot artists without a shuffle.
+    """
+    joined = lookup_join(tracks, origins, ["artist_key"], spread_by=["track_id"], keys_like=listings)
     method = F.when(has_place(), BY_ARTIST_KEY).otherwise(NO_MATCH)
     return joined.select(*tracks.columns, *ORIGIN_COLUMNS, method.alias("match_method"))
 
@@ -55,7 +58,8 @@ def rematch_lead_artists(tracks: DataFrame, origins: DataFrame) -> DataFrame:
     lead_key = lead_artist_key(F.col("artist_key")).alias("lead_key")
     credits = tracks.select("track_id", "artist_key", lead_key)
     with_own = lookup_join(credits, places, ["artist_key"], spread_by=["track_id"])
-    with_both = lookup_join(with_own, places.toDF("lead_key", "lead"), ["lead_key"], spread_by=["track_id"])
+    lead_places = places.toDF("lead_key", "lead")
+    with_both = lookup_join(with_own, lead_places, ["lead_key"], spread_by=["track_id"], keys_like=credits)
     place = F.coalesce("own", "lead")
     method = F.when(F.isnotnull("own"), BY_ARTIST_KEY).when(F.isnotnull("lead"), BY_LEAD_KEY).otherwise(NO_MATCH)
     return with_both.select(

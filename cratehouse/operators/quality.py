@@ -11,6 +11,8 @@ from cratehouse.operators.reshaping import side_by_side, union_all
 from cratehouse.operators.star import FACT_DIMENSIONS, Star
 from cratehouse.schemas import UNIT_FEATURES, VALID_RANGES
 
+PROFILED_COLUMNS = ("track_id", "year", "genre", "country", *VALID_RANGES)
+
 # The load measures that must be 0, with what each one counts.
 BLOCKING_LOAD_MEASURES = {
     "duplicate_track_sk": "duplicate track keys",

@@ -44,7 +44,7 @@ def artist_origins(records: DataFrame, searches: DataFrame) -> DataFrame:
     hits = as_elements(F.try_variant_get(parse_document(F.col("body")), "$['artist-list']", "variant"))
     first_hits = answers.select("artist_name", F.explode(F.slice(hits, 1, 1)).alias("hit"))
     members = [text_at(F.col("hit"), path).alias(name) for name, path in HIT_MEMBERS.items()]
-    return first_hits.select("artist_name", *members)
+    return first_hits.where(as_members(F.col("hit")).isNotNull()).select("artist_name", *members)
 
 
 def resolved_items(resolutions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cratehouse.functions.predicates import all_of
 from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.numbering import number_rows
 from cratehouse.operators.origins import ORIGIN_COLUMNS, has_place
-from cratehouse.schemas import FACT_TRACK, FEATURES
+from cratehouse.schemas import DIM_ARTIST, FACT_TRACK, FEATURES
 
 
 class Dimension(NamedTuple):
@@ -52,19 +52,18 @@ def region_members(placed: DataFrame) -> DataFrame:
     return placed.where(has_place()).select("country", "area").toDF(*REGION.natural_key).distinct()
 
 
-def distinct_artists(matched: DataFrame) -> DataFrame:
+def artist_members(matched: DataFrame) -> DataFrame:
     """One row per artist key with one of its spellings and its origin."""
     attributes = [F.min(name).alias(name) for name in ("artist_name", *ORIGIN_COLUMNS)]
     return matched.where(F.isnotnull("artist_key")).groupBy("artist_key").agg(*attributes)
 
 
-def artist_members(artists: DataFrame, dim_region: DataFrame) -> DataFrame:
-    """Distinct artists with the key of their region, found even if the country or the area is missing."""
+def link_regions(artists: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """Numbered artists with their region's key in place of country and area, even if one of the two is missing."""
     # Structs compare field by field with null equal to null, which keeps this a plain equi-join.
     regions = dim_region.select(F.struct(*REGION.natural_key).alias("place"), "region_sk")
     placed = artists.withColumn("place", F.struct("country", "area").cast(regions.schema["place"].dataType))
-    linked = lookup_join(placed, regions, ["place"], spread_by=["artist_key"])
-    return linked.select("artist_key", "artist_name", "mb_artist_mbid", "region_sk")
+    return lookup_join(placed, regions, ["place"], spread_by=["artist_sk"]).select(*DIM_ARTIST.names)
 
 
 def number_members(members: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
@@ -144,10 +143,11 @@ class Star(NamedTuple):
 
     def flattened(self) -> DataFrame:
         """All six tables joined back into one row per track; a null foreign key gives null attributes."""
-        tracks = self.fact_track.join(self.fact_track_popularity, "track_sk", "left")
+        tracks = self.fact_track
         for dimension in (*FACT_DIMENSIONS, REGION):
             members = getattr(self, dimension.table)
             tracks = lookup_join(tracks, members, [dimension.surrogate_key], spread_by=["track_sk"])
+        tracks = tracks.join(self.fact_track_popularity, "track_sk", "left")
         attributes = ("artist_key", "country_code", "area_name", "genre_name", "year", "decade")
         measures = ("spotify_popularity", "snapshot_date", *FEATURES, "duration_ms", "match_method")
         return tracks.select("track_sk", "title", *attributes, *measures)

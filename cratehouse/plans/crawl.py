@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from cratehouse.operators import worklists
 from cratehouse.operators.responses import lookup_outcomes, resolved_items
+from cratehouse.runtime import materialize_measured
 from cratehouse.schemas import REQUEST_KEYS
 from cratehouse.sources import files
 from cratehouse.sources.inputs import input_path, read_input
 from cratehouse.sources.services import MAX_ATTEMPTS, HttpGet, Service, fetch
 
+# A long crawl is landed in shifts of about this length, so that a stop loses only the responses of the current one.
+SECONDS_PER_COMMIT = 900
+
 
 @dataclass(frozen=True)
 class Crawl:
@@ -66,4 +70,9 @@ def _land(keys: DataFrame, service: Service, logs: str, log_name: str, allowance
         worklist = known.where(F.col("outcome") == "retry").withColumn("attempts_left", attempts_left)
     if allowance is not None:
         worklist = worklist.orderBy(key).limit(allowance)
-    fetch(worklist, key, service).write.mode("append").parquet(log_path)
+
+    worklist, measured = materialize_measured(worklist, F.count("*").alias("n"))
+    n_shifts = max(math.ceil(measured["n"] / service.requests_per_second / SECONDS_PER_COMMIT), 1)
+    for shift in range(n_shifts):
+        share = worklist.where(F.pmod(F.xxhash64(key), n_shifts) == shift)
+        fetch(share, key, service).write.mode("append").parquet(log_path)

@@ -18,11 +18,11 @@ def run_all(
     lookup_path: str | None = None,
     run_date: date | None = None,
     lookups: Lookups = NO_LOOKUPS,
-    **csv_options,
+    delimiter: str = ",",
 ) -> None:
     """Extract, transform and load, each from the files of the stage before. An error ends the run at once."""
     run_date = run_date or date.today()
-    extract(house, catalog_csv, lookups, **csv_options)
+    extract(house, catalog_csv, lookups, delimiter)
     transform(house, lookup_path, run_date)
     load(house, run_date)
 

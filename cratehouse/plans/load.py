@@ -59,20 +59,21 @@ def _publish(
 ) -> None:
     """Write the dimensions and then the facts, side by side where one doesn't depend on another."""
 
-    def dimension(kind: star.Dimension, members: DataFrame) -> DataFrame:
-        write(kind.table, number(members, kind))
-        return house.gold[kind.table].read()
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        write(name, rows)
+        return house.gold[name].read()
 
-    def regions_then_artists() -> DataFrame:
-        dim_region = dimension(star.REGION, star.region_members(matched))
-        return dimension(star.ARTIST, star.artist_members(star.distinct_artists(matched), dim_region))
+    def dimension(kind: star.Dimension, members: DataFrame) -> DataFrame:
+        return stored(kind.table, number(members, kind))
 
-    dim_artist, dim_genre, dim_time = concurrently(
+    artists, dim_region, dim_genre, dim_time = concurrently(
         house.spark,
-        regions_then_artists,
+        lambda: number(star.artist_members(matched), star.ARTIST),
+        lambda: dimension(star.REGION, star.region_members(matched)),
         lambda: dimension(star.GENRE, star.genre_members(matched)),
         lambda: dimension(star.TIME, star.time_members(matched)),
     )
+    dim_artist = stored(star.ARTIST.table, star.link_regions(artists, dim_region))
     concurrently(
         house.spark,
         lambda: write("fact_track", star.track_fact(matched, dim_artist, dim_genre, dim_time)),

@@ -146,7 +146,7 @@ FROM (
     SELECT artist_name, json_extract(document, '$."artist-list"[0]') AS hit
     FROM ({_LATEST_DOCUMENTS_SQL.format(log="artist_searches", key="artist_name")})
 )
-WHERE hit IS NOT NULL AND artist_name IN (SELECT artist_name FROM raw_tracks)"""
+WHERE json_type(hit) = 'OBJECT' AND artist_name IN (SELECT artist_name FROM raw_tracks)"""
 
 
 def resolve_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse.operators import audits, merges
 from cratehouse.operators.deliveries import parse_records
+from cratehouse.operators.origins import attach_origins
 from cratehouse.operators.reshaping import overlay
 from cratehouse.operators.responses import artist_origins
 from cratehouse.plans import increments
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.plans.load import extend_warehouse
 from cratehouse.plans.transform import store_tracks
 from cratehouse.queries.extraction import ARTIST_ORIGINS_SQL, DELIVERED_RECORDS_SQL
 from cratehouse.queries.layers import (
@@ -54,9 +56,9 @@ MERGED_TRACKS_SQL = f"{WITH_MERGED_SQL} SELECT * FROM merged"
 def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and popularity of both stored facts after the deliveries have gone into the warehouse."""
     house = warehouse_in(spark, data_dir)
-    house.tracks.replace(house.tracks_matched.read())
-    deliveries = read_input(spark, data_dir, "csv_deliveries")
-    increments.apply_deliveries(house, deliveries, origins_in(spark, data_dir), RUN_DATE)
+    delivered = parse_records(read_input(spark, data_dir, "csv_deliveries"))
+    changes = merges.delivered_changes(house.tracks_matched.read(), delivered)
+    extend_warehouse(house, materialize(attach_origins(changes, origins_in(spark, data_dir))), RUN_DATE)
     facts = house.gold["fact_track"].read().join(house.gold["fact_track_popularity"].read(), "track_sk")
     return facts.select("track_sk", "artist_sk", "genre_sk", "time_sk", "spotify_popularity", "match_method")
 

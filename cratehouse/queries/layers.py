@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratehouse.operators.cleaning import clean_tracks
+from cratehouse.operators.cleaning import clean_tracks, typed_tracks
 from cratehouse.operators.origins import attach_origins, collapse_lookup
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.load import build_warehouse
@@ -27,7 +27,8 @@ def origins_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean tracks with their origins."""
-    return attach_origins(tracks_in(spark, data_dir), origins_in(spark, data_dir))
+    records = read_input(spark, data_dir, "raw_tracks")
+    return attach_origins(clean_tracks(records), origins_in(spark, data_dir), listings=typed_tracks(records))
 
 
 def warehouse_in(spark: SparkSession, data_dir: str) -> Lakehouse:

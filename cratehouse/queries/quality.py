@@ -6,6 +6,7 @@ from cratehouse.operators import audits, quality
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.transform import check_quality
 from cratehouse.queries.layers import RUN_DATE, WITH_MATCHED_SQL, WITH_TRACKS_SQL, for_each, matched_in, tracks_in
+from cratehouse.runtime import materialize
 from cratehouse.schemas import UNIT_FEATURES
 from cratehouse.sources.inputs import read_input
 
@@ -15,7 +16,8 @@ BAD_FEATURES_SQL = for_each("{0} NOT BETWEEN 0 AND 1", UNIT_FEATURES, " OR ")
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the matched tracks, once they have passed the gate on track ids and the report is written."""
-    return check_quality(Lakehouse.scratch(spark), matched_in(spark, data_dir), RUN_DATE)
+    profiled = materialize(matched_in(spark, data_dir).select(*quality.PROFILED_COLUMNS))
+    return check_quality(Lakehouse.scratch(spark), profiled, RUN_DATE)
 
 
 QUALITY_METRICS_SQL = f"""{WITH_MATCHED_SQL}

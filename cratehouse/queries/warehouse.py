@@ -16,7 +16,6 @@ from cratehouse.queries.layers import (
     tracks_in,
     warehouse_in,
 )
-from cratehouse.runtime import materialize
 from cratehouse.schemas import FEATURES
 
 
@@ -46,9 +45,8 @@ DIM_REGION_SQL = f"{WITH_DIMENSIONS_SQL} SELECT * FROM dim_region"
 
 def dim_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension: one row per artist key, linked to its region."""
-    artists = materialize(star.distinct_artists(matched_in(spark, data_dir)))
-    regions = star.number_members(star.region_members(artists), star.REGION)
-    return star.number_members(star.artist_members(artists, regions), star.ARTIST)
+    artists = star.number_members(star.artist_members(matched_in(spark, data_dir)), star.ARTIST)
+    return star.link_regions(artists, star.number_members(star.region_members(artists), star.REGION))
 
 
 DIM_ARTIST_SQL = f"{WITH_DIMENSIONS_SQL} SELECT * FROM dim_artist"
@@ -99,16 +97,25 @@ SELECT {for_each("(SELECT count(*) FROM dim_{0}) AS dim_{0}_rows", ("artist", "g
     count(*) - count(genre) AS null_genre_sk, true AS passed
 FROM tracks"""
 
+# The facts are summed per artist before they meet the artists, so a catch-all credit doesn't skew that join.
 GENRES_BY_COUNTRY_AND_DECADE = """
-SELECT country_code, genre_name, decade, count(*) AS n_tracks, count(DISTINCT artist_sk) AS n_artists,
-    avg(spotify_popularity) AS mean_popularity, avg(energy) AS mean_energy
-FROM fact_track
+WITH per_artist AS (
+    SELECT artist_sk, genre_sk, decade, count(*) AS n_tracks, sum(energy) AS energy, count(energy) AS n_energy,
+        sum(spotify_popularity) AS popularity, count(spotify_popularity) AS n_popularity
+    FROM fact_track
+    JOIN fact_track_popularity USING (track_sk)
+    JOIN dim_time USING (time_sk)
+    WHERE decade IS NOT NULL
+    GROUP BY artist_sk, genre_sk, decade
+)
+SELECT country_code, genre_name, decade, sum(n_tracks) AS n_tracks, count(*) AS n_artists,
+    try_divide(sum(popularity), sum(n_popularity)) AS mean_popularity,
+    try_divide(sum(energy), sum(n_energy)) AS mean_energy
+FROM per_artist
 JOIN dim_artist USING (artist_sk)
 JOIN dim_region USING (region_sk)
 JOIN dim_genre USING (genre_sk)
-JOIN dim_time USING (time_sk)
-JOIN fact_track_popularity USING (track_sk)
-WHERE country_code IS NOT NULL AND decade IS NOT NULL
+WHERE country_code IS NOT NULL
 GROUP BY country_code, genre_name, decade"""
 
 

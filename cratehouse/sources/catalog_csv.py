@@ -1,35 +1,59 @@
 """The catalogue as headered UTF-8 CSV, whose first, unnamed column is the record's running number."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cratehouse import schemas
+from cratehouse.schemas import CATALOG_FIELDS, LONG, RAW_TRACKS, TEXT, schema
 from cratehouse.sources import files
+from cratehouse.sources.large_csv import record_texts
+
+log = logging.getLogger(__name__)
 
 # Spark reads a quoted empty field as null unless null has a spelling of its own. This one is a Unicode noncharacter,
 # which no interchanged text holds, so only fields that are really missing become null.
 NULL_SPELLING = "\uffff"
 
+# Splitting costs a second scan, which pays once a single task would need many seconds for a file.
+SPLIT_ABOVE_BYTES = 256 * 2**20
+RECORDS_PER_FILE = 250_000
+
 
-def read_catalog(spark: SparkSession, path: str, *, delimiter: str = ",", multiline: bool = True) -> DataFrame:
+def read_catalog(
+    spark: SparkSession, path: str, delimiter: str = ",", split_above_bytes: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """The records of a CSV file, folder or glob, with ``row_idx`` as a number and every other field as exact text.
 
-    Fields may hold line breaks, and so Spark reads each file in one task. For very large single files without such
-    fields, ``multiline=False`` lets it split them.
+    Fields are found by their names in the header, which all files must share; one that it lacks is null. They may hold
+    line breaks. Small files are read by one task each, and larger ones are split among many.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no catalogue CSV at {path}.")
-    return spark.read.schema(schemas.RAW_TRACKS).csv(
-        path, header=True, sep=delimiter, escape='"', multiLine=multiline, nullValue=NULL_SPELLING
-    )
-
-
-def write_catalog(records: DataFrame, folder: str) -> None:
+    options = {"sep": delimiter, "escape": '"', "nullValue": NULL_SPELLING}
+    _, *names = spark.read.options(**options).csv(path, header=True).columns or [""]
+    if "track_id" not in names:
+        raise ValueError(f"The header of {path} names no track_id after the running number; is the delimiter right?")
+
+    in_file = schema(row_idx=LONG, **dict.fromkeys(names, TEXT))
+    records = spark.read.schema(in_file).options(**options).csv(path, header=True, multiLine=True)
+    if not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above_bytes).isEmpty():
+        if (texts := record_texts(spark, path, len(in_file), delimiter)) is None:
+            log.warning("The quoting in %s is ambiguous, so each file is read by a single task.", path)
+        else:
+            records = texts.select(F.from_csv("record", in_file.toDDL(), options).alias("fields")).select("fields.*")
+    lacking = {name: F.lit(None).cast(TEXT) for name in CATALOG_FIELDS if name not in names}
+    return records.withColumns(lacking).select(*RAW_TRACKS.names)
+
+
+def write_catalog(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write raw records so that :func:`read_catalog` gives them back unchanged, replacing earlier output."""
-    records.select(*schemas.RAW_TRACKS.names).withColumnRenamed("row_idx", "").write.csv(
+    writer = records.select(*RAW_TRACKS.names).withColumnRenamed("row_idx", "").write
+    writer.option("maxRecordsPerFile", records_per_file).csv(
         folder, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def export_sample(records: DataFrame, folder: str, n: int = 1000) -> None:
     """Write the first ``n`` records in file order as a single CSV file in ``folder``, for trial runs."""
-    write_catalog(records.orderBy("row_idx").limit(n).coalesce(1), folder)
+    write_catalog(records.orderBy("row_idx").limit(n).coalesce(1), folder, records_per_file=n)

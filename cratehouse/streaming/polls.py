@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.statistics import total
 from cratehouse.operators.popularity import valid_polls
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.runtime import materialize
 from cratehouse.schemas import DATE, LONG, TEXT, schema
 from cratehouse.streaming.jobs import StreamJob, add_to_totals, stage_batch, start
 
@@ -20,9 +21,10 @@ def follow_genre_popularity(
 
     Lateness is read from each poll's own two times and not from a watermark, so it doesn't depend on the batches.
     Polls are summed per track and day before they meet the tracks, so a much-polled track doesn't skew the join.
+    The tracks' genres are read once, when the job starts.
     """
     totals = house.keyed_table("gold/genre_popularity", DAY_TOTALS, "day", "genre")
-    genres = tracks.where(F.isnotnull("genre")).select("track_id", "genre")
+    genres = materialize(tracks.where(F.isnotnull("genre")).select("track_id", "genre"))
     is_late = F.col("received_at") - F.col("polled_at") > F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:

@@ -14,8 +14,9 @@ from cratehouse.operators.merges import changed_rows, is_better_listing
 from cratehouse.operators.origins import attach_origins
 from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.runtime import materialize
 from cratehouse.schemas import DOUBLE, INT, LONG, MATCHED_TRACKS, TEXT, schema
-from cratehouse.streaming.jobs import StreamJob, add_to_totals, stage_batch, start
+from cratehouse.streaming.jobs import StreamJob, add_to_totals, start
 
 LIVE_TRACKS = schema(MATCHED_TRACKS, row_idx=LONG)
 TREND_TRACKS = schema(track_id=TEXT, row_idx=LONG, popularity=INT, year=INT, **dict.fromkeys(TREND_FEATURES, DOUBLE))
@@ -33,13 +34,13 @@ LARGEST_RETRACTION = 1e4
 def maintain_matched_tracks(
     house: Lakehouse, records: DataFrame, origins: DataFrame, interval: str | None = None
 ) -> StreamJob:
-    """Keep ``silver/live_tracks`` equal to the matched tracks of all records so far."""
+    """Keep ``silver/live_tracks`` equal to the matched tracks of all records so far, under the origins at the start."""
     table = house.keyed_table("silver/live_tracks", LIVE_TRACKS, "track_id")
+    origins = materialize(origins)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = stage_batch(house, "live_tracks", _best_of(batch))
         stored = table.read_or_empty().select("track_id", "popularity", "row_idx")
-        matched = attach_origins(incoming, origins)
+        matched = attach_origins(_best_of(batch), origins, listings=typed_tracks(batch))
         table.upsert(changed_rows(stored, matched, "track_id", is_better_listing).drop("previous"), batch_id)
 
     query = start(house, "live_tracks", records.writeStream.foreachBatch(merge_batch), interval)
@@ -52,7 +53,7 @@ def maintain_yearly_trend(house: Lakehouse, records: DataFrame, interval: str |
     totals = house.keyed_table("gold/yearly_totals", YEAR_TOTALS, "year")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = stage_batch(house, "yearly_trend", _best_of(batch).select(*TREND_TRACKS.names))
+        incoming = _best_of(batch).select(*TREND_TRACKS.names)
         # The change set keeps each displaced row, so a replayed batch retracts the same values again.
         changes = tracks.upsert(changed_rows(tracks.read_or_empty(), incoming, "track_id", is_better_listing), batch_id)
         displaced = changes.select("previous.*")

@@ -93,7 +93,8 @@ def test_each_run_extends_the_lookups_without_asking_twice(spark, house, tmp_pat
     assert [read_input(spark, house.request_logs, log).count() for log in logs] == [3, 1, 3]
 
 
-def test_a_resumed_crawl_uses_only_the_attempts_that_are_left(spark, tmp_path):
+def test_a_resumed_crawl_uses_only_the_attempts_that_are_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cratehouse.plans.crawl.SECONDS_PER_COMMIT", 1e-6)
     earlier = [("A", 503), ("A", 429), ("B", 404)]
     log = [
         {"request_id": number, "artist_name": name, "fetched_at": NIGHT, "http_status": status}

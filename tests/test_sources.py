@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratehouse.runtime import collect_bounded, local_frame, materialize, scratch_folder
-from cratehouse.schemas import ARTIST_LOOKUP, INT, TEXT, schema
+from cratehouse.schemas import ARTIST_LOOKUP, CATALOG_FIELDS, INT, TEXT, schema
 from cratehouse.sources.catalog_csv import export_sample, read_catalog, write_catalog
 from cratehouse.sources.inputs import read_input
 from cratehouse.sources.json_lines import read_json_lines, read_optional_json_lines, write_json_lines
@@ -28,10 +28,31 @@ def test_csv_keeps_every_field_exactly(spark, odd_dir, tmp_path):
     assert rows_of(read_catalog(spark, str(tmp_path))) == rows_of(records)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_from_another_tool(spark, tmp_path, multiline):
-    (tmp_path / "a.csv").write_bytes(';artist_name;track_name;track_id\r\n7;"Zoë; ""Z""";"";\r\n'.encode())
-    records = read_catalog(spark, f"{tmp_path}/*.csv", delimiter=";", multiline=multiline)
+@pytest.mark.parametrize("split_bytes", ["200", "5000"])
+def test_large_files_are_split_even_inside_quoted_line_breaks(spark, odd_dir, tmp_path, split_bytes):
+    spanning = [{"track_name": title} for title in ("a\n\nb\n", '"\n""\n"', "x" * 900 + "\n" + "y" * 900)]
+    records = read_input(spark, odd_dir, "raw_tracks").union(raw_tracks(spark, *spanning))
+    write_catalog(records.repartition(3), str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}):
+        read = read_catalog(spark, str(tmp_path), split_above_bytes=0)
+        assert read.select(F.spark_partition_id()).distinct().count() > 10
+        assert rows_of(read) == rows_of(records)
+
+
+# Made-up lines that mislead a count of quotes: stray quotes, and a whole record inside a quoted field.
+@pytest.mark.parametrize("titles", [['12" mix', '7" mix'], ['"a\n' + "," * 19 + '\nb"', "c"]])
+def test_ambiguous_quoting_is_read_from_the_start(spark, tmp_path, caplog, titles):
+    lines = [f"{index},Orb,{title}" + "," * 17 for index, title in enumerate(titles, 1)]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(["", *CATALOG_FIELDS]), *lines]))
+    records = read_catalog(spark, str(tmp_path), split_above_bytes=0)
+    assert rows_of(records, "row_idx", "track_name") == [(n, title.strip('"')) for n, title in enumerate(titles, 1)]
+    assert "ambiguous" in caplog.text
+
+
+@pytest.mark.parametrize("split_above_bytes", [0, 2**20])
+def test_csv_with_another_dialect_and_other_columns(spark, tmp_path, split_above_bytes):
+    (tmp_path / "a.csv").write_bytes(';track_id;a.b;artist_name;track_name\r\n7;;x;"Zoë; ""Z""";""\r\n\r\n'.encode())
+    records = read_catalog(spark, f"{tmp_path}/*.csv", ";", split_above_bytes)
     assert rows_of(records, "row_idx", "artist_name", "track_name", "track_id") == [(7, 'Zoë; "Z"', "", None)]
 
 
@@ -40,6 +61,13 @@ def test_missing_csv_is_an_error(spark, tmp_path):
         read_catalog(spark, f"{tmp_path}/*.csv")
 
 
+@pytest.mark.parametrize("text", ["", ";artist_name;track_id\n0;Orb;a\n"])
+def test_a_csv_without_a_usable_header_is_an_error(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(ValueError, match="names no track_id"):
+        read_catalog(spark, str(tmp_path))
+
+
 def test_a_sample_is_one_headered_file_that_replaces_the_last(spark, tmp_path):
     records = raw_tracks(spark, *[{"row_idx": index} for index in (9, 2, 5, 5)]).repartition(3)
     export_sample(records, str(tmp_path), n=4)
