@@ -34,6 +34,12 @@ def infer_types(records: DataFrame, fields: Sequence[str] = CATALOG_FIELDS) -> D
     return by_field.agg(narrowest.alias("inferred_type"), *[n[kind].alias(f"n_{kind}") for kind in VALUE_KINDS])
 
 
+def with_inferred_types(records: DataFrame, fields: Sequence[str] = CATALOG_FIELDS) -> DataFrame:
+    """The records with each text field cast to the type that :func:`infer_types` finds for it."""
+    types = infer_types(records, fields).select("column_name", "inferred_type").collect()
+    return records.withColumns({name: F.col(name).cast(kind) for name, kind in types})
+
+
 def approx_catalog_counts(records: DataFrame) -> DataFrame:
     """Raw rows and estimated distinct track ids and artist keys per genre; the row with a null genre is the total.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cratehouse.analytics import dashboard
 from cratehouse.operators.quality import QualityGateError
-from cratehouse.plans import increments, serving
+from cratehouse.plans import increments, serving, training
 from cratehouse.plans.crawl import Crawl
 from cratehouse.plans.extract import Lookups, extract
 from cratehouse.plans.full_run import resume, run_all
@@ -22,12 +22,31 @@ from cratehouse.runtime import build_session
 from cratehouse.schemas import FEATURES
 from cratehouse.sources import files
 from cratehouse.sources.catalog_csv import export_sample, read_catalog
-from cratehouse.sources.inputs import read_input
+from cratehouse.sources.inputs import read_input, stream_input
+from cratehouse.streaming.deliveries import ingest_deliveries, watch_delivery_quality
+from cratehouse.streaming.feature_pairs import pair_feature_responses
+from cratehouse.streaming.polls import follow_genre_popularity
+from cratehouse.streaming.tracks import maintain_matched_tracks, maintain_yearly_trend
 
 log = logging.getLogger(__name__)
 
 QUESTIONS = [name for name, _ in inspect.getmembers(dashboard.Dashboard, inspect.isfunction) if name[0] != "_"]
 
+# Each streaming job and each model, with the input tables that it takes.
+STREAM_JOBS = {
+    "bronze": (ingest_deliveries, ["csv_deliveries"]),
+    "delivery-quality": (watch_delivery_quality, ["csv_deliveries"]),
+    "tracks": (maintain_matched_tracks, ["raw_tracks"]),
+    "yearly-trend": (maintain_yearly_trend, ["raw_tracks"]),
+    "genre-popularity": (follow_genre_popularity, ["popularity_polls"]),
+    "feature-pairs": (pair_feature_responses, ["track_resolutions", "feature_responses"]),
+}
+MODELS = {
+    "popularity": (training.score_popularity, []),
+    "genre": (training.score_genres, []),
+    "match": (training.score_reviews, ["match_reviews", "second_catalog"]),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print its result if it has one, and return the exit status."""
@@ -90,6 +109,25 @@ def _refresh(house: Lakehouse, args: Namespace) -> None:
     increments.refresh_popularity(house, read_input(house.spark, args.inputs, "popularity_polls"))
 
 
+def _stream(house: Lakehouse, args: Namespace) -> DataFrame:
+    """Run a streaming job until it has caught up, or for good with an interval."""
+    job, streamed = STREAM_JOBS[args.job]
+    tables = [stream_input(house.spark, args.inputs, name) for name in streamed]
+    if job is maintain_matched_tracks:
+        tables.append(read_origins(house, args.lookup))
+    elif job is follow_genre_popularity:
+        tables.append(house.tracks.read())
+    return job(house, *tables, interval=args.interval).finish()
+
+
+def _train(house: Lakehouse, args: Namespace) -> None:
+    """Train a model on the silver tracks, store its predictions and report its held-out results."""
+    job, inputs = MODELS[args.model]
+    if inputs and not args.inputs:
+        raise argparse.ArgumentError(None, f"The {args.model} model needs --inputs with {' and '.join(inputs)}.")
+    job(house, *[read_input(house.spark, args.inputs, name) for name in inputs], house.tracks.read(), args.run_date)
+
+
 def _sql(house: Lakehouse, args: Namespace) -> DataFrame:
     """Answer a read-only SQL query over the gold tables."""
     return serving.run_sql(house, args.query)
@@ -140,6 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, csv).add_argument("--decade", type=int, required=True)
     add(_deliver, inputs, lookup, dated)
     add(_refresh, inputs)
+    stream = add(_stream, inputs, lookup)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--interval", help='how often to look for new files, such as "1 minute"')
+    train = add(_train, dated)
+    train.add_argument("model", choices=MODELS)
+    train.add_argument("--inputs", help="the folder of the input tables")
     add(_sql).add_argument("query")
     question = add(_dashboard)
     question.add_argument("question", choices=QUESTIONS)

@@ -7,8 +7,8 @@ Two kinds of blocking propose candidates, which are then scored exactly:
 * Blocks of *common* words would be huge, so records that share only those meet on finer signatures; see
   :mod:`cratehouse.matching.signatures`.
 
-A match can be missed only if the two records share no rare word, and either differ by several typos or have so many
-common words that the shared ones lie far apart in frequency.
+No block is cut short. Pairs that share a rare word, and records that lie mostly within another, are found exactly. What
+can be missed is a pair that shares only common words and differs in the others by more than a single typo.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cratehouse.matching.scoring import droppable_length, text_length
 from cratehouse.operators.joins import lookup_join
 
-# How many of the following words a common word is paired with. It keeps the work linear in the length of a title.
+# How many of the following words a common word is paired with, which keeps the pairs linear in a title's length.
+# Records that have more words than that make up for it by signing with single words too.
 PAIR_REACH = 12
 
 
@@ -33,7 +34,7 @@ def signatures(records: DataFrame, common_words: DataFrame, min_score: float) ->
     ordered = relevant.groupBy(*record, "words").agg(by_frequency.alias("common"))
 
     parts = {"rare": F.array_except("words", "common"), "length": text_length(F.col("words"))}
-    signed = F.concat(_containment_signatures(min_score), _typo_signatures())
+    signed = F.concat(_containment_signatures(min_score), _long_record_signatures(min_score), _typo_signatures())
     return ordered.withColumns(parts).select(*record, F.inline(signed))
 
 
@@ -59,6 +60,21 @@ def _containment_signatures(min_score: float) -> Column:
     return F.flatten(F.transform(common, of_word))
 
 
+def _long_record_signatures(min_score: float) -> Column:
+    """Lets a record with too many words to sign all pairs meet the other side's records on their leading words."""
+    common, length, is_probe = F.col("common"), F.col("length"), F.col("is_probe")
+
+    def leads(_: Column, place: Column) -> Column:
+        return length - text_length(F.slice(common, place + 1, F.size(common))) <= droppable_length(length, min_score)
+
+    def signed(words: Column, long_one_is_probe: Column) -> Column:
+        kin = F.xxhash64("words")
+        return F.transform(words, lambda word: _signature(F.xxhash64(long_one_is_probe, word), F.lit(True), kin))
+
+    if_long = F.slice(common, 1, F.when(F.size(common) > PAIR_REACH + 1, F.size(common)).otherwise(0))
+    return F.concat(signed(if_long, is_probe), signed(F.filter(common, leads), ~is_probe))
+
+
 def _typo_signatures() -> Column:
     rarest_first, n_rare, nothing = F.concat("rare", "common"), F.size("rare"), F.lit("")
 

@@ -23,7 +23,7 @@ def predict_matches(reviews: DataFrame, entries: DataFrame, tracks: DataFrame) -
     A logistic regression weighs how alike the names and titles are and how far the numbers lie apart. Its penalty
     keeps wrong verdicts from mattering much. Ids and recording codes are no evidence.
     """
-    evidence = F.array(*_text_evidence("artist"), *_text_evidence("title"), *_gap_evidence())
+    evidence = F.concat(_text_evidence("artist"), _text_evidence("title"), _gap_evidence())
     pairs = _reviewed_pairs(reviews, entries, tracks)
     label = F.when(is_training_row("same_recording"), F.col("same_recording").cast("double")).alias("label")
     stored, measured = materialize_measured(
@@ -67,23 +67,23 @@ def _reviewed_pairs(reviews: DataFrame, entries: DataFrame, tracks: DataFrame) -
     return lookup_join(materialize(with_entry), track, ["track_id"], spread_by=["review_id"], how="inner")
 
 
-def _text_evidence(field: str) -> list[Column]:
+def _text_evidence(field: str) -> Column:
     one, other = F.col(f"entry.{field}"), F.col(f"track.{field}")
-    known = (one != "") & (other != "")
     by_letters = 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other))
     words, other_words = key_words(one), key_words(other)
     by_words = F.size(F.array_intersect(words, other_words)) / F.least(F.size(words), F.size(other_words))
-    return _if_known(known, by_letters, by_words)
+    return _if_known((one != "") & (other != ""), by_letters, by_words)
 
 
-def _gap_evidence() -> list[Column]:
-    evidence = []
-    for field, usual in USUAL_GAPS.items():
-        gap = F.abs(F.col(f"entry.{field}").cast("double") - F.col(f"track.{field}")) / usual
-        evidence += _if_known(is_finite(gap), F.log1p(F.least(gap, F.lit(LARGEST_GAP))) - 1)
-    return evidence
+def _gap_evidence() -> Column:
+    def evidence(gap: Column) -> Column:
+        return _if_known(is_finite(gap), F.log1p(F.least(gap, F.lit(LARGEST_GAP))) - 1)
 
+    entry, track = F.col("entry"), F.col("track")
+    gaps = [F.abs(entry[name] / usual - track[name] / usual) for name, usual in USUAL_GAPS.items()]
+    return F.flatten(F.transform(F.array(*gaps), evidence))
 
-def _if_known(known: Column, *values: Column) -> list[Column]:
-    """The values, or zeros where they are unknown, and a flag that lets the model weigh that case for itself."""
-    return [F.when(known, value).otherwise(0.0) for value in (*values, F.lit(1.0))]
+
+def _if_known(known: Column, *values: Column) -> Column:
+    """The values and a 1, or only zeros where they are unknown, which lets the model weigh that case for itself."""
+    return F.when(known, F.array(*values, F.lit(1.0))).otherwise(F.array_repeat(F.lit(0.0), len(values) + 1))

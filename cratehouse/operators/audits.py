@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratehouse.functions.statistics import percentage, total
+from cratehouse.functions.statistics import percentage, total, varies
 from cratehouse.operators.cleaning import best_listings, integer_field, with_decade
+from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.origins import with_artist_key
 from cratehouse.operators.ranking import top_rows
 from cratehouse.operators.reshaping import union_all
 from cratehouse.operators.star import FACT_DIMENSIONS, Dimension, number_members
-from cratehouse.runtime import concurrently
+from cratehouse.runtime import concurrently, materialize, materialize_measured
 
 
 def layer_reconciliation(records: DataFrame) -> DataFrame:
@@ -34,12 +35,16 @@ def layer_reconciliation(records: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """The tracks with several listings: which listing is kept, how they disagree, and whether file order decided."""
-    identified = records.where(F.isnotnull("track_id"))
-    listings = identified.select("track_id", "row_idx", "genre", integer_field("year"), integer_field("popularity"))
+    # Most tracks are listed once. A narrow pass finds the others, and only they go through the distinct counts.
+    by_track = records.groupBy("track_id").agg(varies(F.col("row_idx")).alias("is_relisted"))
+    relisted = materialize(by_track.where("is_relisted").select("track_id"))
+    fields = records.select("track_id", "row_idx", "genre", "year", "popularity", F.spark_partition_id().alias("split"))
+    joined = lookup_join(fields, relisted, ["track_id"], spread_by=["row_idx", "split"], how="inner")
+    listings = joined.withColumns({name: integer_field(name) for name in ("year", "popularity")})
     standing = F.coalesce(F.col("popularity").cast("long"), F.lit(-(2**32)))
     first_of_best = F.min_by("row_idx", F.struct(-standing, "row_idx"))
     last_of_best = F.max_by("row_idx", F.struct(standing, "row_idx"))
-    tracks = listings.groupBy("track_id").agg(
+    return listings.groupBy("track_id").agg(
         F.count_distinct("row_idx").alias("n_listings"),
         first_of_best.alias("kept_row_idx"),
         F.min("popularity").alias("min_popularity"),
@@ -48,7 +53,6 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
         F.count_distinct("year").alias("n_years"),
         (first_of_best != last_of_best).alias("tied"),
     )
-    return tracks.where(F.col("n_listings") > 1)
 
 
 def tracks_per_artist(tracks: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def ambiguous_artists(tracks: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def lookup_gaps(tracks: DataFrame, lookup: DataFrame, k: int = 200) -> DataFrame:
     """The ``k`` artists missing from the lookup that have most tracks, and the coverage that finding them would add."""
-    spellings = tracks.groupBy("artist_name").count()
+    spellings, measured = materialize_measured(tracks.groupBy("artist_name").count(), total("count").alias("n_tracks"))
     by_key = with_artist_key(spellings).where(F.col("artist_key") != "").groupBy("artist_key")
     artists = by_key.agg(
         F.min_by("artist_name", F.struct(-F.col("count"), "artist_name")).alias("artist_name"),
@@ -78,7 +82,7 @@ def lookup_gaps(tracks: DataFrame, lookup: DataFrame, k: int = 200) -> DataFrame
     )
     missing = artists.join(with_artist_key(lookup).select("artist_key").distinct(), "artist_key", "left_anti")
     gained = F.sum("n_tracks").over(Window.orderBy("position"))
-    share = percentage(gained, tracks.agg(F.count("*")).scalar()).alias("cumulative_pct")
+    share = percentage(gained, F.lit(measured["n_tracks"])).alias("cumulative_pct")
     largest = top_rows(missing, [F.desc("n_tracks"), "artist_key"], k)
     return largest.select("position", "artist_key", "artist_name", "n_tracks", share)
 

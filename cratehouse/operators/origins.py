@@ -37,9 +37,13 @@ def with_artist_key(named: DataFrame) -> DataFrame:
     return named.where(F.isnotnull("artist_name")).withColumn("artist_key", name_key(F.col("artist_name")))
 
 
-def collapse_lookup(lookup: DataFrame) -> DataFrame:
-    """One origin per artist key, so that a join can't multiply tracks: the smallest known value of each attribute."""
-    return with_artist_key(lookup).groupBy("artist_key").agg(*[F.min(name).alias(name) for name in ORIGIN_COLUMNS])
+def collapse_lookup(lookup: DataFrame, keep_empty_key: bool = True) -> DataFrame:
+    """One origin per artist key, so that a join can't multiply tracks: the smallest known value of each attribute.
+
+    All names without a Latin letter or digit share the empty key. Without ``keep_empty_key`` they share no origin.
+    """
+    keyed = with_artist_key(lookup) if keep_empty_key else with_artist_key(lookup).where(F.col("artist_key") != "")
+    return keyed.groupBy("artist_key").agg(*[F.min(name).alias(name) for name in ORIGIN_COLUMNS])
 
 
 def attach_origins(tracks: DataFrame, origins: DataFrame, listings: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.predicates import all_of, any_of
 from cratehouse.functions.statistics import percentage, total
-from cratehouse.operators.reshaping import side_by_side, union_all
+from cratehouse.operators.reshaping import side_by_side, union_all, with_every
 from cratehouse.operators.star import FACT_DIMENSIONS, Star
 from cratehouse.schemas import UNIT_FEATURES, VALID_RANGES
 
@@ -101,25 +101,30 @@ def quality_metrics(matched: DataFrame) -> DataFrame:
     return side_by_side(profile, key_metrics(matched, "track_id").select(F.col("n_surplus").alias("duplicate_ids")))
 
 
-def orphan_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The non-null foreign keys that the dimension lacks, with their ``count`` of fact rows."""
-    return fact.where(F.isnotnull(key)).groupBy(key).count().join(dimension, key, "left_anti")
+def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with, for each foreign key column, the number of fact rows whose non-null key its dimension lacks.
+
+    All keys are counted in one scan of the fact and meet their members in an aggregation, so a hot key costs nothing.
+    """
+    used = fact.unpivot([], list(dimensions), "column", "key").withColumn("is_member", F.lit(False))
+    known = [members.select(F.lit(column), column, F.lit(True)) for column, members in dimensions.items()]
+    by_key = union_all([used, *(keys.toDF(*used.columns) for keys in known)]).groupBy("column", "key")
+    keys = by_key.agg(F.count("*").alias("n"), F.max("is_member").alias("is_member"))
+    orphans = keys.where(F.isnotnull("key") & ~F.col("is_member"))
+    return orphans.agg(*[total(F.when(F.col("column") == column, F.col("n"))).alias(column) for column in dimensions])
 
 
 def load_metrics(star: Star) -> DataFrame:
     """One row with each gold table's size, the duplicate and orphan fact keys, and whether the load ``passed``."""
     fact = star.fact_track
-    sizes = [table.agg(F.count("*").alias(f"{name}_rows")) for name, table in star._asdict().items()]
+    every_row = union_all(table.select(F.lit(name).alias("table")) for name, table in star._asdict().items())
+    sizes = every_row.agg(*[F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in star._fields])
     duplicates = key_metrics(fact, "track_sk").select(F.col("n_surplus").alias("duplicate_track_sk"))
-    orphans = [
-        orphan_keys(fact, getattr(star, dimension.table), dimension.surrogate_key).agg(
-            total("count").alias(f"orphan_{dimension.name}")
-        )
-        for dimension in FACT_DIMENSIONS
-    ]
+    dimensions = {dimension.surrogate_key: getattr(star, dimension.table) for dimension in FACT_DIMENSIONS}
+    orphans = orphan_counts(fact, dimensions).toDF(*[f"orphan_{dimension.name}" for dimension in FACT_DIMENSIONS])
     without_genre = fact.agg(F.count_if(F.isnull("genre_sk")).alias("null_genre_sk"))
     passed = all_of(F.col(measure) == 0 for measure in BLOCKING_LOAD_MEASURES)
-    return side_by_side(*sizes, duplicates, *orphans, without_genre).withColumn("passed", passed)
+    return side_by_side(sizes, duplicates, orphans, without_genre).withColumn("passed", passed)
 
 
 def load_problems(metrics: Row) -> list[str]:
@@ -129,7 +134,9 @@ def load_problems(metrics: Row) -> list[str]:
 
 def inventory(datasets: Mapping[str, tuple[DataFrame, str]], label: str = "dataset") -> DataFrame:
     """The ``n_rows`` and distinct non-null ``n_keys`` of each dataset, given by name as a table and its key column."""
-    return union_all(
-        table.agg(F.lit(name).alias(label), F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_keys"))
+    keys = union_all(
+        table.select(F.lit(name).alias(label), F.col(key).cast("string").alias("key"), F.lit(1).alias("row"))
         for name, (table, key) in datasets.items()
     )
+    by_dataset = with_every(keys, label, list(datasets)).groupBy(label)
+    return by_dataset.agg(F.count("row").alias("n_rows"), F.count_distinct("key").alias("n_keys"))

@@ -13,6 +13,7 @@ from cratehouse.operators.popularity import latest_polls
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.load import extend_warehouse
 from cratehouse.runtime import concurrently, materialize
+from cratehouse.sources.tables import MissingTableError
 
 
 def merge_deliveries(house: Lakehouse, deliveries: DataFrame) -> DataFrame:
@@ -50,8 +51,14 @@ def _quarantine(house: Lakehouse, parsed: DataFrame) -> None:
 
 
 def backfill_decade(house: Lakehouse, decade: int, records: DataFrame) -> None:
-    """Replace one decade of bronze with the raw records of that decade. No other decade's file is touched."""
-    house.bronze.replace_partition(decade, with_decade(records))
+    """Replace one decade of bronze with the raw records of that decade. No other decade's file is touched.
+
+    Silver and gold count as outdated afterwards, so resuming the run rebuilds them.
+    """
+    if not house.bronze.exists():
+        raise MissingTableError(f"There is no bronze layer at {house.bronze.path} to backfill.")
+    with house.running("extract"):
+        house.bronze.replace_partition(decade, with_decade(records))
 
 
 def merge_artist_lookup(house: Lakehouse, lookup: DataFrame) -> DataFrame:

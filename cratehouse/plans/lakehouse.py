@@ -10,9 +10,10 @@ from cratehouse import schemas
 from cratehouse.operators.star import Star
 from cratehouse.runtime import scratch_folder
 from cratehouse.sources import files
-from cratehouse.sources.tables import KeyedTable, Table
+from cratehouse.sources.tables import KeyedTable, MissingTableError, Table
 
 STAGES = ("extract", "transform", "load")
+STARTED, DONE, OUTDATED = "started", "done", "outdated"
 
 
 class Lakehouse:
@@ -55,25 +56,39 @@ class Lakehouse:
         return KeyedTable(self.spark, self.path(relative), columns, key=key)
 
     def star(self) -> Star:
-        """The six gold tables as they are stored, validated or not."""
+        """The six gold tables; raises ``MissingTableError`` unless all are stored and no load is left unfinished."""
+        self.require_settled("load")
+        return self.unvalidated_star()
+
+    def unvalidated_star(self) -> Star:
+        """The six gold tables as they are, for checking them during a load or after a failed one."""
         return Star(**{name: table.read() for name, table in self.gold.items()})
 
     @contextmanager
     def running(self, stage: str) -> Iterator[None]:
-        """Mark a stage and all after it as pending, and the stage as done if the block ends without an error.
+        """Mark a stage as started and those after it as outdated, and the stage as done if the block ends well.
 
         Complete tables aren't proof of a finished stage: they may be left from an earlier run or have failed a gate.
         """
-        for outdated in reversed(STAGES[STAGES.index(stage) :]):
-            if self.is_done(outdated):
-                files.write_text(self.spark, self._progress(outdated), "pending")
+        for later in reversed(STAGES[STAGES.index(stage) + 1 :]):
+            if self.is_done(later):
+                self._mark(later, OUTDATED)
+        self._mark(stage, STARTED)
         yield
-        files.write_text(self.spark, self._progress(stage), "done")
+        self._mark(stage, DONE)
 
     def is_done(self, stage: str) -> bool:
         """Whether a stage has finished since it, or a stage before it, last started."""
-        marker = self._progress(stage)
-        return files.exists(self.spark, marker) and files.read_text(self.spark, marker) == "done"
+        return self._progress(stage) == DONE
+
+    def require_settled(self, stage: str) -> None:
+        """Raise ``MissingTableError`` if a stage has started and then stopped, failed or not finished yet."""
+        if self._progress(stage) not in (None, DONE, OUTDATED):
+            raise MissingTableError(f"The last {stage} in {self.root} didn't finish; run it again or resume the run.")
+
+    def _mark(self, stage: str, progress: str) -> None:
+        files.write_text(self.spark, self.path(f"progress/{stage}"), progress)
 
-    def _progress(self, stage: str) -> str:
-        return self.path(f"progress/{stage}")
+    def _progress(self, stage: str) -> str | None:
+        marker = self.path(f"progress/{stage}")
+        return files.read_text(self.spark, marker) if files.exists(self.spark, marker) else None

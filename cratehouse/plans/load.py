@@ -16,6 +16,7 @@ from cratehouse.runtime import concurrently, local_frame
 
 def load(house: Lakehouse, run_date: date | None = None) -> DataFrame:
     """Run the stage and return its validation metrics. Raises ``MissingTableError`` without a matched layer."""
+    house.require_settled("transform")
     matched = house.tracks_matched.read()
     with house.running("load"):
         build_warehouse(house, matched, run_date)
@@ -46,6 +47,7 @@ def extend_warehouse(house: Lakehouse, matched: DataFrame, run_date: date | None
     def number_new(members: DataFrame, dimension: star.Dimension) -> DataFrame:
         return star.number_new_members(members, dimension, house.gold[dimension.table].read())
 
+    house.require_settled("load")
     _publish(house, matched, run_date, number_new, lambda name, rows: house.gold[name].upsert(rows))
     return validate_warehouse(house, run_date)
 
@@ -86,7 +88,7 @@ def validate_warehouse(house: Lakehouse, run_date: date | None = None) -> DataFr
 
     Duplicate or orphan keys raise ``QualityGateError``, after the report is written so that it shows what went wrong.
     """
-    measured = quality.load_metrics(house.star())
+    measured = quality.load_metrics(house.unvalidated_star())
     (metrics,) = measured.collect()
     problems = ", ".join(quality.load_problems(metrics))
     status = f"Failed: {problems}" if problems else "Passed"

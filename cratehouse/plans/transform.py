@@ -21,6 +21,7 @@ INVALID_ROWS_SHOWN = 5
 
 def transform(house: Lakehouse, lookup_path: str | None = None, run_date: date | None = None) -> DataFrame:
     """Run the stage and return its quality metrics. The lookup defaults to the one that the extract stage stores."""
+    house.require_settled("extract")
     bronze = house.bronze.read()
     with house.running("transform"):
         store_tracks(house, bronze)

@@ -60,9 +60,15 @@ class Table:
         return measured
 
     def replace_partition(self, value: int, rows: DataFrame) -> None:
-        """Replace one partition's folder with those of ``rows`` that belong to it, even if there are none."""
-        partition = rows.where(F.col(self.partition_by) == value).select(*self.schema.names).drop(self.partition_by)
-        _overwrite(partition, f"{self.path}/{self.partition_by}={value}")
+        """Replace one partition's folder with those of ``rows`` that belong to it, once they are all written."""
+        observation = Observation()
+        partition = rows.where(F.col(self.partition_by) == value).select(*self.schema.names)
+        writer = partition.observe(observation, F.count("*").alias("n_rows")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=self.partition_by)
+        if not observation.get["n_rows"]:
+            # Spark replaces only the partitions that get a row.
+            nothing = local_frame(self.spark, [], self.schema).drop(self.partition_by)
+            _overwrite(nothing, f"{self.path}/{self.partition_by}={value}")
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/_SUCCESS")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.numbers import parse_number
 from cratehouse.operators.cleaning import integer_field, with_decade
-from cratehouse.operators.deliveries import MALFORMED, OK, distinct_records, has_status, parse_records, rejected_records
+from cratehouse.operators.deliveries import MALFORMED, OK, has_status, parse_records, rejected_records
 from cratehouse.operators.quality import out_of_range
-from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.schemas import LONG, TEXT, UNIT_FEATURES, schema
+from cratehouse.streaming.deduplication import first_sightings
 from cratehouse.streaming.jobs import StreamJob, add_to_totals, stage_batch, start
 
 FILE_COUNTS = ("n_ok", "n_malformed", "null_ids", "distinct_ids", "bad_popularity", "bad_features")
@@ -22,8 +22,9 @@ def ingest_deliveries(house: Lakehouse, deliveries: DataFrame, interval: str | N
     Spark's file sink commits each batch once, and the deduplication state drops copies however late they come.
     """
     bronze_path, quarantine_path = house.path("bronze/deliveries"), house.path("quarantine/streamed_deliveries")
-    sound = with_decade(parse_records(distinct_records(deliveries)).where(has_status(OK)).drop("line", "status"))
-    malformed = distinct_records(rejected_records(parse_records(deliveries)))
+    parsed = parse_records(first_sightings(deliveries, "record_id"))
+    sound = with_decade(parsed.where(has_status(OK)).drop("line", "status"))
+    malformed = first_sightings(rejected_records(parse_records(deliveries)), "record_id")
     to_bronze = sound.writeStream.format("parquet").partitionBy("decade").option("path", bronze_path)
     to_quarantine = malformed.writeStream.format("parquet").option("path", quarantine_path)
     queries = [start(house, "bronze", to_bronze, interval), start(house, "quarantine", to_quarantine, interval)]
@@ -36,21 +37,11 @@ def watch_delivery_quality(house: Lakehouse, deliveries: DataFrame, interval: st
     A file that fails is recorded as such and never stops the stream.
     """
     totals = house.keyed_table("gold/delivery_quality", FILE_TOTALS, "file_name")
-    numbers = {"popularity": integer_field("popularity"), **{name: parse_number(F.col(name)) for name in UNIT_FEATURES}}
-    records = parse_records(distinct_records(deliveries)).withColumns(numbers)
-    new_records = records.select(
-        "file_name",
-        has_status(OK).alias("n_ok"),
-        has_status(MALFORMED).alias("n_malformed"),
-        (has_status(OK) & F.isnull("track_id")).alias("null_ids"),
-        out_of_range("popularity").alias("bad_popularity"),
-        out_of_range(*UNIT_FEATURES).alias("bad_features"),
-    )
-    new_ids = parse_records(deliveries).where(F.isnotnull("track_id")).select("file_name", "track_id").distinct()
-    events = union_all([new_records, new_ids.select("file_name", F.lit(True).alias("distinct_ids"))])
+    events = first_sightings(_countable_events(deliveries), "file_name", "record_id", "track_id")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("file_name").agg(*[F.count_if(name).alias(name) for name in FILE_COUNTS])
+        per_record = [F.count_if(F.col("record")[name]).alias(name) for name in FILE_COUNTS if name != "distinct_ids"]
+        counts = batch.groupBy("file_name").agg(*per_record, F.count("track_id").alias("distinct_ids"))
         add_to_totals(totals, stage_batch(house, "delivery_quality", counts), batch_id)
 
     def verdicts() -> DataFrame:
@@ -61,3 +52,26 @@ def watch_delivery_quality(house: Lakehouse, deliveries: DataFrame, interval: st
 
     query = start(house, "delivery_quality", events.writeStream.foreachBatch(count_batch), interval)
     return StreamJob([query], verdicts)
+
+
+def _countable_events(deliveries: DataFrame) -> DataFrame:
+    """Per delivered row, one event for the ``record`` with its findings and one for the ``track_id`` that it names.
+
+    Once copies are removed, events of the second kind count a file's distinct ids without a second pass or state.
+    """
+    numbers = {"popularity": integer_field("popularity"), **{name: parse_number(F.col(name)) for name in UNIT_FEATURES}}
+    findings = F.struct(
+        has_status(OK).alias("n_ok"),
+        has_status(MALFORMED).alias("n_malformed"),
+        (has_status(OK) & F.isnull("track_id")).alias("null_ids"),
+        out_of_range("popularity").alias("bad_popularity"),
+        out_of_range(*UNIT_FEATURES).alias("bad_features"),
+    )
+    records = parse_records(deliveries).withColumns(numbers).withColumn("record", findings)
+    of_record = F.col("of_record")
+    return records.withColumn("of_record", F.explode(F.lit([True, False]))).select(
+        "file_name",
+        F.when(of_record, F.col("record_id")).alias("record_id"),
+        F.when(of_record, F.col("record")).alias("record"),
+        F.when(~of_record, F.col("track_id")).alias("track_id"),
+    )

@@ -5,16 +5,21 @@ from cratehouse.runtime import build_session
 from tests import odd_tables
 from tests.support import data_dir, write_inputs
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone that changes to summer time in March shows up any result that depends on the session's time zone.
+    "spark.sql.session.timeZone": "America/New_York",
+    # On small tables, planning and compiling take most of the time; these settings shorten both.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone that changes to summer time in March shows up any result that depends on the session's time zone.
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

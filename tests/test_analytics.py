@@ -7,13 +7,13 @@ import pytest
 
 from cratehouse.analytics import countries, dashboard, genres
 from cratehouse.analytics.artists import artist_profiles
-from cratehouse.analytics.profiling import QUANTILES
+from cratehouse.analytics.profiling import QUANTILES, with_inferred_types
 from cratehouse.queries import analysis
 from cratehouse.queries.dashboard import COUNTRY_SIGNATURE_SQL, scatter_sample
 from cratehouse.queries.layers import WITH_MATCHED_SQL, WITH_TRACKS_SQL
 from cratehouse.queries.warehouse import POPULARITY_PAIRS_SQL
 from cratehouse.schemas import FEATURES
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, tracks
+from tests.support import assert_matches_sql, assert_same_rows, raw_tracks, rows_of, run_sql, tracks
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -106,3 +106,10 @@ def test_artist_medians_and_ties(spark):
     rows = [{"artist_key": key, "popularity": value} for key, values in ratings.items() for value in values]
     profiles = rows_of(artist_profiles(tracks(spark, *rows)), "artist_key", "median_popularity", "top_track_id")
     assert profiles == [("even", 2.5, "t00003"), ("odd", 5.0, "t00005"), ("unrated", None, "t00008")]
+
+
+def test_a_single_value_decides_an_inferred_type(spark):
+    rows = [{"year": " 1999", "tempo": "90", "energy": "0.5"}] * 50 + [{"tempo": "9e1", "energy": "NaN"}]
+    typed = with_inferred_types(raw_tracks(spark, *rows)).select("year", "tempo", "energy", "genre").distinct()
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
+    assert rows_of(typed) == [(None, 90.0, "NaN", None), (1999, 90.0, "0.5", None)]

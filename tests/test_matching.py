@@ -114,6 +114,14 @@ def test_matches_are_found_even_if_no_word_is_rare(spark, rare_up_to):
     assert_finds_best(matches, qualifying_pairs(probes, index, 3))
 
 
+@pytest.mark.parametrize("long_side", ["probes", "index"])
+def test_short_records_are_found_within_very_long_ones(spark, long_side):
+    vocabulary = [f"w{number:03d}" for number in range(300)]
+    short, long = [(0, vocabulary[::100], 0)], [(0, vocabulary, 0)]
+    tables = [local_frame(spark, side, RECORDS) for side in ((long, short) if long_side == "probes" else (short, long))]
+    assert rows_of(fuzzy_join.best_matches(*tables, rare_up_to=0)) == [(0, 0, 100.0, 0)]
+
+
 def test_a_hot_artist_does_not_make_the_candidates_quadratic(spark, monkeypatch):
     compared = []
 

@@ -114,6 +114,8 @@ def test_no_stage_runs_after_a_failed_one(house, catalog_csv, monkeypatch):
     with pytest.raises(InterruptedError):
         full_run.run_all(house, catalog_csv)
     assert house.tracks_matched.exists() and not house.is_done("transform") and not Path(house.path("gold")).exists()
+    with pytest.raises(MissingTableError, match="last transform"):
+        load.load(house)
 
 
 def test_a_stopped_load_resumes_without_touching_bronze_or_silver(copy, monkeypatch):
@@ -122,6 +124,8 @@ def test_a_stopped_load_resumes_without_touching_bronze_or_silver(copy, monkeypa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(load.star, "track_fact", stop)
         load.load(copy)
+    with pytest.raises(MissingTableError, match="last load"):
+        serving.run_sql(copy, "SELECT * FROM fact_track")
     assert full_run.resume(copy) == ["load"]
     assert full_run.resume(copy) == []
     assert rows_of(full_run.layer_inventory(copy)) == expected
@@ -136,6 +140,7 @@ def test_resuming_never_trusts_half_written_tables(copy):
 def test_layers_left_from_an_earlier_run_are_replaced_entirely(spark, copy, tmp_path):
     write_catalog(raw_tracks(spark, {"track_id": "only", "genre": "dub"}), str(tmp_path / "csv"))
     extract.extract(copy, str(tmp_path / "csv"))
+    assert copy.star().fact_track.count() > 1
     assert full_run.resume(copy) == ["transform", "load"]
     sizes = dict(rows_of(load.warehouse_summary(copy), "table_name", "n_rows"))
     assert sizes == dict.fromkeys(copy.gold, 0) | {"dim_genre": 1, "fact_track": 1, "fact_track_popularity": 1}
@@ -177,3 +182,16 @@ def test_the_command_line_runs_each_stage_alone(spark, house, catalog_csv, capsy
     assert run("sql", "SELECT count(*) AS n_facts FROM fact_track") == 0
     printed = capsys.readouterr().out
     assert "genre_name" in printed and "n_facts" in printed
+
+
+def test_the_command_line_runs_the_later_jobs(copy, catalog_csv, odd_dir):
+    def run(*arguments):
+        return cli.main(["--root", copy.root, *arguments])
+
+    n_tracks = copy.tracks.read().count()
+    assert [run("deliver", odd_dir, "--run-date", "2024-03-01"), run("refresh", odd_dir)] == [0, 0]
+    assert copy.star().fact_track.count() > n_tracks
+    assert len(set(rows_of(copy.star().fact_track_popularity, "snapshot_date"))) > 1
+    assert [run("stream", odd_dir, "tracks"), run("stream", odd_dir, "genre-popularity")] == [0, 0]
+    assert [run("train", "genre"), run("train", "match")] == [0, 1]
+    assert run("backfill", catalog_csv, "--decade", "1990") == 0 and not copy.is_done("transform")
