@@ -38,6 +38,7 @@ def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) ->
 
     Python is needed only for the subsequence, and sees only the pairs that bounds on the JVM can't rule out.
     """
+
     def text(words: str, others: str) -> list[Column]:
         return [text_length(F.col(words)), F.array_join(F.array_except(words, others), " ")]
 

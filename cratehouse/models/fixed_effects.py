@@ -3,6 +3,9 @@
 The fit is exact and needs no iteration. Artists, whose number grows with the data, are absorbed: the cross products
 of a design taken within artists are its total cross products less one rank-one term per artist (Frisch, Waugh and
 Lovell). Spark sums those terms. What remains is a small system with one column per feature, genre and year.
+
+Should there be too many genres or years for that system, the offsets are instead kept as tables and refitted in turn
+until they settle. That takes several passes but has no limit.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.predicates import all_present
 from cratehouse.models.moments import RANK_TOLERANCE, Moments, has_full_rank
-from cratehouse.runtime import collect_bounded, concurrently, local_frame, materialize, ship_with_tasks
+from cratehouse.operators.joins import lookup_join
+from cratehouse.runtime import concurrently, local_frame, materialize, materialize_measured, ship_with_tasks
 from cratehouse.schemas import DOUBLE, FEATURES, LONG, TEXT, schema
 
 ship_with_tasks(__name__)
@@ -25,36 +29,67 @@ VARIABLES = (*FEATURES, "popularity")
 FACTORS = ("artist_key", "genre", "year")
 MAX_LEVELS = 2000
 ARTISTS_PER_BLOCK = 2000
+MAX_SWEEPS = 1000
+SETTLED_GAIN = 1e-14
 EFFECTS = schema(feature=TEXT, coefficient=DOUBLE, n=LONG)
 
 
-def adjusted_feature_effects(tracks: DataFrame) -> DataFrame:
+def adjusted_feature_effects(tracks: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Each feature's weight in popularity points per unit; all null if the weights aren't unique."""
     spark = tracks.sparkSession
     complete = materialize(tracks.select(*FACTORS, *VARIABLES)).where(all_present(*FACTORS, *VARIABLES))
 
-    def levels(factor: str) -> list:
-        return sorted(row[0] for row in collect_bounded(complete.select(factor).distinct(), MAX_LEVELS, f"{factor}s"))
+    def levels(factor: str) -> list | None:
+        found = complete.select(factor).distinct().take(max_levels + 1)
+        return sorted(level for (level,) in found) if len(found) <= max_levels else None
 
     moments, genres, years = concurrently(
         spark, lambda: Moments.of(complete, VARIABLES), lambda: levels("genre"), lambda: levels("year")
     )
     weights = [None] * len(FEATURES)
     if has_full_rank(moments.correlation[:-1, :-1]):
-        left_over = _partial_out_levels(_within_artist_products(complete, moments, genres, years)) / moments.n
+        scaling = zip(VARIABLES, moments.mean.tolist(), moments.scale.tolist())
+        standardised = complete.withColumns({name: (F.col(name) - mean) * scale for name, mean, scale in scaling})
+        if genres and years:
+            left_over = _partial_out_levels(_within_artist_products(standardised, moments, genres, years)) / moments.n
+        else:
+            left_over = Moments.of(_sweep_out_offsets(standardised, moments.n), VARIABLES).covariance
         if has_full_rank(left_over[:-1, :-1]):
-            standardised = np.linalg.solve(left_over[:-1, :-1], left_over[:-1, -1])
-            weights = standardised * moments.scale[:-1] * moments.deviation[-1]
+            per_deviation = np.linalg.solve(left_over[:-1, :-1], left_over[:-1, -1])
+            weights = per_deviation * moments.scale[:-1] * moments.deviation[-1]
     return local_frame(spark, [(*estimate, moments.n) for estimate in zip(FEATURES, weights)], EFFECTS)
 
 
-def _within_artist_products(complete: DataFrame, moments: Moments, genres: list, years: list) -> np.ndarray:
+def _sweep_out_offsets(rows: DataFrame, n: int) -> DataFrame:
+    """The variables less their best offsets, found by refitting one factor's table of offsets at a time."""
+    offsets = {}
+
+    def residuals() -> DataFrame:
+        joined = rows
+        for factor, table in offsets.items():
+            joined = lookup_join(joined, table, [factor], spread_by=VARIABLES, keys_like=rows)
+        return joined.withColumns(
+            {name: F.col(name) - sum(F.col(f"of_{factor}.{name}") for factor in offsets) for name in VARIABLES}
+        )
+
+    for _ in range(MAX_SWEEPS):
+        gain = 0.0
+        for factor in FACTORS:
+            so_far = {name: F.col(f"of_{factor}.{name}") if factor in offsets else F.lit(0.0) for name in VARIABLES}
+            refitted = F.struct(*[(F.first(so_far[name]) + F.avg(name)).alias(name) for name in VARIABLES])
+            explained = F.count("*") * sum(F.avg(name) ** 2 for name in VARIABLES)
+            levels = residuals().groupBy(factor).agg(refitted.alias(f"of_{factor}"), explained.alias("gain"))
+            table, measured = materialize_measured(levels, F.sum("gain").alias("gain"))
+            offsets[factor] = table.drop("gain")
+            gain += measured["gain"]
+        if gain < SETTLED_GAIN * n:
+            return residuals()
+    raise RuntimeError(f"The offsets of artists, genres and years didn't settle within {MAX_SWEEPS} sweeps.")
+
+
+def _within_artist_products(rows: DataFrame, moments: Moments, genres: list, years: list) -> np.ndarray:
     """The cross products, around each artist's means, of the standardised variables and genre and year indicators."""
-    sums = [
-        F.sum((F.col(name) - float(mean)) * float(scale)).alias(name)
-        for name, mean, scale in zip(VARIABLES, moments.mean, moments.scale)
-    ]
-    cells = complete.groupBy(*FACTORS).agg(F.count("*").alias("n"), *sums)
+    cells = rows.groupBy(*FACTORS).agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in VARIABLES])
     # An artist has at most one cell per genre and year, however many tracks it has.
     artists = cells.groupBy("artist_key").agg(F.collect_list(F.struct("genre", "year", "n", *VARIABLES)).alias("cells"))
     parts = artists.select("cells").mapInArrow(partial(_sum_products, genres, years), "entry long, value double")

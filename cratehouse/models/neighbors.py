@@ -54,6 +54,7 @@ def similar_tracks(tracks: DataFrame, k: int = 5, cell_points: int = CELL_POINTS
     at_home = materialize(by_cell.applyInArrow(search_home, AT_HOME))
 
     visitors = at_home.select(*points.columns, "reach", F.explode("other_cells").alias("cell"))
+    # The aliases give these columns identities of their own, which a cogroup of a table with itself needs.
     residents = at_home.select(*[F.col(name).alias(name) for name in (*points.columns, "cell")])
     visits = visitors.groupBy("cell").cogroup(residents.groupBy("cell"))
     away = visits.applyInArrow(search_away, NEIGHBORS)

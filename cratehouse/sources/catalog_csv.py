@@ -4,7 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cratehouse.functions.evaluation import once
 from cratehouse.schemas import CATALOG_FIELDS, LONG, RAW_TRACKS, TEXT, schema
 from cratehouse.sources import files
 from cratehouse.sources.large_csv import record_texts
@@ -36,16 +38,24 @@ def read_catalog(
         raise ValueError(f"The header of {path} names no track_id after the running number; is the delimiter right?")
 
     in_file = schema(row_idx=LONG, **dict.fromkeys(names, TEXT))
-    records = spark.read.schema(in_file).options(**options).csv(path, header=True, multiLine=True)
-    if not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above_bytes).isEmpty():
-        if (texts := record_texts(spark, path, len(in_file), delimiter)) is None:
-            log.warning("The quoting in %s is ambiguous, so each file is read by a single task.", path)
-        else:
-            records = texts.select(F.from_csv("record", in_file.toDDL(), options).alias("fields")).select("fields.*")
+    is_large = not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above_bytes).isEmpty()
+    records = _read_split(spark, path, in_file, options) if is_large else None
+    if records is None:
+        records = spark.read.schema(in_file).options(**options).csv(path, header=True, multiLine=True)
     lacking = {name: F.lit(None).cast(TEXT) for name in CATALOG_FIELDS if name not in names}
     return records.withColumns(lacking).select(*RAW_TRACKS.names)
 
 
+def _read_split(spark: SparkSession, path: str, in_file: StructType, options: dict[str, str]) -> DataFrame | None:
+    texts = record_texts(spark, path, len(in_file), options["sep"])
+    if texts is None:
+        log.warning("The quoting in %s is ambiguous, so each file is read by a single task.", path)
+        return None
+    records = texts.select(once(F.from_csv("record", in_file.toDDL(), options)).alias("fields")).select("fields.*")
+    is_header = F.isnull("row_idx") & F.col("track_id").eqNullSafe("track_id")
+    return records.where(~is_header)
+
+
 def write_catalog(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write raw records so that :func:`read_catalog` gives them back unchanged, replacing earlier output."""
     writer = records.select(*RAW_TRACKS.names).withColumnRenamed("row_idx", "").write

@@ -13,56 +13,54 @@ from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.numbering import running_total
 from cratehouse.runtime import materialize
 
+# Fragments that add up to more than this are taken for the effect of a stray quote, and aren't gathered in one task.
+PLAUSIBLE_RECORD_BYTES = 16 * 2**20
+
 
 def record_texts(spark: SparkSession, path: str, n_fields: int, delimiter: str = ",") -> DataFrame | None:
-    """The text of each record after the header line of each file, as the column ``record``.
+    """The text of each record, headers included, as the column ``record``.
 
     Gives ``None`` if the records can't be told apart with certainty: when a quote is stray, or a line inside a quoted
     field looks like a whole record itself. Such files have to be read from their start.
     """
-    text = F.col("value")
-    # The ids count the lines of a split, and come out the same in every scan of the same files.
     lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split")
     )
-    is_whole = (_occurrences(text, '"') % 2 == 0) & (_occurrences(text, delimiter) >= n_fields - 1)
+    is_whole = (_occurrences('"') % 2 == 0) & (_occurrences(delimiter) >= n_fields - 1)
+    record = F.rtrim("value", F.lit("\r")).alias("record")
 
-    # One row per fragment, and one that stands for all the whole lines of a split.
-    fragment = F.when(~is_whole, F.struct("id", "value")).alias("fragment")
-    census = materialize(lines.groupBy("file", "split", fragment).agg(F.count("*").alias("n"), F.min("id").alias("id")))
-    splits = census.groupBy("file", "split").agg(F.sum("n").alias("n"), F.min("id").alias("first_id"))
-    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
-    splits = materialize(splits.withColumn("lines_before", lines_before))
+    # A line with an odd number of quotes opens a record, and the next such line closes it.
+    fragments = _numbered_lines(lines, ~is_whole).withColumn("odd", _occurrences('"') % 2)
+    stands_alone = (F.col("odd") == 0) & (F.col("odd_so_far") % 2 == 0)
+    by_record = running_total(fragments, ["file", "line"], "odd", "odd_so_far").groupBy(
+        "file", F.ceil(F.col("odd_so_far") / 2), F.when(stands_alone, F.col("line")).alias("lone_line")
+    )
+    has_gap = F.max("line") - F.min("line") + 1 > F.count("*")
+    doubtful = has_gap | (F.sum(F.octet_length("value")) > PLAUSIBLE_RECORD_BYTES)
+    if not by_record.agg(doubtful.alias("doubtful")).where("doubtful").isEmpty():
+        return None
 
-    fragments = census.where(F.isnotnull("fragment")).select("file", "split", "fragment.*")
-    placed = lookup_join(fragments, splits, ["file", "split"], spread_by=["id"])
-    line = (F.col("lines_before") + F.col("id") - F.col("first_id")).alias("line")
-    rejoined = materialize(_rejoin(placed.select("file", line, "value").where(F.col("line") > 0)))
-    record = F.rtrim("value", F.lit("\r"))
-    if not rejoined.where(F.col("has_gap") | (F.col("was_open") & ~is_record(record, n_fields, delimiter))).isEmpty():
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value"))).value, "\n")
+    rejoined = materialize(by_record.agg(text.alias("value")).select("lone_line", record))
+    if not rejoined.where(F.isnull("lone_line") & ~is_record(F.col("record"), n_fields, delimiter)).isEmpty():
         return None
+    return lines.where(is_whole).select(record).union(rejoined.where(F.col("record") != "").select("record"))
 
-    # There is one header per file, and Spark already holds the list of the files in memory.
-    headers = F.broadcast(splits.where(F.col("split") == 0).select(F.col("first_id").alias("id")))
-    records = lines.where(is_whole).join(headers, "id", "left_anti").select("value").union(rejoined.select("value"))
-    return records.select(record.alias("record")).where(F.col("record") != "")
 
+def _occurrences(character: str) -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit(character)))
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
+def _numbered_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The few wanted lines with their ``line`` number in their file. The others are only counted, in the same scan."""
+    # The ids count on from line to line within a split.
+    counted = lines.withColumn("id", F.monotonically_increasing_id())
+    by_line = counted.groupBy("file", "split", F.when(wanted, F.struct("id", "value")).alias("wanted"))
+    census = materialize(by_line.agg(F.count("*").alias("n"), F.min("id").alias("id")))
 
-def _rejoin(fragments: DataFrame) -> DataFrame:
-    """The fragments as records: a line with an odd number of quotes opens one, and the next such line closes it."""
-    marked = fragments.withColumn("odd", _occurrences(F.col("value"), '"') % 2)
-    counted = running_total(marked, ["file", "line"], "odd", "odd_so_far")
-    stands_alone = (F.col("odd") == 0) & (F.col("odd_so_far") % 2 == 0)
-    by_record = counted.groupBy("file", F.ceil(F.col("odd_so_far") / 2), F.when(stands_alone, F.col("line")))
-    return by_record.agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("line", "value"))).value, "\n").alias("value"),
-        (F.max("line") - F.min("line") + 1 > F.count("*")).alias("has_gap"),
-        (F.max("odd") == 1).alias("was_open"),
-    ).select("value", "has_gap", "was_open")
+    splits = census.groupBy("file", "split").agg(F.sum("n").alias("n"), F.min("id").alias("first_id"))
+    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
+    shifts = splits.select("file", "split", (lines_before - F.col("first_id")).alias("shift"))
+    found = census.where(F.isnotnull("wanted")).select("file", "split", "wanted.*")
+    placed = lookup_join(found, shifts, ["file", "split"], spread_by=["id"])
+    return placed.select("file", (F.col("id") + F.col("shift")).alias("line"), "value")

@@ -31,10 +31,14 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries end, which without an interval is when they have caught up, and read the table."""
+        """Wait until the queries end, which without an interval is when they have caught up, and read the table.
+
+        If one of them fails, the others are stopped and its error is raised.
+        """
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.read()

@@ -117,3 +117,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def stop(*_) -> None:
+    """Stands in for a step of a job, to end the job there."""
+    raise InterruptedError

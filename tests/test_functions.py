@@ -1,5 +1,8 @@
 """Column expressions on hand-picked values. The broken CSV and JSON here is made up for the tests."""
 
+import re
+import unicodedata
+
 from pyspark.sql import functions as F
 
 from cratehouse.functions import csv_records, json_values, names, numbers, statistics
@@ -59,6 +62,17 @@ def test_name_keys(spark):
     assert_maps(spark, names.name_key, NAME_KEYS)
 
 
+def test_every_long_established_character_is_keyed_as_defined(spark):
+    def by_definition(name):
+        parts = unicodedata.normalize("NFD", name)
+        bare = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+        return " ".join(re.findall("[a-z0-9]+", bare.lower()))
+
+    # Newer characters are left out because Java and Python may know different versions of Unicode.
+    old = [chr(code) for code in range(0x30000) if unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs")]
+    assert_maps(spark, names.name_key, {f"a{character}b": by_definition(f"a{character}b") for character in old})
+
+
 def test_the_key_of_a_key_is_itself(spark):
     assert_maps(spark, names.name_key, {key: key for key in NAME_KEYS.values()})
 

@@ -13,7 +13,7 @@ from cratehouse.queries.extraction import DELIVERED_RECORDS_SQL
 from cratehouse.queries.increments import EXTENDED_FACTS_SQL, MERGED_TRACKS_SQL
 from cratehouse.queries.layers import origins_in, warehouse_in
 from cratehouse.sources.inputs import read_input
-from tests.support import assert_matches_sql, file_times, frame, raw_tracks, rows_of, tracks
+from tests.support import assert_matches_sql, file_times, frame, raw_tracks, rows_of, stop, tracks
 
 MERGED_SQL = f"SELECT * EXCLUDE (change) FROM ({MERGED_TRACKS_SQL})"
 QUARANTINED_SQL = f"""
@@ -36,9 +36,6 @@ def test_a_stopped_increment_completes_and_renumbers_nothing(spark, odd_dir, mon
     dimensions = {name: set(rows_of(table.read())) for name, table in house.gold.items() if name.startswith("dim")}
     arguments = house, read_input(spark, odd_dir, "csv_deliveries"), origins_in(spark, odd_dir)
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(load.star, "track_fact", stop)
         increments.apply_deliveries(*arguments)

@@ -74,6 +74,14 @@ def test_adjusted_effects_equal_least_squares_with_all_indicators(clean):
     assert_same_rows(fixed_effects.adjusted_feature_effects(clean).collect(), expected)
 
 
+def test_adjusted_effects_are_the_same_with_too_many_levels_to_solve_at_once(spark):
+    artist, genre, year, popularity = np.random.default_rng(1).integers(4, size=(4, 2000))
+    factors = {"artist_key": artist.astype(str), "genre": genre.astype(str), "year": year}
+    table = materialize(from_points(spark, random_points(2000), popularity=popularity + 5 * artist * genre, **factors))
+    swept = fixed_effects.adjusted_feature_effects(table, max_levels=3)
+    assert_same_rows(swept.collect(), fixed_effects.adjusted_feature_effects(table).collect())
+
+
 @pytest.mark.parametrize("flaw", ["too few", "constant popularity", "constant feature", "dependent features"])
 def test_a_regression_without_a_unique_fit_is_null(spark, flaw):
     points = random_points(7 if flaw == "too few" else 40)

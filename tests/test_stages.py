@@ -20,7 +20,16 @@ from cratehouse.sources.inputs import read_input
 from cratehouse.sources.json_lines import write_json_lines
 from cratehouse.sources.tables import MissingTableError
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, file_times, frame, raw_tracks, rows_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    file_times,
+    frame,
+    raw_tracks,
+    rows_of,
+    stop,
+    write_inputs,
+)
 
 DAY = date(2024, 3, 1)
 
@@ -46,10 +55,6 @@ def copy(finished, house):
     return house
 
 
-def stop(*_):
-    raise InterruptedError
-
-
 def test_a_whole_run_stores_every_layer_and_both_reports(finished, odd_dir):
     assert_matches_sql(finished.bronze.read(), BRONZE_RECORDS_SQL, odd_dir)
     assert_matches_sql(finished.tracks_matched.read(), MATCHED_TRACKS_SQL, odd_dir)

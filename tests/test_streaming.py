@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cratehouse.queries import streams
 from cratehouse.queries.extraction import DELIVERED_RECORDS_SQL
@@ -13,7 +14,7 @@ from cratehouse.streaming.feature_pairs import pair_feature_responses
 from cratehouse.streaming.polls import follow_genre_popularity
 from cratehouse.streaming.tracks import maintain_matched_tracks, maintain_yearly_trend
 from tests import odd_tables
-from tests.support import assert_matches_sql, rows_of, write_inputs
+from tests.support import assert_matches_sql, rows_of, stop, write_inputs
 
 BRONZE_SQL = f"SELECT * EXCLUDE (status), {DECADE_SQL} AS decade FROM ({DELIVERED_RECORDS_SQL}) WHERE status = 'ok'"
 
@@ -51,6 +52,18 @@ def test_batches_restarts_and_replays_change_nothing(spark, house, odd_dir, tmp_
     assert_matches_sql(land_and_run(2), sql, odd_dir)
 
 
+def test_a_trend_that_fails_between_its_two_writes_counts_nothing_twice(spark, house, odd_dir, tmp_path, monkeypatch):
+    def land_and_run(part):
+        write_inputs(tmp_path, {"raw_tracks": odd_tables.build()["raw_tracks"][part::3]}, part)
+        return maintain_yearly_trend(house, stream_input(spark, str(tmp_path), "raw_tracks")).finish()
+
+    land_and_run(0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr("cratehouse.streaming.tracks.add_to_totals", stop)
+        land_and_run(1)
+    assert_matches_sql(land_and_run(2), streams.YEARLY_MEANS_SQL, odd_dir)
+
+
 def test_malformed_records_are_quarantined_once(spark, house, odd_dir):
     ingest_deliveries(house, stream_input(spark, odd_dir, "csv_deliveries")).finish()
     expected = f"""
