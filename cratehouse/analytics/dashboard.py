@@ -18,6 +18,7 @@ from cratehouse.operators.reshaping import features_as_rows, side_by_side
 from cratehouse.operators.star import Star
 from cratehouse.schemas import FEATURES
 
+# What the dashboard shows unless asked otherwise.
 DEFAULT_FEATURE = "danceability"
 TREND_FEATURES = ("danceability", "energy", "acousticness")
 SCATTER_POINTS = 5000

@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A name that is its own key but for case, a bracketed remark, the guests in an artist key, and a well-formed ISRC.
 PLAIN_WORDS = r"\A[A-Za-z0-9]++(?: [A-Za-z0-9]++)*+\z"
 BRACKETED_SPAN = r"[(\[][^\n)\]]*+[)\]]"
 GUEST_CREDIT = r" (?:feat|ft|featuring)(?: .*)?\z"

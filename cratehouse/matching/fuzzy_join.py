@@ -14,13 +14,15 @@ can be missed is a pair that shares only common words and differs in the others
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.matching.scoring import droppable_length, score_pairs, spare_characters, text_length
+from cratehouse.matching.masks import MASK_COLUMNS, masks_allow_match, with_masks
+from cratehouse.matching.scoring import score_pairs
 from cratehouse.matching.signatures import signatures
 from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.ranking import best_per_key
 from cratehouse.operators.reshaping import union_all
 from cratehouse.runtime import materialize
 
+# The token-set score from which two records match, and how many records may have a word for it to be rare.
 MIN_SCORE = 90
 RARE_UP_TO = 2000
 
@@ -30,7 +32,7 @@ def best_matches(
 ) -> DataFrame:
     """For each probe with a match in ``index``: its ``id``, the best ``match_id``, their ``score`` and ``gap``.
 
-    Both tables have a unique ``id``, sorted distinct ``words`` and an integer ``measure``, such as a duration, in
+    Both tables have a unique ``id``, sorted distinct ``words`` and a 32-bit ``measure``, such as a duration, in
     which a match may differ by at most ``max_gap``. A word is rare if at most ``rare_up_to`` records have it.
     """
     # Both sides are stored as one table, which fixes the compact numbers that travel in place of the records.
@@ -41,7 +43,7 @@ def best_matches(
     common_words = materialize(frequencies.where(F.col("count") > rare_up_to))
 
     asked, offered = _sides(_rare_words(records, common_words, min_score))
-    by_word = _meet(asked, offered, max_gap).where(_masks_allow_match(min_score))
+    by_word = _meet(asked, offered, max_gap).where(masks_allow_match(min_score))
     asked, offered = _sides(signatures(records, common_words, min_score))
     by_signature = _meet(asked, _stand_ins(offered, max_gap), max_gap).where(F.col("leads") | F.col("match_leads"))
     numbers = ("number", "match_number")
@@ -81,42 +83,10 @@ def _meet(asked: DataFrame, offered: DataFrame, max_gap: int) -> DataFrame:
 
 
 def _rare_words(records: DataFrame, common_words: DataFrame, min_score: float) -> DataFrame:
-    """One row per record and rare word, as its ``block``, with the record's length and three 64-bit masks."""
-    words, length, no_bits = F.col("words"), F.col("length"), F.lit(0).cast("long")
-
-    def bit(place: Column) -> Column:
-        return F.call_function("shiftleft", no_bits + 1, place)
-
-    def mask(some_words: Column) -> Column:
-        return F.aggregate(some_words, no_bits, lambda bits, word: bits.bitwiseOR(bit(F.hash(word))))
-
-    letters = F.split(F.array_join(words, " "), "")
-    masks = {
-        "all_words": mask(words),
-        "long_words": mask(F.filter(words, lambda word: F.length(word) + 1 > droppable_length(length, min_score))),
-        "odd_letters": F.aggregate(letters, no_bits, lambda bits, letter: bits.bitwiseXOR(bit(F.ascii(letter)))),
-    }
-    described = records.withColumn("length", text_length(words)).withColumns(masks)
-    counted = lookup_join(described.withColumn("word", F.explode(words)), common_words, ["word"], spread_by=["number"])
-    rare = counted.where(F.isnull("count"))
-    return rare.select("number", "is_probe", "measure", F.xxhash64("word").alias("block"), length, *masks)
-
-
-def _masks_allow_match(min_score: float) -> Column:
-    """False only for pairs that can't reach the score.
-
-    To lie mostly within the other, a record must share every word that is too long to drop. To be nearly the same
-    text, the two can't have more letters in unequal numbers than they have characters to spare.
-    """
-
-    def covered(long_words: str, by: str) -> Column:
-        return F.col(long_words).bitwiseAND(F.bitwise_not(by)) == 0
-
-    length, other_length = F.col("length"), F.col("match_length")
-    unequal_letters = F.bit_count(F.col("odd_letters").bitwiseXOR(F.col("match_odd_letters")))
-    spare = spare_characters(length + other_length, min_score)
-    alike = (unequal_letters <= spare) & (F.abs(length - other_length) <= spare)
-    return covered("long_words", by="match_all_words") | covered("match_long_words", by="all_words") | alike
+    """One row per record and rare word, as its ``block``, with the record's masks."""
+    words = with_masks(records, min_score).withColumn("word", F.explode("words"))
+    rare = lookup_join(words, common_words, ["word"], spread_by=["number"]).where(F.isnull("count"))
+    return rare.select("number", "is_probe", "measure", F.xxhash64("word").alias("block"), *MASK_COLUMNS)
 
 
 def _stand_ins(offered: DataFrame, max_gap: int) -> DataFrame:
@@ -124,7 +94,9 @@ def _stand_ins(offered: DataFrame, max_gap: int) -> DataFrame:
 
     If any of them lies in a probe's window, then so does the one with the lowest or the one with the highest measure.
     """
-    record = F.struct("measure", "number")
+    # One integer orders by measure and breaks ties the same way on every attempt; a struct would force a sort.
+    order = F.col("measure") * 2**31 + F.pmod(F.hash("number"), 2**31)
+    lowest = F.struct(F.min_by("number", order).alias("number"), F.min("measure").alias("measure"))
+    highest = F.struct(F.max_by("number", order).alias("number"), F.max("measure").alias("measure"))
     kin = offered.groupBy("block", _cell(F.col("measure"), max_gap), "kin", "leads")
-    ends = kin.agg(F.array_distinct(F.array(F.min(record), F.max(record))).alias("ends"))
-    return ends.select("block", "leads", F.inline("ends"))
+    return kin.agg(F.array_distinct(F.array(lowest, highest)).alias("ends")).select("block", "leads", F.inline("ends"))

@@ -10,6 +10,7 @@ from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.origins import NO_MATCH, with_artist_key
 from cratehouse.runtime import materialize
 
+# How far the durations of two listings of one recording may lie apart.
 MAX_DURATION_GAP_MS = 3000
 
 

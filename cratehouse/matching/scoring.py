@@ -36,7 +36,7 @@ def spare_characters(summed_length: Column, min_score: float) -> Column:
 def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) -> DataFrame:
     """The rows whose two columns of sorted distinct words score at least ``min_score``, with that ``score``.
 
-    Python is needed only for the subsequence, and sees only the pairs that bounds on the JVM can't rule out.
+    Python is needed only for the subsequence, and sees only the pairs that their lengths don't rule out.
     """
 
     def text(words: str, others: str) -> list[Column]:
@@ -50,9 +50,7 @@ def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) ->
     shared = F.when(common_start == shorter, shorter).otherwise(F.greatest(common_start - 1, F.lit(0)))
     by_containment = 200.0 * shared / (shared + shorter)
 
-    # The characters outside the subsequence are at least as many as the gap in length, and as the edit distance.
-    spare = spare_characters(both, min_score)
-    may_be_close = (F.abs(length - other_length) <= spare) & (F.levenshtein(rest, other_rest) <= spare)
+    may_be_close = F.abs(length - other_length) <= spare_characters(both, min_score)
     promising = pairs.withColumn("_parts", once(parts)).where((by_containment >= min_score) | may_be_close)
 
     # Marked as non-deterministic only so that Spark doesn't evaluate it again for the filter below.

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from cratehouse.matching.scoring import droppable_length, text_length
 from cratehouse.operators.joins import lookup_join
 
-# How many of the following words a common word is paired with, which keeps the pairs linear in a title's length.
-# Records that have more words than that make up for it by signing with single words too.
-PAIR_REACH = 12
+# A record with more common words than this is long: it is found by its single words, as its pairs would be too many.
+SHORT_RECORD_WORDS = 12
 
 
 def signatures(records: DataFrame, common_words: DataFrame, min_score: float) -> DataFrame:
@@ -33,63 +32,89 @@ def signatures(records: DataFrame, common_words: DataFrame, min_score: float) ->
     by_frequency = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.struct("count", "word")))).word
     ordered = relevant.groupBy(*record, "words").agg(by_frequency.alias("common"))
 
-    parts = {"rare": F.array_except("words", "common"), "length": text_length(F.col("words"))}
-    signed = F.concat(_containment_signatures(min_score), _long_record_signatures(min_score), _typo_signatures())
-    return ordered.withColumns(parts).select(*record, F.inline(signed))
+    # What all of a record's signatures need is worked out once, as columns.
+    length, rarest_first = text_length(F.col("words")), F.concat(F.array_except("words", "common"), "common")
+    described = ordered.select(
+        *record,
+        "common",
+        length.alias("length"),
+        (length - droppable_length(length, min_score)).alias("least_kept"),
+        (F.size("words") - F.size("common")).alias("n_rare"),
+        F.slice(F.array_append(rarest_first, ""), 1, 2).alias("two_rarest"),
+        F.array_join("words", "").alias("run_together"),
+        F.xxhash64("words").alias("identity"),
+    )
+    signed = F.concat(_containment_signatures(), _long_record_signatures(), _typo_signatures())
+    return described.select(*record, F.inline(signed))
 
 
 def _signature(block: Column, leads: Column, kin: Column) -> Column:
     return F.struct(block.alias("block"), leads.alias("leads"), kin.alias("kin"))
 
 
-def _containment_signatures(min_score: float) -> Column:
-    common, length = F.col("common"), F.col("length")
+def _own_signature(*parts: Column) -> Column:
+    """A signature that always leads, and for which only records with the very same words are kin."""
+    return _signature(F.xxhash64(*parts), F.lit(True), F.col("identity"))
+
+
+def _from(place: Column) -> Column:
+    """The common words from a place on, which counts from 0."""
+    return F.slice("common", place + 1, F.size("common"))
+
+
+def _is_long() -> Column:
+    return F.size("common") > SHORT_RECORD_WORDS
 
-    def keeping(signed: Column, after: Column | None = None) -> Column:
-        kept = signed if after is None else F.concat(signed, after)
-        leads = length - text_length(kept) <= droppable_length(length, min_score)
+
+def _is_enough(kept: Column) -> Column:
+    return text_length(kept) >= F.col("least_kept")
+
+
+def _containment_signatures() -> Column:
+    def keeping(signed: Column, kept: Column) -> Column:
         # A leading signature's score also depends on how much its record drops, and so on the record's length.
-        return _signature(F.xxhash64(signed), leads, kin=F.xxhash64(kept, F.when(leads, length)))
+        kin = F.xxhash64(kept, F.when(_is_enough(kept), F.col("length")))
+        return _signature(F.xxhash64(signed), _is_enough(kept), kin)
 
     def of_word(word: Column, place: Column) -> Column:
         def with_partner(partner: Column, step: Column) -> Column:
-            return keeping(F.array(word, partner), after=F.slice(common, place + step + 3, F.size(common)))
-
-        return F.array_append(F.transform(F.slice(common, place + 2, PAIR_REACH), with_partner), keeping(F.array(word)))
+            return keeping(F.array(word, partner), kept=F.concat(F.array(word), _from(place + step + 1)))
 
-    return F.flatten(F.transform(common, of_word))
+        pairs = F.transform(_from(place + 1), with_partner)
+        return F.concat(pairs, F.array(keeping(F.array(word), kept=F.array(word))))
 
+    # A long record still needs its pairs if its longest words are enough for it to lie mostly within a short one.
+    lengths = F.sort_array(F.transform("common", lambda word: F.length(word) + 1), asc=False)
+    longest = F.aggregate(F.slice(lengths, 1, SHORT_RECORD_WORDS), F.lit(-1), lambda so_far, length: so_far + length)
+    signs_pairs = ~_is_long() | (longest >= F.col("least_kept"))
+    return F.flatten(F.transform(F.when(signs_pairs, F.col("common")).otherwise(F.array()), of_word))
 
-def _long_record_signatures(min_score: float) -> Column:
-    """Lets a record with too many words to sign all pairs meet the other side's records on their leading words."""
-    common, length, is_probe = F.col("common"), F.col("length"), F.col("is_probe")
 
-    def leads(_: Column, place: Column) -> Column:
-        return length - text_length(F.slice(common, place + 1, F.size(common))) <= droppable_length(length, min_score)
+def _long_record_signatures() -> Column:
+    """Lets each word of a long record meet the other side's records that have it as a leading word."""
 
     def signed(words: Column, long_one_is_probe: Column) -> Column:
-        kin = F.xxhash64("words")
-        return F.transform(words, lambda word: _signature(F.xxhash64(long_one_is_probe, word), F.lit(True), kin))
+        return F.transform(words, lambda word: _own_signature(long_one_is_probe, word))
 
-    if_long = F.slice(common, 1, F.when(F.size(common) > PAIR_REACH + 1, F.size(common)).otherwise(0))
-    return F.concat(signed(if_long, is_probe), signed(F.filter(common, leads), ~is_probe))
+    all_if_long = F.when(_is_long(), F.col("common")).otherwise(F.array())
+    leading = F.filter("common", lambda _, place: _is_enough(_from(place)))
+    return F.concat(signed(all_if_long, F.col("is_probe")), signed(leading, ~F.col("is_probe")))
 
 
 def _typo_signatures() -> Column:
-    rarest_first, n_rare, nothing = F.concat("rare", "common"), F.size("rare"), F.lit("")
+    first, second, n_rare, nothing = F.col("two_rarest")[0], F.col("two_rarest")[1], F.col("n_rare"), F.lit("")
 
     def signature(spelling: Column, partner: Column) -> Column:
-        return _signature(F.xxhash64(F.lit("typo"), spelling, partner), F.lit(True), kin=F.xxhash64("words"))
+        return _own_signature(F.lit("typo"), spelling, partner)
 
     def misspelt(word: Column, partner: Column) -> Column:
         # The place past the end deletes nothing, and so meets words that have one letter more.
         places = F.sequence(F.lit(1), F.length(word) + 1)
         return F.transform(places, lambda place: signature(F.overlay(word, nothing, place, 1), partner))
 
-    first, second = rarest_first[0], F.coalesce(F.get(rarest_first, 1), nothing)
     groups = F.array(
         F.when(n_rare <= 1, misspelt(first, second)),
         F.when((n_rare == 0) & (second != nothing), misspelt(second, first)),
-        F.when(n_rare <= 2, F.array(signature(F.array_join("words", ""), nothing))),
+        F.when(n_rare <= 2, F.array(signature(F.col("run_together"), nothing))),
     )
     return F.flatten(F.array_compact(groups))

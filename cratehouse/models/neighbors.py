@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 # Cells are what Spark distributes; leaves are the blocks in which a task compares points with one matrix product.
 MIN_CELL_POINTS, CELL_POINTS, LEAF_POINTS = 2_000, 200_000, 256
 MAX_CELLS, SAMPLE_PER_CELL, MIN_SAMPLE = 2**17, 32, 4096
-VISITS_PER_BLOCK = 4096
+QUERIES_PER_BLOCK = 32_768
 
 NEIGHBORS = schema(track_id=TEXT, neighbors=ArrayType(schema(distance=DOUBLE, neighbor_id=TEXT, same_genre=BOOLEAN)))
 AT_HOME = schema(
@@ -123,11 +123,15 @@ def _nearest(queries: np.ndarray, points: np.ndarray, reach: np.ndarray, k: int)
 
     def visit(rows: np.ndarray, their_leaves: np.ndarray) -> None:
         for leaf, visiting in _grouped(rows, their_leaves):
-            for start in range(0, len(visiting) if leaf in members else 0, VISITS_PER_BLOCK):
-                compare(visiting[start : start + VISITS_PER_BLOCK], members[leaf])
-
-    visit(np.arange(len(queries)), leaves.locate(queries))
-    visit(*leaves.others_within(queries, best.max(axis=1)))
+            if leaf in members:
+                compare(visiting, members[leaf])
+
+    # Queries go in blocks, which bounds the memory, and in the order of their leaves, so a block needs few of them.
+    own_leaf = leaves.locate(queries)
+    for block in np.array_split(np.argsort(own_leaf), 1 + len(queries) // QUERIES_PER_BLOCK):
+        visit(block, own_leaf[block])
+        rows, other_leaves = leaves.others_within(queries[block], best[block].max(axis=1))
+        visit(block[rows], other_leaves)
     return found, best.max(axis=1)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratehouse.functions.evaluation import once
 from cratehouse.functions.names import lead_artist_key, name_key
 from cratehouse.functions.predicates import any_present
 from cratehouse.functions.statistics import percentage
@@ -34,7 +35,7 @@ def coverage_metrics() -> list[Column]:
 
 def with_artist_key(named: DataFrame) -> DataFrame:
     """The rows that have an ``artist_name``, with its ``artist_key``."""
-    return named.where(F.isnotnull("artist_name")).withColumn("artist_key", name_key(F.col("artist_name")))
+    return named.where(F.isnotnull("artist_name")).withColumn("artist_key", once(name_key(F.col("artist_name"))))
 
 
 def collapse_lookup(lookup: DataFrame, keep_empty_key: bool = True) -> DataFrame:

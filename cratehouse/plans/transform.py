@@ -61,6 +61,6 @@ def check_quality(house: Lakehouse, matched: DataFrame, run_date: date | None =
     invalid = matched.where(quality.breaks_contract()).select("track_id", *schemas.VALID_RANGES)
     examples = [str(row.asDict()) for row in invalid.take(min(metrics.invalid_rows, INVALID_ROWS_SHOWN))]
     if examples:
-        log.warning("%d tracks hold a value out of range, such as %s.", metrics.invalid_rows, examples[0])
+        log.warning("%d tracks hold a value out of range, such as:\n%s", metrics.invalid_rows, "\n".join(examples))
     write_report(house, "quality_report", run_date, metrics, {"Examples of invalid rows": examples})
     return local_frame(house.spark, [metrics], profile.schema)

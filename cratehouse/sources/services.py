@@ -19,7 +19,9 @@ from cratehouse.schemas import request_log
 
 ship_with_tasks(__name__)
 
+# How often a key is asked for at most, over all runs.
 MAX_ATTEMPTS = 5
+
 KEYS_PER_OUTPUT_BATCH = 500
 
 # Sends one request for a key and returns the status and the body; raises OSError if no answer comes.

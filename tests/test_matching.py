@@ -115,11 +115,12 @@ def test_matches_are_found_even_if_no_word_is_rare(spark, rare_up_to):
 
 
 @pytest.mark.parametrize("long_side", ["probes", "index"])
-def test_short_records_are_found_within_very_long_ones(spark, long_side):
+def test_long_and_short_records_are_found_within_one_another(spark, long_side):
     vocabulary = [f"w{number:03d}" for number in range(300)]
-    short, long = [(0, vocabulary[::100], 0)], [(0, vocabulary, 0)]
+    short = [(0, vocabulary[::100], 0), (1, [*vocabulary[:11], "z" * 40], 1)]
+    long = [(0, vocabulary, 0), (1, ["a", "b", "c", *vocabulary[:11]], 1)]
     tables = [local_frame(spark, side, RECORDS) for side in ((long, short) if long_side == "probes" else (short, long))]
-    assert rows_of(fuzzy_join.best_matches(*tables, rare_up_to=0)) == [(0, 0, 100.0, 0)]
+    assert rows_of(fuzzy_join.best_matches(*tables, rare_up_to=0)) == [(0, 0, 100.0, 0), (1, 1, 10800 / 114, 0)]
 
 
 def test_a_hot_artist_does_not_make_the_candidates_quadratic(spark, monkeypatch):
