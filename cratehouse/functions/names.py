@@ -41,7 +41,9 @@ def name_key(name: Column) -> Column:
     """
     unbracketed = F.regexp_replace(F.lower(fold_accents(name, ascii_only=True)), BRACKETED_SPAN, " ")
     rewritten = F.trim(F.regexp_replace(unbracketed, "[^a-z0-9]+", " "))
-    return F.when(name.rlike(PLAIN_WORDS), F.lower(name)).otherwise(rewritten)
+    key = F.when(name.rlike(PLAIN_WORDS), F.lower(name)).otherwise(rewritten)
+    # In this form the optimizer sees that only a null name has a null key, and tests that instead of making the key.
+    return F.when(name.isNotNull(), F.coalesce(key, F.lit("")))
 
 
 def lead_artist_key(artist_key: Column) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from cratehouse.functions.predicates import all_of, any_of
 from cratehouse.functions.statistics import percentage, total
@@ -101,6 +102,25 @@ def quality_metrics(matched: DataFrame) -> DataFrame:
     return side_by_side(profile, key_metrics(matched, "track_id").select(F.col("n_surplus").alias("duplicate_ids")))
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """One row per column of a table, from one scan: its nulls and, for numbers, its extremes and range violations."""
+
+    def profile(field: StructField) -> Column:
+        name, nothing = field.name, F.lit(None)
+        number = (F.col(name) if isinstance(field.dataType, NumericType) else nothing).cast("double")
+        n_null = F.count_if(F.isnull(name))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            n_null.alias("n_null"),
+            percentage(n_null, F.count("*")).alias("null_pct"),
+            F.min(number).alias("lowest"),
+            F.max(number).alias("highest"),
+            (F.count_if(out_of_range(name)) if name in VALID_RANGES else nothing.cast("long")).alias("n_out_of_range"),
+        )
+
+    return table.agg(F.array(*map(profile, table.schema)).alias("columns")).select(F.inline("columns"))
+
+
 def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One row with, for each foreign key column, the number of fact rows whose non-null key its dimension lacks.
 

@@ -21,7 +21,7 @@ def merge_deliveries(house: Lakehouse, deliveries: DataFrame) -> DataFrame:
 
     The result is that of a full rebuild. Malformed records and records without an id go to the quarantine table.
     """
-    parsed = parse_records(deliveries)
+    parsed = materialize(parse_records(deliveries))
     changes, _ = concurrently(
         house.spark,
         lambda: house.tracks.upsert(merges.delivered_changes(house.tracks.read(), parsed)),
@@ -38,7 +38,7 @@ def apply_deliveries(
     The changes are worked out against the silver tracks, which are therefore written last: after a stop at any point,
     the next run finds the same changes and completes them.
     """
-    parsed = parse_records(deliveries)
+    parsed = materialize(parse_records(deliveries))
     changes = materialize(attach_origins(merges.delivered_changes(house.tracks.read(), parsed), origins))
     _quarantine(house, parsed)
     extend_warehouse(house, changes, run_date)

@@ -7,7 +7,7 @@ from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.transform import check_quality
 from cratehouse.queries.layers import RUN_DATE, WITH_MATCHED_SQL, WITH_TRACKS_SQL, for_each, matched_in, tracks_in
 from cratehouse.runtime import materialize
-from cratehouse.schemas import UNIT_FEATURES
+from cratehouse.schemas import MATCHED_TRACKS, TEXT, UNIT_FEATURES, VALID_RANGES
 from cratehouse.sources.inputs import read_input
 
 BAD_POPULARITY_SQL = "popularity NOT BETWEEN 0 AND 100"
@@ -30,6 +30,25 @@ SELECT count(*) AS n_rows, min(year) AS year_min, max(year) AS year_max, count(D
 FROM matched"""
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, extremes and range violations of every column of the matched tracks."""
+    return quality.column_profile(matched_in(spark, data_dir))
+
+
+COLUMN_PROFILE_SQL = WITH_MATCHED_SQL + " UNION ALL ".join(
+    f"""
+SELECT '{field.name}' AS column_name, count(*) - count({field.name}) AS n_null,
+    if(n_null = 0, 0, 100 * n_null / count(*)) AS null_pct, min(number) AS lowest, max(number) AS highest,
+    if({field.name in VALID_RANGES}, count(*) FILTER (number NOT BETWEEN 0 AND top), NULL) AS n_out_of_range
+FROM (
+    SELECT *, CAST({"NULL" if field.dataType == TEXT else field.name} AS DOUBLE) AS number,
+        {100 if field.name == "popularity" else 1} AS top
+    FROM matched
+)"""
+    for field in MATCHED_TRACKS
+)
+
+
 def row_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of a silver track that lies outside its valid range."""
     return quality.contract_violations(tracks_in(spark, data_dir))

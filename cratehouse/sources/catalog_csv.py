@@ -1,5 +1,6 @@
 """The catalogue as headered UTF-8 CSV, whose first, unnamed column is the record's running number."""
 
+import csv
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +33,28 @@ def read_catalog(
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no catalogue CSV at {path}.")
-    options = {"sep": delimiter, "escape": '"', "nullValue": NULL_SPELLING}
-    _, *names = spark.read.options(**options).csv(path, header=True).columns or [""]
+    first_name, *names = _header(spark, path, delimiter)
     if "track_id" not in names:
         raise ValueError(f"The header of {path} names no track_id after the running number; is the delimiter right?")
 
-    in_file = schema(row_idx=LONG, **dict.fromkeys(names, TEXT))
+    options = {"sep": delimiter, "escape": '"', "nullValue": NULL_SPELLING}
+    fields = dict.fromkeys(names, TEXT)
     is_large = not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above_bytes).isEmpty()
-    records = _read_split(spark, path, in_file, options) if is_large else None
+    records = _read_split(spark, path, schema(row_idx=LONG, **fields), options) if is_large else None
     if records is None:
-        records = spark.read.schema(in_file).options(**options).csv(path, header=True, multiLine=True)
+        reader = spark.read.schema(schema(**{first_name: LONG}, **fields)).options(**options)
+        records = reader.csv(path, header=True, multiLine=True).toDF("row_idx", *names)
     lacking = {name: F.lit(None).cast(TEXT) for name in CATALOG_FIELDS if name not in names}
     return records.withColumns(lacking).select(*RAW_TRACKS.names)
 
 
+def _header(spark: SparkSession, path: str, delimiter: str) -> list[str]:
+    """The column names as Spark's reader sees them, so that it warns only of files whose header really differs."""
+    (line,) = spark.read.text(path).first() or [""]
+    starts_unnamed = not line or line.startswith(delimiter)
+    return next(csv.reader([NULL_SPELLING + line if starts_unnamed else line], delimiter=delimiter))
+
+
 def _read_split(spark: SparkSession, path: str, in_file: StructType, options: dict[str, str]) -> DataFrame | None:
     texts = record_texts(spark, path, len(in_file), options["sep"])
     if texts is None:

@@ -21,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,16 @@ class StreamJob:
 def start(house: Lakehouse, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
     """Start a query from its checkpoint. It runs every ``interval``, or without one until it has caught up."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(house.spark, STATE_SETTINGS):
+    with _defaults(house.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(house.spark)}):
         return triggered.option("checkpointLocation", house.path(f"streams/{name}/checkpoint")).start()
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """One state store per core. A checkpoint keeps their number for good, so a cluster, which may grow, gets more."""
+    cores = spark.sparkContext.defaultParallelism
+    return str(cores if spark.sparkContext.master.startswith("local") else max(cores, MIN_CLUSTER_STATE_PARTITIONS))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

@@ -39,6 +39,7 @@ CASES = [
     (silver.match_without_lookup, silver.UNMATCHED_TRACKS_SQL),
     (silver.featured_artist_rematch, silver.LEAD_ARTIST_PLACES_SQL),
     (quality.quality_report, quality.QUALITY_METRICS_SQL),
+    (quality.column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.row_contract_violations, quality.CONTRACT_VIOLATIONS_SQL),
     (quality.key_gate, quality.KEY_CHECKS_SQL),
     (quality.layer_reconciliation, quality.LAYER_RECONCILIATION_SQL),

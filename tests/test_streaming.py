@@ -72,6 +72,14 @@ def test_malformed_records_are_quarantined_once(spark, house, odd_dir):
     assert_matches_sql(spark.read.parquet(house.path("quarantine/streamed_deliveries")), expected, odd_dir)
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, house, odd_dir):
+    before = spark.conf.getAll
+    job = watch_delivery_quality(house, stream_input(spark, odd_dir, "csv_deliveries"))
+    job.finish()
+    assert "rocksdbPutCount" in job.queries[0].lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_running_trend_forgets_emptied_years_and_huge_values(spark, house, tmp_path):
     def land(part, *listings):
         columns = ("row_idx", "track_id", "popularity", "year", "energy")
