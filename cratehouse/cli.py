@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cratehouse.analytics import dashboard
-from cratehouse.operators.quality import QualityGateError
 from cratehouse.plans import increments, serving, training
 from cratehouse.plans.crawl import Crawl
 from cratehouse.plans.extract import Lookups, extract
@@ -55,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cratehouse").setLevel(logging.INFO)
     try:
         result = args.command(Lakehouse(build_session(args.master), args.root), args)
-    except (FileNotFoundError, QualityGateError, serving.NotAQueryError, argparse.ArgumentError) as error:
+    except (OSError, ValueError, argparse.ArgumentError) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -93,7 +93,7 @@ def store_artist_origins(house: Lakehouse, records: DataFrame, searches: DataFra
 def store_live_features(house: Lakehouse, resolutions: DataFrame, details: DataFrame) -> None:
     """Replace the live features with the whole record of each resolved track."""
     records = responses.attach_feature_records(responses.resolved_items(resolutions), details)
-    responses.feature_json_lines(records).write.mode("overwrite").text(house.live_features)
+    files.replacing(responses.feature_json_lines(records), house.live_features).save(format="text")
 
 
 def read_artist_origins(house: Lakehouse) -> DataFrame:

@@ -21,33 +21,31 @@ def merge_deliveries(house: Lakehouse, deliveries: DataFrame) -> DataFrame:
 
     The result is that of a full rebuild. Malformed records and records without an id go to the quarantine table.
     """
-    parsed = materialize(parse_records(deliveries))
-    changes, _ = concurrently(
-        house.spark,
-        lambda: house.tracks.upsert(merges.delivered_changes(house.tracks.read(), parsed)),
-        lambda: _quarantine(house, parsed),
-    )
-    return changes
+    return _merge_parsed(house, materialize(parse_records(deliveries)))
 
 
 def apply_deliveries(
     house: Lakehouse, deliveries: DataFrame, origins: DataFrame, run_date: date | None = None
 ) -> DataFrame:
-    """Carry delivered records through both silver layers into the warehouse, and return the changed tracks.
+    """Do :func:`merge_deliveries`, carry the changes on into the matched layer and the warehouse, and return them.
 
-    The changes are worked out against the silver tracks, which are therefore written last: after a stop at any point,
-    the next run finds the same changes and completes them.
+    The warehouse's changes are worked out against the matched layer, which is therefore written last: after a stop at
+    any point, the next run finds the same changes and completes them.
     """
     parsed = materialize(parse_records(deliveries))
-    changes = materialize(attach_origins(merges.delivered_changes(house.tracks.read(), parsed), origins))
-    _quarantine(house, parsed)
+    _merge_parsed(house, parsed)
+    changes = materialize(attach_origins(merges.delivered_changes(house.tracks_matched.read(), parsed), origins))
     extend_warehouse(house, changes, run_date)
-    house.tracks_matched.upsert(changes)
-    return house.tracks.upsert(changes.select(*house.tracks.schema.names, "change"))
+    return house.tracks_matched.upsert(changes)
 
 
-def _quarantine(house: Lakehouse, parsed: DataFrame) -> None:
-    house.quarantine.upsert(distinct_records(rejected_records(parsed, require_track_id=True)))
+def _merge_parsed(house: Lakehouse, parsed: DataFrame) -> DataFrame:
+    changes, _ = concurrently(
+        house.spark,
+        lambda: house.tracks.upsert(merges.delivered_changes(house.tracks.read(), parsed)),
+        lambda: house.quarantine.upsert(distinct_records(rejected_records(parsed, require_track_id=True))),
+    )
+    return changes
 
 
 def backfill_decade(house: Lakehouse, decade: int, records: DataFrame) -> None:

@@ -41,7 +41,7 @@ def extend_warehouse(house: Lakehouse, matched: DataFrame, run_date: date | None
     """Merge new and changed matched tracks into the stored warehouse and return the validation metrics.
 
     Stored dimension rows keep their keys. Dimensions are written before the facts that point at them, so a merge
-    that stops midway leaves no orphans and can simply be repeated.
+    that stops midway leaves no orphans and can simply be repeated. A changed track starts a new popularity snapshot.
     """
 
     def number_new(members: DataFrame, dimension: star.Dimension) -> DataFrame:

@@ -67,10 +67,9 @@ def _read_split(spark: SparkSession, path: str, in_file: StructType, options: di
 
 def write_catalog(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write raw records so that :func:`read_catalog` gives them back unchanged, replacing earlier output."""
-    writer = records.select(*RAW_TRACKS.names).withColumnRenamed("row_idx", "").write
-    writer.option("maxRecordsPerFile", records_per_file).csv(
-        folder, mode="overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    in_file = records.select(*RAW_TRACKS.names).withColumnRenamed("row_idx", "")
+    untrimmed = files.replacing(in_file, folder).options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed.save(format="csv", header=True, escape='"', maxRecordsPerFile=records_per_file)
 
 
 def export_sample(records: DataFrame, folder: str, n: int = 1000) -> None:

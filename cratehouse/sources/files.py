@@ -1,8 +1,15 @@
 """Small file operations through Hadoop's file system API, so that any path Spark can read works."""
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What a write leaves in its folder, finished or not: data files, partition folders and the committer's own files.
+SPARK_OUTPUT_NAME = re.compile(r"part-\d|\w+=|_temporary$|_changes$|\.spark-staging-")
+
+# Set on every write, so that the cluster's defaults can't keep stale partitions or leave out the success marker.
+WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +31,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose ``save()`` replaces earlier output in ``folder``; raises if the folder holds anything else.
+
+    Spark's overwrite mode empties whatever path it is given, so a mistyped one could cost someone their files.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        if foreign := [name for name in child_names(spark, folder) if not SPARK_OUTPUT_NAME.match(name)]:
+            raise FileExistsError(f"{folder} isn't replaced, because it holds {foreign[0]}, which no Spark job wrote.")
+    return rows.write.mode("overwrite").options(path=folder, **WRITE_OPTIONS)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite one small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Write one JSON object per row, null fields included, replacing earlier output."""
-    rows.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    files.replacing(rows, folder).save(format="json", ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -15,16 +15,13 @@ from cratehouse.sources import files
 
 log = logging.getLogger(__name__)
 
-# Set on every write, so that the cluster's defaults can't keep stale partitions or leave out the success marker.
-WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs was never stored, or its last write didn't finish."""
 
 
 def _overwrite(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    rows.write.options(**WRITE_OPTIONS).parquet(folder, mode="overwrite", partitionBy=partition_by)
+    files.replacing(rows, folder).save(format="parquet", partitionBy=partition_by)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cratehouse.functions.statistics import total
 from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.sources import files
 from cratehouse.sources.tables import KeyedTable
 
 # A copy may arrive at any time, so no watermark bounds the ids that deduplication remembers. RocksDB keeps them on
@@ -79,7 +80,7 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 def stage_batch(house: Lakehouse, name: str, batch: DataFrame) -> DataFrame:
     """Compute a micro-batch exactly once, as its stateful operators require, into a folder that each batch reuses."""
     folder = house.path(f"streams/{name}/batch")
-    batch.write.mode("overwrite").parquet(folder)
+    files.replacing(batch, folder).save(format="parquet")
     return house.spark.read.schema(batch.schema).parquet(folder)
 
 

@@ -76,6 +76,14 @@ def test_a_sample_is_one_headered_file_that_replaces_the_last(spark, tmp_path):
     assert [line.split(",")[0] for line in sample.read_text().splitlines()] == ['""', "2", "5"]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_sample(raw_tracks(spark, {}), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_json_lines_keep_nulls_and_plain_unicode(spark, tmp_path):
     lookup = frame(spark, ARTIST_LOOKUP, {"artist_name": "Zoë"})
     write_json_lines(lookup, str(tmp_path))
