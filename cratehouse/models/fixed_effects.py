@@ -1,8 +1,8 @@
 """The features' link with popularity once every artist, genre and year has an offset of its own.
 
-The fit is exact and needs no iteration. Artists, whose number grows with the data, are absorbed: the cross products
-of a design taken within artists are its total cross products less one rank-one term per artist (Frisch, Waugh and
-Lovell). Spark sums those terms. What remains is a small system with one column per feature, genre and year.
+The fit is exact and needs no iteration (Frisch, Waugh and Lovell). Artists, whose number grows with the data, are
+absorbed by taking every variable around its artist's mean. Spark then sums the cross products of what is left and of
+the genre and year indicators, which gives a small system with one column per feature, genre and year.
 
 Should there be too many genres or years for that system, the offsets are instead kept as tables and refitted in turn
 until they settle. That takes several passes but has no limit.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.functions.predicates import all_present
+from cratehouse.functions.statistics import varies
 from cratehouse.models.moments import RANK_TOLERANCE, Moments, has_full_rank
 from cratehouse.operators.joins import lookup_join
 from cratehouse.runtime import concurrently, local_frame, materialize, materialize_measured, ship_with_tasks
@@ -37,29 +38,82 @@ EFFECTS = schema(feature=TEXT, coefficient=DOUBLE, n=LONG)
 def adjusted_feature_effects(tracks: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Each feature's weight in popularity points per unit; all null if the weights aren't unique."""
     spark = tracks.sparkSession
-    complete = materialize(tracks.select(*FACTORS, *VARIABLES)).where(all_present(*FACTORS, *VARIABLES))
+    complete = materialize(tracks.select("track_id", *FACTORS, *VARIABLES)).where(all_present(*FACTORS, *VARIABLES))
+    centred = _around_artist_means(complete)
 
-    def levels(factor: str) -> list | None:
-        found = complete.select(factor).distinct().take(max_levels + 1)
-        return sorted(level for (level,) in found) if len(found) <= max_levels else None
+    def level_sums(factor: str) -> dict | None:
+        levels = centred.groupBy(factor).sum(*VARIABLES).take(max_levels + 1)
+        return {level: sums for level, *sums in sorted(levels)} if len(levels) <= max_levels else None
 
     moments, genres, years = concurrently(
-        spark, lambda: Moments.of(complete, VARIABLES), lambda: levels("genre"), lambda: levels("year")
+        spark, lambda: Moments.of(centred, VARIABLES), lambda: level_sums("genre"), lambda: level_sums("year")
     )
     weights = [None] * len(FEATURES)
     if has_full_rank(moments.correlation[:-1, :-1]):
-        scaling = zip(VARIABLES, moments.mean.tolist(), moments.scale.tolist())
-        standardised = complete.withColumns({name: (F.col(name) - mean) * scale for name, mean, scale in scaling})
         if genres and years:
-            left_over = _partial_out_levels(_within_artist_products(standardised, moments, genres, years)) / moments.n
+            sums = np.array([*genres.values(), *years.values()]) * moments.scale
+            explained = _explained_products(sums, _indicator_products(complete, list(genres), list(years)))
+            left_over = moments.correlation - explained / moments.n
         else:
-            left_over = Moments.of(_sweep_out_offsets(standardised, moments.n), VARIABLES).covariance
+            scaled = {name: F.col(name) * scale for name, scale in zip(VARIABLES, moments.scale.tolist())}
+            left_over = Moments.of(_sweep_out_offsets(centred.withColumns(scaled), moments.n), VARIABLES).covariance
         if has_full_rank(left_over[:-1, :-1]):
             per_deviation = np.linalg.solve(left_over[:-1, :-1], left_over[:-1, -1])
             weights = per_deviation * moments.scale[:-1] * moments.deviation[-1]
     return local_frame(spark, [(*estimate, moments.n) for estimate in zip(FEATURES, weights)], EFFECTS)
 
 
+def _around_artist_means(rows: DataFrame) -> DataFrame:
+    """Each variable less its artist's mean; exactly 0 where it is constant within the artist."""
+    means = F.struct(*[F.when(varies(F.col(name)), F.avg(name)).alias(name) for name in VARIABLES])
+    artists = materialize(rows.groupBy("artist_key").agg(means.alias("mean")))
+    centred = {name: F.coalesce(F.col(name) - F.col("mean")[name], F.lit(0.0)) for name in VARIABLES}
+    return lookup_join(rows, artists, ["artist_key"], spread_by=["track_id"]).withColumns(centred).drop("mean")
+
+
+def _indicator_products(rows: DataFrame, genres: list[str], years: list[int]) -> np.ndarray:
+    """The cross products of the genre and year indicators around their artists' means."""
+    cells = rows.groupBy(*FACTORS).count()
+    # An artist has at most one cell per genre and year, however many tracks it has.
+    artists = cells.groupBy("artist_key").agg(F.collect_list(F.struct("genre", "year", "count")).alias("cells"))
+    parts = artists.select("cells").mapInArrow(partial(_sum_products, genres, years), "entry long, value double")
+    entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    products = np.zeros([len(genres) + len(years)] * 2)
+    products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
+    return products
+
+
+def _sum_products(genres: list[str], years: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of the matrix: its counts of tracks, less one rank-one term for each of its artists."""
+    products = np.zeros([len(genres) + len(years)] * 2)
+    for batch in batches:
+        for start in range(0, batch.num_rows, ARTISTS_PER_BLOCK):
+            artists = batch["cells"].slice(start, ARTISTS_PER_BLOCK)
+            cells = artists.flatten()
+            artist = np.repeat(np.arange(len(artists)), artists.value_lengths().to_numpy())
+            genre = pc.index_in(cells.field("genre"), pa.array(genres)).to_numpy()
+            year = len(genres) + np.searchsorted(years, cells.field("year"))
+            n = cells.field("count").to_numpy()
+
+            per_artist = np.zeros((len(artists), len(products)))
+            for level in (genre, year):
+                np.add.at(per_artist, (artist, level), n)
+                np.add.at(products, (level, genre), n)
+                np.add.at(products, (level, year), n)
+            products -= (per_artist.T / np.bincount(artist, n)) @ per_artist
+    entries = np.flatnonzero(products)
+    yield pa.record_batch({"entry": entries, "value": products.flat[entries]})
+
+
+def _explained_products(sums: np.ndarray, indicator_products: np.ndarray) -> np.ndarray:
+    """The part of the variables' cross products that the indicators explain, although some of those are redundant."""
+    scale = 1 / np.sqrt(np.maximum(np.diag(indicator_products), 1))
+    strengths, directions = np.linalg.eigh(indicator_products * np.outer(scale, scale))
+    real = strengths > RANK_TOLERANCE
+    projected = (sums.T * scale) @ directions[:, real] / np.sqrt(strengths[real])
+    return projected @ projected.T
+
+
 def _sweep_out_offsets(rows: DataFrame, n: int) -> DataFrame:
     """The variables less their best offsets, found by refitting one factor's table of offsets at a time."""
     offsets = {}
@@ -67,7 +121,7 @@ def _sweep_out_offsets(rows: DataFrame, n: int) -> DataFrame:
     def residuals() -> DataFrame:
         joined = rows
         for factor, table in offsets.items():
-            joined = lookup_join(joined, table, [factor], spread_by=VARIABLES, keys_like=rows)
+            joined = lookup_join(joined, table, [factor], spread_by=["track_id"], keys_like=rows)
         return joined.withColumns(
             {name: F.col(name) - sum(F.col(f"of_{factor}.{name}") for factor in offsets) for name in VARIABLES}
         )
@@ -85,55 +139,3 @@ def _sweep_out_offsets(rows: DataFrame, n: int) -> DataFrame:
         if gain < SETTLED_GAIN * n:
             return residuals()
     raise RuntimeError(f"The offsets of artists, genres and years didn't settle within {MAX_SWEEPS} sweeps.")
-
-
-def _within_artist_products(rows: DataFrame, moments: Moments, genres: list, years: list) -> np.ndarray:
-    """The cross products, around each artist's means, of the standardised variables and genre and year indicators."""
-    cells = rows.groupBy(*FACTORS).agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in VARIABLES])
-    # An artist has at most one cell per genre and year, however many tracks it has.
-    artists = cells.groupBy("artist_key").agg(F.collect_list(F.struct("genre", "year", "n", *VARIABLES)).alias("cells"))
-    parts = artists.select("cells").mapInArrow(partial(_sum_products, genres, years), "entry long, value double")
-    entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-
-    size = len(VARIABLES) + len(genres) + len(years)
-    products = np.zeros((size, size))
-    products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    products[: len(VARIABLES), : len(VARIABLES)] += moments.n * moments.correlation
-    return products
-
-
-def _sum_products(genres: list, years: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the matrix: its products that involve an indicator, less its artists' rank-one terms."""
-    k = len(VARIABLES)
-    size = k + len(genres) + len(years)
-    products = np.zeros((size, size))
-    for batch in batches:
-        for start in range(0, batch.num_rows, ARTISTS_PER_BLOCK):
-            artists = batch["cells"].slice(start, ARTISTS_PER_BLOCK)
-            cells = artists.flatten()
-            artist = np.repeat(np.arange(len(artists)), artists.value_lengths().to_numpy())
-            n, sums = cells.field("n").to_numpy(), np.column_stack([cells.field(name) for name in VARIABLES])
-            genre = k + pc.index_in(cells.field("genre"), pa.array(genres)).to_numpy()
-            year = k + len(genres) + np.searchsorted(years, cells.field("year"))
-
-            artist_sums = np.zeros((len(artists), size))
-            np.add.at(artist_sums[:, :k], artist, sums)
-            for level in (genre, year):
-                np.add.at(artist_sums, (artist, level), n)
-                np.add.at(products[:, :k], level, sums)
-                np.add.at(products.T[:, :k], level, sums)
-                np.add.at(products, (level, genre), n)
-                np.add.at(products, (level, year), n)
-            products -= (artist_sums.T / np.bincount(artist, n)) @ artist_sums
-    entries = np.flatnonzero(products)
-    yield pa.record_batch({"entry": entries, "value": products.flat[entries]})
-
-
-def _partial_out_levels(products: np.ndarray) -> np.ndarray:
-    """The variables' cross products after regressing them on the indicators, some of which are redundant."""
-    k = len(VARIABLES)
-    scale = 1 / np.sqrt(np.maximum(np.diag(products)[k:], 1))
-    strengths, directions = np.linalg.eigh(products[k:, k:] * np.outer(scale, scale))
-    real = strengths > RANK_TOLERANCE
-    explained = (products[:k, k:] * scale) @ directions[:, real] / np.sqrt(strengths[real])
-    return products[:k, :k] - explained @ explained.T

@@ -14,11 +14,9 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, key: str, replaces: Cal
     """The incoming rows that are new or replace a stored row, with that ``previous`` row and the kind of ``change``.
 
     Both sides have one row per key. ``replaces`` gets the stored row as a struct and states, over the incoming
-    columns, when it gives way. The stored table is first cut down to the incoming keys: when those are few, Spark
-    broadcasts them, and the table is scanned but not shuffled.
+    columns, when it gives way. ``stored`` needs to hold only the rows of the incoming keys.
     """
-    affected = stored.join(incoming.select(key), key, "left_semi")
-    compared = incoming.join(affected.select(key, F.struct(*stored.columns).alias("previous")), key, "left")
+    compared = incoming.join(stored.select(key, F.struct(*stored.columns).alias("previous")), key, "left")
     previous = F.col("previous")
     change = F.when(previous[key].isNull(), "inserted").when(replaces(previous), "updated")
     return compared.select(*incoming.columns, previous, change.alias("change")).where(F.isnotnull("change"))
@@ -50,10 +48,9 @@ def is_later_poll(stored: Column) -> Column:
     return F.struct("polled_at", "poll_id") > F.struct(stored.polled_at, stored.poll_id)
 
 
-def delivered_changes(tracks: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The tracks that parsed deliveries insert or update. Ties go to the stored row, then to the first record."""
-    incoming = typed_tracks(best_listings(parsed, tie_break="record_id"))
-    return changed_rows(tracks, incoming, "track_id", is_more_popular).drop("previous")
+def delivered_tracks(parsed: DataFrame) -> DataFrame:
+    """The best parsed record of each delivered track, typed as in silver. Ties go to the first record."""
+    return typed_tracks(best_listings(parsed, tie_break="record_id"))
 
 
 def with_current_poll(fact: DataFrame, latest: DataFrame) -> DataFrame:

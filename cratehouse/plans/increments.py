@@ -1,8 +1,9 @@
 """Jobs that change stored tables without rebuilding them. Each is harmless to repeat, also after a stop."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.operators import merges
@@ -13,7 +14,20 @@ from cratehouse.operators.popularity import latest_polls
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.load import extend_warehouse
 from cratehouse.runtime import concurrently, materialize
-from cratehouse.sources.tables import MissingTableError
+from cratehouse.sources.tables import KeyedTable, MissingTableError
+
+
+def pending_changes(table: KeyedTable, incoming: DataFrame, replaces: Callable[[Column], Column]) -> DataFrame:
+    """The incoming rows that would change a table with a one-column key; see ``merges.changed_rows``."""
+    (key,) = table.key
+    return merges.changed_rows(table.read_keys_of(incoming), incoming, key, replaces).drop("previous")
+
+
+def delivered_changes(tracks: KeyedTable, parsed: DataFrame) -> DataFrame:
+    """The tracks that parsed deliveries insert into or update in a stored silver layer. Ties go to the stored row."""
+    if not tracks.exists():
+        raise MissingTableError(f"There is no silver layer at {tracks.path} to merge into.")
+    return pending_changes(tracks, merges.delivered_tracks(parsed), merges.is_more_popular)
 
 
 def merge_deliveries(house: Lakehouse, deliveries: DataFrame) -> DataFrame:
@@ -34,7 +48,7 @@ def apply_deliveries(
     """
     parsed = materialize(parse_records(deliveries))
     _merge_parsed(house, parsed)
-    changes = materialize(attach_origins(merges.delivered_changes(house.tracks_matched.read(), parsed), origins))
+    changes = materialize(attach_origins(delivered_changes(house.tracks_matched, parsed), origins))
     extend_warehouse(house, changes, run_date)
     return house.tracks_matched.upsert(changes)
 
@@ -42,7 +56,7 @@ def apply_deliveries(
 def _merge_parsed(house: Lakehouse, parsed: DataFrame) -> DataFrame:
     changes, _ = concurrently(
         house.spark,
-        lambda: house.tracks.upsert(merges.delivered_changes(house.tracks.read(), parsed)),
+        lambda: house.tracks.upsert(delivered_changes(house.tracks, parsed)),
         lambda: house.quarantine.upsert(distinct_records(rejected_records(parsed, require_track_id=True))),
     )
     return changes
@@ -64,9 +78,8 @@ def merge_artist_lookup(house: Lakehouse, lookup: DataFrame) -> DataFrame:
 
     An origin is replaced only by one that names a place, so the coverage never shrinks.
     """
-    incoming = collapse_lookup(lookup)
-    changes = merges.changed_rows(house.origins.read_or_empty(), incoming, "artist_key", merges.is_other_place)
-    return house.origins.upsert(changes.drop("previous"))
+    incoming = materialize(collapse_lookup(lookup))
+    return house.origins.upsert(pending_changes(house.origins, incoming, merges.is_other_place))
 
 
 def refresh_popularity(house: Lakehouse, polls: DataFrame) -> DataFrame:
@@ -75,8 +88,7 @@ def refresh_popularity(house: Lakehouse, polls: DataFrame) -> DataFrame:
     Each track's newest poll is remembered between runs, so an older poll that arrives later can't displace it.
     """
     incoming = latest_polls(polls).select(*house.latest_polls.schema.names)
-    newer = merges.changed_rows(house.latest_polls.read_or_empty(), incoming, "track_id", merges.is_later_poll)
-    house.latest_polls.upsert(newer.drop("previous"))
+    house.latest_polls.upsert(pending_changes(house.latest_polls, incoming, merges.is_later_poll))
 
     fact, latest = house.gold["fact_track_popularity"], house.latest_polls.read()
     fact.upsert(merges.polled_changes(fact.read(), latest))

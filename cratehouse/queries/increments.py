@@ -57,7 +57,7 @@ def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and popularity of both stored facts after the deliveries have gone into the warehouse."""
     house = warehouse_in(spark, data_dir)
     delivered = parse_records(read_input(spark, data_dir, "csv_deliveries"))
-    changes = merges.delivered_changes(house.tracks_matched.read(), delivered)
+    changes = increments.delivered_changes(house.tracks_matched, delivered)
     extend_warehouse(house, materialize(attach_origins(changes, origins_in(spark, data_dir))), RUN_DATE)
     facts = house.gold["fact_track"].read().join(house.gold["fact_track_popularity"].read(), "track_sk")
     return facts.select("track_sk", "artist_sk", "genre_sk", "time_sk", "spotify_popularity", "match_method")
@@ -82,7 +82,8 @@ FROM merged LEFT JOIN origins USING (artist_key) {_EXTENDED_KEYS_SQL}"""
 def stale_dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damage if a full refresh with the deliveries replaced the track fact but left the old dimensions."""
     before = materialize(tracks_in(spark, data_dir).select("track_id", "popularity", "artist_key", "genre", "year"))
-    changes = merges.delivered_changes(before, parse_records(read_input(spark, data_dir, "csv_deliveries")))
+    delivered = merges.delivered_tracks(parse_records(read_input(spark, data_dir, "csv_deliveries")))
+    changes = merges.changed_rows(before, delivered, "track_id", merges.is_more_popular)
     after = overlay(before, materialize(changes.select(*before.columns)), ["track_id"])
     return audits.stale_dimension_audit(before, after)
 

@@ -26,8 +26,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
-def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """An input table as a stream of the files that land in it; ``files_per_batch`` paces a backlog."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of the files that land in it.
+
+    By default a backlog is one batch, which a merge handles most cheaply; ``files_per_batch`` cuts it into steps.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a glob, here one with a single alternative.
     return reader.parquet(input_path(folder, "{" + name + "}"))

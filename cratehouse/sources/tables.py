@@ -1,6 +1,7 @@
 """Stored Parquet tables. Output counts only once Spark has marked its folder as complete."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,11 +16,17 @@ from cratehouse.sources import files
 
 log = logging.getLogger(__name__)
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs was never stored, or its last write didn't finish."""
 
 
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _overwrite(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     files.replacing(rows, folder).save(format="parquet", partitionBy=partition_by)
 
@@ -45,7 +52,7 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table doesn't exist yet."""
-        return self.read() if self.exists() else local_frame(self.spark, [], self.schema)
+        return self.read() if self.exists() else self._no_rows()
 
     def replace(self, rows: DataFrame, *metrics: Column) -> dict:
         """Replace the whole table. Returns ``n_rows`` and any other aggregates, measured while writing."""
@@ -64,8 +71,10 @@ class Table:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=self.partition_by)
         if not observation.get["n_rows"]:
             # Spark replaces only the partitions that get a row.
-            nothing = local_frame(self.spark, [], self.schema).drop(self.partition_by)
-            _overwrite(nothing, f"{self.path}/{self.partition_by}={value}")
+            _overwrite(self._no_rows().drop(self.partition_by), f"{self.path}/{self.partition_by}={value}")
+
+    def _no_rows(self) -> DataFrame:
+        return local_frame(self.spark, [], self.schema)
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/_SUCCESS")
@@ -100,11 +109,22 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        change_sets = self._live_change_sets()
-        if not change_sets:
-            return super().read()
-        changed = self._newest_rows(change_sets)
-        return overlay(super().read(), changed, self.key) if super().exists() else changed
+        return self.read_some(_everything) if self._live_change_sets() else super().read()
+
+    def read_some(self, keep: RowFilter) -> DataFrame:
+        """The current rows that a filter keeps, or none if the table doesn't exist yet.
+
+        The filter runs on every scan, before any shuffle, so it must treat all versions of a key alike.
+        """
+        base = keep(super().read()) if super().exists() else None
+        if change_sets := self._live_change_sets():
+            changed = self._newest_rows(change_sets, keep)
+            return changed if base is None else overlay(base, changed, self.key)
+        return self._no_rows() if base is None else base
+
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose keys are among ``rows``. If those are few, the table is scanned but not shuffled."""
+        return self.read_some(lambda scan: scan.join(rows.select(*self.key), list(self.key), "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows by key and return them as stored, with any extra columns kept as an audit trail.
@@ -148,8 +168,7 @@ class KeyedTable(Table):
         _overwrite(rows, path)
         return path
 
-    def _newest_rows(self, change_sets: list[ChangeSet]) -> DataFrame:
-        if len(change_sets) == 1:
-            return self._scan(change_sets[0].path)
-        versions = union_all(self._scan(path).withColumn("_number", F.lit(number)) for number, _, path in change_sets)
-        return best_per_key(versions, self.key, [F.desc("_number")]).drop("_number")
+    def _newest_rows(self, change_sets: list[ChangeSet], keep: RowFilter = _everything) -> DataFrame:
+        versions = [keep(self._scan(path)).withColumn("_number", F.lit(number)) for number, _, path in change_sets]
+        newest = versions[0] if len(versions) == 1 else best_per_key(union_all(versions), self.key, [F.desc("_number")])
+        return newest.select(*self.schema.names)

@@ -1,6 +1,6 @@
 """Pairing resolved ids with the feature service's answers while both logs stream in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratehouse.functions.json_values import as_members, parse_document
@@ -24,7 +24,7 @@ def pair_feature_responses(
     """Keep every resolved item with its first usable answer within an hour, or with nulls while it has none.
 
     Either side may be late by any amount, which a watermarked stream join would answer by dropping rows. Instead the
-    ids and times of both sides are stored, and each batch pairs anew just the resource ids that it mentions.
+    ids and times of both sides are stored, and each batch pairs anew just the items close to its own events.
     """
     answers = house.keyed_table("silver/feature_answers", ANSWERS, "response_id")
     pairs = house.keyed_table("silver/feature_pairs", PAIRS, "request_id", "item_position")
@@ -35,10 +35,11 @@ def pair_feature_responses(
         events = stage_batch(house, "feature_pairs", union_all([batch_items, batch_answers]))
         answers.upsert(events.where(F.isnotnull("response_id")).select(*ANSWERS.names), batch_id)
 
-        mentioned = events.select("resource_id").distinct()
-        stored_items = pairs.read_or_empty().join(mentioned, "resource_id", "left_semi")
+        # An answer can serve the items of its own span and the one before; those in turn look one span ahead.
+        stored_items = pairs.read_some(lambda scan: _near(scan, events, span_offsets=[-1, 0]))
+        stored_answers = answers.read_some(lambda scan: _near(scan, events, span_offsets=[-1, 0, 1]))
         items = union_all([events.where(F.isnull("response_id")), stored_items]).select(*ITEMS.names).distinct()
-        pairs.upsert(first_answers(items, answers.read().join(mentioned, "resource_id", "left_semi")), batch_id)
+        pairs.upsert(first_answers(items, stored_answers), batch_id)
 
     writer = union_all([resolutions, responses]).writeStream.foreachBatch(pair_batch)
     query = start(house, "feature_pairs", writer, interval)
@@ -51,15 +52,14 @@ def usable_answers(responses: DataFrame) -> DataFrame:
     return usable.select(F.col("request_id").alias("response_id"), "resource_id", "fetched_at").distinct()
 
 
-def first_answers(items: DataFrame, answers: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> DataFrame:
-    """Each item with the earliest answer for its resource that comes at most ``max_wait_seconds`` after it.
+def first_answers(items: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each item with the earliest answer for its resource that comes at most an hour after it.
 
     This is an as-of join that never pairs all items of a resource with all its answers. Both are merged into one
     timeline of distinct moments, which is read backwards. Timelines are cut into spans as long as the wait, and an
     answer also shows in the span before its own, so even the busiest resource makes only small windows.
     """
-    time = F.col("fetched_at")
-    span = F.floor((time - F.lit("1970-01-01").cast(TIMESTAMP)).cast(LONG) / max_wait_seconds)
+    time, span = F.col("fetched_at"), _span()
     asked = items.select("resource_id", time, span.alias("span"), F.lit(True).alias("asked"))
     answer = F.struct(time.alias("at"), "response_id").alias("answer")
     given = answers.select("resource_id", time, F.explode(F.array(span, span - 1)).alias("span"), answer)
@@ -70,7 +70,18 @@ def first_answers(items: DataFrame, answers: DataFrame, max_wait_seconds: int =
     upcoming = moments.withColumn("answer", F.min("answer").over(from_now_on)).where("asked")
 
     wait = F.col("answer.at") - time
-    in_time = upcoming.where(wait <= F.make_dt_interval(secs=F.lit(max_wait_seconds)))
+    in_time = upcoming.where(wait <= F.make_dt_interval(secs=F.lit(MAX_WAIT_SECONDS)))
     found = in_time.select("resource_id", time, "answer.response_id", wait.cast(LONG).alias("wait_seconds"))
     paired = lookup_join(items, found, ["resource_id", "fetched_at"], spread_by=["request_id", "item_position"])
     return paired.select(*PAIRS.names)
+
+
+def _span() -> Column:
+    return F.floor((F.col("fetched_at") - F.lit("1970-01-01").cast(TIMESTAMP)).cast(LONG) / MAX_WAIT_SECONDS)
+
+
+def _near(stored: DataFrame, events: DataFrame, span_offsets: list[int]) -> DataFrame:
+    """The stored rows that have an event's resource and lie one of the given numbers of spans away from it."""
+    spans = F.explode(F.array(*[_span() + offset for offset in span_offsets])).alias("span")
+    wanted = events.select("resource_id", spans).distinct()
+    return stored.withColumn("span", _span()).join(wanted, ["resource_id", "span"], "left_semi").drop("span")

@@ -39,7 +39,7 @@ def maintain_matched_tracks(
     origins = materialize(origins)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read_or_empty().select("track_id", "popularity", "row_idx")
+        stored = table.read_keys_of(_track_ids(batch)).select("track_id", "popularity", "row_idx")
         matched = attach_origins(_best_of(batch), origins, listings=typed_tracks(batch))
         table.upsert(changed_rows(stored, matched, "track_id", is_better_listing).drop("previous"), batch_id)
 
@@ -54,8 +54,9 @@ def maintain_yearly_trend(house: Lakehouse, records: DataFrame, interval: str |
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = _best_of(batch).select(*TREND_TRACKS.names)
+        stored = tracks.read_keys_of(_track_ids(batch))
         # The change set keeps each displaced row, so a replayed batch retracts the same values again.
-        changes = tracks.upsert(changed_rows(tracks.read_or_empty(), incoming, "track_id", is_better_listing), batch_id)
+        changes = tracks.upsert(changed_rows(stored, incoming, "track_id", is_better_listing), batch_id)
         displaced = changes.select("previous.*")
         if displaced.where(any_of(F.abs(name) > LARGEST_RETRACTION for name in TREND_FEATURES)).isEmpty():
             add_to_totals(totals, _year_totals(changes).union(_year_totals(displaced, sign=-1)), batch_id)
@@ -71,6 +72,10 @@ def maintain_yearly_trend(house: Lakehouse, records: DataFrame, interval: str |
     return StreamJob([start(house, "yearly_trend", records.writeStream.foreachBatch(merge_batch), interval)], trend)
 
 
+def _track_ids(batch: DataFrame) -> DataFrame:
+    return batch.select("track_id").distinct()
+
+
 def _best_of(batch: DataFrame) -> DataFrame:
     return typed_tracks(best_listings(batch), keep=["row_idx"])
 

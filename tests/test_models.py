@@ -74,6 +74,14 @@ def test_adjusted_effects_equal_least_squares_with_all_indicators(clean):
     assert_same_rows(fixed_effects.adjusted_feature_effects(clean).collect(), expected)
 
 
+def test_what_an_artist_offset_absorbs_changes_no_adjusted_effect(spark, sample):
+    shifted = F.col("popularity") + F.when(F.col("artist_key") == "sundry acts", 10**6).otherwise(0)
+    lone_outlier = from_points(spark, [[3e9] * 6], artist_key="lone", genre="lone", year=2000, popularity=1)
+    changed = sample.withColumn("popularity", shifted).unionByName(lone_outlier.select(*sample.columns))
+    expected = fixed_effects.adjusted_feature_effects(sample).withColumn("n", F.col("n") + 1)
+    assert_same_rows(fixed_effects.adjusted_feature_effects(changed).collect(), expected.collect())
+
+
 def test_adjusted_effects_are_the_same_with_too_many_levels_to_solve_at_once(spark):
     artist, genre, year, popularity = np.random.default_rng(1).integers(4, size=(4, 2000))
     factors = {"artist_key": artist.astype(str), "genre": genre.astype(str), "year": year}

@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether a query holds up on large tables."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
+from cratehouse.operators.merges import is_more_popular
+from cratehouse.plans.increments import pending_changes
 from cratehouse.queries import analysis, dashboard, extraction, popularity, quality, silver
-from tests.support import AS_IF_LARGE, physical_plan, settings
+from cratehouse.runtime import materialize
+from tests.support import AS_IF_LARGE, physical_plan, settings, tracks
 
 
 def test_a_dashboard_question_reads_only_its_columns_and_shuffles_the_tracks_once(spark, sample_dir):
@@ -20,6 +24,17 @@ def test_delivered_records_are_split_once_however_many_fields_are_used(spark, sa
     assert physical_plan(extraction.parse_csv_deliveries(spark, sample_dir).where("genre = year")).count("split(") == 1
 
 
+def test_a_small_merge_filters_the_stored_table_before_any_shuffle(spark, house):
+    house.tracks.replace(tracks(spark, *[{}] * 20_000))
+    for _ in range(2):
+        house.tracks.upsert(tracks(spark, *[{}] * 10_000))
+    incoming = materialize(tracks(spark, {}).coalesce(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plan = physical_plan(pending_changes(house.tracks, incoming, is_more_popular))
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin .*LeftSemi|FileScan", plan)
+    assert sum("LeftSemi" in step and below == "FileScan" for step, below in pairwise(steps)) >= 3
+
+
 @pytest.mark.parametrize(
     "query",
     [
