@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratehouse.functions.names import name_key
 from cratehouse.functions.numbers import value_kind
 from cratehouse.functions.statistics import total
-from cratehouse.operators.origins import with_artist_key
+from cratehouse.operators.audits import tracks_per_artist
 from cratehouse.operators.reshaping import with_every
 from cratehouse.schemas import CATALOG_FIELDS, FEATURES
 
@@ -75,11 +75,7 @@ def approx_feature_quantiles(tracks: DataFrame, rank_error: float = 0.001) -> Da
 
 
 def heavy_artist_keys(records: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The artist keys that hold at least ``min_share`` of the raw records with an artist, with exact counts.
-
-    Spellings are counted first, so a key is worked out once per spelling and not once per record.
-    """
-    spellings = with_artist_key(records.groupBy("artist_name").count())
-    keys = spellings.groupBy("artist_key").agg(F.sum("count").alias("n_rows"))
+    """The artist keys that hold at least ``min_share`` of the raw records with an artist, with exact counts."""
+    keys = tracks_per_artist(records).withColumnRenamed("n_tracks", "n_rows")
     with_total = keys.withColumn("total_rows", records.agg(F.count("artist_name")).scalar())
     return with_total.where(F.col("n_rows") / F.col("total_rows") >= min_share)

@@ -56,8 +56,9 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
 
 
 def tracks_per_artist(tracks: DataFrame) -> DataFrame:
-    """The ``n_tracks`` of each artist key."""
-    return tracks.groupBy("artist_key").agg(F.count("*").alias("n_tracks"))
+    """The ``n_tracks`` of each artist key. Spellings are counted first, so that each one's key is made only once."""
+    spellings = with_artist_key(tracks.groupBy("artist_name").count())
+    return spellings.groupBy("artist_key").agg(F.sum("count").alias("n_tracks"))
 
 
 def ambiguous_artists(tracks: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratehouse.functions.evaluation import once
 from cratehouse.functions.names import song_key, valid_isrc
 from cratehouse.functions.statistics import total
 from cratehouse.operators.joins import lookup_join
@@ -68,7 +69,7 @@ def latest_codes(polls: DataFrame) -> DataFrame:
 def attach_audience(tracks: DataFrame, readings: DataFrame) -> DataFrame:
     """Every track with the ``listeners`` and ``playcount`` of the latest reading for its artist and title, if any."""
     song = song_key(F.col("artist_name"), F.col("track_name"))
-    usable = readings.where(F.col("listeners") >= 0).withColumn("song", song).where(F.col("song") != "")
+    usable = readings.where(F.col("listeners") >= 0).withColumn("song", once(song)).where(F.col("song") != "")
     latest = best_per_key(usable, ["song"], [F.desc("fetched_at"), F.desc("reading_id")])
     playcount = F.when(F.col("playcount") >= 0, F.col("playcount")).alias("playcount")
     audiences = latest.select("song", "listeners", playcount)
