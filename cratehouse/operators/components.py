@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings."""
+"""Connected components of a graph whose nodes are strings or integers."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -25,13 +25,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     component costs nothing more. Leaders are picked by a fresh hash in each sweep, which shrinks even a sorted chain
     by a constant factor. A hub reaches the shuffle once per chunk, not once per edge.
     """
-    levels = []
+    levels, kind = [], edges.dtypes[0][1]
     for sweep in count():
         # Sorting makes a retried task cut the same chunks, whose votes then agree with those already fetched.
         chunks = edges.toDF("one", "other").hint("rebalance", "other").sortWithinPartitions("other", "one")
         priorities = {f"{end}_priority": F.xxhash64(F.lit(sweep), end) for end in chunks.columns}
         contract = partial(_contract_chunks, edges_per_chunk)
-        votes = chunks.withColumns(priorities).mapInArrow(contract, "node string, leader string, priority long")
+        votes = chunks.withColumns(priorities).mapInArrow(contract, f"node {kind}, leader {kind}, priority long")
 
         by_priority = Window.partitionBy("node").orderBy("priority", "leader")
         tally = {"chosen": F.first("leader").over(by_priority), "is_first": F.row_number().over(by_priority) == 1}
@@ -44,6 +44,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         edges = settled.where(overruled).select("leader", "chosen").distinct()
 
 
+def lowest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node from 0 to ``n_nodes - 1``, the lowest node that one task's edges connect it to."""
+    # Vectorised union-find: hook the higher root of each edge onto the lower, then flatten the trees.
+    leader = np.arange(n_nodes)
+    while (one != other).any():
+        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+        one, other = leader[one], leader[other]
+    return leader
+
+
 def _follow_leaders(levels: list[DataFrame]) -> DataFrame:
     """Resolve each sweep's leaders through the later sweeps, starting from the smallest graph."""
     components = levels[-1].toDF("node", "component")
@@ -75,13 +87,6 @@ def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
     order = np.argsort(priority)
     one, other = np.split(np.argsort(order)[codes], 2)
 
-    # Vectorised union-find: hook the higher root of each edge onto the lower, then flatten the trees.
-    leader = np.arange(len(order))
-    while (one != other).any():
-        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-        one, other = leader[one], leader[other]
-
+    leader = lowest_connected(len(order), one, other)
     nodes = ends.dictionary.take(order)
     return pa.record_batch({"node": nodes, "leader": nodes.take(leader), "priority": priority[order][leader]})

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as it must be named to a library other than Hadoop's."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if the folder is missing."""
     file_system, location = _locate(spark, folder)
