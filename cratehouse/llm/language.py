@@ -132,8 +132,9 @@ def _split_words(texts: pa.Array) -> _Words:
 
 
 def _grams(words: pa.Array, length: int) -> tuple[np.ndarray, pa.Array]:
-    """The character n-grams of the words, each padded with a space on both sides, and the word that each is from."""
-    data, offsets = flat_bytes(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))
+    """The character n-grams of the words, and the word that each is from. Spaces mark the ends, but never alone."""
+    padding = " " if length > 1 else ""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(padding, words.cast(pa.string()), padding, ""))
     starts = np.flatnonzero(data & 0xC0 != 0x80)
     word_at, bounds = np.searchsorted(offsets, starts, "right") - 1, np.append(starts, len(data))
     owners, grams = [], []
