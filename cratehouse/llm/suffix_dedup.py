@@ -53,12 +53,13 @@ def _repeated_spans(passages: DataFrame, min_bytes: int) -> DataFrame:
     for offset in doubling_steps(core_cells):
         tied = _reranked(_paired(tied, offset, stride), "rank", "rank_ahead").drop("rank_ahead")
 
-    # Each window around a tied core is told apart by the core's rank and its own share of the flanks.
+    # Each window around a tied core is told apart by the core's rank, where that lies in it, and its other bytes.
     n_windows = F.length("flanks") - flank_bytes + 1
     windows = tied.where(n_windows > 0).withColumn("shift", F.explode(F.sequence(F.lit(0), n_windows - 1)))
     rest = _bytes_at("flanks", F.col("shift"), flank_bytes).alias("rest")
     start = (_first_window(stride) + F.col("shift")).cast("long").alias("start")
-    repeated = _reranked(windows.select("anchor", "digest", "copies", "rank", rest, start), "rank", "rest")
+    keyed = windows.select("anchor", "digest", "copies", "rank", (F.col("position") - start).alias("lead"), rest, start)
+    repeated = _reranked(keyed, "rank", "lead", "rest")
 
     # All windows of a passage hold its anchor, so the repeated ones cover a single span.
     bounds = [F.min("start").alias("start"), (F.max("start") + min_bytes).alias("end")]
