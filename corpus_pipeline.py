@@ -26,12 +26,11 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents for which none is more likely than all other answers.
 
-    Texts that are null or have no letter go, as does everything if no document has a label. A missing ``lang`` is
-    filled in with the prediction.
+    Texts that are null or have no letter go, as does everything if no document has a label. The other rows, labelled
+    or not, stay as they are.
     """
     identified = identify_languages(docs.select(DOCUMENT_COLUMNS), train_language_model(docs))
-    accepted = identified.where(F.col("score") > MIN_LANGUAGE_SCORE)
-    return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
+    return identified.where(F.col("score") > MIN_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,11 +22,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
         results.append(docs.collect())
     identified, distinct, redacted, mixed, encoded = results
 
-    filled = (*UNLABELLED[:2], "bb", None, None)
     assert Counter(row.doc_id for row in identified) == Counter(row[0] for row in [*CLEAN, LEAK, UNLABELLED, *COPIES])
-    assert sorted(distinct) == [*CLEAN, LEAK, filled]
+    assert sorted(distinct) == [*CLEAN, LEAK, UNLABELLED]
     safe = f"{prose(40, 80)} [REDACTED] end"
-    assert sorted(redacted) == [*CLEAN, (40, safe, "aa", "s0", len(safe)), filled]
+    assert sorted(redacted) == [*CLEAN, (40, safe, "aa", "s0", len(safe)), UNLABELLED]
 
     taken = Counter()
     for row in mixed:
