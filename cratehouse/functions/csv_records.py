@@ -19,6 +19,16 @@ def is_record(line: Column, n_fields: int, delimiter: str = ",") -> Column:
     return line.isNotNull() & line.rlike(rf"\A{field}(?:{separator}{field}){{{n_fields - 1}}}+\z")
 
 
+def ends_in_open_field(line: Column, delimiters: str) -> Column:
+    """Whether a line, read from the start of a record, ends inside a quoted field.
+
+    A quote opens a field only as its first character; any of ``delimiters`` ends an unquoted field.
+    """
+    separators = re.escape(delimiters)
+    field = rf'(?:{QUOTED_FIELD}|(?!")[^{separators}]*+)'
+    return line.rlike(rf'\A(?:{field}[{separators}])*+{QUOTED_FIELD[:-1]}\z')
+
+
 def split_record(line: Column) -> Column:
     """The unquoted fields of a well-formed, comma-separated record."""
     spelled_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"), 1)

@@ -39,7 +39,9 @@ class Lookups:
 NO_LOOKUPS = Lookups()
 
 
-def extract(house: Lakehouse, catalog_csv: str, lookups: Lookups = NO_LOOKUPS, delimiter: str = ",") -> dict[str, str]:
+def extract(
+    house: Lakehouse, catalog_csv: str, lookups: Lookups = NO_LOOKUPS, delimiter: str | None = None
+) -> dict[str, str]:
     """Run the stage and tell for each output whether it was ``written``, is switched ``off`` or ``failed``.
 
     A missing CSV is an error. A failing lookup is not: it is logged and the other outputs are written all the same.

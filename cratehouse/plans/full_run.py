@@ -18,7 +18,7 @@ def run_all(
     lookup_path: str | None = None,
     run_date: date | None = None,
     lookups: Lookups = NO_LOOKUPS,
-    delimiter: str = ",",
+    delimiter: str | None = None,
 ) -> None:
     """Extract, transform and load, each from the files of the stage before. An error ends the run at once."""
     run_date = run_date or date.today()

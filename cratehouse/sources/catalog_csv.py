@@ -1,68 +1,38 @@
-"""The catalogue as headered UTF-8 CSV, whose first, unnamed column is the record's running number."""
+"""The catalogue as headered UTF-8 CSV. A first column without a name is the record's running number."""
 
 import csv
-import logging
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cratehouse.functions.evaluation import once
-from cratehouse.schemas import CATALOG_FIELDS, LONG, RAW_TRACKS, TEXT, schema
+from cratehouse.schemas import CATALOG_FIELDS, LONG, RAW_TRACKS, TEXT
 from cratehouse.sources import files
-from cratehouse.sources.large_csv import record_texts
+from cratehouse.sources.csv_files import LINE_NUMBER, Layout, read_csv_files
 
-log = logging.getLogger(__name__)
-
-# Spark reads a quoted empty field as null unless null has a spelling of its own. This one is a Unicode noncharacter,
-# which no interchanged text holds, so only fields that are really missing become null.
-NULL_SPELLING = "\uffff"
-
-# Splitting costs a second scan, which pays once a single task would need many seconds for a file.
-SPLIT_ABOVE_BYTES = 256 * 2**20
+# What may separate the fields of an export, likeliest first.
+DELIMITERS = ",;\t|"
 RECORDS_PER_FILE = 250_000
 
 
-def read_catalog(
-    spark: SparkSession, path: str, delimiter: str = ",", split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, delimiter: str | None = None) -> DataFrame:
     """The records of a CSV file, folder or glob, with ``row_idx`` as a number and every other field as exact text.
 
-    Fields are found by their names in the header, which all files must share; one that it lacks is null. They may hold
-    line breaks. Small files are read by one task each, and larger ones are split among many.
+    Each file is read by its own header, and unless a ``delimiter`` is given, with the one under which that names
+    ``track_id``. Catalogue fields that a file lacks are null, and unknown columns follow the known ones. A record
+    without a running number gets its line number. Files of any size are split among tasks.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no catalogue CSV at {path}.")
-    first_name, *names = _header(spark, path, delimiter)
-    if "track_id" not in names:
-        raise ValueError(f"The header of {path} names no track_id after the running number; is the delimiter right?")
-
-    options = {"sep": delimiter, "escape": '"', "nullValue": NULL_SPELLING}
-    fields = dict.fromkeys(names, TEXT)
-    is_large = not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above_bytes).isEmpty()
-    records = _read_split(spark, path, schema(row_idx=LONG, **fields), options) if is_large else None
-    if records is None:
-        reader = spark.read.schema(schema(**{first_name: LONG}, **fields)).options(**options)
-        records = reader.csv(path, header=True, multiLine=True).toDF("row_idx", *names)
-    lacking = {name: F.lit(None).cast(TEXT) for name in CATALOG_FIELDS if name not in names}
-    return records.withColumns(lacking).select(*RAW_TRACKS.names)
-
-
-def _header(spark: SparkSession, path: str, delimiter: str) -> list[str]:
-    """The column names as Spark's reader sees them, so that it warns only of files whose header really differs."""
-    (line,) = spark.read.text(path).first() or [""]
-    starts_unnamed = not line or line.startswith(delimiter)
-    return next(csv.reader([NULL_SPELLING + line if starts_unnamed else line], delimiter=delimiter))
-
-
-def _read_split(spark: SparkSession, path: str, in_file: StructType, options: dict[str, str]) -> DataFrame | None:
-    texts = record_texts(spark, path, len(in_file), options["sep"])
-    if texts is None:
-        log.warning("The quoting in %s is ambiguous, so each file is read by a single task.", path)
-        return None
-    records = texts.select(once(F.from_csv("record", in_file.toDDL(), options)).alias("fields")).select("fields.*")
-    is_header = F.isnull("row_idx") & F.col("track_id").eqNullSafe("track_id")
-    return records.where(~is_header)
+    delimiters = delimiter or DELIMITERS
+    records = read_csv_files(spark, path, delimiters, partial(_layout, delimiters))
+    if "track_id" not in records.columns:
+        raise ValueError(f"{path} is empty, so it names no track_id.")
+
+    lacking = {name: F.lit(None).cast(TEXT) for name in RAW_TRACKS.names if name not in records.columns}
+    unknown = [f"`{name.replace('`', '``')}`" for name in records.drop(*RAW_TRACKS.names, LINE_NUMBER).columns]
+    row_idx = F.coalesce(F.col("row_idx").try_cast(LONG), LINE_NUMBER).alias("row_idx")
+    return records.withColumns(lacking).select(row_idx, *CATALOG_FIELDS, *unknown)
 
 
 def write_catalog(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -75,3 +45,24 @@ def write_catalog(records: DataFrame, folder: str, records_per_file: int = RECOR
 def export_sample(records: DataFrame, folder: str, n: int = 1000) -> None:
     """Write the first ``n`` records in file order as a single CSV file in ``folder``, for trial runs."""
     write_catalog(records.orderBy("row_idx").limit(n).coalesce(1), folder, records_per_file=n)
+
+
+def _layout(delimiters: str, file: str, header: str) -> Layout:
+    for delimiter in delimiters:
+        names = _column_names(header, delimiter)
+        if "track_id" in names:
+            if len({name.lower() for name in names}) < len(names):
+                raise ValueError(f"The header of {file} names a column twice.")
+            return Layout(delimiter, names)
+    raise ValueError(f"The header of {file} names no track_id under any of the delimiters {delimiters!r}.")
+
+
+@cache
+def _column_names(header: str, delimiter: str) -> tuple[str, ...]:
+    """Known names count in any case. An export's own ``decade`` makes way for the one that bronze derives."""
+    renamed = {name: name for name in RAW_TRACKS.names} | {"decade": "source_decade", LINE_NUMBER: "source_line"}
+    spelt = [name.strip() for name in next(csv.reader([header.replace("\r", "")], delimiter=delimiter))]
+    return tuple(
+        renamed.get(name.lower(), name) or (f"column_{place + 1}" if place else "row_idx")
+        for place, name in enumerate(spelt)
+    )
