@@ -71,6 +71,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written during this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in ``parent``; that folder alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/cratehouse-{uuid.uuid4().hex}"

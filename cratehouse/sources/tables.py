@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,12 +33,16 @@ def _overwrite(rows: DataFrame, folder: str, partition_by: str | None = None) ->
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, optionally with one subfolder per value of a column."""
+    """A Parquet folder with a declared schema, optionally with one subfolder per value of a column.
+
+    Writes leave out undeclared columns, unless the table ``keeps_other_columns``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    keeps_other_columns: bool = False
 
     def exists(self) -> bool:
         """Whether the table is stored completely."""
@@ -50,6 +54,11 @@ class Table:
             raise MissingTableError(f"The table at {self.path} is missing or incomplete; run the job that builds it.")
         return self._scan(self.path)
 
+    def read_all_columns(self) -> DataFrame:
+        """Like :meth:`read`, with the undeclared columns too. Finding those takes a look at every file."""
+        declared = self.read()
+        return self.spark.read.parquet(self.path, mergeSchema=True) if declared.inputFiles() else declared
+
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table doesn't exist yet."""
         return self.read() if self.exists() else self._no_rows()
@@ -57,7 +66,7 @@ class Table:
     def replace(self, rows: DataFrame, *metrics: Column) -> dict:
         """Replace the whole table. Returns ``n_rows`` and any other aggregates, measured while writing."""
         observation = Observation()
-        observed = rows.select(*self.schema.names).observe(observation, F.count("*").alias("n_rows"), *metrics)
+        observed = self._stored_columns(rows).observe(observation, F.count("*").alias("n_rows"), *metrics)
         _overwrite(observed, self.path, self.partition_by)
         measured = observation.get
         log.info("Wrote %d rows to %s.", measured["n_rows"], self.path)
@@ -66,13 +75,16 @@ class Table:
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Replace one partition's folder with those of ``rows`` that belong to it, once they are all written."""
         observation = Observation()
-        partition = rows.where(F.col(self.partition_by) == value).select(*self.schema.names)
+        partition = self._stored_columns(rows.where(F.col(self.partition_by) == value))
         writer = partition.observe(observation, F.count("*").alias("n_rows")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=self.partition_by)
         if not observation.get["n_rows"]:
             # Spark replaces only the partitions that get a row.
             _overwrite(self._no_rows().drop(self.partition_by), f"{self.path}/{self.partition_by}={value}")
 
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        return rows if self.keeps_other_columns else rows.select(*self.schema.names)
+
     def _no_rows(self) -> DataFrame:
         return local_frame(self.spark, [], self.schema)
 
@@ -90,6 +102,16 @@ class ChangeSet(NamedTuple):
     label: str
     path: str
 
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged."""
+        return int(self.label.split("_")[1]) if self.label.startswith("merged") else 0
+
+    @property
+    def first_number(self) -> int:
+        """The number of the oldest change set that it stands for."""
+        return int(self.label.split("_")[2]) if self.tier else self.number
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
@@ -98,10 +120,14 @@ class KeyedTable(Table):
     An upsert writes only its own rows, to a new numbered folder under ``_changes``. Its cost follows the change and
     not the table, and a stopped job leaves the table as it was. :meth:`read` lays the change sets over the last full
     write, newest first; :meth:`replace` starts afresh without any.
+
+    Whenever ``sets_per_merge`` change sets of one tier have gathered, they are merged into one of the next. Over n
+    upserts, a row is so rewritten only about log n times, and a read opens only about log n folders.
     """
 
     key: tuple[str, ...]
-    max_change_sets: int = 16
+    sets_per_merge: int = 8
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether a full write or a change set is stored completely."""
@@ -130,22 +156,41 @@ class KeyedTable(Table):
         """Insert or replace rows by key and return them as stored, with any extra columns kept as an audit trail.
 
         With a ``batch_id``, a micro-batch that is replayed after a restart writes nothing and gets back the rows
-        stored the first time. That makes updates safe that aren't repeatable, such as adding to a total.
+        stored the first time. That makes updates safe that aren't repeatable, such as adding to a total. A stream
+        also cleans up after itself; see :meth:`retire_superseded`.
         """
         label = "upsert" if batch_id is None else f"batch{batch_id}"
         live = self._live_change_sets()
         if batch_id is not None and live and live[-1].label == label:
             path = live[-1].path
         else:
-            if len(live) >= self.max_change_sets:
-                self._add_change_set(self._newest_rows(live), "merged")
+            self._merge_full_tiers(live)
             path = self._add_change_set(rows, label)
+            if batch_id is not None:
+                self.retire_superseded()
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def unused_folders(self) -> list[str]:
         """Change sets that new readers no longer open, for a retention job to remove."""
         live = self._live_change_sets()
-        return [change_set.path for change_set in self._change_sets() if live and change_set.number < live[0].number]
+        return [old.path for old in self._change_sets() if live and old.number < live[-1].number and old not in live]
+
+    def retire_superseded(self) -> None:
+        """Remove the change sets that this very object wrote and that were superseded before the latest merge.
+
+        Those of the latest merge stay, as readers that started before it may still need them.
+        """
+        own = [change_set for change_set in self._change_sets() if change_set.path in self._written]
+        merges = [change_set for change_set in own if change_set.tier][:-1]
+        for old in own:
+            if any(merged.first_number <= old.number < merged.number for merged in merges):
+                files.remove_folder(self.spark, old.path)
+                self._written.remove(old.path)
+
+    def _merge_full_tiers(self, live: list[ChangeSet]) -> None:
+        while live and len(alike := [one for one in live if one.tier == live[-1].tier]) >= self.sets_per_merge:
+            self._add_change_set(self._newest_rows(alike), f"merged_{alike[0].tier + 1}_{alike[0].first_number}")
+            live = self._live_change_sets()
 
     def _change_sets(self) -> list[ChangeSet]:
         folder = f"{self.path}/_changes"
@@ -153,19 +198,18 @@ class KeyedTable(Table):
         return [ChangeSet(int(number), label, f"{folder}/{number}-{label}") for number, label in parts]
 
     def _live_change_sets(self) -> list[ChangeSet]:
-        """The complete change sets, oldest first, back to the last one that merged all before it."""
+        """The complete change sets that no later one stands for, oldest first."""
         live = []
         for change_set in reversed(self._change_sets()):
-            if self._is_complete(change_set.path):
+            if (not live or change_set.number < live[0].first_number) and self._is_complete(change_set.path):
                 live.insert(0, change_set)
-                if change_set.label == "merged":
-                    break
         return live
 
     def _add_change_set(self, rows: DataFrame, label: str) -> str:
         number = 1 + max((change_set.number for change_set in self._change_sets()), default=0)
         path = f"{self.path}/_changes/{number:09d}-{label}"
         _overwrite(rows, path)
+        self._written.add(path)
         return path
 
     def _newest_rows(self, change_sets: list[ChangeSet], keep: RowFilter = _everything) -> DataFrame:

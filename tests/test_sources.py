@@ -4,7 +4,9 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cratehouse.runtime import collect_bounded, local_frame, materialize, scratch_folder
@@ -28,32 +30,41 @@ def test_csv_keeps_every_field_exactly(spark, odd_dir, tmp_path):
     assert rows_of(read_catalog(spark, str(tmp_path))) == rows_of(records)
 
 
-@pytest.mark.parametrize("split_bytes", ["200", "5000"])
-def test_large_files_are_split_even_inside_quoted_line_breaks(spark, odd_dir, tmp_path, split_bytes):
-    spanning = [{"track_name": title} for title in ("a\n\nb\n", '"\n""\n"', "x" * 900 + "\n" + "y" * 900)]
-    records = read_input(spark, odd_dir, "raw_tracks").union(raw_tracks(spark, *spanning))
+def in_splits_of(spark, n_bytes):
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.openCostInBytes": "0"})
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(700, 10_000), (5000, 2)])
+def test_files_are_split_even_inside_quoted_line_breaks(spark, odd_dir, tmp_path, split_bytes, batch_rows):
+    # Made-up titles that mislead a reader: inner lines that look like records, noncharacters, a field over many splits.
+    titles = ["a\n\nb\n", '"\n""\n"', f"a\n{',' * 19}\nb", "￿", "﻿", "a\r\n\r\nb\r", "x,\n" * 2000 + "y" * 900]
+    records = read_input(spark, odd_dir, "raw_tracks").union(raw_tracks(spark, *[{"track_name": it} for it in titles]))
     write_catalog(records.repartition(3), str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}):
-        read = read_catalog(spark, str(tmp_path), split_above_bytes=0)
-        assert read.select(F.spark_partition_id()).distinct().count() > 10
-        assert rows_of(read) == rows_of(records)
+    with in_splits_of(spark, split_bytes):
+        read = read_catalog(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = rows_of(read.withColumn("task", F.spark_partition_id()))
+    assert len({row[-1] for row in found}) > 10
+    assert [row[:-1] for row in found] == rows_of(records)
 
 
-# Made-up lines that mislead a count of quotes: stray quotes, and a whole record inside a quoted field.
-@pytest.mark.parametrize("titles", [['12" mix', '7" mix'], ['"a\n' + "," * 19 + '\nb"', "c"]])
-def test_ambiguous_quoting_is_read_from_the_start(spark, tmp_path, caplog, titles):
-    lines = [f"{index},Orb,{title}" + "," * 17 for index, title in enumerate(titles, 1)]
-    (tmp_path / "a.csv").write_text("\n".join([",".join(["", *CATALOG_FIELDS]), *lines]))
-    records = read_catalog(spark, str(tmp_path), split_above_bytes=0)
-    assert rows_of(records, "row_idx", "track_name") == [(n, title.strip('"')) for n, title in enumerate(titles, 1)]
-    assert "ambiguous" in caplog.text
+@pytest.mark.parametrize("split_bytes", [9, 2**20])
+def test_stray_quotes_are_text_and_missing_numbers_follow_the_lines(spark, tmp_path, split_bytes):
+    (tmp_path / "a.csv").write_text('track_id,track_name\na,12" mix\nb,"one\n,\ntwo"\n\n"c\n",""\nd,7" mix\ne,')
+    with in_splits_of(spark, split_bytes):
+        records = rows_of(read_catalog(spark, str(tmp_path)), "row_idx", "track_id", "track_name")
+    assert records == [(1, "a", '12" mix'), (2, "b", "one\n,\ntwo"), (6, "c\n", ""), (8, "d", '7" mix'), (9, "e", None)]
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, 2**20])
-def test_csv_with_another_dialect_and_other_columns(spark, tmp_path, split_above_bytes):
+def test_each_file_is_read_by_its_own_header_and_delimiter(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(';track_id;a.b;artist_name;track_name\r\n7;;x;"Zoë; ""Z""";""\r\n\r\n'.encode())
-    records = read_catalog(spark, f"{tmp_path}/*.csv", ";", split_above_bytes)
-    assert rows_of(records, "row_idx", "artist_name", "track_name", "track_id") == [(7, 'Zoë; "Z"', "", None)]
+    (tmp_path / "b.csv").write_bytes("﻿track_name\tTrack_ID\tdecade\nGlow, too\tb\t90s\n".encode())
+    records = read_catalog(spark, f"{tmp_path}/*.csv")
+    assert records.columns == ["row_idx", *CATALOG_FIELDS, "a.b", "source_decade"]
+    assert rows_of(records, "row_idx", "artist_name", "track_name", "track_id", "`a.b`", "source_decade") == [
+        (4, None, "Glow, too", "b", None, "90s"),
+        (7, 'Zoë; "Z"', "", None, "x", None),
+    ]
 
 
 def test_missing_csv_is_an_error(spark, tmp_path):
@@ -61,11 +72,20 @@ def test_missing_csv_is_an_error(spark, tmp_path):
         read_catalog(spark, f"{tmp_path}/*.csv")
 
 
-@pytest.mark.parametrize("text", ["", ";artist_name;track_id\n0;Orb;a\n"])
-def test_a_csv_without_a_usable_header_is_an_error(spark, tmp_path, text):
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("", "names no track_id"),
+        ("artist_name:track_id\nOrb:a\n", "names no track_id"),
+        ("track_id,genre,Genre\n", "names a column twice"),
+        ('track_id,genre\na,dub\nb,"open\nc,dub\n', "line 3 of .*a.csv is never closed"),
+        ("track_id,genre\na,dub,extra\n", "a.csv holds a broken record"),
+    ],
+)
+def test_a_csv_that_cannot_be_read_without_loss_is_refused(spark, tmp_path, text, complaint):
     (tmp_path / "a.csv").write_text(text)
-    with pytest.raises(ValueError, match="names no track_id"):
-        read_catalog(spark, str(tmp_path))
+    with pytest.raises((ValueError, PythonException), match=complaint):
+        read_catalog(spark, str(tmp_path)).collect()
 
 
 def test_a_sample_is_one_headered_file_that_replaces_the_last(spark, tmp_path):
@@ -119,7 +139,7 @@ def test_replacing_leaves_no_stale_partition_and_reads_prune(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, key=("key",), max_change_sets=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, key=("key",), sets_per_merge=2)
     table.replace(pairs(spark, a=0, b=0))
     return table
 
@@ -135,6 +155,17 @@ def test_upserts_win_in_order_without_rewriting_the_table(spark, keyed):
     assert unused and not any(folder in path for folder in unused for path in keyed.read().inputFiles())
 
 
+def test_rows_are_rewritten_only_log_n_times_and_a_stream_retires_its_own_folders(spark, keyed):
+    KeyedTable(spark, keyed.path, PAIRS, key=keyed.key).upsert(pairs(spark, earlier_run=0))
+    sizes = {}
+    for batch_id in range(16):
+        keyed.upsert(pairs(spark, **{f"k{batch_id}": batch_id}), batch_id)
+        sizes |= {path: pq.read_metadata(path).num_rows for path in Path(keyed.path).glob("_changes/*/*.parquet")}
+    assert keyed.read().count() == 19 and sum(sizes.values()) <= 17 + 16 * 4
+    left = sorted(path.name.split("-")[1] for path in Path(keyed.path).glob("_changes/*"))
+    assert left == ["batch15", "merged_3_1", "merged_3_16", "merged_4_1", "upsert"]
+
+
 def test_an_unfinished_upsert_changes_nothing(spark, keyed):
     keyed.upsert(pairs(spark, a=1), batch_id=0)
     next(Path(keyed.path).glob("_changes/*/_SUCCESS")).unlink()
