@@ -23,8 +23,9 @@ HIT_MEMBERS = {
     "type": "$.type",
 }
 
-# The members that a stored feature record gets from its resolved item, and their types.
-ITEM_MEMBERS = {"request_id": "long", "item_position": "int", "reccobeats_id": "string", "spotify_href": "string"}
+# The members that a stored feature record gets from its resolved item, and the one reserved for bookkeeping.
+ITEM_MEMBERS = {"reccobeats_id": "resource_id", "spotify_href": "href"}
+BOOKKEEPING = "_resolved_item"
 
 
 def succeeded() -> Column:
@@ -41,7 +42,7 @@ def artist_origins(records: DataFrame, searches: DataFrame) -> DataFrame:
     """The artist lookup: for each artist name in ``records``, the first hit of its last successful search."""
     names = records.select("artist_name").distinct()
     answers = latest_successes(searches, "artist_name").join(names, "artist_name", "left_semi")
-    hits = as_elements(F.try_variant_get(parse_document(F.col("body")), "$['artist-list']", "variant"))
+    hits = as_elements(F.try_variant_get(parse_document(answers, "body"), "$['artist-list']", "variant"))
     first_hits = answers.select("artist_name", F.explode(F.slice(hits, 1, 1)).alias("hit"))
     members = [text_at(F.col("hit"), path).alias(name) for name, path in HIT_MEMBERS.items()]
     return first_hits.where(as_members(F.col("hit")).isNotNull()).select("artist_name", *members)
@@ -53,7 +54,7 @@ def resolved_items(resolutions: DataFrame) -> DataFrame:
     An answer is an array, bare or under ``content``. Positions count from 1 and include the items without an id.
     """
     answers = resolutions.where(succeeded()).select("request_id", "fetched_at", "body").distinct()
-    documents = answers.withColumn("document", parse_document(F.col("body")))
+    documents = answers.withColumn("document", parse_document(answers, "body"))
     content = F.coalesce(F.try_variant_get("document", "$.content", "variant"), "document")
     items = documents.select("request_id", "fetched_at", F.posexplode(as_elements(content)).alias("index", "item"))
     href = text_at(F.col("item"), "$.href")
@@ -71,7 +72,7 @@ def attach_feature_records(items: DataFrame, responses: DataFrame) -> DataFrame:
     """The resolved items whose last successful detail response is a JSON object, with its members as ``record``."""
     bodies = latest_successes(responses, "resource_id").select("resource_id", "body")
     paired = lookup_join(items, bodies, ["resource_id"], spread_by=items.columns, how="inner")
-    record = as_members(parse_document(F.col("body")))
+    record = as_members(parse_document(paired, "body"))
     return paired.select(*items.columns, once(record).alias("record")).where(F.isnotnull("record"))
 
 
@@ -81,18 +82,27 @@ def record_features() -> list[Column]:
 
 
 def feature_json_lines(records: DataFrame) -> DataFrame:
-    """Each feature record as one line of JSON with all its members, known or not, plus those of its item."""
-    named = records.withColumnsRenamed({"resource_id": "reccobeats_id", "href": "spotify_href"})
-    own = F.map_filter("record", lambda name, _: ~name.isin(*ITEM_MEMBERS))
-    added = as_members(F.to_variant_object(F.struct(*ITEM_MEMBERS)))
-    return named.select(F.to_json(F.map_concat(own, added)).alias("value"))
+    """Each feature record as one line of JSON with all its members, known or not, plus its item's id and href.
+
+    The item's request and position go under ``BOOKKEEPING``, as do any members whose names the added ones take.
+    """
+    added_names = [*ITEM_MEMBERS, BOOKKEEPING]
+    own = F.map_filter("record", lambda name, _: ~name.isin(added_names))
+    displaced = F.map_filter("record", lambda name, _: name.isin(added_names)).alias("displaced")
+    bookkeeping = F.struct("request_id", "item_position", displaced).alias(BOOKKEEPING)
+    added = F.struct(*[F.col(column).alias(name) for name, column in ITEM_MEMBERS.items()], bookkeeping)
+    return records.select(F.to_json(F.map_concat(own, as_members(F.to_variant_object(added)))).alias("value"))
 
 
 def features_from_json_lines(lines: DataFrame) -> DataFrame:
-    """The item members and the six features of lines made by :func:`feature_json_lines`."""
-    records = lines.select(as_members(F.parse_json("value")).alias("record"))
-    item = [F.col("record")[name].cast(kind).alias(name) for name, kind in ITEM_MEMBERS.items()]
-    return records.select(*item, *record_features())
+    """The item's request, position, id and href, and the six features, of lines made by :func:`feature_json_lines`."""
+    record = F.col("record")
+    return lines.select(as_members(F.parse_json("value")).alias("record")).select(
+        F.variant_get(record[BOOKKEEPING], "$.request_id", "long").alias("request_id"),
+        F.variant_get(record[BOOKKEEPING], "$.item_position", "int").alias("item_position"),
+        *[record[name].cast("string").alias(name) for name in ITEM_MEMBERS],
+        *record_features(),
+    )
 
 
 def lookup_outcomes(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,8 +116,14 @@ def lookup_outcomes(logs: Mapping[str, DataFrame]) -> DataFrame:
             "http_status",
         )
         for service, log in logs.items()
-    ).distinct()
-    keys = attempts.groupBy("service", "lookup_key").agg(
+    )
+    return outcomes_by(attempts, "service", "lookup_key")
+
+
+def outcomes_by(attempts: DataFrame, *key: str) -> DataFrame:
+    """The ``n_attempts``, ``last_status`` and ``outcome`` of each key; repeated rows count once."""
+    distinct = attempts.select(*key, "request_id", "fetched_at", "http_status").distinct()
+    keys = distinct.groupBy(*key).agg(
         F.count("*").alias("n_attempts"),
         F.max_by("http_status", F.struct("fetched_at", "request_id")).alias("last_status"),
         F.bool_or(succeeded()).alias("answered"),

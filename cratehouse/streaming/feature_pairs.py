@@ -48,7 +48,7 @@ def pair_feature_responses(
 
 def usable_answers(responses: DataFrame) -> DataFrame:
     """The distinct successful responses whose body is a JSON object."""
-    usable = responses.where(succeeded() & as_members(parse_document(F.col("body"))).isNotNull())
+    usable = responses.where(succeeded() & as_members(parse_document(responses, "body")).isNotNull())
     return usable.select(F.col("request_id").alias("response_id"), "resource_id", "fetched_at").distinct()
 
 
@@ -83,5 +83,5 @@ def _span() -> Column:
 def _near(stored: DataFrame, events: DataFrame, span_offsets: list[int]) -> DataFrame:
     """The stored rows that have an event's resource and lie one of the given numbers of spans away from it."""
     spans = F.explode(F.array(*[_span() + offset for offset in span_offsets])).alias("span")
-    wanted = events.select("resource_id", spans).distinct()
-    return stored.withColumn("span", _span()).join(wanted, ["resource_id", "span"], "left_semi").drop("span")
+    wanted, spanned = events.select("resource_id", spans).distinct(), stored.withColumn("span", _span())
+    return lookup_join(spanned, wanted, wanted.columns, spread_by=stored.columns, how="inner").select(stored.columns)
