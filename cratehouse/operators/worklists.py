@@ -41,3 +41,10 @@ def track_id_batches(records: DataFrame, size: int = IDS_PER_REQUEST) -> DataFra
     return numbered.groupBy(F.floor((F.col("position") - 1) / size).alias("batch")).agg(
         F.count("*").cast("int").alias("n_ids"), F.array_join(in_order, ",").alias("track_ids")
     )
+
+
+def open_id_batches(open_ids: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
+    """Distinct track ids, each with its ``attempts_left``, as comma-joined groups that have the same number left."""
+    numbered = number_rows(open_ids, ["attempts_left", "track_id"], "position", after=-1)
+    batches = numbered.groupBy("attempts_left", F.floor(F.col("position") / size))
+    return batches.agg(F.array_join(F.sort_array(F.collect_list("track_id")), ",").alias("track_ids"))

@@ -1,27 +1,30 @@
-"""Calling the artist and feature services for a catalogue, a share per run, and landing every response."""
+"""Calling the artist and feature services for a catalogue, and landing every response."""
 
 import json
+import logging
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.operators import worklists
-from cratehouse.operators.responses import lookup_outcomes, resolved_items
+from cratehouse.operators.responses import outcomes_by, resolved_items
 from cratehouse.runtime import materialize_measured
 from cratehouse.schemas import REQUEST_KEYS
-from cratehouse.sources import files
-from cratehouse.sources.inputs import input_path, read_input
+from cratehouse.sources.inputs import input_path, read_optional_input
 from cratehouse.sources.services import MAX_ATTEMPTS, HttpGet, Service, fetch
 
+log = logging.getLogger(__name__)
+
 # A long crawl is landed in shifts of about this length, so that a stop loses only the responses of the current one.
 SECONDS_PER_COMMIT = 900
 
 
 @dataclass(frozen=True)
 class Crawl:
-    """The three endpoints, and how many new keys one run may ask for; ``None`` means all.
+    """The three endpoints, and optionally an allowance of requests per run; by default a run asks for every key.
 
     The request logs are the crawl's only state. A run skips the keys that they show as done or failed, so a stopped
     crawl resumes by running again, and each run extends the coverage. The two feature endpoints are called one after
@@ -31,8 +34,8 @@ class Crawl:
     artist_search: Service
     track_resolution: Service
     feature_detail: Service
-    artists_per_run: int | None = worklists.ARTISTS_PER_RUN
-    batches_per_run: int | None = math.ceil(worklists.TRACKS_PER_RUN / worklists.IDS_PER_REQUEST)
+    artists_per_run: int | None = None
+    batches_per_run: int | None = None
 
     @classmethod
     def from_json(cls, text: str) -> "Crawl":
@@ -49,30 +52,44 @@ class Crawl:
 
     def search_artists(self, records: DataFrame, logs: str) -> None:
         """Search the registry for the artists of the raw records."""
-        _land(worklists.artist_names(records), self.artist_search, logs, "artist_searches", self.artists_per_run)
+        earlier = read_optional_input(records.sparkSession, logs, "artist_searches")
+        worklist = _still_open(worklists.artist_names(records), earlier)
+        _land(worklist, self.artist_search, logs, "artist_searches", self.artists_per_run)
 
     def fetch_features(self, records: DataFrame, logs: str) -> None:
-        """Resolve the raw records' track ids in batches, then fetch the details of every resolved id."""
-        batches = worklists.track_id_batches(records).select("track_ids").distinct()
+        """Resolve the raw records' track ids in batches, then fetch the details of every resolved id.
+
+        Ids are settled one by one and only the open ones are batched, so a changed catalogue repeats none.
+        """
+        spark, track_ids = records.sparkSession, worklists.listed_track_ids(records).select("track_id").distinct()
+        landed = partial(read_optional_input, spark, logs)
+        earlier = landed("track_resolutions").withColumn("track_id", F.explode(F.split("track_ids", ",")))
+        batches = worklists.open_id_batches(_still_open(track_ids, earlier))
         _land(batches, self.track_resolution, logs, "track_resolutions", self.batches_per_run)
-        resolved = resolved_items(read_input(records.sparkSession, logs, "track_resolutions"))
-        _land(resolved.select("resource_id").distinct(), self.feature_detail, logs, "feature_responses")
-
-
-def _land(keys: DataFrame, service: Service, logs: str, log_name: str, allowance: int | None = None) -> None:
-    """Call a service for the distinct keys that are still open and append the attempts to its log."""
-    spark, key, log_path = keys.sparkSession, REQUEST_KEYS[log_name], input_path(logs, log_name)
-    worklist = keys.withColumn("attempts_left", F.lit(MAX_ATTEMPTS))
-    if files.exists(spark, log_path):
-        outcomes = lookup_outcomes({log_name: read_input(spark, logs, log_name)}).withColumnRenamed("lookup_key", key)
-        known = keys.join(outcomes, key, "left").fillna({"outcome": "retry", "n_attempts": 0})
-        attempts_left = MAX_ATTEMPTS - F.col("n_attempts")
-        worklist = known.where(F.col("outcome") == "retry").withColumn("attempts_left", attempts_left)
-    if allowance is not None:
-        worklist = worklist.orderBy(key).limit(allowance)
-
-    worklist, measured = materialize_measured(worklist, F.count("*").alias("n"))
-    n_shifts = max(math.ceil(measured["n"] / service.requests_per_second / SECONDS_PER_COMMIT), 1)
+
+        resolved = resolved_items(landed("track_resolutions")).select("resource_id").distinct()
+        worklist = _still_open(resolved, landed("feature_responses"))
+        _land(worklist, self.feature_detail, logs, "feature_responses")
+
+
+def _still_open(keys: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The distinct keys of a one-column table that earlier attempts haven't settled, with their ``attempts_left``."""
+    (key,) = keys.columns
+    known = keys.join(outcomes_by(attempts, key), key, "left").fillna({"outcome": "retry", "n_attempts": 0})
+    attempts_left = (MAX_ATTEMPTS - F.col("n_attempts")).alias("attempts_left")
+    return known.where(F.col("outcome") == "retry").select(key, attempts_left)
+
+
+def _land(worklist: DataFrame, service: Service, logs: str, log_name: str, allowance: int | None = None) -> None:
+    """Call a service for the keys of a worklist and append the attempts to its log."""
+    key = REQUEST_KEYS[log_name]
+    worklist, measured = materialize_measured(worklist.select(key, "attempts_left"), F.count("*").alias("n"))
+    n_keys = measured["n"]
+    if allowance is not None and n_keys > allowance:
+        log.warning("The allowance for %s leaves %d of %d keys to later runs.", log_name, n_keys - allowance, n_keys)
+        worklist, n_keys = worklist.orderBy(key).limit(allowance), allowance
+
+    n_shifts = max(math.ceil(n_keys / service.requests_per_second / SECONDS_PER_COMMIT), 1)
     for shift in range(n_shifts):
         share = worklist.where(F.pmod(F.xxhash64(key), n_shifts) == shift)
-        fetch(share, key, service).write.mode("append").parquet(log_path)
+        fetch(share, key, service).write.mode("append").parquet(input_path(logs, log_name))

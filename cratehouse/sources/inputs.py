@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cratehouse import schemas
+from cratehouse.runtime import local_frame
+from cratehouse.sources import files
 
 INPUT_SCHEMAS = {
     "raw_tracks": schemas.RAW_TRACKS,
@@ -26,6 +28,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
+def read_optional_input(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
+    """An input table, which has no rows if it is missing or no folder is given."""
+    if folder and files.exists(spark, input_path(folder, name)):
+        return read_input(spark, folder, name)
+    return local_frame(spark, [], INPUT_SCHEMAS[name])
+
+
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it.
 

@@ -1,16 +1,18 @@
 """Calling a rate-limited web service for every key of a table, with one log row per attempt."""
 
+import logging
+import math
 import secrets
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,7 +26,7 @@ MAX_ATTEMPTS = 5
 
 KEYS_PER_OUTPUT_BATCH = 500
 
-# Sends one request for a key and returns the status and the body; raises OSError if no answer comes.
+# Sends one request for a key and returns the status and the body; raises if no answer comes.
 Transport = Callable[[str], tuple[int, str | None]]
 
 
@@ -56,8 +58,9 @@ class HttpGet:
 class Service:
     """How to reach a service and how hard it may be pressed.
 
-    ``requests_per_second`` holds for the whole cluster, retries included: the keys are dealt out to ``lanes`` tasks
-    and each keeps to its share. Speculative execution would add lanes, so leave it off for crawls.
+    ``requests_per_second`` holds for the whole cluster, retries included. The keys are dealt out to ``lanes`` tasks,
+    which take turns on one grid of evenly spaced moments, as exactly as their machines' clocks agree. Speculative
+    execution would double a lane, so leave it off for crawls.
     """
 
     transport: Transport
@@ -70,10 +73,10 @@ class Service:
 class Lane:
     """One task's share of a service: paces its requests and backs off after transient errors."""
 
-    def __init__(self, service: Service):
+    def __init__(self, service: Service, number: int = 0):
         self._service = service
-        self._interval = service.lanes / service.requests_per_second
-        self._next_request_at = time.monotonic() + self._interval
+        self._number = number
+        self._last_slot = -1
 
     def attempts(self, key: str, allowed: int = MAX_ATTEMPTS) -> Iterator[tuple]:
         """Ask for a key until the answer is final or no attempt is left, yielding a log row for each attempt."""
@@ -87,15 +90,20 @@ class Lane:
                 return
 
     def _request(self, key: str) -> tuple[int | None, str | None]:
-        wait = self._next_request_at - time.monotonic()
-        if wait > 0:
-            time.sleep(wait)
-        self._next_request_at = time.monotonic() + self._interval
+        self._wait_for_turn()
         try:
             return self._service.transport(key)
-        except (OSError, HTTPException):
+        except Exception:
+            logging.getLogger(__name__).warning("The request for %r got no answer.", key, exc_info=True)
             return None, None
 
+    def _wait_for_turn(self) -> None:
+        """Slots are counted from the epoch, so all lanes agree on them without talking to each other."""
+        rate, now = self._service.requests_per_second, time.time()
+        earliest = max(math.ceil(now * rate), self._last_slot + 1)
+        self._last_slot = earliest + (self._number - earliest) % self._service.lanes
+        time.sleep(max(self._last_slot / rate - now, 0))
+
 
 def fetch(worklist: DataFrame, key: str, service: Service) -> DataFrame:
     """The request log of calling ``service`` for each row of ``worklist``, which has ``key`` and ``attempts_left``.
@@ -106,7 +114,7 @@ def fetch(worklist: DataFrame, key: str, service: Service) -> DataFrame:
     arrow_schema = to_arrow_schema(log_schema)
 
     def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane = Lane(service)
+        lane = Lane(service, TaskContext.get().partitionId())
         for batch in batches:
             for start in range(0, batch.num_rows, KEYS_PER_OUTPUT_BATCH):
                 requests = batch.slice(start, KEYS_PER_OUTPUT_BATCH).to_pylist()

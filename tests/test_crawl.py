@@ -21,7 +21,7 @@ from tests.support import raw_tracks, rows_of, write_inputs
 class Clock:
     now = 0.0
 
-    def monotonic(self):
+    def time(self):
         return self.now
 
     def sleep(self, seconds):
@@ -55,6 +55,24 @@ def test_the_rate_limit_holds_across_all_tasks(spark):
     assert all((later - earlier).total_seconds() >= 1 for earlier, later in zip(times, times[33:]))
 
 
+def test_lanes_take_turns_on_one_grid_whenever_they_start(monkeypatch):
+    times = []
+    for number, start in enumerate([100.0, 100.0, 99.5, 100.01]):
+        clock = Clock()
+        clock.now = start
+        monkeypatch.setattr(services, "time", clock)
+        lane = Lane(Service(lambda _: (200, times.append(clock.now)), requests_per_second=2, lanes=4), number)
+        for key in "abc":
+            list(lane.attempts(key))
+    assert sorted(times) == [100 + turn / 2 for turn in range(12)]
+
+
+def test_a_transport_that_raises_loses_only_its_own_key(spark):
+    worklist = spark.createDataFrame([("1", 5), ("x", 5), ("2", 5)], "key string, attempts_left int")
+    log = fetch(worklist, "key", Service(lambda key: (199 + int(key), ""), requests_per_second=1e6, lanes=1))
+    assert rows_of(log, "key", "http_status") == [("1", 200), ("2", 201), ("x", None)]
+
+
 def test_http_errors_are_answers_and_keys_are_encoded(monkeypatch):
     def refuse(request, timeout):
         body = io.BytesIO(f"{request.full_url} {request.get_header('User-agent')}".encode())
@@ -68,8 +86,9 @@ def test_http_errors_are_answers_and_keys_are_encoded(monkeypatch):
 def test_a_crawl_can_be_described_in_json():
     endpoint = {"url": "https://service.test/{key}", "requests_per_second": 3}
     endpoints = dict.fromkeys(["artist_search", "track_resolution", "feature_detail"], endpoint)
-    crawl = Crawl.from_json(json.dumps({"user_agent": "agent", "artists_per_run": None, **endpoints}))
-    assert crawl.feature_detail == Service(HttpGet(endpoint["url"], "agent"), 3) and crawl.artists_per_run is None
+    crawl = Crawl.from_json(json.dumps({"user_agent": "agent", **endpoints}))
+    assert crawl.feature_detail == Service(HttpGet(endpoint["url"], "agent"), 3)
+    assert crawl.artists_per_run is None and crawl.batches_per_run is None
 
 
 def quick(answer, status=200):
@@ -88,11 +107,20 @@ def test_each_run_extends_the_lookups_without_asking_twice(spark, house, tmp_pat
     for expected in (["XA", "XB"], ["XA", "XB", "XC"]):
         extract.extract(house, str(tmp_path / "csv"), extract.Lookups(True, True, crawl=crawl))
         assert rows_of(extract.read_artist_origins(house), "country") == list(zip(expected))
-    assert rows_of(extract.read_live_features(house), "spotify_href", "tempo") == [(one, 90.0) for one in "aabc"]
+    assert rows_of(extract.read_live_features(house), "spotify_href", "tempo") == [(one, 90.0) for one in "abc"]
     logs = ("artist_searches", "track_resolutions", "feature_responses")
     assert [read_input(spark, house.request_logs, log).count() for log in logs] == [3, 1, 3]
 
 
+def test_a_changed_catalogue_repeats_no_settled_id(spark, tmp_path):
+    service = quick(lambda _: [])
+    for numbers in (range(100), range(1, 103)):
+        catalog = raw_tracks(spark, *[{"track_id": f"t{number}"} for number in numbers])
+        Crawl(service, service, service).fetch_features(catalog, str(tmp_path))
+    batches = [ids.split(",") for (ids,) in rows_of(read_input(spark, str(tmp_path), "track_resolutions"), "track_ids")]
+    assert sorted(map(len, batches)) == [3, 20, 40, 40] and len({one for ids in batches for one in ids}) == 103
+
+
 def test_a_resumed_crawl_uses_only_the_attempts_that_are_left(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("cratehouse.plans.crawl.SECONDS_PER_COMMIT", 1e-6)
     earlier = [("A", 503), ("A", 429), ("B", 404)]
