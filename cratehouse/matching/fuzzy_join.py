@@ -1,20 +1,22 @@
 """The best token-set match of each record in another table, found without comparing all pairs.
 
-Two kinds of blocking propose candidates, which are then scored exactly:
+A pair scores well if one record lies mostly within the other, or if the two are nearly the same text. Each case has
+its own blocking, which proposes candidates that are then scored exactly:
 
-* Records that share a *rare* word meet on that word. Such blocks are small by definition, and bit masks rule out
-  most of their pairs inside the join without losing a match.
-* Blocks of *common* words would be huge, so records that share only those meet on finer signatures; see
-  :mod:`cratehouse.matching.signatures`.
+* A record that lies within another shares words with it. They meet on a *rare* word, whose block is small by
+  definition, or else on signatures of their *common* words; see :mod:`cratehouse.matching.signatures`.
+* A probe that has no perfect match after that meets the records that share one of its rarest letter grams; see
+  :mod:`cratehouse.matching.grams`.
 
-No block is cut short. Pairs that share a rare word, and records that lie mostly within another, are found exactly. What
-can be missed is a pair that shares only common words and differs in the others by more than a single typo.
+Bit masks rule out most pairs of a block inside the join. Nothing is cut short, so every probe that has a match gets one
+with its best score, at any size of the tables.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.matching.masks import MASK_COLUMNS, masks_allow_match, with_masks
+from cratehouse.matching.grams import gram_blocks, with_grams
+from cratehouse.matching.masks import MASK_COLUMNS, masks_alike, masks_allow_match, with_masks
 from cratehouse.matching.scoring import score_pairs
 from cratehouse.matching.signatures import signatures
 from cratehouse.operators.joins import lookup_join
@@ -33,27 +35,41 @@ def best_matches(
     """For each probe with a match in ``index``: its ``id``, the best ``match_id``, their ``score`` and ``gap``.
 
     Both tables have a unique ``id``, sorted distinct ``words`` and a 32-bit ``measure``, such as a duration, in
-    which a match may differ by at most ``max_gap``. A word is rare if at most ``rare_up_to`` records have it.
+    which a match may differ by at most ``max_gap``. A word is rare if at most ``rare_up_to`` records have it,
+    which changes the cost but no score.
     """
     # Both sides are stored as one table, which fixes the compact numbers that travel in place of the records.
     sides = union_all([probes, index.withColumnRenamed("id", "match_id")])
     added = {"number": F.monotonically_increasing_id(), "is_probe": F.isnotnull("id")}
-    records = materialize(sides.withColumns({**added, "measure": F.col("measure").cast("long")}))
+    numbered = sides.withColumns({**added, "measure": F.col("measure").cast("long")})
+    records = materialize(with_grams(with_masks(numbered, min_score)))
     frequencies = records.select(F.explode("words").alias("word")).groupBy("word").count()
     common_words = materialize(frequencies.where(F.col("count") > rare_up_to))
 
-    asked, offered = _sides(_rare_words(records, common_words, min_score))
-    by_word = _meet(asked, offered, max_gap).where(masks_allow_match(min_score))
+    by_word = _meet(*_sides(_rare_words(records, common_words)), max_gap).where(masks_allow_match(min_score))
     asked, offered = _sides(signatures(records, common_words, min_score))
     by_signature = _meet(asked, _stand_ins(offered, max_gap), max_gap).where(F.col("leads") | F.col("match_leads"))
-    numbers = ("number", "match_number")
-    candidates = by_word.select(*numbers).union(by_signature.select(*numbers)).distinct()
+    found = materialize(_best(_scored(records, [by_word, by_signature], min_score)))
 
+    asked, offered = _sides(records)
+    unsettled = asked.join(found.where(F.col("score") == 100), "id", "left_anti")
+    distinct = best_per_key(offered, ["words", "measure"], ["match_id"])
+    by_gram = _meet(*gram_blocks(unsettled, materialize(distinct), min_score), max_gap).where(masks_alike(min_score))
+    return _best(found.union(_scored(records, [by_gram], min_score)))
+
+
+def _scored(records: DataFrame, proposals: list[DataFrame], min_score: float) -> DataFrame:
+    """The proposed pairs that reach the score."""
+    candidates = materialize(union_all(pairs.select("number", "match_number") for pairs in proposals).distinct())
     asked, offered = _sides(records)
     matches = _as_matches(offered.select("number", F.col("match_id").alias("id"), "words", "measure"))
-    pairs = lookup_join(materialize(candidates), matches, ["match_number"], spread_by=["number"], how="inner")
-    scored = score_pairs(pairs.join(asked.drop("match_id"), "number"), "words", "match_words", min_score)
-    return best_per_key(scored.select("id", "match_id", "score", _gap()), ["id"], [F.desc("score"), "gap", "match_id"])
+    pairs = lookup_join(candidates, matches, ["match_number"], spread_by=["number"], how="inner")
+    both = pairs.join(asked.select("number", "id", "words", "measure"), "number")
+    return score_pairs(both, "words", "match_words", min_score).select("id", "match_id", "score", _gap())
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    return best_per_key(scored, ["id"], [F.desc("score"), "gap", "match_id"])
 
 
 def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,9 +98,9 @@ def _meet(asked: DataFrame, offered: DataFrame, max_gap: int) -> DataFrame:
     return met.where(_gap() <= max_gap)
 
 
-def _rare_words(records: DataFrame, common_words: DataFrame, min_score: float) -> DataFrame:
+def _rare_words(records: DataFrame, common_words: DataFrame) -> DataFrame:
     """One row per record and rare word, as its ``block``, with the record's masks."""
-    words = with_masks(records, min_score).withColumn("word", F.explode("words"))
+    words = records.withColumn("word", F.explode("words"))
     rare = lookup_join(words, common_words, ["word"], spread_by=["number"]).where(F.isnull("count"))
     return rare.select("number", "is_probe", "measure", F.xxhash64("word").alias("block"), *MASK_COLUMNS)
 

@@ -23,18 +23,22 @@ def with_masks(records: DataFrame, min_score: float) -> DataFrame:
 def masks_allow_match(min_score: float) -> Column:
     """False only for pairs that can't reach the score; the second record's columns start with ``match_``.
 
-    To lie mostly within the other, a record must share every word that is too long to drop. To be nearly the same
-    text, the two can't differ in their counts of letters by more than the characters that they have to spare.
+    To lie mostly within the other, a record must share every word that is too long to drop.
     """
 
     def covered(long_words: str, by: str) -> Column:
         return F.col(long_words).bitwiseAND(F.bitwise_not(by)) == 0
 
+    within = covered("long_words", by="match_all_words") | covered("match_long_words", by="all_words")
+    return within | masks_alike(min_score)
+
+
+def masks_alike(min_score: float) -> Column:
+    """False only for pairs that aren't nearly the same text, as their counts of letters differ by too much."""
     length, other_length = F.col("length"), F.col("match_length")
     unequal_letters = F.bit_count(F.col("letter_counts").bitwiseXOR(F.col("match_letter_counts")))
     spare = spare_characters(length + other_length, min_score)
-    alike = (unequal_letters <= spare) & (F.abs(length - other_length) <= spare)
-    return covered("long_words", by="match_all_words") | covered("match_long_words", by="all_words") | alike
+    return (unequal_letters <= spare) & (F.abs(length - other_length) <= spare)
 
 
 def _bit(place: Column) -> Column:

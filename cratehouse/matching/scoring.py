@@ -5,7 +5,9 @@ of the three pairings of these texts, each rated as 200 times the longest common
 C starts both A and B, so its two pairings need only lengths, and the third needs the subsequence of the rests alone.
 """
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cratehouse.schemas import INT, TEXT, schema
 
 ship_with_tasks(__name__)
 
+WORD_BITS = 64
 PARTS = schema(length=INT, rest=TEXT, other_length=INT, other_rest=TEXT)
 
 
@@ -36,7 +39,7 @@ def spare_characters(summed_length: Column, min_score: float) -> Column:
 def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) -> DataFrame:
     """The rows whose two columns of sorted distinct words score at least ``min_score``, with that ``score``.
 
-    Python is needed only for the subsequence, and sees only the pairs that their lengths don't rule out.
+    Python is needed only for the subsequence, and gets the texts only of pairs whose score that could still decide.
     """
 
     def text(words: str, others: str) -> list[Column]:
@@ -50,26 +53,46 @@ def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) ->
     shared = F.when(common_start == shorter, shorter).otherwise(F.greatest(common_start - 1, F.lit(0)))
     by_containment = 200.0 * shared / (shared + shorter)
 
-    may_be_close = F.abs(length - other_length) <= spare_characters(both, min_score)
-    promising = pairs.withColumn("_parts", once(parts)).where((by_containment >= min_score) | may_be_close)
+    # The edit distance is never more than the number of characters outside the longest common subsequence.
+    spare = F.floor(both * (100 - F.greatest(by_containment, F.lit(min_score))) / 100 + 1e-9).cast(INT)
+    is_near = F.call_function("levenshtein", rest, other_rest, spare) >= 0
+    described = pairs.withColumn("_parts", once(parts)).withColumn("_is_near", once((spare > 0) & is_near))
+    promising = described.where((by_containment >= min_score) | F.col("_is_near"))
 
     # Marked as non-deterministic only so that Spark doesn't evaluate it again for the filter below.
-    subsequence = F.arrow_udf(_subsequence_lengths, INT).asNondeterministic()(rest, other_rest)
+    texts = [F.when(F.col("_is_near"), text).otherwise("") for text in (rest, other_rest)]
+    subsequence = F.arrow_udf(subsequence_lengths, INT).asNondeterministic()(*texts)
     score = F.greatest(by_containment, 200.0 * (common_start + subsequence) / both)
     return promising.select(*pairs.columns, score.alias("score")).where(F.col("score") >= min_score)
 
 
-def _subsequence_lengths(texts: pa.Array, others: pa.Array) -> pa.Array:
-    return pa.array(map(subsequence_length, texts.to_pylist(), others.to_pylist()), pa.int32())
+def subsequence_lengths(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """The length of each pair's longest common subsequence, by the bit-parallel method of Hyyrö (2004).
 
-
-def subsequence_length(text: str, other: str) -> int:
-    """The length of the longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
-    places = {}
-    for place, character in enumerate(text):
-        places[character] = places.get(character, 0) | 1 << place
-    unmatched = all_places = (1 << len(text)) - 1
-    for character in other:
-        hits = unmatched & places.get(character, 0)
-        unmatched = (unmatched + hits | unmatched - hits) & all_places
-    return len(text) - unmatched.bit_count()
+    All pairs advance together, one character of the other text per step. A long text is taken 64 characters at a
+    time, and each step's carry is kept for the same step of the next 64.
+    """
+    (codes, starts, lengths), (other_codes, other_starts, other_lengths) = _code_points(texts), _code_points(others)
+    found, carries = np.zeros(len(texts), np.int32), np.zeros(len(other_codes), bool)
+    longest_other_first = np.argsort(-other_lengths)
+    for first in range(0, lengths.max(initial=0), WORD_BITS):
+        pairs = longest_other_first[lengths[longest_other_first] > first]
+        places = first + np.arange(WORD_BITS)
+        letters = np.where(places < lengths[pairs, None], codes.take(starts[pairs, None] + places, mode="clip"), -1)
+        unmatched = np.full(len(pairs), ~np.uint64(0))
+        steps = np.arange(other_lengths[pairs[0]])
+        for step, n_pairs in zip(steps, np.searchsorted(-other_lengths[pairs], -steps)):
+            at, before = other_starts[pairs[:n_pairs]] + step, unmatched[:n_pairs]
+            hits = before & np.packbits(letters[:n_pairs] == other_codes[at, None], bitorder="little").view("<u8")
+            total = before + hits + carries[at]
+            carries[at] = (total < before) | (carries[at] & (total == before))
+            unmatched[:n_pairs] = total | (before - hits)
+        found[pairs] += np.bitwise_count(~unmatched)
+    return pa.array(found)
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of all texts end to end, and each text's start and length."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")[0].as_py()
+    lengths = pc.utf8_length(texts).to_numpy()
+    return np.frombuffer(joined.encode("utf-32-le"), "<i4"), np.cumsum(lengths) - lengths, lengths

@@ -1,12 +1,9 @@
 """Blocking keys for records whose shared words are all common, such as the tracks of a compilation credit.
 
-A record's words are ordered from the rarest to the most frequent, and it signs with:
-
-* its pairs of common words, and each of them alone. Two records meet on such a signature only if it *leads* in one of
-  them, which means that the rarer words it skips are short enough to drop. This is prefix filtering (Chaudhuri et
-  al., 2006), and finds the records that lie mostly within one another;
-* its two rarest words with one letter deleted from either, if it has at most one rare word. This finds single typos;
-* its words run together, if it has at most two rare words. This finds a lost or stray space.
+A record's words are ordered from the rarest to the most frequent, and it signs with its pairs of common words and with
+each of them alone. Two records meet on such a signature only if it *leads* in one of them, which means that the rarer
+words it skips are short enough to drop. This is prefix filtering (Chaudhuri et al., 2006), and finds the records that
+lie mostly within one another.
 
 Records with the same signature and the same words after it are *kin*: a probe that one of them contains, all do. So a
 few can stand in for the rest, which keeps the candidates per probe few even if one artist has a third of all tracks.
@@ -26,25 +23,20 @@ def signatures(records: DataFrame, common_words: DataFrame, min_score: float) ->
     """One row per record and signature, as its ``block``, with whether it ``leads`` and a hash of its ``kin``."""
     record = ("number", "is_probe", "measure")
     words = records.select(*record, "words", F.explode("words").alias("word"))
-    counted = lookup_join(words, common_words, ["word"], spread_by=["number"])
-    # A record of three or more words that are all rare has no signature, so it needn't be shuffled.
-    relevant = counted.where(F.isnotnull("count") | (F.size("words") <= 2))
-    by_frequency = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.struct("count", "word")))).word
-    ordered = relevant.groupBy(*record, "words").agg(by_frequency.alias("common"))
+    common = lookup_join(words, common_words, ["word"], spread_by=["number"], how="inner")
+    by_frequency = F.sort_array(F.collect_list(F.struct("count", "word"))).word
+    ordered = common.groupBy(*record, "words").agg(by_frequency.alias("common"))
 
     # What all of a record's signatures need is worked out once, as columns.
-    length, rarest_first = text_length(F.col("words")), F.concat(F.array_except("words", "common"), "common")
+    length = text_length(F.col("words"))
     described = ordered.select(
         *record,
         "common",
         length.alias("length"),
         (length - droppable_length(length, min_score)).alias("least_kept"),
-        (F.size("words") - F.size("common")).alias("n_rare"),
-        F.slice(F.array_append(rarest_first, ""), 1, 2).alias("two_rarest"),
-        F.array_join("words", "").alias("run_together"),
         F.xxhash64("words").alias("identity"),
     )
-    signed = F.concat(_containment_signatures(), _long_record_signatures(), _typo_signatures())
+    signed = F.concat(_containment_signatures(), _long_record_signatures())
     return described.select(*record, F.inline(signed))
 
 
@@ -99,22 +91,3 @@ def _long_record_signatures() -> Column:
     all_if_long = F.when(_is_long(), F.col("common")).otherwise(F.array())
     leading = F.filter("common", lambda _, place: _is_enough(_from(place)))
     return F.concat(signed(all_if_long, F.col("is_probe")), signed(leading, ~F.col("is_probe")))
-
-
-def _typo_signatures() -> Column:
-    first, second, n_rare, nothing = F.col("two_rarest")[0], F.col("two_rarest")[1], F.col("n_rare"), F.lit("")
-
-    def signature(spelling: Column, partner: Column) -> Column:
-        return _own_signature(F.lit("typo"), spelling, partner)
-
-    def misspelt(word: Column, partner: Column) -> Column:
-        # The place past the end deletes nothing, and so meets words that have one letter more.
-        places = F.sequence(F.lit(1), F.length(word) + 1)
-        return F.transform(places, lambda place: signature(F.overlay(word, nothing, place, 1), partner))
-
-    groups = F.array(
-        F.when(n_rare <= 1, misspelt(first, second)),
-        F.when((n_rare == 0) & (second != nothing), misspelt(second, first)),
-        F.when(n_rare <= 2, F.array(signature(F.col("run_together"), nothing))),
-    )
-    return F.flatten(F.array_compact(groups))

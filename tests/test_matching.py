@@ -4,13 +4,14 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cratehouse.matching import fuzzy_join
+from cratehouse.matching import fuzzy_join, grams
 from cratehouse.matching.clusters import recording_clusters
-from cratehouse.matching.scoring import score_pairs, subsequence_length
+from cratehouse.matching.scoring import score_pairs, subsequence_lengths
 from cratehouse.queries import linkage
 from cratehouse.queries.layers import WITH_MATCHED_SQL, WITH_TRACKS_SQL
 from cratehouse.queries.popularity import RECORDING_CODES_SQL, SONG_KEY_SQL, VALID_ISRC_SQL
@@ -58,21 +59,22 @@ def qualifying_pairs(probes, index, max_gap):
     return found
 
 
-def assert_finds_best(matches, truth, share=0.97):
-    """Every match is true, and nearly every probe that has one gets a best one."""
+def assert_finds_best(matches, truth):
+    """Every match is true, and every probe that has one gets a best one."""
     assert truth and len({probe for probe, *_ in matches}) == len(matches)
     n_best = 0
     for probe, match, *figures in matches:
         assert figures == pytest.approx(truth[probe][match][: len(figures)])
         n_best += truth[probe][match][0] == max(truth[probe].values())[0]
-    assert n_best >= share * len(truth)
+    assert n_best == len(truth)
 
 
 def test_the_bit_parallel_subsequence_equals_the_plain_one():
     random = Random(0)
-    for _ in range(300):
-        text, other = ("".join(random.choices("ab c", k=random.randrange(90))) for _ in range(2))
-        assert subsequence_length(text, other) == plain_subsequence(text, other)
+    pairs = [["".join(random.choices("ab é", k=random.randrange(200))) for _ in range(2)] for _ in range(300)]
+    pairs += [["a" * 128, "a" * 130], ["a" * 64 + "b" * 64 + "c", "cba"], ["", ""]]
+    found = subsequence_lengths(*map(pa.array, zip(*pairs)))
+    assert found.to_pylist() == [plain_subsequence(*pair) for pair in pairs]
 
 
 @pytest.mark.parametrize("min_score", [0, 70, 90])
@@ -105,9 +107,19 @@ def made_up_songs(n, seed=2):
     return [(number, damaged(words), measure + random.randint(-4, 4)) for number, words, measure in index[::4]], index
 
 
-@pytest.mark.parametrize("rare_up_to", [0, 10])
-def test_matches_are_found_even_if_no_word_is_rare(spark, rare_up_to):
+@pytest.mark.parametrize("rare_up_to", [0, 10, 2000])
+def test_every_best_match_is_found_whichever_words_are_rare(spark, monkeypatch, rare_up_to):
+    monkeypatch.setattr(grams, "RECORDS_PER_SALT", 100)
     probes, index = made_up_songs(1600)
+    # Typos in every word that isn't common, in every word at all, and in words too short to keep a gram.
+    hard = {
+        "grand harbour orchestra midnigt harbor": "grand harbour orchestra midnight harbours",
+        "midnigt harbor lihts": "midnight harbour lights",
+        "a b c d e f g h": "a b c d e f g hx",
+    }
+    for number, pair in enumerate(hard.items(), start=len(index)):
+        for side, text in zip((probes, index), pair):
+            side.append((number, sorted(text.split()), 0))
     tables = [local_frame(spark, records, RECORDS) for records in (probes, index)]
     with settings(spark, AS_IF_LARGE):
         matches = fuzzy_join.best_matches(*tables, rare_up_to=rare_up_to, max_gap=3).collect()
