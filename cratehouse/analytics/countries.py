@@ -12,8 +12,8 @@ from cratehouse.operators.origins import is_matched
 from cratehouse.operators.reshaping import features_as_rows
 from cratehouse.runtime import materialize
 
-# The chance that a Poisson variable with mean 1 is at most 0, 1, ... 8; one draw in a million lies beyond.
-POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(9)))
+# The chance that a Poisson variable with mean 1 is at most 0, 1, ... 16; a double can't tell the next from 1.
+POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(17)))
 
 
 def origin_coverage_bias(matched: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """The features' link with popularity once every artist, genre and year has an offset of its own.
 
-The fit is exact and needs no iteration (Frisch, Waugh and Lovell). Artists, whose number grows with the data, are
-absorbed by taking every variable around its artist's mean. Spark then sums the cross products of what is left and of
-the genre and year indicators, which gives a small system with one column per feature, genre and year.
-
-Should there be too many genres or years for that system, the offsets are instead kept as tables and refitted in turn
-until they settle. That takes several passes but has no limit.
+Artists, whose number grows with the data, are absorbed by taking every variable around its artist's mean (Frisch, Waugh
+and Lovell). What is left is a system with one unknown per genre and year, which is solved by a block Krylov method:
+each pass multiplies a block of directions by the system's matrix in Spark, without ever forming that matrix. The
+passes end when they have spanned all unknowns or explain nothing more, which for a hundred or two takes two.
 """
 
 from collections.abc import Iterator
@@ -21,42 +19,40 @@ from cratehouse.functions.predicates import all_present
 from cratehouse.functions.statistics import varies
 from cratehouse.models.moments import RANK_TOLERANCE, Moments, has_full_rank
 from cratehouse.operators.joins import lookup_join
-from cratehouse.runtime import concurrently, local_frame, materialize, materialize_measured, ship_with_tasks
+from cratehouse.runtime import concurrently, local_frame, materialize, ship_with_tasks
 from cratehouse.schemas import DOUBLE, FEATURES, LONG, TEXT, schema
 
 ship_with_tasks(__name__)
 
 VARIABLES = (*FEATURES, "popularity")
 FACTORS = ("artist_key", "genre", "year")
-MAX_LEVELS = 2000
-ARTISTS_PER_BLOCK = 2000
-MAX_SWEEPS = 1000
-SETTLED_GAIN = 1e-14
+EXTRA_DIRECTIONS = 121
+SETTLED_GAIN = 1e-15
 EFFECTS = schema(feature=TEXT, coefficient=DOUBLE, n=LONG)
 
 
-def adjusted_feature_effects(tracks: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Each feature's weight in popularity points per unit; all null if the weights aren't unique."""
+def adjusted_feature_effects(tracks: DataFrame, extra_directions: int = EXTRA_DIRECTIONS) -> DataFrame:
+    """Each feature's weight in popularity points per unit; all null if the weights aren't unique.
+
+    ``extra_directions`` widens each pass so that fewer are needed; it doesn't change the result.
+    """
     spark = tracks.sparkSession
-    complete = materialize(tracks.select("track_id", *FACTORS, *VARIABLES)).where(all_present(*FACTORS, *VARIABLES))
+    stored = materialize(tracks.select("track_id", *FACTORS, *VARIABLES)).where(all_present(*FACTORS, *VARIABLES))
+    levels = F.array(*[F.concat(F.lit(f"{factor} "), F.col(factor).cast(TEXT)) for factor in ("genre", "year")])
+    complete = stored.withColumn("levels", levels)
     centred = _around_artist_means(complete)
-
-    def level_sums(factor: str) -> dict | None:
-        levels = centred.groupBy(factor).sum(*VARIABLES).take(max_levels + 1)
-        return {level: sums for level, *sums in sorted(levels)} if len(levels) <= max_levels else None
-
-    moments, genres, years = concurrently(
-        spark, lambda: Moments.of(centred, VARIABLES), lambda: level_sums("genre"), lambda: level_sums("year")
+    moments, by_level, terms = concurrently(
+        spark,
+        lambda: Moments.of(centred, VARIABLES),
+        lambda: centred.withColumn("level", F.explode("levels")).groupBy("level").sum(*VARIABLES).toArrow(),
+        lambda: materialize(_rank_one_terms(complete)),
     )
     weights = [None] * len(FEATURES)
     if has_full_rank(moments.correlation[:-1, :-1]):
-        if genres and years:
-            sums = np.array([*genres.values(), *years.values()]) * moments.scale
-            explained = _explained_products(sums, _indicator_products(complete, list(genres), list(years)))
-            left_over = moments.correlation - explained / moments.n
-        else:
-            scaled = {name: F.col(name) * scale for name, scale in zip(VARIABLES, moments.scale.tolist())}
-            left_over = Moments.of(_sweep_out_offsets(centred.withColumns(scaled), moments.n), VARIABLES).covariance
+        names, *sums = by_level.sort_by("level").columns
+        scaled_sums = np.column_stack(sums) * moments.scale
+        explained = _explained_products(terms, names.combine_chunks(), scaled_sums, extra_directions, moments.n)
+        left_over = moments.correlation - explained / moments.n
         if has_full_rank(left_over[:-1, :-1]):
             per_deviation = np.linalg.solve(left_over[:-1, :-1], left_over[:-1, -1])
             weights = per_deviation * moments.scale[:-1] * moments.deviation[-1]
@@ -71,71 +67,61 @@ def _around_artist_means(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, artists, ["artist_key"], spread_by=["track_id"]).withColumns(centred).drop("mean")
 
 
-def _indicator_products(rows: DataFrame, genres: list[str], years: list[int]) -> np.ndarray:
-    """The cross products of the genre and year indicators around their artists' means."""
-    cells = rows.groupBy(*FACTORS).count()
-    # An artist has at most one cell per genre and year, however many tracks it has.
-    artists = cells.groupBy("artist_key").agg(F.collect_list(F.struct("genre", "year", "count")).alias("cells"))
-    parts = artists.select("cells").mapInArrow(partial(_sum_products, genres, years), "entry long, value double")
+def _rank_one_terms(rows: DataFrame) -> DataFrame:
+    """The system's matrix as a sum of weighted outer products of sparse vectors, given by ``levels`` and ``counts``.
+
+    Each pair of genre and year adds one for its tracks, and each artist takes one away for its mean.
+    """
+    pairs = rows.groupBy("levels").agg(F.lit([1, 1]).alias("counts"), F.count("*").alias("weight"))
+    per_level = rows.select("artist_key", F.explode("levels").alias("level")).groupBy("artist_key", "level").count()
+    # An artist has at most one entry per genre and year, however many tracks it has.
+    entries = F.collect_list(F.struct("level", "count"))
+    artists = per_level.groupBy("artist_key").agg(entries["level"], entries["count"], -1 / F.sum("count"))
+    return pairs.union(artists.drop("artist_key"))
+
+
+def _explained_products(terms: DataFrame, levels: pa.Array, sums: np.ndarray, n_extra: int, n: int) -> np.ndarray:
+    """The part of the variables' cross products that the levels explain, although some of those are redundant."""
+    scale = 1 / np.sqrt(_times_matrix(terms.where(F.col("weight") > 0), levels, np.ones((len(levels), 1))))
+    sums, explained = sums * scale, np.zeros((sums.shape[1],) * 2)
+    basis = images = np.empty((len(levels), 0))
+    block = np.hstack([sums / np.sqrt(n), np.random.default_rng(0).normal(size=(len(levels), n_extra))])
+    while (block := _new_directions(block, basis)).size:
+        image = scale * _times_matrix(terms, levels, scale * block)
+        basis, images, block = np.hstack([basis, block]), np.hstack([images, image]), image
+        strengths, directions = np.linalg.eigh(basis.T @ images)
+        real = strengths > RANK_TOLERANCE
+        projected = sums.T @ basis @ directions[:, real] / np.sqrt(strengths[real])
+        before, explained = explained, projected @ projected.T
+        if np.trace(explained - before) < SETTLED_GAIN * n:
+            break
+    return explained
+
+
+def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal directions for what a block adds to a basis. Doing it twice removes the first time's rounding."""
+    for _ in range(2):
+        directions, strengths, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
+        block = directions[:, strengths > RANK_TOLERANCE]
+    return block
+
+
+def _times_matrix(terms: DataFrame, levels: pa.Array, block: np.ndarray) -> np.ndarray:
+    """The matrix of the terms times a block with one row per level."""
+    parts = terms.mapInArrow(partial(_sum_products, levels, block), "entry long, value double")
     entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    products = np.zeros([len(genres) + len(years)] * 2)
-    products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    return products
+    return np.bincount(entries["entry"], entries["value"], block.size).reshape(block.shape)
 
 
-def _sum_products(genres: list[str], years: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of the matrix: its counts of tracks, less one rank-one term for each of its artists."""
-    products = np.zeros([len(genres) + len(years)] * 2)
+def _sum_products(levels: pa.Array, block: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of the product."""
+    product = np.zeros(block.shape)
     for batch in batches:
-        for start in range(0, batch.num_rows, ARTISTS_PER_BLOCK):
-            artists = batch["cells"].slice(start, ARTISTS_PER_BLOCK)
-            cells = artists.flatten()
-            artist = np.repeat(np.arange(len(artists)), artists.value_lengths().to_numpy())
-            genre = pc.index_in(cells.field("genre"), pa.array(genres)).to_numpy()
-            year = len(genres) + np.searchsorted(years, cells.field("year"))
-            n = cells.field("count").to_numpy()
-
-            per_artist = np.zeros((len(artists), len(products)))
-            for level in (genre, year):
-                np.add.at(per_artist, (artist, level), n)
-                np.add.at(products, (level, genre), n)
-                np.add.at(products, (level, year), n)
-            products -= (per_artist.T / np.bincount(artist, n)) @ per_artist
-    entries = np.flatnonzero(products)
-    yield pa.record_batch({"entry": entries, "value": products.flat[entries]})
-
-
-def _explained_products(sums: np.ndarray, indicator_products: np.ndarray) -> np.ndarray:
-    """The part of the variables' cross products that the indicators explain, although some of those are redundant."""
-    scale = 1 / np.sqrt(np.maximum(np.diag(indicator_products), 1))
-    strengths, directions = np.linalg.eigh(indicator_products * np.outer(scale, scale))
-    real = strengths > RANK_TOLERANCE
-    projected = (sums.T * scale) @ directions[:, real] / np.sqrt(strengths[real])
-    return projected @ projected.T
-
-
-def _sweep_out_offsets(rows: DataFrame, n: int) -> DataFrame:
-    """The variables less their best offsets, found by refitting one factor's table of offsets at a time."""
-    offsets = {}
-
-    def residuals() -> DataFrame:
-        joined = rows
-        for factor, table in offsets.items():
-            joined = lookup_join(joined, table, [factor], spread_by=["track_id"], keys_like=rows)
-        return joined.withColumns(
-            {name: F.col(name) - sum(F.col(f"of_{factor}.{name}") for factor in offsets) for name in VARIABLES}
-        )
-
-    for _ in range(MAX_SWEEPS):
-        gain = 0.0
-        for factor in FACTORS:
-            so_far = {name: F.col(f"of_{factor}.{name}") if factor in offsets else F.lit(0.0) for name in VARIABLES}
-            refitted = F.struct(*[(F.first(so_far[name]) + F.avg(name)).alias(name) for name in VARIABLES])
-            explained = F.count("*") * sum(F.avg(name) ** 2 for name in VARIABLES)
-            levels = residuals().groupBy(factor).agg(refitted.alias(f"of_{factor}"), explained.alias("gain"))
-            table, measured = materialize_measured(levels, F.sum("gain").alias("gain"))
-            offsets[factor] = table.drop("gain")
-            gain += measured["gain"]
-        if gain < SETTLED_GAIN * n:
-            return residuals()
-    raise RuntimeError(f"The offsets of artists, genres and years didn't settle within {MAX_SWEEPS} sweeps.")
+        level = pc.index_in(batch["levels"].flatten(), levels).to_numpy()
+        term = np.repeat(np.arange(len(batch)), batch["levels"].value_lengths())
+        counts, weights = batch["counts"].flatten().to_numpy(), batch["weight"].to_numpy()
+        for column, direction in enumerate(block.T):
+            along = np.bincount(term, counts * direction[level], len(batch)) * weights
+            product[:, column] += np.bincount(level, counts * along[term], len(levels))
+    entries = np.flatnonzero(product)
+    yield pa.record_batch({"entry": entries, "value": product.flat[entries]})

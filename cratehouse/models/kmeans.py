@@ -1,29 +1,29 @@
 """k-means clusters of tracks by sound.
 
-Lloyd's passes run in Spark over all tracks until almost none changes its cluster. Each pass is a full scan, so they
-start from centres that are already good: the best of several fits to a lightweight coreset (Bachem et al., 2018), a
-weighted sample of fixed size that favours outlying tracks.
+Every step runs in Spark over all tracks. The best of several k-means|| fits gives the centres, and further passes
+refill any empty cluster and confirm that almost no track would change its cluster.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.models.sound_space import point_matrix, sound_points, squared_distances
-from cratehouse.operators.ranking import uniform_draw
+from cratehouse.runtime import concurrently
 from cratehouse.schemas import DOUBLE, FEATURES, INT, schema
 
-CORESET_SIZE = 10_000
-CORESET_STARTS = 5
-MAX_PASSES = 100
+N_STARTS = 3
 SETTLED_SHARE = 0.97
 
 
 def sound_clusters(tracks: DataFrame, k: int = 12, seed: int = 0) -> DataFrame:
     """Each track that has all six features, with its genre and its ``cluster`` from 0 to ``k - 1``."""
     points, n = sound_points(tracks)
-    cluster = _nearest(_settle(points, n, _starting_centres(points, n, k, seed), k)).cluster if n else F.lit(0)
+    cluster = _nearest(_settle(points, n, _best_fit(points, k, seed), k)).cluster if n else F.lit(0)
     return points.select("track_id", "genre", cluster.alias("cluster"))
 
 
@@ -31,7 +31,8 @@ def _settle(points: DataFrame, n: int, centres: np.ndarray, k: int) -> np.ndarra
     """Centres that leave no cluster empty, and under which nearly all points are nearest to their cluster's mean."""
     mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]).alias("mean")
     previous = None
-    for _ in range(MAX_PASSES):
+    # Each pass lowers the summed squared distances, so the passes come to an end.
+    while True:
         before = F.lit(-1) if previous is None else _nearest(previous).cluster
         assigned = points.select("point", _nearest(centres).alias("own"), before.alias("before"))
         stayed = F.count_if(F.col("own.cluster") == F.col("before")).alias("stayed")
@@ -42,7 +43,6 @@ def _settle(points: DataFrame, n: int, centres: np.ndarray, k: int) -> np.ndarra
         refills = _farthest_points(assigned, k - len(means)) if len(means) < k else []
         previous = centres if len(means) == len(centres) and not refills else None
         centres = np.array(means + refills)
-    return centres
 
 
 def _farthest_points(assigned: DataFrame, count: int) -> list[list[float]]:
@@ -63,32 +63,8 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.arrow_udf(assign, schema(cluster=INT, distance=DOUBLE))("point")
 
 
-def _starting_centres(points: DataFrame, n: int, k: int, seed: int) -> np.ndarray:
-    # Standardised points have a mean squared norm of at most six, so the chances add up to at most CORESET_SIZE.
-    squared_norm = sum(F.col("point")[axis] ** 2 for axis in range(len(FEATURES)))
-    chance = F.least(CORESET_SIZE / n * (1 + squared_norm / len(FEATURES)) / 2, F.lit(1.0))
-    drawn = points.where(uniform_draw("track_id", seed) < chance).select("track_id", "point", chance.alias("chance"))
-    coreset = drawn.toArrow().sort_by("track_id")
-    sample, weights = point_matrix(coreset["point"]), 1 / coreset["chance"].to_numpy()
-    random = np.random.default_rng(seed)
-    return min((_fit(sample, weights, k, random) for _ in range(CORESET_STARTS)), key=lambda fit: fit[0])[1]
-
-
-def _fit(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ fit; fewer than ``k`` if the sample has fewer distinct points."""
-    seeds, gap, odds = [], np.inf, weights
-    while len(seeds) < k and odds.any():
-        seeds.append(random.choice(sample, p=odds / odds.sum()))
-        gap = np.minimum(gap, ((sample - seeds[-1]) ** 2).sum(axis=1))
-        odds = weights * gap
-
-    centres, cost = np.array(seeds), np.inf
-    for _ in range(MAX_PASSES):
-        cluster = squared_distances(sample, centres).argmin(axis=1)
-        mass = np.bincount(cluster, weights)
-        sums = np.column_stack([np.bincount(cluster, weights * values) for values in sample.T])
-        cost_before, cost = cost, weights @ ((sample - centres[cluster]) ** 2).sum(axis=1)
-        centres = sums[mass > 0] / mass[mass > 0, None]
-        if cost >= cost_before * 0.9999:
-            break
-    return cost, centres
+def _best_fit(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """The centres of the tightest of several fits; fewer than ``k`` if the seeding met fewer distinct points."""
+    starts = [KMeans(featuresCol="point", k=max(k, 2), seed=seed + start) for start in range(N_STARTS)]
+    fits = concurrently(points.sparkSession, *[partial(start.fit, points.select("point")) for start in starts])
+    return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()[:k])

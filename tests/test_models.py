@@ -83,11 +83,11 @@ def test_what_an_artist_offset_absorbs_changes_no_adjusted_effect(spark, sample)
 
 
 def test_adjusted_effects_are_the_same_with_too_many_levels_to_solve_at_once(spark):
-    artist, genre, year, popularity = np.random.default_rng(1).integers(4, size=(4, 2000))
+    artist, genre, year, popularity = np.random.default_rng(1).integers(12, size=(4, 2000))
     factors = {"artist_key": artist.astype(str), "genre": genre.astype(str), "year": year}
     table = materialize(from_points(spark, random_points(2000), popularity=popularity + 5 * artist * genre, **factors))
-    swept = fixed_effects.adjusted_feature_effects(table, max_levels=3)
-    assert_same_rows(swept.collect(), fixed_effects.adjusted_feature_effects(table).collect())
+    stepwise = fixed_effects.adjusted_feature_effects(table, extra_directions=0)
+    assert_same_rows(stepwise.collect(), fixed_effects.adjusted_feature_effects(table).collect())
 
 
 @pytest.mark.parametrize("flaw", ["too few", "constant popularity", "constant feature", "dependent features"])
@@ -130,9 +130,7 @@ def plain_kmeans_cost(points, seed):
         centres = pd.DataFrame(points).groupby(cluster).mean().to_numpy()
 
 
-@pytest.mark.parametrize("coreset_size", [100, kmeans.CORESET_SIZE])
-def test_clusters_are_settled_and_as_tight_as_plain_kmeans(clean, monkeypatch, coreset_size):
-    monkeypatch.setattr(kmeans, "CORESET_SIZE", coreset_size)
+def test_clusters_are_settled_and_as_tight_as_plain_kmeans(clean):
     points = standardised(complete(clean))
     cluster = kmeans.sound_clusters(clean).toPandas().set_index("track_id").cluster
     assert sorted(cluster.index) == sorted(points.index) and set(cluster) == set(range(12))
@@ -144,8 +142,7 @@ def test_clusters_are_settled_and_as_tight_as_plain_kmeans(clean, monkeypatch, c
 
 
 @pytest.mark.parametrize("n_distinct", [1, 5, 12])
-def test_rare_points_get_clusters_of_their_own(spark, monkeypatch, n_distinct):
-    monkeypatch.setattr(kmeans, "CORESET_SIZE", 12)
+def test_rare_points_get_clusters_of_their_own(spark, n_distinct):
     distinct = random_points(n_distinct)
     clusters = kmeans.sound_clusters(from_points(spark, np.vstack([distinct, distinct[[0] * 500]])))
     assert {row.cluster for row in clusters.collect()} == set(range(n_distinct))
