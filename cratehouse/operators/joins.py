@@ -1,17 +1,20 @@
 """A many-to-one join that stays balanced when a few keys hold much of the table."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.runtime import local_frame
+from cratehouse.runtime import local_frame, materialize
 from cratehouse.schemas import INT, LONG, schema
 
 SAMPLED_SHARE = 0.01
 ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
+# The steps of a printed plan that shuffle or call Python, and that are too costly to run again for a sample.
+COSTLY_STEP = re.compile(r"^[\s:+-]*(Aggregate|Window|Join|Sort|Repartition|MapInArrow|ArrowEvalPython)", re.MULTILINE)
 
 
 def lookup_join(
@@ -31,10 +34,14 @@ def lookup_join(
     and only those keys' lookup rows are repeated for each salt. Adaptive skew handling can't be relied on here: Spark
     skips it when the lookup is the result of an aggregation on the join key, as most lookups are.
 
-    Hot keys are found in a sample of ``rows``, or of ``keys_like`` if that has much the same keys and is cheaper.
+    Hot keys are found in a sample of ``keys_like``, a plain scan with much the same keys, or else of ``rows``. If those
+    are more than a scan they are stored first, so that they are computed only once.
     """
-    is_small = _fits_broadcast(lookup) or _fits_broadcast(rows)
-    hot_keys = [] if is_small else _hot_keys(rows if keys_like is None else keys_like, on, rows_per_salt)
+    if _fits_broadcast(lookup) or _fits_broadcast(rows):
+        return rows.join(lookup, list(on), how)
+    if keys_like is None:
+        keys_like = rows = materialize(rows) if _is_costly(rows) else rows
+    hot_keys = _hot_keys(keys_like, on, rows_per_salt)
     if not hot_keys:
         return rows.join(lookup, list(on), how)
 
@@ -53,6 +60,10 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _is_costly(table: DataFrame) -> bool:
+    return bool(COSTLY_STEP.search(table._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
     """The hashes of the most frequent keys and how many salts each needs. The estimate affects only the balance."""
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

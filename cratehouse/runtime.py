@@ -16,10 +16,19 @@ from cratehouse.sources import files
 
 Result = TypeVar("Result")
 
+# The jobs build wide plans and run many short queries. These settings spare them a stack trace for every column
+# expression, and let them reuse generated code instead of compiling it again.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for running the jobs on their own. The library works in any other session as well."""
-    builder = SparkSession.builder.appName("cratehouse").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("cratehouse").config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,11 +11,8 @@ SETTINGS = {
     # A zone that changes to summer time in March shows up any result that depends on the session's time zone.
     "spark.sql.session.timeZone": "America/New_York",
     # On small tables, planning, compiling and allocating take most of the time; these settings shorten that.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.retainedExecutions": "25",
     "spark.buffer.pageSize": "1m",
 }
 

@@ -82,12 +82,12 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 
 def run_sql(sql: str, folder: str):
-    """A DuckDB relation for SQL over the input tables in a folder."""
+    """A DuckDB relation for SQL over those tables in a folder that it names."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = input_path(folder, name)
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.sql(sql)
 
 
@@ -119,6 +119,24 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that the block ran."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(place) for place in range(listed.size())]
+
+    spark.range(1).collect()
+    last_before, plans = executions()[-1].executionId(), []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    retained = executions()
+    assert retained[0].executionId() <= last_before, "the session has forgotten some of the queries"
+    plans += [one.physicalPlanDescription() for one in retained if one.executionId() > last_before]
+
+
 def stop(*_) -> None:
     """Stands in for a step of a job, to end the job there."""
     raise InterruptedError

@@ -7,9 +7,14 @@ import pytest
 
 from cratehouse.operators.merges import is_more_popular
 from cratehouse.plans.increments import pending_changes
+from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.plans.transform import store_matched_tracks
 from cratehouse.queries import analysis, dashboard, extraction, popularity, quality, silver
+from cratehouse.queries.layers import tracks_in
 from cratehouse.runtime import materialize
-from tests.support import AS_IF_LARGE, physical_plan, settings, tracks
+from cratehouse.sources.inputs import read_input
+from cratehouse.sources.json_lines import write_json_lines
+from tests.support import AS_IF_LARGE, physical_plan, recorded_plans, settings, tracks
 
 
 def test_a_dashboard_question_reads_only_its_columns_and_shuffles_the_tracks_once(spark, sample_dir):
@@ -56,3 +61,27 @@ def test_large_tables_need_no_broadcast_no_cross_join_and_no_python(spark, sampl
     with settings(spark, AS_IF_LARGE):
         plan = physical_plan(query(spark, sample_dir))
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
+
+
+def stored_matched_tracks(spark, folder):
+    house = Lakehouse.scratch(spark)
+    write_json_lines(read_input(spark, folder, "artist_lookup"), house.artist_lookup)
+    store_matched_tracks(house, tracks_in(spark, folder))
+    return house.tracks_matched.read()
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (stored_matched_tracks, "raw_tracks"),
+        (silver.featured_artist_rematch, "raw_tracks"),
+        (popularity.audience_fact, "raw_tracks"),
+        (popularity.popularity_vs_audience, "raw_tracks"),
+        (extraction.extract_live_features, "track_resolutions"),
+        (analysis.live_feature_crosscheck, "track_resolutions"),
+    ],
+)
+def test_looking_for_hot_keys_does_not_compute_a_join_input_again(spark, odd_dir, query, table):
+    with settings(spark, AS_IF_LARGE), recorded_plans(spark) as plans:
+        query(spark, odd_dir).collect()
+    assert sum(f"/{table}.parquet" in plan for plan in plans) == 1
