@@ -21,7 +21,7 @@ from cratehouse.runtime import build_session
 from cratehouse.schemas import FEATURES
 from cratehouse.sources import files
 from cratehouse.sources.catalog_csv import export_sample, read_catalog
-from cratehouse.sources.inputs import read_input, stream_input
+from cratehouse.sources.inputs import read_input, read_optional_input, stream_input
 from cratehouse.streaming.deliveries import ingest_deliveries, watch_delivery_quality
 from cratehouse.streaming.feature_pairs import pair_feature_responses
 from cratehouse.streaming.polls import follow_genre_popularity
@@ -98,9 +98,15 @@ def _backfill(house: Lakehouse, args: Namespace) -> None:
 
 
 def _deliver(house: Lakehouse, args: Namespace) -> None:
-    """Merge csv_deliveries into silver and the warehouse."""
+    """Carry csv_deliveries, and any artist_searches, through bronze, silver and the warehouse."""
     deliveries = read_input(house.spark, args.inputs, "csv_deliveries")
-    increments.apply_deliveries(house, deliveries, read_origins(house, args.lookup), args.run_date)
+    searches = read_optional_input(house.spark, args.inputs, "artist_searches")
+    increments.refresh_all(house, deliveries, searches, args.lookup, args.run_date)
+
+
+def _consolidate(house: Lakehouse, args: Namespace) -> None:
+    """Merge the silver tracks and the outside sources into one record per track."""
+    serving.store_consolidated_tracks(house, house.tracks.read(), args.inputs, args.run_date, args.without)
 
 
 def _refresh(house: Lakehouse, args: Namespace) -> None:
@@ -159,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv, lookups, lookup, dated, inputs = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     csv.add_argument("csv", help="the catalogue: a CSV file, folder or glob")
-    csv.add_argument("--delimiter", default=",")
+    csv.add_argument("--delimiter", help="one character (default: told from each file's header)")
     lookups.add_argument("--artist-origins", action="store_true", help="run the artist lookup")
     lookups.add_argument("--live-features", action="store_true", help="run the feature lookup")
     lookups.add_argument("--request-logs", help="the folder of the landed request logs (default: raw/requests)")
@@ -177,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, csv).add_argument("--decade", type=int, required=True)
     add(_deliver, inputs, lookup, dated)
     add(_refresh, inputs)
+    add(_consolidate, inputs, dated).add_argument("--without", choices=serving.OUTSIDE_SOURCES, nargs="+", default=())
     stream = add(_stream, inputs, lookup)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--interval", help='how often to look for new files, such as "1 minute"')

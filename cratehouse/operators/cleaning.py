@@ -53,6 +53,6 @@ def best_listings(records: DataFrame, tie_break: str = "row_idx") -> DataFrame:
     return best_per_key(scored, ["track_id"], [F.desc_nulls_last("_popularity"), tie_break]).drop("_popularity")
 
 
-def clean_tracks(records: DataFrame) -> DataFrame:
+def clean_tracks(records: DataFrame, tie_break: str = "row_idx") -> DataFrame:
     """The silver tracks. Only the records that win are typed, after the single shuffle."""
-    return typed_tracks(best_listings(records))
+    return typed_tracks(best_listings(records, tie_break))

@@ -8,6 +8,8 @@ from cratehouse.functions.names import lead_artist_key, name_key
 from cratehouse.functions.predicates import any_present
 from cratehouse.functions.statistics import percentage
 from cratehouse.operators.joins import lookup_join
+from cratehouse.operators.ranking import best_per_key
+from cratehouse.runtime import materialize
 
 # The values of match_method.
 BY_ARTIST_KEY = "mb_artist_key"
@@ -47,6 +49,20 @@ def collapse_lookup(lookup: DataFrame, keep_empty_key: bool = True) -> DataFrame
     return keyed.groupBy("artist_key").agg(*[F.min(name).alias(name) for name in ORIGIN_COLUMNS])
 
 
+def newer_origins(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each artist key's newer origin, unless only the older one names a place."""
+    both = older.withColumn("is_newer", F.lit(False)).unionByName(newer.withColumn("is_newer", F.lit(True)))
+    return best_per_key(both, ["artist_key"], [has_place().desc(), F.desc("is_newer")]).drop("is_newer")
+
+
+def outdated_tracks(matched: DataFrame, origins: DataFrame) -> DataFrame:
+    """The matched tracks whose artist has another origin by now. Origins are compared per artist, not per track."""
+    columns = ["artist_key", *ORIGIN_COLUMNS]
+    superseded = matched.select(columns).distinct().subtract(origins.select(columns))
+    moved = materialize(origins.join(superseded, "artist_key", "left_semi").select("artist_key"))
+    return lookup_join(matched, moved, ["artist_key"], spread_by=["track_id"], how="inner")
+
+
 def attach_origins(tracks: DataFrame, origins: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Every track with the country, registry id and area of its artist key, and the ``match_method``.
 
@@ -61,7 +77,7 @@ def rematch_lead_artists(tracks: DataFrame, origins: DataFrame) -> DataFrame:
     """Each track's place: that of its whole credit, or else that of the lead artist without the guests."""
     places = origins.where(has_place()).select("artist_key", F.struct("country", "area").alias("own"))
     lead_key = lead_artist_key(F.col("artist_key")).alias("lead_key")
-    credits = tracks.select("track_id", "artist_key", lead_key)
+    credits = materialize(tracks.select("track_id", "artist_key", lead_key))
     with_own = lookup_join(credits, places, ["artist_key"], spread_by=["track_id"])
     lead_places = places.toDF("lead_key", "lead")
     with_both = lookup_join(with_own, lead_places, ["lead_key"], spread_by=["track_id"], keys_like=credits)

@@ -80,12 +80,17 @@ def number_new_members(members: DataFrame, dimension: Dimension, stored: DataFra
     return number_members(new, dimension, after=highest or 0)
 
 
+def known_artists(members: DataFrame, dim_artist: DataFrame) -> DataFrame:
+    """The members that the artist dimension has already, under their stored key and spelling."""
+    return members.drop("artist_name").join(dim_artist.select("artist_sk", "artist_key", "artist_name"), "artist_key")
+
+
 def track_fact(matched: DataFrame, dim_artist: DataFrame, dim_genre: DataFrame, dim_time: DataFrame) -> DataFrame:
     """One row per track with surrogate keys in place of artist, genre and year; null stays null."""
-    fact = matched.withColumnsRenamed({"track_id": "track_sk", "track_name": "title", "genre": "genre_name"})
+    fact = tracks = matched.withColumnsRenamed({"track_id": "track_sk", "track_name": "title", "genre": "genre_name"})
     for dimension, members in zip(FACT_DIMENSIONS, (dim_artist, dim_genre, dim_time)):
         keys = members.select(*dimension.natural_key, dimension.surrogate_key)
-        fact = lookup_join(fact, keys, dimension.natural_key, spread_by=["track_sk"])
+        fact = lookup_join(fact, keys, dimension.natural_key, spread_by=["track_sk"], keys_like=tracks)
     return fact.withColumn("spotify_track_id", F.col("track_sk")).select(*FACT_TRACK.names)
 
 
@@ -141,16 +146,19 @@ class Star(NamedTuple):
         artists = lookup_join(self.dim_artist, countries, ["region_sk"], spread_by=["artist_sk"], how="inner")
         return self._fact_with(artists.select("artist_sk", "artist_key", "country"), "artist_sk")
 
-    def flattened(self) -> DataFrame:
+    def joined(self) -> DataFrame:
         """All six tables joined back into one row per track; a null foreign key gives null attributes."""
-        tracks = self.fact_track
-        for dimension in (*FACT_DIMENSIONS, REGION):
-            members = getattr(self, dimension.table)
-            tracks = lookup_join(tracks, members, [dimension.surrogate_key], spread_by=["track_sk"])
-        tracks = tracks.join(self.fact_track_popularity, "track_sk", "left")
+        tracks = fact = self.fact_track
+        artists = lookup_join(self.dim_artist, self.dim_region, ["region_sk"], spread_by=["artist_sk"])
+        for dimension, members in zip(FACT_DIMENSIONS, (artists, self.dim_genre, self.dim_time)):
+            tracks = lookup_join(tracks, members, [dimension.surrogate_key], spread_by=["track_sk"], keys_like=fact)
+        return tracks.join(self.fact_track_popularity, "track_sk", "left")
+
+    def flattened(self) -> DataFrame:
+        """The attributes and measures of :meth:`joined`, without the surrogate keys."""
         attributes = ("artist_key", "country_code", "area_name", "genre_name", "year", "decade")
         measures = ("spotify_popularity", "snapshot_date", *FEATURES, "duration_ms", "match_method")
-        return tracks.select("track_sk", "title", *attributes, *measures)
+        return self.joined().select("track_sk", "title", *attributes, *measures)
 
     def _fact_with(self, members: DataFrame, key: str) -> DataFrame:
         joined = lookup_join(self.fact_track, members, [key], spread_by=["track_sk"], how="inner")

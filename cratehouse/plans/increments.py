@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from cratehouse.operators import merges
 from cratehouse.operators.cleaning import with_decade
-from cratehouse.operators.deliveries import distinct_records, parse_records, rejected_records
-from cratehouse.operators.origins import attach_origins, collapse_lookup
+from cratehouse.operators.deliveries import OK, distinct_records, has_status, parse_records, rejected_records
+from cratehouse.operators.origins import attach_origins, collapse_lookup, outdated_tracks
 from cratehouse.operators.popularity import latest_polls
+from cratehouse.operators.quality import require_track_ids
+from cratehouse.operators.reshaping import overlay
+from cratehouse.operators.responses import artist_origins
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.load import extend_warehouse
+from cratehouse.plans.transform import read_origins
 from cratehouse.runtime import concurrently, materialize
+from cratehouse.schemas import TRACKS
 from cratehouse.sources.tables import KeyedTable, MissingTableError
 
 
@@ -38,18 +43,51 @@ def merge_deliveries(house: Lakehouse, deliveries: DataFrame) -> DataFrame:
     return _merge_parsed(house, materialize(parse_records(deliveries)))
 
 
+def refresh_all(
+    house: Lakehouse,
+    deliveries: DataFrame,
+    searches: DataFrame | None = None,
+    lookup_path: str | None = None,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Bring a finished run up to date with deliveries and a crawl's ``searches``; returns the changed matched tracks.
+
+    Deliveries and origins are stored where the transform stage reads them, so a later rebuild gives the same tracks.
+    """
+    if not house.is_done("load"):
+        raise MissingTableError(f"There is no finished run in {house.root} to refresh.")
+    parsed = materialize(parse_records(deliveries))
+    house.delivered.append(with_decade(distinct_records(parsed.where(has_status(OK)))))
+    if searches is not None:
+        merge_artist_lookup(house, artist_origins(house.bronze_records(), searches), lookup_path)
+    return _apply_parsed(house, parsed, materialize(read_origins(house, lookup_path)), run_date)
+
+
 def apply_deliveries(
     house: Lakehouse, deliveries: DataFrame, origins: DataFrame, run_date: date | None = None
 ) -> DataFrame:
     """Do :func:`merge_deliveries`, carry the changes on into the matched layer and the warehouse, and return them.
 
-    The warehouse's changes are worked out against the matched layer, which is therefore written last: after a stop at
-    any point, the next run finds the same changes and completes them.
+    Tracks whose artist has another place in ``origins`` by now count as changed too. Bronze is left alone.
     """
-    parsed = materialize(parse_records(deliveries))
-    _merge_parsed(house, parsed)
-    changes = materialize(attach_origins(delivered_changes(house.tracks_matched, parsed), origins))
-    extend_warehouse(house, changes, run_date)
+    return _apply_parsed(house, materialize(parse_records(deliveries)), origins, run_date)
+
+
+def _apply_parsed(house: Lakehouse, parsed: DataFrame, origins: DataFrame, run_date: date | None) -> DataFrame:
+    """The changes are worked out against the matched layer, which is therefore written last.
+
+    After a stop at any point, the next run finds the same changes and completes them.
+    """
+    matched = house.tracks_matched.read()
+    _, relisted, moved = concurrently(
+        house.spark,
+        lambda: _merge_parsed(house, parsed),
+        lambda: materialize(delivered_changes(house.tracks_matched, parsed).select(*TRACKS.names)),
+        lambda: outdated_tracks(matched, origins).select(*TRACKS.names),
+    )
+    changes = materialize(attach_origins(overlay(moved, relisted, ["track_id"]), origins))
+    require_track_ids(overlay(matched, changes, ["track_id"]))
+    extend_warehouse(house, changes, run_date, relisted)
     return house.tracks_matched.upsert(changes)
 
 
@@ -73,13 +111,14 @@ def backfill_decade(house: Lakehouse, decade: int, records: DataFrame) -> None:
         house.bronze.replace_partition(decade, with_decade(records))
 
 
-def merge_artist_lookup(house: Lakehouse, lookup: DataFrame) -> DataFrame:
-    """Merge a new crawl's lookup into the stored origins and return the inserted and updated ones.
+def merge_artist_lookup(house: Lakehouse, lookup: DataFrame, lookup_path: str | None = None) -> DataFrame:
+    """Merge a new crawl's lookup into the origins that the transform stage reads, and return those that change.
 
     An origin is replaced only by one that names a place, so the coverage never shrinks.
     """
-    incoming = materialize(collapse_lookup(lookup))
-    return house.origins.upsert(pending_changes(house.origins, incoming, merges.is_other_place))
+    current, incoming = read_origins(house, lookup_path), collapse_lookup(lookup)
+    changes = merges.changed_rows(current, incoming, "artist_key", merges.is_other_place)
+    return house.origins.upsert(changes.drop("previous"))
 
 
 def refresh_popularity(house: Lakehouse, polls: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cratehouse import schemas
 from cratehouse.operators.star import Star
 from cratehouse.runtime import scratch_folder
 from cratehouse.sources import files
+from cratehouse.sources.delivered import DeliveredRecords
 from cratehouse.sources.tables import KeyedTable, MissingTableError, Table
 
 STAGES = ("extract", "transform", "load")
@@ -27,7 +29,8 @@ class Lakehouse:
         self.artist_lookup = self.path("raw/artist_origins")
         self.live_features = self.path("raw/live_features")
 
-        self.bronze = Table(spark, self.path("bronze/catalog"), schemas.BRONZE, partition_by="decade")
+        self.bronze = Table(spark, self.path("bronze/catalog"), schemas.BRONZE, "decade", keeps_other_columns=True)
+        self.delivered = DeliveredRecords(spark, self.path("bronze/deliveries"))
         self.quarantine = self.keyed_table("quarantine/merged_deliveries", schemas.QUARANTINE, "record_id")
 
         self.tracks = self.keyed_table("silver/tracks", schemas.TRACKS, "track_id")
@@ -39,6 +42,7 @@ class Lakehouse:
             name: self.keyed_table(f"gold/{name}", columns, columns.names[0])
             for name, columns in schemas.STAR_TABLES.items()
         }
+        self.consolidated_tracks = Table(spark, self.path("gold/consolidated_tracks"), schemas.CONSOLIDATED_TRACKS)
         self.popularity_history = Table(spark, self.path("gold/popularity_history"), schemas.POPULARITY_HISTORY)
         self.summary_cube = Table(spark, self.path("gold/summary_cube"), schemas.SUMMARY_CUBE)
 
@@ -55,6 +59,14 @@ class Lakehouse:
         """A table under the root that takes upserts by ``key``."""
         return KeyedTable(self.spark, self.path(relative), columns, key=key)
 
+    def bronze_records(self) -> DataFrame:
+        """All of bronze with its order of ``arrival``: the catalogue in file order, then the deliveries by id."""
+        catalog = self.bronze.read()
+        if not self.delivered.exists():
+            return catalog.withColumn("arrival", F.col("row_idx"))
+        both = catalog.unionByName(self.delivered.read(), allowMissingColumns=True)
+        return both.withColumn("arrival", F.struct("record_id", "row_idx"))
+
     def star(self) -> Star:
         """The six gold tables; raises ``MissingTableError`` unless all are stored and no load is left unfinished."""
         self.require_settled("load")

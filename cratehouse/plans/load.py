@@ -11,7 +11,7 @@ from cratehouse.operators.origins import is_matched
 from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.reports import write_report
-from cratehouse.runtime import concurrently, local_frame
+from cratehouse.runtime import concurrently, local_frame, materialize
 
 
 def load(house: Lakehouse, run_date: date | None = None) -> DataFrame:
@@ -33,29 +33,35 @@ def build_warehouse(house: Lakehouse, matched: DataFrame, run_date: date | None
     def replace(name: str, rows: DataFrame) -> None:
         counts[name] = house.gold[name].replace(rows)["n_rows"]
 
-    _publish(house, matched, run_date, star.number_members, replace)
+    _publish(house, matched, star.popularity_fact(matched, run_date), star.number_members, replace)
     return counts
 
 
-def extend_warehouse(house: Lakehouse, matched: DataFrame, run_date: date | None = None) -> DataFrame:
+def extend_warehouse(
+    house: Lakehouse, matched: DataFrame, run_date: date | None = None, relisted: DataFrame | None = None
+) -> DataFrame:
     """Merge new and changed matched tracks into the stored warehouse and return the validation metrics.
 
-    Stored dimension rows keep their keys. Dimensions are written before the facts that point at them, so a merge
-    that stops midway leaves no orphans and can simply be repeated. A changed track starts a new popularity snapshot.
+    Stored dimension rows keep their keys, and a stored artist takes the origin of its tracks. Dimensions are written
+    before the facts that point at them, so a merge that stops midway leaves no orphans and can simply be repeated.
+    The tracks in ``relisted``, by default all, start a new popularity snapshot.
     """
 
     def number_new(members: DataFrame, dimension: star.Dimension) -> DataFrame:
-        return star.number_new_members(members, dimension, house.gold[dimension.table].read())
+        stored = house.gold[dimension.table].read()
+        new = star.number_new_members(members, dimension, stored)
+        return new.unionByName(star.known_artists(members, stored)) if dimension == star.ARTIST else new
 
     house.require_settled("load")
-    _publish(house, matched, run_date, number_new, lambda name, rows: house.gold[name].upsert(rows))
+    popularity = star.popularity_fact(matched if relisted is None else relisted, run_date)
+    _publish(house, matched, popularity, number_new, lambda name, rows: house.gold[name].upsert(rows))
     return validate_warehouse(house, run_date)
 
 
 def _publish(
     house: Lakehouse,
     matched: DataFrame,
-    run_date: date | None,
+    popularity: DataFrame,
     number: Callable[[DataFrame, star.Dimension], DataFrame],
     write: Callable[[str, DataFrame], object],
 ) -> None:
@@ -68,18 +74,28 @@ def _publish(
     def dimension(kind: star.Dimension, members: DataFrame) -> DataFrame:
         return stored(kind.table, number(members, kind))
 
-    artists, dim_region, dim_genre, dim_time = concurrently(
-        house.spark,
-        lambda: number(star.artist_members(matched), star.ARTIST),
-        lambda: dimension(star.REGION, star.region_members(matched)),
-        lambda: dimension(star.GENRE, star.genre_members(matched)),
-        lambda: dimension(star.TIME, star.time_members(matched)),
-    )
-    dim_artist = stored(star.ARTIST.table, star.link_regions(artists, dim_region))
+    def artists_and_regions() -> DataFrame:
+        members = materialize(star.artist_members(matched))
+        artists, dim_region = concurrently(
+            house.spark,
+            lambda: number(members, star.ARTIST),
+            lambda: dimension(star.REGION, star.region_members(members)),
+        )
+        return stored(star.ARTIST.table, star.link_regions(artists, dim_region))
+
+    def genres_and_years() -> list[DataFrame]:
+        pairs = materialize(matched.select("genre", "year", "decade").distinct())
+        return concurrently(
+            house.spark,
+            lambda: dimension(star.GENRE, star.genre_members(pairs)),
+            lambda: dimension(star.TIME, star.time_members(pairs)),
+        )
+
+    dim_artist, (dim_genre, dim_time) = concurrently(house.spark, artists_and_regions, genres_and_years)
     concurrently(
         house.spark,
         lambda: write("fact_track", star.track_fact(matched, dim_artist, dim_genre, dim_time)),
-        lambda: write("fact_track_popularity", star.popularity_fact(matched, run_date)),
+        lambda: write("fact_track_popularity", popularity),
     )
 
 

@@ -1,15 +1,19 @@
 """What analysts read: their own SQL over the gold tables, and summary tables built for them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
 from cratehouse.analytics.dashboard import summary_cube
+from cratehouse.operators.consolidation import consolidate
 from cratehouse.operators.popularity import attach_audience, popularity_periods
 from cratehouse.operators.star import popularity_fact
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.sources.inputs import read_optional_input
+
+OUTSIDE_SOURCES = ("track_resolutions", "feature_responses", "popularity_polls", "listener_counts")
 
 
 class NotAQueryError(ValueError):
@@ -47,3 +51,11 @@ def store_popularity_fact(
     """Replace the popularity fact with a new snapshot, its audience columns filled if there are ``readings``."""
     with_audience = tracks if readings is None else attach_audience(tracks, readings)
     house.gold["fact_track_popularity"].replace(popularity_fact(with_audience, run_date))
+
+
+def store_consolidated_tracks(
+    house: Lakehouse, tracks: DataFrame, inputs: str, run_date: date | None = None, without: Collection[str] = ()
+) -> None:
+    """Replace the consolidated tracks. An outside source counts as empty if ``inputs`` lacks it or it is left out."""
+    sources = [read_optional_input(house.spark, None if name in without else inputs, name) for name in OUTSIDE_SOURCES]
+    house.consolidated_tracks.replace(consolidate(tracks, *sources, run_date or date.today()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cratehouse import schemas
 from cratehouse.operators import quality
 from cratehouse.operators.cleaning import clean_tracks
-from cratehouse.operators.origins import attach_origins, collapse_lookup, coverage_metrics
+from cratehouse.operators.origins import attach_origins, collapse_lookup, coverage_metrics, newer_origins
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.reports import write_report
 from cratehouse.runtime import local_frame
@@ -22,22 +22,26 @@ INVALID_ROWS_SHOWN = 5
 def transform(house: Lakehouse, lookup_path: str | None = None, run_date: date | None = None) -> DataFrame:
     """Run the stage and return its quality metrics. The lookup defaults to the one that the extract stage stores."""
     house.require_settled("extract")
-    bronze = house.bronze.read()
+    bronze = house.bronze_records()
     with house.running("transform"):
-        store_tracks(house, bronze)
+        store_tracks(house, bronze, tie_break="arrival")
         store_matched_tracks(house, house.tracks.read(), lookup_path)
         return check_quality(house, house.tracks_matched.read(), run_date)
 
 
-def store_tracks(house: Lakehouse, records: DataFrame) -> int:
+def store_tracks(house: Lakehouse, records: DataFrame, tie_break: str = "row_idx") -> int:
     """Replace the silver tracks with the cleaned raw records and return their number."""
-    return house.tracks.replace(clean_tracks(records))["n_rows"]
+    return house.tracks.replace(clean_tracks(records, tie_break))["n_rows"]
 
 
 def read_origins(house: Lakehouse, lookup_path: str | None = None) -> DataFrame:
-    """One origin per artist key from a JSON Lines lookup; none, with a warning, if it is missing or empty."""
+    """One origin per artist key from a JSON Lines lookup, with the crawls that were merged since laid over it.
+
+    A lookup that is missing or empty gives a warning and no origins of its own.
+    """
     path = lookup_path or house.artist_lookup
-    return collapse_lookup(read_optional_json_lines(house.spark, path, schemas.ARTIST_LOOKUP))
+    looked_up = collapse_lookup(read_optional_json_lines(house.spark, path, schemas.ARTIST_LOOKUP))
+    return newer_origins(looked_up, house.origins.read()) if house.origins.exists() else looked_up
 
 
 def store_matched_tracks(house: Lakehouse, tracks: DataFrame, lookup_path: str | None = None) -> dict:

@@ -7,7 +7,9 @@ from cratehouse.operators.popularity import attach_audience, recording_codes
 from cratehouse.plans import serving
 from cratehouse.plans.increments import refresh_popularity
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.queries.extraction import LIVE_FEATURES_SQL, RESOLVED_ITEMS_SQL
 from cratehouse.queries.layers import CORRELATION_SQL, NAME_KEY_SQL, RUN_DATE, WITH_TRACKS_SQL, for_each, tracks_in
+from cratehouse.schemas import UNIT_FEATURES
 from cratehouse.sources.inputs import read_input
 
 
@@ -84,6 +86,31 @@ SELECT track_id AS track_sk, popularity AS spotify_popularity, listeners AS last
 FROM tracks LEFT JOIN readings ON song = {SONG_KEY_SQL}"""
 
 
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored record of each track, merged from the catalogue, the feature service, the polls and the audience."""
+    house = Lakehouse.scratch(spark)
+    serving.store_consolidated_tracks(house, tracks_in(spark, data_dir), data_dir, RUN_DATE)
+    return house.consolidated_tracks.read()
+
+
+_VALID_FEATURES_SQL = f"""{for_each("if({0} BETWEEN 0 AND 1, {0}, NULL) AS {0}", UNIT_FEATURES)},
+    {for_each("if(isfinite({0}), {0}, NULL) AS {0}", ("loudness", "tempo"))}"""
+
+CONSOLIDATED_TRACKS_SQL = f"""{WITH_TRACKS_SQL},
+own AS (SELECT track_id AS track_sk, track_name, {_VALID_FEATURES_SQL} FROM tracks),
+live AS (
+    SELECT DISTINCT ON (track_id) track_id AS track_sk, {_VALID_FEATURES_SQL}
+    FROM ({LIVE_FEATURES_SQL}) JOIN ({RESOLVED_ITEMS_SQL}) USING (request_id, item_position)
+    ORDER BY track_id, request_id DESC, item_position DESC
+)
+SELECT track_sk, isrc, trim(track_name, ' ') AS title, {for_each("coalesce(own.{0}, live.{0}) AS {0}")},
+    {for_each("(own.{0} IS NULL AND live.{0} IS NOT NULL)::INTEGER", separator=" + ")} AS n_repaired,
+    if(polled.spotify_popularity BETWEEN 0 AND 100, polled.spotify_popularity, NULL) AS spotify_popularity,
+    snapshot_date, lastfm_listeners, lastfm_playcount
+FROM own LEFT JOIN live USING (track_sk) JOIN ({REFRESHED_POPULARITY_SQL}) AS polled USING (track_sk)
+JOIN ({AUDIENCE_FACT_SQL}) USING (track_sk) LEFT JOIN ({RECORDING_CODES_SQL}) ON track_id = own.track_sk"""
+
+
 def popularity_vs_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether catalogue popularity agrees with an outside audience's listener and play counts."""
     readings = read_input(spark, data_dir, "listener_counts")

@@ -92,6 +92,9 @@ def request_log(key: str) -> StructType:
 # Bronze and silver
 
 BRONZE = schema(RAW_TRACKS, decade=INT)
+DELIVERED = schema(
+    record_id=LONG, file_name=TEXT, landed_at=TIMESTAMP, **dict.fromkeys(CATALOG_FIELDS, TEXT), decade=INT
+)
 TRACKS = schema(
     track_id=TEXT,
     track_name=TEXT,
@@ -140,6 +143,17 @@ STAR_TABLES = {
     "fact_track_popularity": FACT_TRACK_POPULARITY,
 }
 
+CONSOLIDATED_TRACKS = schema(
+    track_sk=TEXT,
+    isrc=TEXT,
+    title=TEXT,
+    **FEATURE_COLUMNS,
+    n_repaired=INT,
+    spotify_popularity=INT,
+    snapshot_date=DATE,
+    lastfm_listeners=INT,
+    lastfm_playcount=INT,
+)
 POPULARITY_HISTORY = schema(track_id=TEXT, valid_from=DATE, valid_to=DATE, popularity=INT, n_days=INT)
 SUMMARY_CUBE = schema(
     level=INT, genre=TEXT, year=INT, country=TEXT, n_tracks=LONG, n_artists=LONG, popularity=DOUBLE, **FEATURE_COLUMNS

@@ -17,18 +17,18 @@ FILE_TOTALS = schema(file_name=TEXT, **dict.fromkeys(FILE_COUNTS, LONG))
 
 
 def ingest_deliveries(house: Lakehouse, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
-    """Append each sound record to ``bronze/deliveries``, by decade, and each malformed one to the quarantine.
+    """Append each sound record to bronze, by decade, and each malformed one to the quarantine.
 
     Spark's file sink commits each batch once, and the deduplication state drops copies however late they come.
     """
-    bronze_path, quarantine_path = house.path("bronze/deliveries"), house.path("quarantine/streamed_deliveries")
+    bronze_path, quarantine_path = house.delivered.stream_path, house.path("quarantine/streamed_deliveries")
     parsed = parse_records(first_sightings(deliveries, "record_id"))
     sound = with_decade(parsed.where(has_status(OK)).drop("line", "status"))
     malformed = first_sightings(rejected_records(parse_records(deliveries)), "record_id")
     to_bronze = sound.writeStream.format("parquet").partitionBy("decade").option("path", bronze_path)
     to_quarantine = malformed.writeStream.format("parquet").option("path", quarantine_path)
     queries = [start(house, "bronze", to_bronze, interval), start(house, "quarantine", to_quarantine, interval)]
-    return StreamJob(queries, lambda: house.spark.read.schema(sound.schema).parquet(bronze_path))
+    return StreamJob(queries, house.delivered.read)
 
 
 def watch_delivery_quality(house: Lakehouse, deliveries: DataFrame, interval: str | None = None) -> StreamJob:

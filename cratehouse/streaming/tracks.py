@@ -3,6 +3,8 @@
 The stored table of best listings is the only state. Each batch writes just the tracks that it improves.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,11 @@ LARGEST_RETRACTION = 1e4
 def maintain_matched_tracks(
     house: Lakehouse, records: DataFrame, origins: DataFrame, interval: str | None = None
 ) -> StreamJob:
-    """Keep ``silver/live_tracks`` equal to the matched tracks of all records so far, under the origins at the start."""
-    table = house.keyed_table("silver/live_tracks", LIVE_TRACKS, "track_id")
+    """Upsert each track's best listing so far into the matched layer, under the origins at the start.
+
+    The next load takes them into the warehouse. A tie goes to a row of a batch job, else to the lower ``row_idx``.
+    """
+    table = replace(house.tracks_matched, schema=LIVE_TRACKS)
     origins = materialize(origins)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

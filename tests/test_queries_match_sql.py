@@ -82,6 +82,7 @@ CASES = [
     (popularity.popularity_history, popularity.POPULARITY_HISTORY_SQL),
     (popularity.audience_fact, popularity.AUDIENCE_FACT_SQL),
     (popularity.popularity_vs_audience, popularity.POPULARITY_VS_AUDIENCE_SQL),
+    (popularity.consolidate_sources, popularity.CONSOLIDATED_TRACKS_SQL),
     (increments.silver_upsert, increments.MERGED_TRACKS_SQL),
     (increments.warehouse_increment, increments.EXTENDED_FACTS_SQL),
     (increments.stale_dimension_orphans, increments.STALE_KEYS_SQL),

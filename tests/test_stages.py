@@ -9,16 +9,19 @@ import pytest
 
 from cratehouse import cli
 from cratehouse.analytics import dashboard
-from cratehouse.plans import extract, full_run, load, serving, transform
+from cratehouse.operators.star import FACT_DIMENSIONS, REGION
+from cratehouse.plans import extract, full_run, increments, load, serving, transform
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.queries.extraction import ARTIST_ORIGINS_SQL, BRONZE_RECORDS_SQL, LIVE_FEATURES_SQL
 from cratehouse.queries.silver import MATCHED_TRACKS_SQL
 from cratehouse.queries.warehouse import TRACK_FACT_SQL
-from cratehouse.schemas import FEATURES, request_log
+from cratehouse.schemas import ARTIST_LOOKUP, FEATURES, request_log
 from cratehouse.sources.catalog_csv import read_catalog, write_catalog
-from cratehouse.sources.inputs import read_input
+from cratehouse.sources.inputs import read_input, stream_input
 from cratehouse.sources.json_lines import write_json_lines
 from cratehouse.sources.tables import MissingTableError
+from cratehouse.streaming.deliveries import ingest_deliveries
+from cratehouse.streaming.tracks import maintain_matched_tracks
 from tests import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -85,13 +88,32 @@ def test_extract_stores_both_lookups(house, catalog_csv, odd_dir):
 
 def test_feature_records_are_stored_with_all_their_members(spark, house):
     record = {"tempo": 90.5, "energy": "0.5", "note": {"é": None, "list": [1, True]}, "reccobeats_id": "theirs"}
+    record |= {"request_id": "srv-77", "item_position": None}
     answered = {"request_id": 7, "fetched_at": odd_tables.NIGHT, "http_status": 200}
     resolutions = frame(spark, request_log("track_ids"), {**answered, "body": '[{"id": "r1"}]'})
     details = frame(spark, request_log("resource_id"), {**answered, "resource_id": "r1", "body": json.dumps(record)})
     extract.store_live_features(house, resolutions, details)
     ((line,),) = spark.read.text(house.live_features).collect()
-    added = {"request_id": 7, "item_position": 1, "reccobeats_id": "r1", "spotify_href": None}
+    bookkeeping = {"request_id": 7, "item_position": 1, "displaced": {"reccobeats_id": "theirs"}}
+    added = {"reccobeats_id": "r1", "spotify_href": None, "_resolved_item": bookkeeping}
     assert json.loads(line) == record | added and "é" in line
+    assert rows_of(extract.read_live_features(house), "request_id", "item_position") == [(7, 1)]
+
+
+def test_repeated_member_names_lose_no_row_and_broken_json_is_still_refused(spark, house):
+    def log(key, **bodies):
+        answered = {"request_id": 7, "fetched_at": odd_tables.NIGHT, "http_status": 200}
+        return frame(spark, request_log(key), *[{**answered, key: name, "body": body} for name, body in bodies.items()])
+
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    hits = '{"artist-list": [{"country": "XA", "country": "XB"}, {"id": 1, "id": 2}]}'
+    artists = raw_tracks(spark, {"artist_name": "a"}, {"artist_name": "b"})
+    extract.store_artist_origins(house, artists, log("artist_name", a=hits, b=hits[:-1]))
+    assert rows_of(extract.read_artist_origins(house), "artist_name", "country") == [("a", "XB")]
+
+    resolutions = log("track_ids", t='[{"id": "r0", "id": "r1"}, {"id": "r2"}]')
+    extract.store_live_features(house, resolutions, log("resource_id", r1='{"tempo": 1, "tempo": 2}', r2="{}"))
+    assert rows_of(extract.read_live_features(house), "reccobeats_id", "tempo") == [("r1", 2.0), ("r2", None)]
 
 
 def test_a_failed_or_switched_off_lookup_does_not_stop_extract(house, catalog_csv, tmp_path, caplog):
@@ -152,6 +174,37 @@ def test_layers_left_from_an_earlier_run_are_replaced_entirely(spark, copy, tmp_
     assert rows_of(copy.gold["fact_track_popularity"].read(), "snapshot_date") == [(date.today(),)]
 
 
+def test_a_refresh_is_repeatable_keeps_every_key_and_agrees_with_a_rebuild(spark, copy, odd_dir):
+    def keys():
+        columns = {kind.table: (kind.surrogate_key, *kind.natural_key) for kind in (*FACT_DIMENSIONS, REGION)}
+        return {(name, row) for name in columns for row in rows_of(copy.gold[name].read(), *columns[name])}
+
+    news = [read_input(spark, odd_dir, name) for name in ("csv_deliveries", "artist_searches")]
+    keys_before, n_records = keys(), copy.bronze_records().count()
+    assert not increments.refresh_all(copy, *news, run_date=DAY).isEmpty()
+    refreshed, n_refreshed = rows_of(copy.star().flattened()), copy.bronze_records().count()
+    assert keys_before < keys() and n_refreshed > n_records
+
+    assert increments.refresh_all(copy, *news, run_date=DAY).isEmpty()
+    transform.transform(copy)
+    load.load(copy, DAY)
+    assert (rows_of(copy.star().flattened()), copy.bronze_records().count()) == (refreshed, n_refreshed)
+
+
+def test_merged_origins_and_streamed_rows_reach_the_facts(spark, house, tmp_path):
+    delivery = {"record_id": 1, "file_name": "f", "landed_at": odd_tables.NIGHT, "line": "0,Orb,,delivered" + "," * 16}
+    listing = {"row_idx": 0, "track_id": "streamed", "artist_name": "Orb"}
+    inputs = write_inputs(tmp_path, {"csv_deliveries": [delivery], "raw_tracks": [listing]})
+    extract.store_bronze(house, raw_tracks(spark, {"track_id": "listed", "artist_name": "Orb"}))
+    increments.merge_artist_lookup(house, frame(spark, ARTIST_LOOKUP, {"artist_name": "Orb", "country": "XA"}))
+    ingest_deliveries(house, stream_input(spark, inputs, "csv_deliveries")).finish()
+    transform.transform(house)
+    maintain_matched_tracks(house, stream_input(spark, inputs, "raw_tracks"), transform.read_origins(house)).finish()
+    load.load(house)
+    facts = rows_of(house.star().flattened(), "track_sk", "country_code")
+    assert facts == [("delivered", "XA"), ("listed", "XA"), ("streamed", "XA")]
+
+
 def test_sql_takes_parameters(finished):
     text = "WITH g AS (SELECT * FROM dim_genre) SELECT genre_name FROM g WHERE genre_name = :name;"
     assert rows_of(serving.run_sql(finished, text, {"name": "dub"})) == [("dub",)]
@@ -195,7 +248,8 @@ def test_the_command_line_runs_the_later_jobs(copy, catalog_csv, odd_dir):
 
     n_tracks = copy.tracks.read().count()
     assert [run("deliver", odd_dir, "--run-date", "2024-03-01"), run("refresh", odd_dir)] == [0, 0]
-    assert copy.star().fact_track.count() > n_tracks
+    assert run("consolidate", odd_dir, "--without", "listener_counts") == 0
+    assert copy.consolidated_tracks.read().count() == copy.star().fact_track.count() > n_tracks
     assert len(set(rows_of(copy.star().fact_track_popularity, "snapshot_date"))) > 1
     assert [run("stream", odd_dir, "tracks"), run("stream", odd_dir, "genre-popularity")] == [0, 0]
     assert [run("train", "genre"), run("train", "match")] == [0, 1]
