@@ -64,7 +64,9 @@ def scatter_sample(
 
 
 def yearly_trend(tracks: DataFrame, features: Sequence[str] = TREND_FEATURES) -> DataFrame:
-    """The ``mean`` of each chosen feature per release year, in long form."""
+    """The ``mean`` of each chosen feature per release year, in long form; no rows if none is chosen."""
+    if not features:
+        return yearly_trend(tracks).limit(0)
     years = tracks.where(F.isnotnull("year")).groupBy("year").agg(*means(features))
     return features_as_rows(years, ["year"], features, "mean")
 
