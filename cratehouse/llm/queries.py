@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.llm.bpe import decode_documents, encode_documents
-from cratehouse.llm.columns import single_spaced
+from cratehouse.llm.columns import SPACE, WORD, single_spaced
 from cratehouse.llm.embedding_dedup import embedding_groups
 from cratehouse.llm.language import identify_languages, train_language_model
 from cratehouse.llm.mixing import cyclic_weights, mix_sources
-from cratehouse.llm.quality import judge_documents
+from cratehouse.llm.quality import SYMBOL, judge_documents
 from cratehouse.llm.secret_scan import BASE_RULES, Ledger, scan_secrets
 from cratehouse.llm.simhash import simhash_groups
 from cratehouse.llm.substring_dedup import remove_seen_passages
@@ -51,6 +51,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+ARCHIVED_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+        nullif(max(page_id) OVER (PARTITION BY payload), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[n:n + 4])::INTEGER] FOR n IN range(1, 160, 5)], ''
+    ) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads"""
+
+
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
     return token_report(read_table(spark, data_dir), corpus_vocabulary()).drop("token_ids")
@@ -69,6 +83,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("n_removed_lines", F.size("removed_lines").cast("long")).drop("removed_lines")
 
 
+_WITH_WORDS_SQL = f"""
+WITH texts AS (SELECT doc_id, source, coalesce(text, '') AS text FROM documents),
+lists AS (SELECT *, regexp_extract_all(text, '{WORD}') AS words FROM texts),
+words AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM lists)"""
+
+QUALITY_VERDICTS_SQL = f"""{_WITH_WORDS_SQL},
+triples AS (
+    SELECT *, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS triple
+    FROM words WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+), repeats AS (
+    SELECT doc_id, count(DISTINCT place + shift) AS n
+    FROM (FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1), range(3) AS shifts(shift)
+    GROUP BY doc_id
+), lines AS (
+    SELECT *, regexp_extract_all(line, '{WORD}') AS line_words,
+        regexp_replace(lower(array_to_string(line_words, ' ')), '[0-9]+', '0', 'g') AS normalised
+    FROM (SELECT doc_id, source, n_docs, unnest(string_split(text, chr(10))) AS line
+        FROM (SELECT *, count(*) OVER (PARTITION BY source) AS n_docs FROM texts))
+    WHERE len(line_words) > 0
+), removals AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup, count(*) FILTER (common) AS n_lines,
+        sum(len(line_words)) FILTER (common) AS n_gone
+    FROM (
+        SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) > greatest(5, 0.005 * n_docs) AS common
+        FROM lines
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '{SPACE}', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '{SYMBOL}')) AS n_symbols, coalesce(n_dup, 0) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+    NOT base_failed AND 2 * coalesce(n_gone, 0) <= n_words AS kept, 2 * coalesce(n_gone, 0) > n_words AS depleted,
+    coalesce(n_gone, 0)::BIGINT AS n_removed_words, coalesce(n_lines, 0) AS n_removed_lines
+FROM lists LEFT JOIN repeats USING (doc_id) LEFT JOIN removals USING (doc_id)"""
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest for the base rules, and the spans of all rules."""
 
@@ -92,6 +142,22 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+VECTOR_GROUPS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT one.vec_id, other.vec_id AS linked FROM usable AS one JOIN usable AS other USING (label)
+    WHERE one.vec_id <> other.vec_id AND list_cosine_similarity(one.vector, other.vector) >= 0.93
+), reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION SELECT reach.vec_id, linked FROM reach JOIN links ON links.vec_id = reached
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = component_id AS kept
+FROM reach GROUP BY vec_id"""
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints over three-word shingles are linked by at most three differing bits."""
     groups = simhash_groups(read_table(spark, data_dir))
@@ -112,6 +178,19 @@ def seen_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_seen_passages(read_table(spark, data_dir)).select("doc_id", "n_words", "n_removed", digest)
 
 
+UNSEEN_WORDS_SQL = f"""{_WITH_WORDS_SQL},
+runs AS (
+    SELECT *, if(count(*) OVER ahead = 50, array_to_string(list(word) OVER ahead, ' '), NULL) AS run
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT doc_id, place, word, bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM (SELECT *, run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id AS is_seen FROM runs)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that occur twice in the corpus."""
     summary = [F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")]

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from itertools import groupby
 
 import pyarrow as pa
@@ -13,6 +13,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratehouse.llm.scratch import store
+from tests.support import recorded_plans
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -50,6 +53,14 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def run_natively(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, folder: str) -> DataFrame:
+    """The stored result of a query, none of whose steps may call Python or pair all rows."""
+    with recorded_plans(spark) as plans:
+        result = store(query(spark, folder))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
+    return result
+
+
 def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 

@@ -7,7 +7,8 @@ import pytest
 
 from cratehouse.llm import queries
 from cratehouse.llm.embedding_dedup import embedding_groups
-from tests.llm.support import bag, smallest_reachable, stored_rows, table
+from tests.llm.support import bag, smallest_reachable, table
+from tests.support import assert_matches_sql
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 
@@ -56,4 +57,4 @@ def test_no_vectors_give_no_rows(spark):
 
 
 def test_the_query_groups_every_stored_vector(spark, sample_dir):
-    assert bag(queries.embedding_duplicates(spark, sample_dir)) == bag(expected(stored_rows(sample_dir, "embeddings")))
+    assert_matches_sql(queries.embedding_duplicates(spark, sample_dir), queries.VECTOR_GROUPS_SQL, sample_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.llm import queries
 from cratehouse.llm.mixing import cyclic_weights, mix_sources, named_weights, repeat_copies
-from tests.llm.support import ODD_TEXTS, bag, documents, stored_rows, words
+from tests.llm.support import ODD_TEXTS, bag, documents, run_natively, stored_rows, words
 from tests.support import AS_IF_LARGE, settings
 
 N_DOCS = {"Z": 2, "a": 400, "b": 90, "é": 25, "😀": 60, "￿": 70, None: 50}
@@ -72,7 +72,7 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_mixes_every_stored_document(spark, sample_dir):
-    rows, result = stored_rows(sample_dir), queries.source_mix(spark, sample_dir).collect()
+    rows, result = stored_rows(sample_dir), run_natively(queries.source_mix, spark, sample_dir).collect()
     sources = {row[0]: row[3] for row in rows}
     assert_meets_targets([(sources[row.doc_id], row) for row in result], rows)
     assert all(row.taken == row.size * row.copies for row in result)

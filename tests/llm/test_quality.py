@@ -3,8 +3,8 @@ from collections import Counter
 
 from cratehouse.llm import queries
 from cratehouse.llm.quality import QualityLimits, judge_documents, remove_boilerplate
-from tests.llm.support import ODD_TEXTS, bag, covered, documents, prose, stored_rows, windows, words
-from tests.support import AS_IF_LARGE, settings
+from tests.llm.support import ODD_TEXTS, bag, covered, documents, prose, run_natively, stored_rows, windows, words
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 VERDICT = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept n_removed_words".split()
 NOTICE = prose(99, 50)
@@ -70,4 +70,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_judges_every_stored_document(spark, sample_dir):
-    assert bag(queries.quality_verdicts(spark, sample_dir).select(VERDICT)) == bag(expected(stored_rows(sample_dir)))
+    verdicts = run_natively(queries.quality_verdicts, spark, sample_dir)
+    assert bag(verdicts.select(VERDICT)) == bag(expected(stored_rows(sample_dir)))
+    assert_matches_sql(verdicts, queries.QUALITY_VERDICTS_SQL, sample_dir)

@@ -11,7 +11,7 @@ from cratehouse.llm.fm_index import FMIndex
 from cratehouse.llm.substring_dedup import remove_seen_passages
 from cratehouse.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.support import ODD_TEXTS, bag, covered, documents, n_runs, prose, sha256, stored_rows, windows, words
-from tests.support import AS_IF_LARGE, data_dir, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_dir, settings
 
 
 def patchwork(seed: int) -> str:
@@ -104,6 +104,6 @@ def test_no_documents_give_no_rows(spark, operator):
 
 def test_the_queries_digest_every_stored_document(spark):
     folder = data_dir("sf0.001")
-    by_words, by_bytes = without_seen_words(stored_rows(folder), 50), without_repeated_bytes(stored_rows(folder), 200)
-    assert bag(queries.seen_passages(spark, folder)) == bag((*row[:3], sha256(row[4])) for row in by_words)
+    assert_matches_sql(queries.seen_passages(spark, folder), queries.UNSEEN_WORDS_SQL, folder)
+    by_bytes = without_repeated_bytes(stored_rows(folder), 200)
     assert bag(queries.repeated_bytes(spark, folder)) == bag((*row[:4], sha256(row[4])) for row in by_bytes)

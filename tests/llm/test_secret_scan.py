@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.llm import queries
 from cratehouse.llm.secret_scan import BASE_RULES, Ledger, Rule, redacted, scan_secrets
-from tests.llm.support import ODD_TEXTS, bag, documents, sha256, stored_rows
+from tests.llm.support import ODD_TEXTS, bag, documents, run_natively, sha256, stored_rows
 from tests.support import AS_IF_LARGE, settings
 
 # Every credential in this file is made up for the tests.
@@ -76,7 +76,7 @@ def test_no_documents_give_no_rows(spark, tmp_path):
 
 
 def test_the_query_scans_every_stored_document(spark, sample_dir):
-    result = {row.doc_id: row for row in queries.secret_findings(spark, sample_dir).collect()}
+    result = {row.doc_id: row for row in run_natively(queries.secret_findings, spark, sample_dir).collect()}
     for doc_id, text, *_ in stored_rows(sample_dir):
         spans, row = base_spans(text), result.pop(doc_id)
         listed = [":".join(map(str, span)) for span in spans]

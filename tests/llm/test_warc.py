@@ -8,7 +8,8 @@ import pytest
 
 from cratehouse.llm import queries
 from cratehouse.llm.warc import ArchiveLayout, read_archive, write_archive
-from tests.llm.support import ODD_TEXTS, bag, prose, sha256, stored_rows, table
+from tests.llm.support import ODD_TEXTS, bag, prose, sha256, table
+from tests.support import assert_matches_sql
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 SUMMARY = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -94,4 +95,4 @@ def test_no_pages_give_an_archive_without_files(spark, tmp_path):
 
 
 def test_the_query_lists_every_stored_page(spark, sample_dir):
-    assert bag(queries.archived_pages(spark, sample_dir)) == bag(expected(stored_rows(sample_dir, "pages")))
+    assert_matches_sql(queries.archived_pages(spark, sample_dir), queries.ARCHIVED_RECORDS_SQL, sample_dir)
