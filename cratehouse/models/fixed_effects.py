@@ -75,8 +75,8 @@ def _rank_one_terms(rows: DataFrame) -> DataFrame:
     pairs = rows.groupBy("levels").agg(F.lit([1, 1]).alias("counts"), F.count("*").alias("weight"))
     per_level = rows.select("artist_key", F.explode("levels").alias("level")).groupBy("artist_key", "level").count()
     # An artist has at most one entry per genre and year, however many tracks it has.
-    entries = F.collect_list(F.struct("level", "count"))
-    artists = per_level.groupBy("artist_key").agg(entries["level"], entries["count"], -1 / F.sum("count"))
+    entries, n_tracks = F.collect_list(F.struct("level", "count")), F.sum("count") / 2
+    artists = per_level.groupBy("artist_key").agg(entries["level"], entries["count"], -1 / n_tracks)
     return pairs.union(artists.drop("artist_key"))
 
 

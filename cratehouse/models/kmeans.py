@@ -1,70 +1,103 @@
 """k-means clusters of tracks by sound.
 
-Every step runs in Spark over all tracks. The best of several k-means|| fits gives the centres, and further passes
-refill any empty cluster and confirm that almost no track would change its cluster.
+Every step is a pass over all tracks in Spark, which several starts share. A pass moves each centre to its cluster's
+mean, and gives a start that has too few centres a new one: a track drawn in proportion to its squared distance from
+the centres so far, as in k-means++. Draws are hashes of track ids, so they don't depend on the partitioning.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import count, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cratehouse.models.sound_space import point_matrix, sound_points, squared_distances
-from cratehouse.runtime import concurrently
-from cratehouse.schemas import DOUBLE, FEATURES, INT, schema
+from cratehouse.operators.ranking import uniform_draw
+from cratehouse.runtime import ship_with_tasks
+from cratehouse.schemas import FEATURES, INT
 
-N_STARTS = 3
+ship_with_tasks(__name__)
+
+N_STARTS = 4
 SETTLED_SHARE = 0.97
+# A point whose squared distance from a centre is below this lies on it.
+ON_CENTRE = 1e-12
+
+
+class Start(NamedTuple):
+    """One start's centres, and those of the pass before if no centre has come or gone since."""
+
+    centres: np.ndarray
+    previous: np.ndarray | None = None
+    previous_cost: float = np.inf
 
 
 def sound_clusters(tracks: DataFrame, k: int = 12, seed: int = 0) -> DataFrame:
     """Each track that has all six features, with its genre and its ``cluster`` from 0 to ``k - 1``."""
     points, n = sound_points(tracks)
-    cluster = _nearest(_settle(points, n, _best_fit(points, k, seed), k)).cluster if n else F.lit(0)
-    return points.select("track_id", "genre", cluster.alias("cluster"))
-
-
-def _settle(points: DataFrame, n: int, centres: np.ndarray, k: int) -> np.ndarray:
-    """Centres that leave no cluster empty, and under which nearly all points are nearest to their cluster's mean."""
-    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]).alias("mean")
-    previous = None
-    # Each pass lowers the summed squared distances, so the passes come to an end.
-    while True:
-        before = F.lit(-1) if previous is None else _nearest(previous).cluster
-        assigned = points.select("point", _nearest(centres).alias("own"), before.alias("before"))
-        stayed = F.count_if(F.col("own.cluster") == F.col("before")).alias("stayed")
-        clusters = sorted(assigned.groupBy("own.cluster").agg(mean, stayed).collect())
-        if sum(cluster.stayed for cluster in clusters) >= SETTLED_SHARE * n:
-            return previous
-        means = [cluster.mean for cluster in clusters]
-        refills = _farthest_points(assigned, k - len(means)) if len(means) < k else []
-        previous = centres if len(means) == len(centres) and not refills else None
-        centres = np.array(means + refills)
-
-
-def _farthest_points(assigned: DataFrame, count: int) -> list[list[float]]:
-    """New centres for empty clusters; there are none if every point is a centre already."""
-    off_centre = assigned.where(F.col("own.distance") > 1e-9).groupBy("point").agg(F.max("own.distance").alias("gap"))
-    return [row.point for row in off_centre.orderBy(F.desc("gap"), "point").take(count)]
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The ``cluster`` of the centre nearest to ``point``, and the ``distance`` to it."""
-
-    def assign(points: pa.Array) -> pa.Array:
-        matrix = point_matrix(points)
-        cluster = squared_distances(matrix, centres).argmin(axis=1).astype(np.int32)
-        distance = np.linalg.norm(matrix - centres[cluster], axis=1)
-        return pa.StructArray.from_arrays([cluster, distance], ["cluster", "distance"])
-
-    return F.arrow_udf(assign, schema(cluster=INT, distance=DOUBLE))("point")
-
-
-def _best_fit(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """The centres of the tightest of several fits; fewer than ``k`` if the seeding met fewer distinct points."""
-    starts = [KMeans(featuresCol="point", k=max(k, 2), seed=seed + start) for start in range(N_STARTS)]
-    fits = concurrently(points.sparkSession, *[partial(start.fit, points.select("point")) for start in starts])
-    return np.array(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()[:k])
+    centres = _fit(points, n, k, seed) if n else None
+
+    def assign(point: pa.Array) -> pa.Array:
+        return pa.array(_nearest(point_matrix(point), centres), pa.int32())
+
+    return points.select("track_id", "genre", F.arrow_udf(assign, INT)("point").alias("cluster"))
+
+
+def _fit(points: DataFrame, n: int, k: int, seed: int) -> np.ndarray:
+    """The tightest centres that leave no cluster empty and nearly all points nearest to their cluster's mean.
+
+    Each pass lowers a start's summed squared distances, so every start settles.
+    """
+    running, settled = [Start(np.zeros((1, len(FEATURES))))] * N_STARTS, []
+    for first_seed in count(seed, N_STARTS):
+        summaries, starts, running = _summarise(points, running, first_seed), running, []
+        for start, clusters in zip(starts, summaries):
+            if sum(cluster.stayed for cluster in clusters) >= SETTLED_SHARE * n:
+                settled.append(start)
+                continue
+            means, draw = [cluster.mean for cluster in clusters], max(cluster.draw for cluster in clusters)
+            if len(means) < k and draw.key > 0:
+                running.append(Start(np.array([*means, draw.point])))
+            else:
+                previous = start.centres if len(means) == len(start.centres) else None
+                running.append(Start(np.array(means), previous, sum(cluster.cost for cluster in clusters)))
+        if not running:
+            return min(settled, key=lambda start: start.previous_cost).previous
+
+
+def _summarise(points: DataFrame, starts: list[Start], first_seed: int) -> list[list[Row]]:
+    """Each start's non-empty clusters: their ``mean``, ``cost``, how many points ``stayed``, and best ``draw``."""
+    uniforms = [uniform_draw("track_id", first_seed + number).alias(f"{number}") for number in range(len(starts))]
+    columns = "start long, cluster long, n long, stayed long, cost double, sums array<double>, key double"
+    parts = points.select("point", *uniforms).mapInArrow(partial(_sum_up, starts), f"{columns}, point array<double>")
+    clusters = parts.groupBy("start", "cluster").agg(
+        F.array(*[F.sum(F.col("sums")[axis]) / F.sum("n") for axis in range(len(FEATURES))]).alias("mean"),
+        F.sum("cost").alias("cost"),
+        F.sum("stayed").alias("stayed"),
+        F.max(F.struct("key", "point")).alias("draw"),
+    )
+    return [list(of_start) for _, of_start in groupby(sorted(clusters.collect()), lambda cluster: cluster.start)]
+
+
+def _sum_up(starts: list[Start], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = point_matrix(batch["point"])
+        for number, start in enumerate(starts):
+            cluster = _nearest(points, start.centres)
+            stayed = cluster == (-1 if start.previous is None else _nearest(points, start.previous))
+            cost = ((points - start.centres[cluster]) ** 2).sum(axis=1)
+            # The largest ratio of a weight to an exponential draw falls on each point in proportion to its weight.
+            key = cost * (cost > ON_CENTRE) / -np.log(batch[f"{number}"].to_numpy())
+            used, sizes = np.unique(cluster, return_counts=True)
+            sums = np.column_stack([np.bincount(cluster, values)[used] for values in (*points.T, cost, stayed)])
+            totals = {"n": sizes, "stayed": sums[:, -1].astype(int), "cost": sums[:, -2], "sums": list(sums[:, :-2])}
+            drawn = {"key": [key.max()] * len(used), "point": [points[key.argmax()]] * len(used)}
+            yield pa.record_batch({"start": [number] * len(used), "cluster": used, **totals, **drawn})
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(points, centres).argmin(axis=1)

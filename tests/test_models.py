@@ -82,7 +82,7 @@ def test_what_an_artist_offset_absorbs_changes_no_adjusted_effect(spark, sample)
     assert_same_rows(fixed_effects.adjusted_feature_effects(changed).collect(), expected.collect())
 
 
-def test_adjusted_effects_are_the_same_with_too_many_levels_to_solve_at_once(spark):
+def test_adjusted_effects_are_the_same_in_many_narrow_passes(spark):
     artist, genre, year, popularity = np.random.default_rng(1).integers(12, size=(4, 2000))
     factors = {"artist_key": artist.astype(str), "genre": genre.astype(str), "year": year}
     table = materialize(from_points(spark, random_points(2000), popularity=popularity + 5 * artist * genre, **factors))
