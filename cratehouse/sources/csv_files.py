@@ -12,7 +12,7 @@ opens one if it ends inside a properly quoted field; if it doesn't, its quote is
 import io
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratehouse.functions.csv_records import ends_in_open_field
-from cratehouse.runtime import ship_with_tasks
+from cratehouse.runtime import local_frame, ship_with_tasks
 from cratehouse.schemas import LONG, TEXT, schema
 
 ship_with_tasks(__name__)
@@ -45,7 +45,9 @@ class Layout(NamedTuple):
 class Split(NamedTuple):
     """What a task has to know of one split. ``open_since`` is the line on which a record that is still open began."""
 
+    file: str
     layout: Layout
+    header_line: int
     first_line: int
     open_since: int | None
 
@@ -53,7 +55,7 @@ class Split(NamedTuple):
 class _Piece(NamedTuple):
     """Consecutive lines of a split: whole records, or a part of the record that starts on line ``part_of``."""
 
-    split: tuple[str, int]
+    split: int
     lines: pa.Table
     part_of: int | None
 
@@ -67,39 +69,43 @@ def read_csv_files(
     null, as is an empty field unless it is quoted. A record with another number of fields than its header fails the
     job. One row per split is collected, which is as much as Spark's own plan of the scan holds.
     """
-    lines = _lines(spark, path, delimiters)
-    splits = _place_splits(lines, layout_of)
+    named_lines = _lines(spark, path, delimiters)
+    splits, lines = _place_splits(named_lines, layout_of), named_lines.select("split", "text", "effect")
     names = list(dict.fromkeys(name for split in splits.values() for name in split.layout.names))
     columns = schema(**{LINE_NUMBER: LONG}, **dict.fromkeys(names, TEXT))
     records = lines.mapInArrow(partial(_parse_whole_records, splits, names), columns)
-    if all(split.open_since is None for split in splits.values()):
+    crossed = {split for pair in pairwise(splits) if splits[pair[1]].open_since is not None for split in pair}
+    if not crossed:
         return records
 
-    parts = lines.mapInArrow(partial(_cut_parts, splits), "file string, part_of long, line long, text binary")
+    involved = lines.join(F.broadcast(local_frame(spark, zip(crossed), schema(split=LONG))), "split")
+    parts = involved.mapInArrow(partial(_cut_parts, splits), "split long, part_of long, line long, text binary")
     texts = F.sort_array(F.collect_list(F.struct("line", "text")))["text"].alias("texts")
-    rejoined = parts.groupBy("file", "part_of").agg(texts)
+    rejoined = parts.groupBy("part_of").agg(F.min("split").alias("split"), texts)
     return records.union(rejoined.mapInArrow(partial(_parse_rejoined, splits, names), columns))
 
 
 def _lines(spark: SparkSession, path: str, delimiters: str) -> DataFrame:
-    text = F.col("value")
+    """Each line's ``text`` as bytes, its ``effect``, and its split's ``file``, ``offset`` and key, ``split``."""
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset")]
+    scan = spark.read.text(path, lineSep="\n").select(*place, F.col("value").cast("binary").alias("text"))
+    # Spark sizes splits anew for each action, by the cores at hand. Reusing one planned scan keeps them the same.
+    planned = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+    text = F.col("text").cast(TEXT)
     is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
     effect = F.when(~is_odd, KEEPS).when(ends_in_open_field(text, delimiters), TOGGLES).otherwise(CLOSES)
-    scan = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", text)
-    # Spark sizes splits anew for each action, by the cores at hand. Reusing one planned scan keeps them the same.
-    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
-    described = DataFrame(planned, spark).select("file_path", "file_block_start", text.cast("binary"), effect)
-    return described.toDF("file", "offset", "text", "effect")
+    return planned.withColumns({"split": F.xxhash64("file", "offset"), "effect": effect})
 
 
-def _place_splits(lines: DataFrame, layout_of: Callable[[str, str], Layout]) -> dict[tuple[str, int], Split]:
-    """Run the quote state through each file's splits, each of which is summed up where it is read."""
+def _place_splits(lines: DataFrame, layout_of: Callable[[str, str], Layout]) -> dict[int, Split]:
+    """All splits in file order. Each is summed up where it is read, and the quote state is run through the sums."""
 
     def at(effect: int) -> Column:
         return F.when(F.col("effect") == effect, F.col("id"))
 
     # The ids count on from line to line within a split.
-    by_split = lines.withColumn("id", F.monotonically_increasing_id()).groupBy("file", "offset")
+    by_split = lines.withColumn("id", F.monotonically_increasing_id()).groupBy("file", "offset", "split")
     summaries = by_split.agg(
         F.count("*").alias("n_lines"),
         F.min("id").alias("first_id"),
@@ -112,10 +118,10 @@ def _place_splits(lines: DataFrame, layout_of: Callable[[str, str], Layout]) ->
 
     splits, line = {}, 0
     for file, in_file in groupby(sorted(summaries.withColumns(counted).drop("toggles").collect()), itemgetter("file")):
-        layout = open_since = None
+        layout, open_since, header_line = None, None, line
         for summary in in_file:
             layout = layout or layout_of(file, summary.header)
-            splits[file, summary.offset] = Split(layout, line, open_since)
+            splits[summary.split] = Split(file, layout, header_line, line, open_since)
             if summary.last_close is not None:
                 open_since = None
             if summary.n_toggles:
@@ -123,23 +129,21 @@ def _place_splits(lines: DataFrame, layout_of: Callable[[str, str], Layout]) ->
                 open_since = line + summary.last_toggle if is_open else None
             line += summary.n_lines
         if open_since is not None:
-            in_own_file = open_since - splits[file, 0].first_line + 1
-            raise ValueError(f"A quote on line {in_own_file} of {file} is never closed.")
+            raise ValueError(f"A quote on line {open_since - header_line + 1} of {file} is never closed.")
     return splits
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The batches cut wherever a new split starts."""
     for batch in filter(len, batches):
-        keys = np.column_stack([batch["file"].dictionary_encode().indices, batch["offset"]])
-        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield (batch["file"][start].as_py(), batch["offset"][start].as_py()), batch[start:end]
+        starts = np.flatnonzero(np.diff(batch["split"])) + 1
+        for start, end in pairwise([0, *starts.tolist(), len(batch)]):
+            yield batch["split"][start].as_py(), batch[start:end]
 
 
 def _pieces(splits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
-    for key, runs in groupby(_runs(batches), itemgetter(0)):
-        _, line, open_since = splits[key]
+    for split, runs in groupby(_runs(batches), itemgetter(0)):
+        *_, line, open_since = splits[split]
         is_open, unfinished = open_since is not None, []
         for _, run in runs:
             effects = run["effect"].to_numpy()
@@ -152,47 +156,44 @@ def _pieces(splits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]
             if len(ends := np.flatnonzero(~open_after) + 1):
                 first = 0 if open_since is None else ends[0]
                 if first:
-                    yield _Piece(key, pa.concat_tables([*unfinished, lines[:first]]), open_since)
+                    yield _Piece(split, pa.concat_tables([*unfinished, lines[:first]]), open_since)
                     unfinished, open_since = [], None
-                yield _Piece(key, pa.concat_tables([*unfinished, lines[first : ends[-1]]]), None)
+                yield _Piece(split, pa.concat_tables([*unfinished, lines[first : ends[-1]]]), None)
                 unfinished, lines = [], lines[ends[-1] :]
             unfinished.append(lines)
         if is_open:
             rest = pa.concat_tables(unfinished)
-            yield _Piece(key, rest, rest["line"][0].as_py() if open_since is None else open_since)
+            yield _Piece(split, rest, rest["line"][0].as_py() if open_since is None else open_since)
 
 
 def _parse_whole_records(splits: dict, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, _), lines, part_of in _pieces(splits, batches):
+    for split, lines, part_of in _pieces(splits, batches):
         if part_of is None:
-            layout, header_line, _ = splits[file, 0]
             is_blank = pc.and_not(pc.is_in(lines["text"], pa.array([b"", b"\r"])), lines["continues"])
-            data = lines.filter(pc.and_not(pc.not_equal(lines["line"], header_line), is_blank))
+            data = lines.filter(pc.and_not(pc.not_equal(lines["line"], splits[split].header_line), is_blank))
             starts = data["line"].filter(pc.invert(data["continues"]))
-            yield from _parse(file, layout, names, data["text"].combine_chunks(), starts)
+            yield from _parse(splits[split], names, data["text"].combine_chunks(), starts)
 
 
 def _cut_parts(splits: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, _), lines, part_of in _pieces(splits, batches):
+    for split, lines, part_of in _pieces(splits, batches):
         if part_of is not None:
-            record = {"file": pa.repeat(file, len(lines)), "part_of": pa.repeat(part_of, len(lines))}
+            record = {"split": pa.repeat(split, len(lines)), "part_of": pa.repeat(part_of, len(lines))}
             yield from pa.table({**record, "line": lines["line"], "text": lines["text"]}).to_batches()
 
 
 def _parse_rejoined(splits: dict, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch["file"].unique().to_pylist():
-            records = batch.filter(pc.equal(batch["file"], file))
-            yield from _parse(file, splits[file, 0].layout, names, records["texts"].flatten(), records["part_of"])
+    for split, records in _runs(batches):
+        yield from _parse(splits[split], names, records["texts"].flatten(), records["part_of"])
 
 
-def _parse(file: str, layout: Layout, names: list[str], lines: pa.Array, starts: pa.Array) -> list[pa.RecordBatch]:
+def _parse(split: Split, names: list[str], lines: pa.Array, starts: pa.Array) -> list[pa.RecordBatch]:
     """Parse the lines of whole records, which start on the given line numbers."""
     if not len(lines):
         return []
     # The empty first line keeps the parser from taking a record's first character for a byte order mark.
     text = b"\n".join([b"", *lines.to_numpy(zero_copy_only=False), b""])
-    as_text = dict.fromkeys(layout.names, pa.string())
+    layout, as_text = split.layout, dict.fromkeys(split.layout.names, pa.string())
     try:
         table = arrow_csv.read_csv(
             io.BytesIO(text),
@@ -205,4 +206,4 @@ def _parse(file: str, layout: Layout, names: list[str], lines: pa.Array, starts:
         fields = {name: table[name] if name in as_text else pa.nulls(len(table), pa.string()) for name in names}
         return pa.table({LINE_NUMBER: starts, **fields}).to_batches()
     except pa.ArrowInvalid as error:
-        raise ValueError(f"{file} holds a broken record: {error}") from error
+        raise ValueError(f"{split.file} holds a broken record: {error}") from error

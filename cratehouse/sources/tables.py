@@ -157,17 +157,15 @@ class KeyedTable(Table):
 
         With a ``batch_id``, a micro-batch that is replayed after a restart writes nothing and gets back the rows
         stored the first time. That makes updates safe that aren't repeatable, such as adding to a total. A stream
-        also cleans up after itself; see :meth:`retire_superseded`.
+        also removes superseded change sets, but only those that this very object wrote.
         """
         label = "upsert" if batch_id is None else f"batch{batch_id}"
         live = self._live_change_sets()
         if batch_id is not None and live and live[-1].label == label:
             path = live[-1].path
         else:
-            self._merge_full_tiers(live)
+            self._merge_full_tiers(live, retire=batch_id is not None)
             path = self._add_change_set(rows, label)
-            if batch_id is not None:
-                self.retire_superseded()
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def unused_folders(self) -> list[str]:
@@ -175,22 +173,15 @@ class KeyedTable(Table):
         live = self._live_change_sets()
         return [old.path for old in self._change_sets() if live and old.number < live[-1].number and old not in live]
 
-    def retire_superseded(self) -> None:
-        """Remove the change sets that this very object wrote and that were superseded before the latest merge.
-
-        Those of the latest merge stay, as readers that started before it may still need them.
-        """
-        own = [change_set for change_set in self._change_sets() if change_set.path in self._written]
-        merges = [change_set for change_set in own if change_set.tier][:-1]
-        for old in own:
-            if any(merged.first_number <= old.number < merged.number for merged in merges):
-                files.remove_folder(self.spark, old.path)
-                self._written.remove(old.path)
-
-    def _merge_full_tiers(self, live: list[ChangeSet]) -> None:
+    def _merge_full_tiers(self, live: list[ChangeSet], retire: bool) -> None:
+        """What an earlier merge superseded can go now; what this one supersedes stays for readers under way."""
+        superseded = self._written - {change_set.path for change_set in live} if retire else set()
         while live and len(alike := [one for one in live if one.tier == live[-1].tier]) >= self.sets_per_merge:
             self._add_change_set(self._newest_rows(alike), f"merged_{alike[0].tier + 1}_{alike[0].first_number}")
             live = self._live_change_sets()
+            for path in superseded & self._written:
+                files.remove_folder(self.spark, path)
+                self._written.remove(path)
 
     def _change_sets(self) -> list[ChangeSet]:
         folder = f"{self.path}/_changes"
