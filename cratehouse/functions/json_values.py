@@ -1,19 +1,19 @@
 """Strict reading of JSON text through Spark's variant type, which keeps the JSON type of every member."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 END_MARK = "\uffff"
 
 
-def parse_document(rows: DataFrame, text: str) -> Column:
-    """The JSON document in a column of ``rows`` as a variant; null for any other text.
+def parse_document(spark: SparkSession, text: Column | str) -> Column:
+    """A JSON document as a variant; null for any other text.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element
     of an array, and is a single whole document only if the end mark comes out as the second.
 
     Of members that share a name, the last counts. Spark offers that only as a setting, which is switched on for the
-    session of ``rows``; it merely lets the parser accept valid JSON that it would otherwise refuse.
+    session; it merely lets the parser accept valid JSON that it would otherwise refuse.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))

@@ -42,7 +42,8 @@ def artist_origins(records: DataFrame, searches: DataFrame) -> DataFrame:
     """The artist lookup: for each artist name in ``records``, the first hit of its last successful search."""
     names = records.select("artist_name").distinct()
     answers = latest_successes(searches, "artist_name").join(names, "artist_name", "left_semi")
-    hits = as_elements(F.try_variant_get(parse_document(answers, "body"), "$['artist-list']", "variant"))
+    document = parse_document(answers.sparkSession, "body")
+    hits = as_elements(F.try_variant_get(document, "$['artist-list']", "variant"))
     first_hits = answers.select("artist_name", F.explode(F.slice(hits, 1, 1)).alias("hit"))
     members = [text_at(F.col("hit"), path).alias(name) for name, path in HIT_MEMBERS.items()]
     return first_hits.where(as_members(F.col("hit")).isNotNull()).select("artist_name", *members)
@@ -54,7 +55,7 @@ def resolved_items(resolutions: DataFrame) -> DataFrame:
     An answer is an array, bare or under ``content``. Positions count from 1 and include the items without an id.
     """
     answers = resolutions.where(succeeded()).select("request_id", "fetched_at", "body").distinct()
-    documents = answers.withColumn("document", parse_document(answers, "body"))
+    documents = answers.withColumn("document", parse_document(answers.sparkSession, "body"))
     content = F.coalesce(F.try_variant_get("document", "$.content", "variant"), "document")
     items = documents.select("request_id", "fetched_at", F.posexplode(as_elements(content)).alias("index", "item"))
     href = text_at(F.col("item"), "$.href")
@@ -72,7 +73,7 @@ def attach_feature_records(items: DataFrame, responses: DataFrame) -> DataFrame:
     """The resolved items whose last successful detail response is a JSON object, with its members as ``record``."""
     bodies = latest_successes(responses, "resource_id").select("resource_id", "body")
     paired = lookup_join(items, bodies, ["resource_id"], spread_by=items.columns, how="inner")
-    record = as_members(parse_document(paired, "body"))
+    record = as_members(parse_document(paired.sparkSession, "body"))
     return paired.select(*items.columns, once(record).alias("record")).where(F.isnotnull("record"))
 
 

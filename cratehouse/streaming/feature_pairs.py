@@ -48,7 +48,7 @@ def pair_feature_responses(
 
 def usable_answers(responses: DataFrame) -> DataFrame:
     """The distinct successful responses whose body is a JSON object."""
-    usable = responses.where(succeeded() & as_members(parse_document(responses, "body")).isNotNull())
+    usable = responses.where(succeeded() & as_members(parse_document(responses.sparkSession, "body")).isNotNull())
     return usable.select(F.col("request_id").alias("response_id"), "resource_id", "fetched_at").distinct()
 
 

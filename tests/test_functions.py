@@ -115,12 +115,12 @@ def test_csv_records_are_strict(spark):
 def test_json_must_be_one_whole_document(spark):
     good = {' {"a": 1}\n': '{"a":1}', "[]": "[]", "7": "7"}
     bad = [None, "", "{'a': 1}", '{"a": NaN}', '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "[1]]", "[[1]"]
-    assert_maps(spark, lambda text: F.to_json(json_values.parse_document(text)), good | dict.fromkeys(bad))
+    assert_maps(spark, lambda text: F.to_json(json_values.parse_document(spark, text)), good | dict.fromkeys(bad))
 
 
 def test_only_json_numbers_are_numbers(spark):
     expected = {"0.10": 0.1, "3": 3.0, "1e-7": 1e-7, '"0.5"': None, "true": None, "[1]": None, "null": None}
-    assert_maps(spark, lambda text: json_values.as_number(json_values.parse_document(text)), expected)
+    assert_maps(spark, lambda text: json_values.as_number(json_values.parse_document(spark, text)), expected)
 
 
 def test_statistics_are_null_where_undefined(spark):
