@@ -15,7 +15,7 @@ def parse_document(spark: SparkSession, text: Column | str) -> Column:
     Of members that share a name, the last counts. Spark offers that only as a setting, which is switched on for the
     session; it merely lets the parser accept valid JSON that it would otherwise refuse.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     whole = F.filter(F.array(wrapped), lambda pair: text_at(pair, "$[1]") == END_MARK)
     return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
