@@ -19,6 +19,7 @@ from cratehouse.llm.groups import with_component_ids
 from cratehouse.llm.scratch import store, store_summed, task_count
 from cratehouse.operators.joins import lookup_join
 from cratehouse.operators.ranking import best_per_key
+from cratehouse.operators.reshaping import union_all
 from cratehouse.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,6 +30,9 @@ BIT_VALUES = [*(1 << bit for bit in range(BITS - 1)), -(1 << BITS - 1)]
 HASH_SEED = 42
 SHINGLES_PER_STEP = 1 << 15
 VARIANTS_PER_TASK = 4_000_000
+VARIANTS_PER_PASS = 64_000_000
+# The parities of a variant under these masks pick its pass, of which there are so at most eight.
+PASS_MASKS = (0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
 
 
 def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -40,8 +44,7 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_bits: int = 3
     """
     prints = store(docs.select("doc_id", fingerprint(or_empty("text"), shingle_words).alias("node")))
     nodes, n_nodes = store_summed(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    links = store(close_pairs(nodes.select("node"), n_nodes, max_bits))
-    named = store(with_component_ids(nodes, links))
+    named = store(with_component_ids(nodes, close_pairs(nodes.select("node"), n_nodes, max_bits)))
     grouped = lookup_join(prints, named, ["node"], spread_by=["doc_id"])
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
@@ -75,20 +78,36 @@ def close_pairs(nodes: DataFrame, n_nodes: int, max_bits: int) -> DataFrame:
 
     The smallest fingerprint whose ball holds a variant is close to every other one that emits it. It acts as their
     hub, so a variant yields one pair per member instead of all pairs of members.
+
+    The variants outweigh the texts, so a large corpus shuffles them in several passes, each of which takes its share
+    of all variants and frees its disk before the next. A pair may turn up in more than one pass.
     """
     ball, rim = _ball(max_bits // 2), _rim(max_bits // 2 + 1) if max_bits % 2 else []
-    n_tasks = task_count(nodes.sparkSession, n_nodes * (len(ball) + len(rim) // 2), VARIANTS_PER_TASK)
+    n_variants = n_nodes * (len(ball) + len(rim) // 2)
+    pass_masks = PASS_MASKS[: (n_variants // VARIANTS_PER_PASS).bit_length()]
+    n_passes = 2 ** len(pass_masks)
+    n_tasks = task_count(nodes.sparkSession, n_variants // n_passes, VARIANTS_PER_TASK)
     spread, node = nodes.repartition(n_tasks, "node"), F.col("node")
 
-    def variants(flips: list[dict]) -> DataFrame:
-        tried = spread.select(node, F.inline(constant(flips, "array<struct<mask: long, if_set: long>>")))
-        emitted = tried.where(node.bitwiseAND(F.col("if_set")) == F.col("if_set"))
+    # Parities add up under XOR, so a fingerprint's own tell which of the flips lead into a given pass.
+    own_parities = sum((F.bit_count(node.bitwiseAND(mask)) % 2 * 2**n for n, mask in enumerate(pass_masks)), F.lit(0))
+
+    def variants(flips: list[dict], share: int) -> DataFrame:
+        by_parities = [[] for _ in range(n_passes)]
+        for flip in flips:
+            parities = sum((flip["mask"] & mask).bit_count() % 2 * 2**n for n, mask in enumerate(pass_masks))
+            by_parities[parities ^ share].append(flip)
+        table = constant(by_parities, "array<array<struct<mask: long, if_set: long>>>")
+        emitted = spread.select(node, F.inline(table[own_parities])).where("(node & if_set) = if_set")
         return emitted.select(node, node.bitwiseXOR(F.col("mask")).alias("variant")).repartition(n_tasks, "variant")
 
-    hubs = variants(ball).groupBy("variant").agg(F.min(node).alias("hub"))
-    collisions = variants(ball + rim).join(hubs.hint("shuffle_hash"), "variant").where(node != F.col("hub"))
-    pairs = collisions.select(F.greatest(node, "hub").alias("one"), F.least(node, "hub").alias("other")).distinct()
-    return pairs.where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_bits)
+    def verified_pairs(share: int) -> DataFrame:
+        hubs = variants(ball, share).groupBy("variant").agg(F.min(node).alias("hub"))
+        collisions = variants(ball + rim, share).join(hubs.hint("shuffle_hash"), "variant").where(node != F.col("hub"))
+        pairs = collisions.select(F.greatest(node, "hub").alias("one"), F.least(node, "hub").alias("other")).distinct()
+        return pairs.where(F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_bits)
+
+    return union_all(store(verified_pairs(share)) for share in range(n_passes))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

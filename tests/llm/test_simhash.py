@@ -24,7 +24,8 @@ def expected(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 4])
-def test_variants_meet_for_every_pair_within_the_radius_and_for_no_other(spark, max_bits):
+def test_variants_meet_for_every_pair_within_the_radius_and_for_no_other(spark, monkeypatch, max_bits):
+    monkeypatch.setattr("cratehouse.llm.simhash.VARIANTS_PER_PASS", 300_000)
     chance, prints = random.Random(max_bits), {0, 2**64 - 1, 2**63, 2**63 + 2**62 + 2**31}
     for _ in range(300):
         start = chance.getrandbits(64)
