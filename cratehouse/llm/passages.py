@@ -20,13 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.llm.arrays import blocks, offsets_of
 from cratehouse.llm.columns import or_empty
-from cratehouse.llm.minimizers import cut_passages
+from cratehouse.llm.minimizers import Cuts, cut_passages
 from cratehouse.llm.scratch import store, store_summed
 from cratehouse.operators.joins import lookup_join
 from cratehouse.runtime import ship_with_tasks
@@ -35,11 +36,13 @@ ship_with_tasks(__name__)
 
 MAX_PASSAGES_PER_ANCHOR = 1000
 PASSAGES_PER_BATCH = 10_000
+CUT_BYTES = 1 << 19
 LAST_ID = 2**63 - 1
 
 # A text is named by the hash of its content within a scope: a document's id, or a passage's anchor.
 KEY = ["scope", "digest"]
-CUT = ["start", "length", "anchor", "anchor_offset"]
+OWNER = [*KEY, "first_doc", "copies"]
+PLACE = ["start", "anchor", "anchor_offset"]
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -48,12 +51,12 @@ class Unit(NamedTuple):
 
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
-    numbers: Callable[[bytes], np.ndarray]
+    numbers: Callable[[Sequence], np.ndarray]
     offsets: Callable[[bytes], Sequence[int]]
 
 
-def _word_numbers(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
+def _word_numbers(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<u8")
 
 
 def _word_offsets(text: bytes) -> np.ndarray:
@@ -90,7 +93,10 @@ class RepeatSearch:
         grams = sorted({max(self.window * quarters // 4, 1) for quarters in (1, 3, 4)})
 
         removed = self._spans_in(texts, grams).where(~F.col("spared_doc").eqNullSafe(F.col("scope")))
-        spans = store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        # Spans that start within one window of each other overlap, so a text keeps at most one per window's length.
+        nearby = removed.repartition(*KEY).groupBy(*KEY, F.floor(F.col("start") / self.window))
+        joined = nearby.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        spans = store(joined.groupBy(*KEY).agg(F.sort_array(F.collect_list("span")).alias("spans")))
         schema = "doc_id long, n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
         return keyed.join(spans, KEY, "left").drop(*KEY).mapInArrow(partial(_remove_spans, self.unit), schema)
 
@@ -101,54 +107,67 @@ class RepeatSearch:
         distinct = occurrences.groupBy("anchor", "anchor_offset", "content").agg(*copies)
         passages, n_bytes = store_summed(distinct.withColumn("digest", F.xxhash64("content")), F.length("content"))
 
-        sizes = passages.groupBy("anchor").count()
-        crowded, n_crowded = store_summed(sizes.where(F.col("count") > self.max_passages_per_anchor).select("anchor"))
-        if n_crowded and len(grams) > 1:
-            recut = passages.join(crowded, "anchor", "left_semi").withColumnRenamed("anchor", "scope")
-            deeper = self._spans_in(store(recut.select(texts.columns)), grams[1:]).withColumnRenamed("scope", "anchor")
-            found = self.search(passages.join(crowded, "anchor", "left_anti"), n_bytes).unionByName(deeper)
-        else:
-            found = self.search(passages, n_bytes)
-
-        found = store(found.withColumnRenamed("digest", "passage"))
+        found = store(self._search_or_recut(passages, n_bytes, grams[1:]).withColumnRenamed("digest", "passage"))
         placed = occurrences.select(*KEY, "anchor", "passage", F.col("start").alias("shift"))
         joined = lookup_join(placed, found, ["anchor", "passage"], spread_by=[*KEY, "shift"], how="inner")
         shifted = [(F.col(bound) + F.col("shift")).alias(bound) for bound in ("start", "end")]
         return joined.select(*KEY, *shifted, "spared_doc")
 
+    def _search_or_recut(self, passages: DataFrame, n_bytes: int, longer_grams: list[int]) -> DataFrame:
+        """The spans of distinct passages. Those under a crowded anchor are treated as texts of their own."""
+        sizes = passages.groupBy("anchor").count().where(F.col("count") > self.max_passages_per_anchor)
+        crowded, n_crowded = store_summed(sizes.select("anchor")) if longer_grams else (None, 0)
+        if not n_crowded:
+            return self.search(passages, n_bytes)
+        recut = passages.join(crowded, "anchor", "left_semi").withColumnRenamed("anchor", "scope")
+        deeper = self._spans_in(store(recut.select(*OWNER, "content")), longer_grams)
+        calm = self.search(passages.join(crowded, "anchor", "left_anti"), n_bytes)
+        return calm.unionByName(deeper.withColumnRenamed("scope", "anchor"))
+
     def _shared_passages(self, texts: DataFrame, gram: int) -> DataFrame:
         """Every occurrence of a passage whose anchor occurs again. The anchors are counted before any text moves."""
-        cut = partial(_cut_texts, self.unit, self.window, gram)
-        cuts = store(texts.mapInArrow(cut, ", ".join(f"{name} long" for name in [*KEY, "copies", *CUT])))
-        counts = cuts.groupBy("anchor").agg(F.sum("copies").alias("n"))
-        shared = store(counts.where(F.col("n") > 1).select("anchor"))
-        wanted = lookup_join(cuts.drop("copies"), shared, ["anchor"], spread_by=[*KEY, "start"], how="inner")
-        by_text = store(wanted.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct(*CUT))).alias("cuts")))
-
-        numbers = ", ".join(f"{name} long" for name in [*KEY, "first_doc", "copies", *CUT])
-        spelt = texts.join(by_text, KEY).mapInArrow(partial(_spell_cuts, self.unit), f"{numbers}, content binary")
-        return spelt.drop("length").withColumn("passage", F.xxhash64("content"))
-
-
-def _cut_texts(unit: Unit, window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "content"):
-        tokens = [unit.numbers(text) for text in block["content"].to_pylist()]
-        cuts = cut_passages(np.concatenate(tokens), offsets_of(list(map(len, tokens))), window, gram)
-        owners = block.select([*KEY, "copies"]).take(cuts.text)
-        yield pa.record_batch([*owners.columns, *(getattr(cuts, name) for name in CUT)], [*owners.schema.names, *CUT])
-
-
-def _spell_cuts(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "content"):
-        tokens = [unit.split(text) for text in block["content"].to_pylist()]
-        all_cuts = pa.RecordBatch.from_struct_array(block["cuts"].flatten())
-        all_texts = np.repeat(np.arange(len(block)), block["cuts"].value_lengths())
-        for first in range(0, len(all_cuts), PASSAGES_PER_BATCH):
-            cuts, texts = (rows[first : first + PASSAGES_PER_BATCH] for rows in (all_cuts, all_texts))
-            places = zip(texts.tolist(), cuts["start"].to_numpy().tolist(), cuts["length"].to_numpy().tolist())
-            content = pa.array([unit.join(tokens[text][at : at + length]) for text, at, length in places], pa.binary())
-            owners = block.select([*KEY, "first_doc", "copies"]).take(texts)
-            yield pa.record_batch([*owners.columns, *cuts.columns, content], [*owners.schema.names, *CUT, "content"])
+        cut = partial(_cut, self.unit, self.window, gram)
+        anchors = store(texts.mapInArrow(partial(_list_anchors, cut), _longs(*KEY, "anchor", "n")))
+        shared = store(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1).select("anchor"))
+        wanted = lookup_join(anchors.drop("n"), shared, ["anchor"], spread_by=KEY, how="inner")
+        by_text = store(wanted.groupBy(*KEY).agg(F.collect_set("anchor").alias("shared")))
+
+        spell = partial(_spell_passages, cut, self.unit.join)
+        spelt = texts.join(by_text, KEY).mapInArrow(spell, f"{_longs(*OWNER, *PLACE)}, content binary")
+        return spelt.withColumn("passage", F.xxhash64("content"))
+
+
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _cut(unit: Unit, window: int, gram: int, block: pa.RecordBatch) -> tuple[list[Sequence], Cuts]:
+    """The tokens of each text of a block, and all their passages."""
+    tokens = list(map(unit.split, block["content"].to_pylist()))
+    numbers = np.concatenate(list(map(unit.numbers, tokens)))
+    return tokens, cut_passages(numbers, offsets_of(list(map(len, tokens))), window, gram)
+
+
+def _list_anchors(cut: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's anchors and how often they occur. A periodic stretch repeats one anchor, and gives one row."""
+    for block in blocks(batches, "content", CUT_BYTES):
+        _, cuts = cut(block)
+        firsts = np.flatnonzero(np.diff(cuts.text, prepend=-1) | np.diff(cuts.anchor, prepend=0))
+        owners = block.select([*KEY, "copies"]).take(cuts.text[firsts])
+        n = np.diff(firsts, append=len(cuts.text)) * owners["copies"].to_numpy()
+        yield pa.record_batch([*owners.select(KEY).columns, cuts.anchor[firsts], n], [*KEY, "anchor", "n"])
+
+
+def _spell_passages(cut: Callable, join: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "content", CUT_BYTES):
+        tokens, all_cuts = cut(block)
+        wanted = np.flatnonzero(pc.is_in(all_cuts.anchor, block["shared"].flatten()))
+        for first in range(0, len(wanted), PASSAGES_PER_BATCH):
+            cuts = Cuts(*(column[wanted[first : first + PASSAGES_PER_BATCH]] for column in all_cuts))
+            places = zip(cuts.text.tolist(), cuts.start.tolist(), cuts.length.tolist())
+            content = pa.array([join(tokens[text][at : at + length]) for text, at, length in places], pa.binary())
+            columns = [*block.select(OWNER).take(cuts.text).columns, *(getattr(cuts, name) for name in PLACE), content]
+            yield pa.record_batch(columns, [*OWNER, *PLACE, "content"])
 
 
 def _merged(spans: pa.ListArray) -> pa.ListArray:

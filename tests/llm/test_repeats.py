@@ -27,7 +27,8 @@ TEXTS = [
     *map(patchwork, range(1, 40)),
     *(" ".join(random.Random(seed).choices("ab", k=80)) for seed in range(6)),
     *[SHARED, SHARED.replace(" ", "\n\t"), SHARED.rpartition(" ")[0], f"x {SHARED}\ny", f"{TWICE} and {TWICE}"],
-    *["é" * 100, "é" * 100 + "!", "z" * 200, "y" * 201, "x" * 199, "x" * 199, "la " * 300, "la " * 120],
+    *["é" * 100, "é" * 100 + "!", "z" * 200, "y" * 201, "w" * 20_000, "x" * 199, "x" * 199],
+    *["la " * 300, "la " * 120],
     f"{prose(3, 12_000)} {SHARED} {prose(4, 100)}",
 ]
 ROWS = [*zip(random.Random(0).sample(range(-50, 500), len(TEXTS)), TEXTS), *[(600, prose(5, 60))] * 2, (None, SHARED)]
