@@ -53,13 +53,7 @@ def _repeated_spans(passages: DataFrame, min_bytes: int) -> DataFrame:
     for offset in doubling_steps(core_cells):
         tied = _reranked(_paired(tied, offset, stride), "rank", "rank_ahead").drop("rank_ahead")
 
-    # Each window around a tied core is told apart by the core's rank, where that lies in it, and its other bytes.
-    n_windows = F.length("flanks") - flank_bytes + 1
-    windows = tied.where(n_windows > 0).withColumn("shift", F.explode(F.sequence(F.lit(0), n_windows - 1)))
-    rest = _bytes_at("flanks", F.col("shift"), flank_bytes).alias("rest")
-    start = (_first_window(stride) + F.col("shift")).cast("long").alias("start")
-    keyed = windows.select("anchor", "digest", "copies", "rank", (F.col("position") - start).alias("lead"), rest, start)
-    repeated = _reranked(keyed, "rank", "lead", "rest")
+    repeated = _reranked(_windows(tied, stride, flank_bytes), "rank", "lead", "rest")
 
     # All windows of a passage hold its anchor, so the repeated ones cover a single span.
     bounds = [F.min("start").alias("start"), (F.max("start") + min_bytes).alias("end")]
@@ -94,6 +88,28 @@ def _paired(tied: DataFrame, offset: int, stride: int) -> DataFrame:
     return paired.where(F.col("rank_ahead").isNotNull())
 
 
+def _windows(tied: DataFrame, stride: int, flank_bytes: int) -> DataFrame:
+    """The windows around tied cores, told apart by the core's ``rank``, the bytes that ``lead`` it, and the ``rest``.
+
+    Cores with equal flanks have equal windows. One of them brings all its windows, in case cores with other flanks
+    share some; for the others, the first and the last window are enough to mark the span.
+    """
+    last_shift = F.length("flanks") - flank_bytes
+    cores = tied.where(last_shift >= 0).withColumn("lead", F.col("position") - _first_window(stride))
+    by_flanks = Window.partitionBy("anchor", "rank").orderBy("lead", "flanks")
+    n_equal = F.sum("copies").over(by_flanks.rangeBetween(Window.currentRow, Window.currentRow))
+    n_tied = F.sum("copies").over(by_flanks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    brings_all = (F.row_number().over(by_flanks) == F.rank().over(by_flanks)) & (n_equal < n_tied)
+    marked = cores.withColumns({"brings_all": brings_all, "copies": n_equal})
+
+    step = F.when(F.col("brings_all"), 1).otherwise(F.greatest(last_shift, F.lit(1)))
+    shifts = F.sequence(F.lit(0), last_shift, step)
+    lead = F.col("lead") - F.col("shift")
+    start, rest = (F.col("position") - lead).cast("long"), _bytes_at("flanks", F.col("shift"), flank_bytes)
+    described = [lead.alias("lead"), rest.alias("rest"), start.alias("start")]
+    return marked.withColumn("shift", F.explode(shifts)).select("anchor", "digest", "copies", "rank", *described)
+
+
 def _reranked(positions: DataFrame, *key: str) -> DataFrame:
     """Sort by the key, make its place the new ``rank``, and keep the positions whose key occurs more than once."""
     by_key = Window.partitionBy("anchor").orderBy(*key)
