@@ -90,11 +90,13 @@ def _cell(measure: Column, max_gap: int) -> Column:
 
 
 def _meet(asked: DataFrame, offered: DataFrame, max_gap: int) -> DataFrame:
-    """The probe rows and index rows with the same ``block`` whose measures are close enough."""
+    """The probe rows and index rows with the same ``block`` whose measures are close enough; hot ones salted."""
     cells = F.sequence(_cell(F.col("measure") - max_gap, max_gap), _cell(F.col("measure") + max_gap, max_gap))
-    same_block = (F.col("block") == F.col("match_block")) & (F.col("cell") == _cell(F.col("match_measure"), max_gap))
+    probing = asked.withColumn("cell", F.explode(cells))
+    indexed = _as_matches(offered).withColumnRenamed("match_block", "block")
     # Spark takes exploded rows to be as small as their source, and might broadcast them without the hint.
-    met = asked.withColumn("cell", F.explode(cells)).join(_as_matches(offered).hint("merge"), same_block)
+    placed = indexed.withColumn("cell", _cell(F.col("match_measure"), max_gap)).hint("merge")
+    met = lookup_join(probing, placed, ["block", "cell"], spread_by=["number"], how="inner")
     return met.where(_gap() <= max_gap)
 
 

@@ -79,6 +79,12 @@ def test_the_dashboard_answers_alike_from_gold_and_silver(finished, question):
     assert_same_rows(from_gold, getattr(dashboard, question)(finished.tracks_matched.read()).collect())
 
 
+def test_bronze_keeps_columns_that_the_catalogue_does_not_know(house, tmp_path):
+    (tmp_path / "export.csv").write_text("label|track_id|year\nDeep Cuts|a|1994\n")
+    extract.extract(house, str(tmp_path / "export.csv"))
+    assert rows_of(house.bronze.read_all_columns(), "track_id", "label", "decade") == [("a", "Deep Cuts", 1990)]
+
+
 def test_extract_stores_both_lookups(house, catalog_csv, odd_dir):
     outcome = extract.extract(house, catalog_csv, extract.Lookups(True, True, odd_dir))
     assert set(outcome.values()) == {"written"}
