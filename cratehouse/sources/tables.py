@@ -96,7 +96,7 @@ class Table:
 
 
 class ChangeSet(NamedTuple):
-    """One folder of upserted rows."""
+    """One folder of upserted rows. Merges are labelled ``merged_<tier>_<first number>``; a bare one holds all."""
 
     number: int
     label: str
@@ -105,12 +105,14 @@ class ChangeSet(NamedTuple):
     @property
     def tier(self) -> int:
         """How often its rows have been merged."""
-        return int(self.label.split("_")[1]) if self.label.startswith("merged") else 0
+        kind, *numbers = self.label.split("_")
+        return int(numbers[0]) if numbers else int(kind == "merged")
 
     @property
     def first_number(self) -> int:
         """The number of the oldest change set that it stands for."""
-        return int(self.label.split("_")[2]) if self.tier else self.number
+        _, *numbers = self.label.split("_")
+        return int(numbers[1]) if numbers else 0 if self.tier else self.number
 
 
 @dataclass(frozen=True, kw_only=True)
