@@ -7,6 +7,7 @@ trainers read them and which Spark moves as one value instead of element by elem
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -16,18 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from cratehouse.llm.arrays import blocks, cut_bytes, flat_bytes, offsets_of
+from cratehouse.llm.arrays import BLOCK_BYTES, blocks, cut_bytes, flat_bytes, offsets_of
 from cratehouse.llm.pair_index import PairIndex
 from cratehouse.llm.vocabulary import Vocabulary
 from cratehouse.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Batches = Iterator[pa.RecordBatch]
+
 TOKEN_ID = np.dtype("<u4")
-INDEXED_BYTES = 12 << 20
+TOKEN_IDS, TEXT = StructField("token_ids", BinaryType()), StructField("text", StringType())
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = INDEXED_BYTES) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each row's ``text`` by its packed ``token_ids`` and their number, ``n_tokens``.
 
     The ids are those of the ``tokenizers`` library, with no token added, cut off or padded; special tokens that the
@@ -36,14 +39,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: in
     share one index, which trades memory for speed and never changes an id.
     """
     rows = docs.drop("token_ids", "n_tokens")
-    passed_on = rows.drop("text").schema
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", block_bytes):
-            yield block.append_column("token_ids", _encode(vocabulary, block["text"])).drop_columns("text")
-
-    encoded = rows.mapInArrow(encode, StructType([*passed_on, StructField("token_ids", BinaryType())]))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long"))
+    schema = StructType([*rows.drop("text").schema, TOKEN_IDS])
+    return _counted(rows.mapInArrow(partial(_encode_batches, vocabulary, block_bytes), schema))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,12 +50,17 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     gives the tokens' names joined by spaces. Null or no ids give the empty text; an unknown id is an error.
     """
     rows = encoded.drop("text")
+    return rows.mapInArrow(partial(_decode_batches, vocabulary), StructType([*rows.schema, TEXT]))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "token_ids"):
-            yield block.append_column("text", _decode(vocabulary, block["token_ids"]))
 
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("text", StringType())]))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one Python worker per task instead of two."""
+
+    def there_and_back(batches: Batches) -> Batches:
+        return _decode_batches(vocabulary, _encode_batches(vocabulary, block_bytes, batches))
+
+    rows = docs.drop("token_ids", "n_tokens")
+    return _counted(rows.mapInArrow(there_and_back, StructType([*rows.drop("text").schema, TOKEN_IDS, TEXT])))
 
 
 def ids_as_array(token_ids: Column | str) -> Column:
@@ -71,6 +73,20 @@ def ids_as_array(token_ids: Column | str) -> Column:
     return unpack(token_ids)
 
 
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long"))
+
+
+def _encode_batches(vocabulary: Vocabulary, block_bytes: int, batches: Batches) -> Batches:
+    for block in blocks(batches, "text", block_bytes):
+        yield block.append_column("token_ids", _encode(vocabulary, block["text"])).drop_columns("text")
+
+
+def _decode_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    for block in blocks(batches, "token_ids"):
+        yield block.append_column("text", _decode(vocabulary, block["token_ids"]))
+
+
 def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
@@ -89,6 +105,8 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     is_cut[text_offsets] = True
     chunk_offsets = np.flatnonzero(is_cut)
     chunks = cut_bytes(data, chunk_offsets).dictionary_encode()
+    # Arrow would hold on to its freed buffers while NumPy, which can't reuse them, builds the index.
+    pa.default_memory_pool().release_unused()
 
     chunk_ids = _encode_chunks(vocabulary, chunks.dictionary.to_numpy(zero_copy_only=False))
     ids = _concatenated(chunk_ids, chunks.indices, np.searchsorted(chunk_offsets, text_offsets))

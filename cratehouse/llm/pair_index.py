@@ -11,6 +11,7 @@ ship_with_tasks(__name__)
 
 # Stands at positions that were merged away, and beyond both ends of every piece.
 NO_SYMBOL = -1
+POSITIONS_PER_STEP = 1 << 17
 
 
 class MergeTable:
@@ -51,7 +52,8 @@ class PairIndex:
         self._previous[offsets] = outside
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._list_pairs(positions[:-1])
+        for first in range(0, outside, POSITIONS_PER_STEP):
+            self._list_pairs(positions[:-1][first : first + POSITIONS_PER_STEP])
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply the active ranks in ascending order; returns the pieces' token ids and their offsets."""

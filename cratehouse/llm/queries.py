@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.llm.bpe import decode_documents, encode_documents
+from cratehouse.llm.bpe import round_trip
 from cratehouse.llm.columns import SPACE, WORD, single_spaced
 from cratehouse.llm.embedding_dedup import embedding_groups
 from cratehouse.llm.language import identify_languages, train_language_model
@@ -38,7 +38,7 @@ def corpus_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def token_report(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's number of tokens, the digests of its ids and of what they decode to, and the packed ids."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = round_trip(docs.select("doc_id", "text"), vocabulary)
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", "n_tokens", *digests, "token_ids")
 
