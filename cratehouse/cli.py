@@ -53,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cratehouse").setLevel(logging.INFO)
     try:
-        result = args.command(Lakehouse(build_session(args.master), args.root), args)
+        result = args.command(Lakehouse(build_session(args.master), args.root, args.track_buckets), args)
     except (OSError, ValueError, argparse.ArgumentError) as error:
         log.error("%s", error)
         return 1
@@ -155,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cratehouse", description="A music catalogue warehouse on PySpark.")
     parser.add_argument("--root", required=True, help="the lakehouse's folder")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--track-buckets", type=int, metavar="N", help="write the tables of tracks in N buckets")
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 

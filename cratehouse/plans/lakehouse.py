@@ -16,14 +16,22 @@ from cratehouse.sources.tables import KeyedTable, MissingTableError, Table
 
 STAGES = ("extract", "transform", "load")
 STARTED, DONE, OUTDATED = "started", "done", "outdated"
+TRACK_KEYS = (("track_id",), ("track_sk",))
 
 
 class Lakehouse:
-    """The tables under one root folder, on any file system that Spark can reach. Creating it touches no file."""
+    """The tables under one root folder, on any file system that Spark can reach. Creating it touches no file.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables with one row per track are written in ``track_buckets`` buckets, so that they join and count their keys
+    without a shuffle. 0 writes plain Parquet, and by default each table keeps the layout that it has.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, track_buckets: int | None = None):
+        if track_buckets is not None and track_buckets < 0:
+            raise ValueError("The number of track buckets can't be negative.")
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.track_buckets = track_buckets
 
         self.request_logs = self.path("raw/requests")
         self.artist_lookup = self.path("raw/artist_origins")
@@ -57,7 +65,8 @@ class Lakehouse:
 
     def keyed_table(self, relative: str, columns: StructType, *key: str) -> KeyedTable:
         """A table under the root that takes upserts by ``key``."""
-        return KeyedTable(self.spark, self.path(relative), columns, key=key)
+        n_buckets = self.track_buckets if key in TRACK_KEYS else 0
+        return KeyedTable(self.spark, self.path(relative), columns, key=key, n_buckets=n_buckets)
 
     def bronze_records(self) -> DataFrame:
         """All of bronze with its order of ``arrival``: the catalogue in file order, then the deliveries by id."""

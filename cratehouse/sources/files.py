@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, which means the same to Spark's catalogue as to its readers."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as it must be named to a library other than Hadoop's."""
     file_system, location = _locate(spark, path)
@@ -75,6 +81,7 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself has written during this run."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

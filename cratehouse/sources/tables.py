@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from cratehouse.operators.ranking import best_per_key
 from cratehouse.operators.reshaping import overlay, union_all
 from cratehouse.runtime import local_frame
-from cratehouse.sources import files
+from cratehouse.sources import buckets, files
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class Table:
         """Replace the whole table. Returns ``n_rows`` and any other aggregates, measured while writing."""
         observation = Observation()
         observed = self._stored_columns(rows).observe(observation, F.count("*").alias("n_rows"), *metrics)
-        _overwrite(observed, self.path, self.partition_by)
+        self._write(observed)
         measured = observation.get
         log.info("Wrote %d rows to %s.", measured["n_rows"], self.path)
         return measured
@@ -82,6 +82,9 @@ class Table:
             # Spark replaces only the partitions that get a row.
             _overwrite(self._no_rows().drop(self.partition_by), f"{self.path}/{self.partition_by}={value}")
 
+    def _write(self, rows: DataFrame) -> None:
+        _overwrite(rows, self.path, self.partition_by)
+
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         return rows if self.keeps_other_columns else rows.select(*self.schema.names)
 
@@ -125,10 +128,14 @@ class KeyedTable(Table):
 
     Whenever ``sets_per_merge`` change sets of one tier have gathered, they are merged into one of the next. Over n
     upserts, a row is so rewritten only about log n times, and a read opens only about log n folders.
+
+    A full write is hashed by key into ``n_buckets``: none if that is 0, and by default as many as the table has now.
+    Looking up a few keys then opens only their buckets, and no lookup shuffles the full write.
     """
 
     key: tuple[str, ...]
     sets_per_merge: int = 8
+    n_buckets: int | None = None
     _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -144,15 +151,14 @@ class KeyedTable(Table):
 
         The filter runs on every scan, before any shuffle, so it must treat all versions of a key alike.
         """
-        base = keep(super().read()) if super().exists() else None
-        if change_sets := self._live_change_sets():
-            changed = self._newest_rows(change_sets, keep)
-            return changed if base is None else overlay(base, changed, self.key)
-        return self._no_rows() if base is None else base
+        return self._current_rows(self._full_write(), keep)
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
         """The current rows whose keys are among ``rows``. If those are few, the table is scanned but not shuffled."""
-        return self.read_some(lambda scan: scan.join(rows.select(*self.key), list(self.key), "left_semi"))
+        keys, base = rows.select(*self.key), self._full_write()
+        if base is not None and (n_buckets := buckets.stored_count(self.spark, self.path)):
+            base = buckets.holding(base, keys, n_buckets)
+        return self._current_rows(base, lambda scan: scan.join(keys, list(self.key), "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows by key and return them as stored, with any extra columns kept as an audit trail.
@@ -175,6 +181,27 @@ class KeyedTable(Table):
         live = self._live_change_sets()
         return [old.path for old in self._change_sets() if live and old.number < live[-1].number and old not in live]
 
+    def _write(self, rows: DataFrame) -> None:
+        n_buckets = buckets.stored_count(self.spark, self.path) if self.n_buckets is None else self.n_buckets
+        if n_buckets:
+            buckets.write(rows, self.path, self.key, n_buckets)
+        else:
+            super()._write(rows)
+
+    def _scan(self, folder: str) -> DataFrame:
+        if folder == self.path and (n_buckets := buckets.stored_count(self.spark, folder)):
+            return buckets.scan(self.spark, folder, self.schema, self.key, n_buckets)
+        return super()._scan(folder)
+
+    def _full_write(self) -> DataFrame | None:
+        return self._scan(self.path) if super().exists() else None
+
+    def _current_rows(self, base: DataFrame | None, keep: RowFilter) -> DataFrame:
+        if change_sets := self._live_change_sets():
+            changed = self._newest_rows(change_sets, keep)
+            return changed if base is None else overlay(keep(base), changed, self.key)
+        return self._no_rows() if base is None else keep(base)
+
     def _merge_full_tiers(self, live: list[ChangeSet], retire: bool) -> None:
         """What an earlier merge superseded can go now; what this one supersedes stays for readers under way."""
         superseded = self._written - {change_set.path for change_set in live} if retire else set()
