@@ -17,7 +17,7 @@ from cratehouse.operators.responses import artist_origins
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.load import extend_warehouse
 from cratehouse.plans.transform import read_origins
-from cratehouse.runtime import concurrently, materialize
+from cratehouse.runtime import concurrently, materialize, scratch_scope
 from cratehouse.schemas import TRACKS
 from cratehouse.sources.tables import KeyedTable, MissingTableError
 
@@ -40,7 +40,8 @@ def merge_deliveries(house: Lakehouse, deliveries: DataFrame) -> DataFrame:
 
     The result is that of a full rebuild. Malformed records and records without an id go to the quarantine table.
     """
-    return _merge_parsed(house, materialize(parse_records(deliveries)))
+    with scratch_scope(house.spark):
+        return _merge_parsed(house, materialize(parse_records(deliveries)))
 
 
 def refresh_all(
@@ -56,11 +57,12 @@ def refresh_all(
     """
     if not house.is_done("load"):
         raise MissingTableError(f"There is no finished run in {house.root} to refresh.")
-    parsed = materialize(parse_records(deliveries))
-    house.delivered.append(with_decade(distinct_records(parsed.where(has_status(OK)))))
-    if searches is not None:
-        merge_artist_lookup(house, artist_origins(house.bronze_records(), searches), lookup_path)
-    return _apply_parsed(house, parsed, materialize(read_origins(house, lookup_path)), run_date)
+    with scratch_scope(house.spark):
+        parsed = materialize(parse_records(deliveries))
+        house.delivered.append(with_decade(distinct_records(parsed.where(has_status(OK)))))
+        if searches is not None:
+            merge_artist_lookup(house, artist_origins(house.bronze_records(), searches), lookup_path)
+        return _apply_parsed(house, parsed, materialize(read_origins(house, lookup_path)), run_date)
 
 
 def apply_deliveries(
@@ -70,7 +72,8 @@ def apply_deliveries(
 
     Tracks whose artist has another place in ``origins`` by now count as changed too. Bronze is left alone.
     """
-    return _apply_parsed(house, materialize(parse_records(deliveries)), origins, run_date)
+    with scratch_scope(house.spark):
+        return _apply_parsed(house, materialize(parse_records(deliveries)), origins, run_date)
 
 
 def _apply_parsed(house: Lakehouse, parsed: DataFrame, origins: DataFrame, run_date: date | None) -> DataFrame:

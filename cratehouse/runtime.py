@@ -2,8 +2,10 @@
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The scratch folders made so far in the innermost open scope.
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for running the jobs on their own. The library works in any other session as well."""
@@ -33,9 +38,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that every executor can reach and that lasts for this application.
+    """A new folder under ``spark.checkpoint.dir`` that every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder on its own machine.
+    It lasts until the end of the enclosing :func:`scratch_scope`, or else of the application. Only a local session may
+    leave the setting out; it then gets a temporary folder on its own machine.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -44,7 +50,22 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cratehouse-"))
         shared = context.getCheckpointDir()
-    return files.make_temporary_folder(spark, shared)
+    folder = files.make_temporary_folder(spark, shared)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block has made, and no others, when it ends or fails."""
+    made = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            files.remove_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,10 +73,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for what ``job`` returns, and remove the scratch tables that only led to it."""
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _stored_in(folder, job())
 
 
 def materialize_measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
@@ -81,10 +106,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,7 @@ from cratehouse.operators.quality import out_of_range
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.schemas import LONG, TEXT, UNIT_FEATURES, schema
 from cratehouse.streaming.deduplication import first_sightings
-from cratehouse.streaming.jobs import StreamJob, add_to_totals, stage_batch, start
+from cratehouse.streaming.jobs import StreamJob, add_to_totals, in_batches, stage_batch, start
 
 FILE_COUNTS = ("n_ok", "n_malformed", "null_ids", "distinct_ids", "bad_popularity", "bad_features")
 FILE_TOTALS = schema(file_name=TEXT, **dict.fromkeys(FILE_COUNTS, LONG))
@@ -50,7 +50,7 @@ def watch_delivery_quality(house: Lakehouse, deliveries: DataFrame, interval: st
         passed = (F.col("null_ids") == 0) & (F.col("duplicate_ids") == 0)
         return totals.read_or_empty().select("file_name", *counts).withColumn("passed", passed)
 
-    query = start(house, "delivery_quality", events.writeStream.foreachBatch(count_batch), interval)
+    query = start(house, "delivery_quality", in_batches(events, count_batch), interval)
     return StreamJob([query], verdicts)
 
 

@@ -9,7 +9,7 @@ from cratehouse.operators.reshaping import union_all
 from cratehouse.operators.responses import resolved_items, succeeded
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.schemas import INT, LONG, TEXT, TIMESTAMP, schema
-from cratehouse.streaming.jobs import StreamJob, stage_batch, start
+from cratehouse.streaming.jobs import StreamJob, in_batches, stage_batch, start
 
 MAX_WAIT_SECONDS = 3600
 
@@ -41,7 +41,7 @@ def pair_feature_responses(
         items = union_all([events.where(F.isnull("response_id")), stored_items]).select(*ITEMS.names).distinct()
         pairs.upsert(first_answers(items, stored_answers), batch_id)
 
-    writer = union_all([resolutions, responses]).writeStream.foreachBatch(pair_batch)
+    writer = in_batches(union_all([resolutions, responses]), pair_batch)
     query = start(house, "feature_pairs", writer, interval)
     return StreamJob([query], lambda: pairs.read_or_empty().drop("fetched_at"))
 

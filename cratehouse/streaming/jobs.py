@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cratehouse.functions.statistics import total
 from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
+from cratehouse.runtime import scratch_scope
 from cratehouse.sources import files
 from cratehouse.sources.tables import KeyedTable
 
@@ -58,6 +59,16 @@ def start(house: Lakehouse, name: str, writer: DataStreamWriter, interval: str |
         return triggered.option("checkpointLocation", house.path(f"streams/{name}/checkpoint")).start()
 
 
+def in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls ``handle`` for each micro-batch and then removes that batch's scratch tables."""
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_tidily)
+
+
 def _state_partitions(spark: SparkSession) -> str:
     """One state store per core. A checkpoint keeps their number for good, so a cluster, which may grow, gets more."""
     cores = spark.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.runtime import materialize
 from cratehouse.schemas import DATE, LONG, TEXT, schema
 from cratehouse.streaming.deduplication import first_sightings
-from cratehouse.streaming.jobs import StreamJob, add_to_totals, stage_batch, start
+from cratehouse.streaming.jobs import StreamJob, add_to_totals, in_batches, stage_batch, start
 
 LATE_AFTER_HOURS = 48
 DAY_TOTALS = schema(day=DATE, genre=TEXT, n_polls=LONG, popularity_sum=LONG, n_late=LONG)
@@ -41,5 +41,5 @@ def follow_genre_popularity(
         mean = F.try_divide("popularity_sum", "n_polls").alias("mean_popularity")
         return totals.read_or_empty().select("day", "genre", "n_polls", mean, "n_late")
 
-    writer = first_sightings(valid_polls(polls).drop("isrc"), "poll_id").writeStream.foreachBatch(count_batch)
+    writer = in_batches(first_sightings(valid_polls(polls).drop("isrc"), "poll_id"), count_batch)
     return StreamJob([start(house, "genre_popularity", writer, interval)], days)

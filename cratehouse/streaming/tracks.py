@@ -18,7 +18,7 @@ from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.runtime import materialize
 from cratehouse.schemas import DOUBLE, INT, LONG, MATCHED_TRACKS, TEXT, schema
-from cratehouse.streaming.jobs import StreamJob, add_to_totals, start
+from cratehouse.streaming.jobs import StreamJob, add_to_totals, in_batches, start
 
 LIVE_TRACKS = schema(MATCHED_TRACKS, row_idx=LONG)
 TREND_TRACKS = schema(track_id=TEXT, row_idx=LONG, popularity=INT, year=INT, **dict.fromkeys(TREND_FEATURES, DOUBLE))
@@ -48,7 +48,7 @@ def maintain_matched_tracks(
         matched = attach_origins(_best_of(batch), origins, listings=typed_tracks(batch))
         table.upsert(changed_rows(stored, matched, "track_id", is_better_listing).drop("previous"), batch_id)
 
-    query = start(house, "live_tracks", records.writeStream.foreachBatch(merge_batch), interval)
+    query = start(house, "live_tracks", in_batches(records, merge_batch), interval)
     return StreamJob([query], lambda: table.read_or_empty().drop("row_idx"))
 
 
@@ -74,7 +74,7 @@ def maintain_yearly_trend(house: Lakehouse, records: DataFrame, interval: str |
         means = [F.try_divide(f"sum_{name}", f"n_{name}").alias(name) for name in TREND_FEATURES]
         return totals.read_or_empty().where(F.col("n") > 0).select("year", "n", *means)
 
-    return StreamJob([start(house, "yearly_trend", records.writeStream.foreachBatch(merge_batch), interval)], trend)
+    return StreamJob([start(house, "yearly_trend", in_batches(records, merge_batch), interval)], trend)
 
 
 def _track_ids(batch: DataFrame) -> DataFrame:
