@@ -37,7 +37,7 @@ def lookup_join(
     Hot keys are found in a sample of ``keys_like``, a plain scan with much the same keys, or else of ``rows``. If those
     are more than a scan they are stored first, so that they are computed only once.
     """
-    if _fits_broadcast(lookup) or _fits_broadcast(rows):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, list(on), how)
     if keys_like is None:
         keys_like = rows = materialize(rows) if _is_costly(rows) else rows
@@ -55,7 +55,8 @@ def lookup_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table to be within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

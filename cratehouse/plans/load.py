@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratehouse.operators import quality, star
+from cratehouse.operators.joins import fits_broadcast
 from cratehouse.operators.origins import is_matched
 from cratehouse.operators.reshaping import union_all
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.reports import write_report
-from cratehouse.runtime import concurrently, local_frame, materialize
+from cratehouse.runtime import concurrently, local_frame, materialize, scratch_scope
 
 
 def load(house: Lakehouse, run_date: date | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def _publish(
     number: Callable[[DataFrame, star.Dimension], DataFrame],
     write: Callable[[str, DataFrame], object],
 ) -> None:
-    """Write the dimensions and then the facts, side by side where one doesn't depend on another."""
+    """Write the dimensions before the fact that points at them, and all else side by side."""
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         write(name, rows)
@@ -75,7 +76,7 @@ def _publish(
         return stored(kind.table, number(members, kind))
 
     def artists_and_regions() -> DataFrame:
-        members = materialize(star.artist_members(matched))
+        members = _stored_members(star.artist_members(matched))
         artists, dim_region = concurrently(
             house.spark,
             lambda: number(members, star.ARTIST),
@@ -84,19 +85,25 @@ def _publish(
         return stored(star.ARTIST.table, star.link_regions(artists, dim_region))
 
     def genres_and_years() -> list[DataFrame]:
-        pairs = materialize(matched.select("genre", "year", "decade").distinct())
+        pairs = _stored_members(matched.select("genre", "year", "decade").distinct())
         return concurrently(
             house.spark,
             lambda: dimension(star.GENRE, star.genre_members(pairs)),
             lambda: dimension(star.TIME, star.time_members(pairs)),
         )
 
-    dim_artist, (dim_genre, dim_time) = concurrently(house.spark, artists_and_regions, genres_and_years)
-    concurrently(
-        house.spark,
-        lambda: write("fact_track", star.track_fact(matched, dim_artist, dim_genre, dim_time)),
-        lambda: write("fact_track_popularity", popularity),
-    )
+    def dimensions_and_tracks() -> None:
+        dim_artist, (dim_genre, dim_time) = concurrently(house.spark, artists_and_regions, genres_and_years)
+        write("fact_track", star.track_fact(matched, dim_artist, dim_genre, dim_time))
+
+    with scratch_scope(house.spark):
+        concurrently(house.spark, dimensions_and_tracks, lambda: write("fact_track_popularity", popularity))
+
+
+def _stored_members(members: DataFrame) -> DataFrame:
+    """Members few enough to be broadcast are read as one partition, which is sorted and numbered without a shuffle."""
+    stored = materialize(members)
+    return stored.coalesce(1) if fits_broadcast(stored) else stored
 
 
 def validate_warehouse(house: Lakehouse, run_date: date | None = None) -> DataFrame:

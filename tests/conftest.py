@@ -3,7 +3,7 @@ import pytest
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.runtime import build_session
 from tests import odd_tables
-from tests.support import data_dir, write_inputs
+from tests.support import data_dir, settings, write_inputs
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -29,6 +29,14 @@ def house(spark, tmp_path):
     return Lakehouse(spark, tmp_path / "house")
 
 
+@pytest.fixture
+def shared_folder(spark, tmp_path_factory):
+    """An empty folder that takes the session's scratch tables during one test."""
+    folder, allow = tmp_path_factory.mktemp("shared"), {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, allow), settings(spark, {"spark.checkpoint.dir": str(folder)}):
+        yield folder
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_dir("sf0.01")
