@@ -1,12 +1,14 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is written as
-Parquet and read again, so a lost executor never costs more than part of one stage.
+Parquet and read again, so a lost executor never costs more than part of one stage. The stage's working tables are
+removed then, so those of different stages never take up disk together.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUTS OUTPUT
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from cratehouse.llm.language import identify_languages, train_language_model
 from cratehouse.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from cratehouse.llm.queries import SOURCE_WEIGHTS, corpus_vocabulary, read_table, token_report
-from cratehouse.llm.scratch import store
+from cratehouse.llm.scratch import store_result
 from cratehouse.llm.secret_scan import Ledger, redacted, scan_secrets
 from cratehouse.llm.simhash import drop_near_duplicates
 from cratehouse.runtime import build_session, scratch_folder
@@ -70,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

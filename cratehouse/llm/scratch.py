@@ -1,12 +1,12 @@
 """Intermediate tables of the corpus jobs, which shuffle several times their input in the course of one run."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratehouse.runtime import materialize, materialize_measured
+from cratehouse.runtime import materialize, materialize_measured, materialize_result
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,6 +17,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`store` for what ``job`` returns, and remove the tables that it stored on the way."""
+    with _freeing_shuffles(spark):
+        return materialize_result(spark, job)
+
+
 def store_summed(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
     """Like :func:`store`, and add up ``amount`` during the same pass; without one, count the rows."""
     with _freeing_shuffles(rows.sparkSession):

@@ -37,6 +37,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in encoded)
 
 
-def test_a_run_over_no_documents_gives_no_rows(spark, tmp_path):
+def test_a_run_over_no_documents_gives_no_rows_and_keeps_only_each_stages_result(spark, tmp_path, shared_folder):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert len(list(shared_folder.iterdir())) == len(corpus_pipeline.STAGES)
