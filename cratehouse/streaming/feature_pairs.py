@@ -24,26 +24,28 @@ def pair_feature_responses(
     """Keep every resolved item with its first usable answer within an hour, or with nulls while it has none.
 
     Either side may be late by any amount, which a watermarked stream join would answer by dropping rows. Instead the
-    ids and times of both sides are stored, and each batch pairs anew just the items close to its own events.
+    ids and times of both sides are stored, and each batch pairs anew just the items close to its own events. Rows are
+    stored with their ``span`` of time as a number, by whose Parquet statistics a batch skips the files of other days.
     """
-    answers = house.keyed_table("silver/feature_answers", ANSWERS, "response_id")
-    pairs = house.keyed_table("silver/feature_pairs", PAIRS, "request_id", "item_position")
+    answers = house.keyed_table("silver/feature_answers", schema(ANSWERS, span=LONG), "response_id")
+    pairs = house.keyed_table("silver/feature_pairs", schema(PAIRS, span=LONG), "request_id", "item_position")
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
         batch_items = resolved_items(batch.where(F.isnotnull("track_ids"))).select(*ITEMS.names)
         batch_answers = usable_answers(batch.where(F.isnotnull("resource_id")))
         events = stage_batch(house, "feature_pairs", union_all([batch_items, batch_answers]))
-        answers.upsert(events.where(F.isnotnull("response_id")).select(*ANSWERS.names), batch_id)
+        answers.upsert(events.where(F.isnotnull("response_id")).select(*ANSWERS.names, _span().alias("span")), batch_id)
 
         # An answer can serve the items of its own span and the one before; those in turn look one span ahead.
-        stored_items = pairs.read_some(lambda scan: _near(scan, events, span_offsets=[-1, 0]))
-        stored_answers = answers.read_some(lambda scan: _near(scan, events, span_offsets=[-1, 0, 1]))
+        in_reach = _in_reach_of(events)
+        stored_items = pairs.read_some(lambda scan: _near(scan.where(in_reach), events, span_offsets=[-1, 0]))
+        stored_answers = answers.read_some(lambda scan: _near(scan.where(in_reach), events, span_offsets=[-1, 0, 1]))
         items = union_all([events.where(F.isnull("response_id")), stored_items]).select(*ITEMS.names).distinct()
-        pairs.upsert(first_answers(items, stored_answers), batch_id)
+        pairs.upsert(first_answers(items, stored_answers).withColumn("span", _span()), batch_id)
 
     writer = in_batches(union_all([resolutions, responses]), pair_batch)
     query = start(house, "feature_pairs", writer, interval)
-    return StreamJob([query], lambda: pairs.read_or_empty().drop("fetched_at"))
+    return StreamJob([query], lambda: pairs.read_or_empty().drop("fetched_at", "span"))
 
 
 def usable_answers(responses: DataFrame) -> DataFrame:
@@ -80,6 +82,12 @@ def _span() -> Column:
     return F.floor((F.col("fetched_at") - F.lit("1970-01-01").cast(TIMESTAMP)).cast(LONG) / MAX_WAIT_SECONDS)
 
 
+def _in_reach_of(events: DataFrame) -> Column:
+    """Whether a stored span lies at most one from the events' range of time. Rows stored without a span always may."""
+    first, last = events.agg(F.min(_span()) - 1, F.max(_span()) + 1).first()
+    return F.isnull("span") | F.col("span").between(F.lit(first), F.lit(last))
+
+
 def _near(stored: DataFrame, events: DataFrame, span_offsets: list[int]) -> DataFrame:
     """The stored rows that have an event's resource and lie one of the given numbers of spans away from it."""
     spans = F.explode(F.array(*[_span() + offset for offset in span_offsets])).alias("span")

@@ -1,5 +1,7 @@
 """Every streaming job ends with the batch result, whatever the batches, restarts and replays on the way."""
 
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ from cratehouse.streaming.feature_pairs import pair_feature_responses
 from cratehouse.streaming.polls import follow_genre_popularity
 from cratehouse.streaming.tracks import maintain_matched_tracks, maintain_yearly_trend
 from tests import odd_tables
-from tests.support import assert_matches_sql, rows_of, stop, write_inputs
+from tests.support import assert_matches_sql, recorded_plans, rows_of, stop, write_inputs
 
 BRONZE_SQL = f"SELECT * EXCLUDE (status), {DECADE_SQL} AS decade FROM ({DELIVERED_RECORDS_SQL}) WHERE status = 'ok'"
 
@@ -64,6 +66,24 @@ def test_a_trend_that_fails_between_its_two_writes_counts_nothing_twice(spark, h
     assert_matches_sql(land_and_run(2), streams.YEARLY_MEANS_SQL, odd_dir)
 
 
+def test_pairing_asks_its_scans_for_the_hours_around_a_batch_and_still_serves_a_late_answer(spark, house, tmp_path):
+    # The services' answers are made up for the test.
+    def call(day, hour, minute, **fields):
+        return {"request_id": day, "fetched_at": datetime(2024, 3, day, hour, minute), "http_status": 200, **fields}
+
+    def land_and_run(part, **logs):
+        folder = write_inputs(tmp_path, logs, part)
+        return pair_feature_responses(house, *[stream_input(spark, folder, name) for name in logs]).finish()
+
+    asked = [call(day, 9, 50, track_ids="t", body='[{"id": "r", "href": "/t"}]') for day in (1, 20)]
+    land_and_run(0, track_resolutions=asked, feature_responses=[])
+    late = [call(1, 10, 5, resource_id="r", body="{}")]
+    with recorded_plans(spark) as plans:
+        paired = land_and_run(1, track_resolutions=[], feature_responses=late)
+    assert rows_of(paired, "request_id", "wait_seconds") == [(1, 900), (20, None)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(span,\d+\),LessThanOrEqual\(span,", "".join(plans))
+
+
 def test_malformed_records_are_quarantined_once(spark, house, odd_dir):
     ingest_deliveries(house, stream_input(spark, odd_dir, "csv_deliveries")).finish()
     expected = f"""
