@@ -21,9 +21,12 @@ BUCKET_IN_FILE_NAME = r"_(\d+)\.[^_]*$"
 
 
 def write(rows: DataFrame, folder: str, key: Sequence[str], n_buckets: int) -> None:
-    """Replace earlier output with one sorted file per bucket. The count comes last, so it never describes old files."""
+    """Replace earlier output with sorted files: one per bucket, if ``rows`` is partitioned like the buckets.
+
+    The count is written last, so it never describes other files. Without it, the folder is read as plain Parquet.
+    """
     spark = rows.sparkSession
-    writer = files.replacing(rows.repartition(n_buckets, *key), files.qualified(spark, folder))
+    writer = files.replacing(rows, files.qualified(spark, folder))
     with _catalogue_entry(spark) as name:
         writer.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(name, format="parquet")
     files.write_text(spark, f"{folder}/{COUNT_FILE}", str(n_buckets))

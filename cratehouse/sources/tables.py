@@ -160,6 +160,11 @@ class KeyedTable(Table):
             base = buckets.holding(base, keys, n_buckets)
         return self._current_rows(base, lambda scan: scan.join(keys, list(self.key), "left_semi"))
 
+    def replace(self, rows: DataFrame, *metrics: Column) -> dict:
+        """Replace the whole table. Rows move to their buckets before they are measured, so no retry counts twice."""
+        n_buckets = self._buckets_to_write()
+        return super().replace(rows.repartition(n_buckets, *self.key) if n_buckets else rows, *metrics)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows by key and return them as stored, with any extra columns kept as an audit trail.
 
@@ -181,9 +186,11 @@ class KeyedTable(Table):
         live = self._live_change_sets()
         return [old.path for old in self._change_sets() if live and old.number < live[-1].number and old not in live]
 
+    def _buckets_to_write(self) -> int:
+        return buckets.stored_count(self.spark, self.path) if self.n_buckets is None else self.n_buckets
+
     def _write(self, rows: DataFrame) -> None:
-        n_buckets = buckets.stored_count(self.spark, self.path) if self.n_buckets is None else self.n_buckets
-        if n_buckets:
+        if n_buckets := self._buckets_to_write():
             buckets.write(rows, self.path, self.key, n_buckets)
         else:
             super()._write(rows)
