@@ -1,30 +1,26 @@
-"""The best token-set match of each record in another table, found without comparing all pairs.
+"""The best token-set match of each record in another table, found without scoring all pairs.
 
-A pair scores well if one record lies mostly within the other, or if the two are nearly the same text. Each case has
-its own blocking, which proposes candidates that are then scored exactly:
+A pair scores well if one record lies mostly within the other, or if the two are nearly the same text. Each case is a
+band join on the measure (:mod:`cratehouse.matching.tiles`) that proposes one record per probe and tile:
 
-* A record that lies within another shares words with it. They meet on a *rare* word, whose block is small by
-  definition, or else on signatures of their *common* words; see :mod:`cratehouse.matching.signatures`.
-* A probe that has no perfect match after that meets the records that share one of its rarest letter grams; see
-  :mod:`cratehouse.matching.grams`.
+* A record that lies within another shares one of its rarest words with it; see :mod:`cratehouse.matching.signatures`.
+* A probe that has no perfect match after that is compared by length, letters and grams with the records of its tiles;
+  see :mod:`cratehouse.matching.grams`.
 
-Bit masks rule out most pairs of a block inside the join. Nothing is cut short, so every probe that has a match gets one
-with its best score, at any size of the tables.
+Nothing is cut short, so every probe that has a match gets one with its best score, at any size of the tables.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratehouse.matching.grams import gram_blocks, with_grams
-from cratehouse.matching.masks import MASK_COLUMNS, masks_alike, masks_allow_match, with_masks
+from cratehouse.functions.evaluation import once
+from cratehouse.matching.grams import most_alike
 from cratehouse.matching.scoring import score_pairs
-from cratehouse.matching.signatures import signatures
-from cratehouse.operators.joins import lookup_join
+from cratehouse.matching.signatures import most_contained
 from cratehouse.operators.ranking import best_per_key
-from cratehouse.operators.reshaping import union_all
-from cratehouse.runtime import materialize
+from cratehouse.runtime import concurrently, materialize
 
-# The token-set score from which two records match, and how many records may have a word for it to be rare.
+# The token-set score from which two records match, and how many texts of a tile a signature may meet to be rare.
 MIN_SCORE = 90
 RARE_UP_TO = 2000
 
@@ -35,86 +31,22 @@ def best_matches(
     """For each probe with a match in ``index``: its ``id``, the best ``match_id``, their ``score`` and ``gap``.
 
     Both tables have a unique ``id``, sorted distinct ``words`` and a 32-bit ``measure``, such as a duration, in
-    which a match may differ by at most ``max_gap``. A word is rare if at most ``rare_up_to`` records have it,
-    which changes the cost but no score.
+    which a match may differ by at most ``max_gap``. Among equal scores the smallest gap wins, then the smallest id.
+    ``rare_up_to`` changes the cost but no result.
     """
-    # Both sides are stored as one table, which fixes the compact numbers that travel in place of the records.
-    sides = union_all([probes, index.withColumnRenamed("id", "match_id")])
-    added = {"number": F.monotonically_increasing_id(), "is_probe": F.isnotnull("id")}
-    numbered = sides.withColumns({**added, "measure": F.col("measure").cast("long")})
-    records = materialize(with_grams(with_masks(numbered, min_score)))
-    frequencies = records.select(F.explode("words").alias("word")).groupBy("word").count()
-    common_words = materialize(frequencies.where(F.col("count") > rare_up_to))
+    asked, offered = concurrently(probes.sparkSession, lambda: _stored_texts(probes), lambda: _stored_texts(index))
+    found = materialize(_scored(most_contained(asked, offered, max_gap, min_score, rare_up_to), min_score))
+    unsettled = materialize(asked.join(found.where(F.col("score") == 100), "id", "left_anti"))
+    alike = _scored(most_alike(unsettled, offered, max_gap, min_score), min_score)
+    return best_per_key(found.union(alike), ["id"], [F.desc("score"), "gap", "match_id"])
 
-    by_word = _meet(*_sides(_rare_words(records, common_words)), max_gap).where(masks_allow_match(min_score))
-    asked, offered = _sides(signatures(records, common_words, min_score))
-    by_signature = _meet(asked, _stand_ins(offered, max_gap), max_gap).where(F.col("leads") | F.col("match_leads"))
-    found = materialize(_best(_scored(records, [by_word, by_signature], min_score)))
 
-    asked, offered = _sides(records)
-    unsettled = asked.join(found.where(F.col("score") == 100), "id", "left_anti")
-    distinct = best_per_key(offered, ["words", "measure"], ["match_id"])
-    by_gram = _meet(*gram_blocks(unsettled, materialize(distinct), min_score), max_gap).where(masks_alike(min_score))
-    return _best(found.union(_scored(records, [by_gram], min_score)))
+def _stored_texts(records: DataFrame) -> DataFrame:
+    """The records that can match at all, with their words as one ``text``, which is smaller to shuffle than a list."""
+    texts = records.select("id", once(F.array_join("words", " ")).alias("text"), F.col("measure").cast("long"))
+    return materialize(texts.where((F.col("text") != "") & F.isnotnull("measure")))
 
 
-def _scored(records: DataFrame, proposals: list[DataFrame], min_score: float) -> DataFrame:
-    """The proposed pairs that reach the score."""
-    candidates = materialize(union_all(pairs.select("number", "match_number") for pairs in proposals).distinct())
-    asked, offered = _sides(records)
-    matches = _as_matches(offered.select("number", F.col("match_id").alias("id"), "words", "measure"))
-    pairs = lookup_join(candidates, matches, ["match_number"], spread_by=["number"], how="inner")
-    both = pairs.join(asked.select("number", "id", "words", "measure"), "number")
-    return score_pairs(both, "words", "match_words", min_score).select("id", "match_id", "score", _gap())
-
-
-def _best(scored: DataFrame) -> DataFrame:
-    return best_per_key(scored, ["id"], [F.desc("score"), "gap", "match_id"])
-
-
-def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where("is_probe"), rows.where("NOT is_probe")
-
-
-def _as_matches(indexed: DataFrame) -> DataFrame:
-    return indexed.toDF(*[f"match_{name}" for name in indexed.columns])
-
-
-def _gap() -> Column:
-    return F.abs(F.col("measure") - F.col("match_measure")).alias("gap")
-
-
-def _cell(measure: Column, max_gap: int) -> Column:
-    """Measures are cut into cells as wide as a probe's window, which so covers an end of at most two of them."""
-    return F.floor(measure / (2 * max_gap + 1))
-
-
-def _meet(asked: DataFrame, offered: DataFrame, max_gap: int) -> DataFrame:
-    """The probe rows and index rows with the same ``block`` whose measures are close enough; hot ones salted."""
-    cells = F.sequence(_cell(F.col("measure") - max_gap, max_gap), _cell(F.col("measure") + max_gap, max_gap))
-    probing = asked.withColumn("cell", F.explode(cells))
-    indexed = _as_matches(offered).withColumnRenamed("match_block", "block")
-    # Spark takes exploded rows to be as small as their source, and might broadcast them without the hint.
-    placed = indexed.withColumn("cell", _cell(F.col("match_measure"), max_gap)).hint("merge")
-    met = lookup_join(probing, placed, ["block", "cell"], spread_by=["number"], how="inner")
-    return met.where(_gap() <= max_gap)
-
-
-def _rare_words(records: DataFrame, common_words: DataFrame) -> DataFrame:
-    """One row per record and rare word, as its ``block``, with the record's masks."""
-    words = records.withColumn("word", F.explode("words"))
-    rare = lookup_join(words, common_words, ["word"], spread_by=["number"]).where(F.isnull("count"))
-    return rare.select("number", "is_probe", "measure", F.xxhash64("word").alias("block"), *MASK_COLUMNS)
-
-
-def _stand_ins(offered: DataFrame, max_gap: int) -> DataFrame:
-    """At most two of the indexed records that share a block, a cell and their ``kin``, and so can replace one another.
-
-    If any of them lies in a probe's window, then so does the one with the lowest or the one with the highest measure.
-    """
-    # One integer orders by measure and breaks ties the same way on every attempt; a struct would force a sort.
-    order = F.col("measure") * 2**31 + F.pmod(F.hash("number"), 2**31)
-    lowest = F.struct(F.min_by("number", order).alias("number"), F.min("measure").alias("measure"))
-    highest = F.struct(F.max_by("number", order).alias("number"), F.max("measure").alias("measure"))
-    kin = offered.groupBy("block", _cell(F.col("measure"), max_gap), "kin", "leads")
-    return kin.agg(F.array_distinct(F.array(lowest, highest)).alias("ends")).select("block", "leads", F.inline("ends"))
+def _scored(proposals: DataFrame, min_score: float) -> DataFrame:
+    pairs = proposals.withColumns({"words": F.split("text", " "), "match_words": F.split("match_text", " ")})
+    return score_pairs(pairs, "words", "match_words", min_score).select("id", "match_id", "score", "gap")

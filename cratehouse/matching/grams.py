@@ -1,66 +1,62 @@
-"""Blocking keys for records that are nearly the same text, however their words are misspelt.
+"""Finding the records that are nearly the same text as a probe, however their words are misspelt.
 
-A record's grams are the three-letter runs of its words, each word padded with spaces, so the order of the words doesn't
-matter. The score leaves room for only so many edits, and each edit spoils only so many grams. Two records that match
-therefore share a gram among the few rarest of each: one more than could be spoilt (Xiao et al., 2008).
+The score leaves room for only so many lost or added letters. That bounds how far two texts can differ in length, in
+their counts of letters and in their grams: the two-letter runs of their words, each word padded with spaces. None of
+the three depends on the order of the words.
 """
 
-import json
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from cratehouse.matching.masks import MASK_COLUMNS
-from cratehouse.matching.scoring import droppable_length
+from cratehouse.matching.masks import Pairs, batched, letter_masks, scan
+from cratehouse.matching.scoring import SLACK, spare_characters
+from cratehouse.matching.tiles import best_per_tile
+from cratehouse.matching.words import likeness_scores, split_words
+from cratehouse.runtime import ship_with_tasks
 
-GRAM_LENGTH = 3
-# Grams are hashed to this many buckets, which bounds the collected counts. Sharing a bucket only adds candidates.
-N_BUCKETS = 2**16
-RECORDS_PER_SALT = 50_000
+ship_with_tasks(__name__)
 
+RECORDS_PER_SALT = 250_000
 
-def with_grams(records: DataFrame) -> DataFrame:
-    """The records with the distinct buckets of their ``words``' ``grams``."""
 
-    def of_word(word: Column) -> Column:
-        def bucket(start: Column) -> Column:
-            return F.pmod(F.hash(F.substring(word, start, GRAM_LENGTH)), N_BUCKETS)
+def most_alike(asked: DataFrame, offered: DataFrame, max_gap: int, min_score: float) -> DataFrame:
+    """Per probe and tile, the record whose whole text is most like its own, if that reaches the score."""
+    return best_per_tile(asked, offered, partial(alike_texts, min_score=min_score), max_gap, RECORDS_PER_SALT)
 
-        return F.transform(F.sequence(F.lit(1), F.length(word) - GRAM_LENGTH + 1), bucket)
 
-    padded = F.transform("words", lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
-    return records.withColumn("grams", F.array_distinct(F.flatten(F.transform(padded, of_word))))
+def alike_texts(texts: pa.Array, others: pa.Array, min_score: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of the rows of all pairs whose whole texts reach the score, with that score."""
+    lengths, other_lengths = (pc.utf8_length(side).to_numpy().astype(np.int64) for side in (texts, others))
+    by_length = np.argsort(other_lengths)
+    others, other_lengths = others.take(by_length), other_lengths[by_length]
+    (letters, grams), (other_letters, other_grams) = letter_masks(texts), letter_masks(others)
 
+    def with_like_letters(length: int) -> Iterator[Pairs]:
+        spare = spare_characters(length + other_lengths, min_score) + SLACK
+        fitting, most = np.flatnonzero(np.abs(length - other_lengths) <= spare), np.clip(spare, 0, 64).astype(np.uint8)
 
-def gram_blocks(asked: DataFrame, offered: DataFrame, min_score: float) -> tuple[DataFrame, DataFrame]:
-    """Both sides with one row per ``block``. A frequent gram's indexed records are dealt out to several blocks."""
-    counted = offered.select(F.explode("grams").alias("gram")).groupBy("gram").count().toArrow()
-    counts = np.bincount(counted["gram"], counted["count"], N_BUCKETS)
-    by_rarity = np.argsort(counts, kind="stable")
-    places = _constant(np.argsort(by_rarity))
-    # The last place stands for no gram at all.
-    n_salts = _constant(np.append(counts[by_rarity], counts.max()) // RECORDS_PER_SALT + 1)
+        def passes(rows: np.ndarray, block: slice) -> np.ndarray:
+            return np.bitwise_count(letters[rows] ^ other_letters[block]) <= most[block]
 
-    def blocks(records: DataFrame, salt: Column) -> DataFrame:
-        rarest = F.slice(F.sort_array(F.transform("grams", lambda gram: places[gram])), 1, _spoilable(min_score) + 1)
-        # Records can match without a shared gram only if all grams of both can be spoilt.
-        signed = F.when(F.size("grams") <= _spoilable(min_score), F.array_append(rarest, N_BUCKETS)).otherwise(rarest)
-        salted = records.withColumn("place", F.explode(signed)).withColumn("salt", salt)
-        return salted.select("number", "measure", F.xxhash64("place", "salt").alias("block"), *MASK_COLUMNS)
+        if len(fitting):
+            yield from scan(np.flatnonzero(lengths == length), range(fitting[0], fitting[-1] + 1), passes)
 
-    salts = n_salts[F.col("place")]
-    return blocks(asked, F.explode(F.sequence(F.lit(0), salts - 1))), blocks(offered, F.pmod(F.hash("number"), salts))
+    def with_like_grams(one: np.ndarray, other: np.ndarray) -> Pairs:
+        # A lost letter spoils at most two of a text's grams, and an added letter one.
+        spare = spare_characters(lengths[one] + other_lengths[other], min_score) + SLACK
+        surplus, own, theirs = lengths[one] - other_lengths[other], grams[one], other_grams[other]
+        lost, added = (spare + surplus) // 2, (spare - surplus) // 2
+        kept = np.bitwise_count(own & ~theirs).sum(axis=1) <= 2 * lost + added
+        kept &= np.bitwise_count(theirs & ~own).sum(axis=1) <= 2 * added + lost
+        return one[kept], other[kept]
 
-
-def _constant(values: np.ndarray) -> Column:
-    # As JSON the list reaches the JVM in one call, however long it is, and is folded into a constant there.
-    return F.from_json(F.lit(json.dumps(values.astype(int).tolist())), "array<int>")
-
-
-def _spoilable(min_score: float) -> Column:
-    """How many of a record's grams a match can lack: each lost letter spoils three, and each added letter two."""
-    length = F.col("length")
-    most_added = length * (200 - 2 * min_score) / max(min_score, 1)
-    most = F.greatest(GRAM_LENGTH * droppable_length(length, min_score), (GRAM_LENGTH - 1) * most_added)
-    return F.least(most + 1e-9, length).cast("int")
+    words, other_words = split_words(texts, others)
+    by_letters = batched(pairs for length in np.unique(lengths) for pairs in with_like_letters(length))
+    for one, other in batched(with_like_grams(*pairs) for pairs in by_letters):
+        score = likeness_scores(words, one, other_words, other)
+        yield one[score >= min_score], by_length[other[score >= min_score]], score[score >= min_score]

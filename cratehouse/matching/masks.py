@@ -1,65 +1,66 @@
-"""Three 64-bit masks per record, from which a join can tell that most pairs can't match without seeing their words."""
+"""Bit masks of texts, from which a task can tell that most pairs can't match without seeing their words."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable, Iterable, Iterator
 
-from cratehouse.matching.scoring import droppable_length, spare_characters, text_length
+import numpy as np
+import pyarrow as pa
 
-MASK_COLUMNS = ("length", "all_words", "long_words", "letter_counts")
+from cratehouse.matching.scoring import code_points
+from cratehouse.runtime import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def with_masks(records: DataFrame, min_score: float) -> DataFrame:
-    """The records with the ``length`` of their ``words`` and the masks."""
-    words, droppable = F.col("words"), droppable_length(F.col("length"), min_score)
-    return records.withColumn("length", text_length(words)).withColumns(
-        {
-            "all_words": _word_mask(words),
-            "long_words": _word_mask(F.filter(words, lambda word: F.length(word) + 1 > droppable)),
-            "letter_counts": _letter_counts(F.array_join(words, " ")),
-        }
-    )
+# Masks are compared in blocks that stay in the processor's cache, and pairs are passed on in batches.
+BLOCK_MASKS, BLOCK_PAIRS, BATCH_PAIRS = 2**12, 2**16, 2**15
+GRAM_BITS = 256
 
+Pairs = tuple[np.ndarray, np.ndarray]
 
-def masks_allow_match(min_score: float) -> Column:
-    """False only for pairs that can't reach the score; the second record's columns start with ``match_``.
 
-    To lie mostly within the other, a record must share every word that is too long to drop.
-    """
-
-    def covered(long_words: str, by: str) -> Column:
-        return F.col(long_words).bitwiseAND(F.bitwise_not(by)) == 0
-
-    within = covered("long_words", by="match_all_words") | covered("match_long_words", by="all_words")
-    return within | masks_alike(min_score)
-
-
-def masks_alike(min_score: float) -> Column:
-    """False only for pairs that aren't nearly the same text, as their counts of letters differ by too much."""
-    length, other_length = F.col("length"), F.col("match_length")
-    unequal_letters = F.bit_count(F.col("letter_counts").bitwiseXOR(F.col("match_letter_counts")))
-    spare = spare_characters(length + other_length, min_score)
-    return (unequal_letters <= spare) & (F.abs(length - other_length) <= spare)
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+def letter_masks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each non-empty text's counts of letters in 64 bits, and its set of two-letter grams in ``GRAM_BITS``.
 
-
-def _word_mask(words: Column) -> Column:
-    return F.aggregate(words, F.lit(0).cast("long"), lambda mask, word: mask.bitwiseOR(_bit(F.hash(word))))
-
-
-def _letter_counts(text: Column) -> Column:
-    """32 counters modulo 4, with their low bits in the lower half and their high bits in the upper half.
-
-    They are Gray-coded, so each letter more or less flips exactly one bit.
+    The counts are 32 counters modulo 4. They are Gray-coded, so each letter more or less flips exactly one bit.
     """
-
-    def count(counters: Column, letter: Column) -> Column:
-        return counters.bitwiseXOR(letter).bitwiseXOR(F.shiftleft(counters.bitwiseAND(letter), 32))
-
-    def gray_coded(counters: Column) -> Column:
-        return counters.bitwiseXOR(F.shiftrightunsigned(counters, 32))
-
-    letters = F.transform(F.split(text, ""), lambda character: _bit(F.ascii(character) % 32))
-    return F.aggregate(letters, F.lit(0).cast("long"), count, gray_coded)
+    counters, grams = np.zeros(len(texts), np.uint64), np.zeros((len(texts), GRAM_BITS // 64), np.uint64)
+
+    def bit(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return ((first * 131 + second).astype(np.uint32) * np.uint32(2654435761) >> 24) % GRAM_BITS
+
+    for start in range(0, len(texts), BLOCK_MASKS):
+        block = slice(start, start + BLOCK_MASKS)
+        codes, starts, lengths = code_points(texts[block])
+        rows = np.arange(len(lengths))
+        owner, before = np.repeat(rows, lengths), np.roll(codes, 1)
+        before[starts] = ord(" ")
+        counts = np.bincount(owner * 32 + (codes & 31), minlength=32 * len(rows)).astype(np.uint8).reshape(-1, 32)
+        counters[block] = np.packbits(np.hstack([(counts ^ counts >> 1) & 1, counts & 2])).view(np.uint64)
+        present = np.zeros((len(rows), GRAM_BITS), bool)
+        present[owner, bit(before, codes)] = present[rows, bit(codes[starts + lengths - 1], ord(" "))] = True
+        grams[block] = np.packbits(present, axis=1).view(np.uint64)
+    return counters, grams
+
+
+def scan(rows: np.ndarray, others: range, passes: Callable[[np.ndarray, slice], np.ndarray]) -> Iterator[Pairs]:
+    """The pairs of ``rows`` and ``others`` that pass a test, which gets a column of rows and a slice of others."""
+    for start in others[::BLOCK_MASKS]:
+        width = min(BLOCK_MASKS, others.stop - start)
+        for first in range(0, len(rows), height := BLOCK_PAIRS // width):
+            hits = passes(rows[first : first + height, None], slice(start, start + width))
+            if len(columns := np.flatnonzero(hits.any(axis=0))):
+                row, column = np.nonzero(hits[:, columns])
+                yield rows[first + row], start + columns[column]
+
+
+def batched(pairs: Iterable[Pairs]) -> Iterator[Pairs]:
+    """The same pairs in batches of at most ``BATCH_PAIRS``, as full as they can be."""
+    held, n = [], 0
+    for one, other in pairs:
+        held.append((one, other))
+        n += len(one)
+        if n >= BATCH_PAIRS:
+            *full, rest = np.split(np.hstack(held), range(BATCH_PAIRS, n + 1, BATCH_PAIRS), axis=1)
+            yield from map(tuple, full)
+            held, n = [rest], rest.shape[1]
+    if n:
+        yield tuple(np.hstack(held))

@@ -18,6 +18,8 @@ from cratehouse.schemas import INT, TEXT, schema
 ship_with_tasks(__name__)
 
 WORD_BITS = 64
+# Added to a bound on a number of characters, so that rounding never rules out a pair right at the score.
+SLACK = 1e-9
 PARTS = schema(length=INT, rest=TEXT, other_length=INT, other_rest=TEXT)
 
 
@@ -26,12 +28,12 @@ def text_length(words: Column) -> Column:
     return F.length(F.array_join(words, " "))
 
 
-def droppable_length(length: Column, min_score: float) -> Column:
+def droppable_length(length: np.ndarray, min_score: float) -> np.ndarray:
     """How many characters of a text may be missing from another that holds all its other words."""
     return length * (200 - 2 * min_score) / (200 - min_score)
 
 
-def spare_characters(summed_length: Column, min_score: float) -> Column:
+def spare_characters(summed_length: np.ndarray, min_score: float) -> np.ndarray:
     """How many characters of two texts together may lie outside their longest common subsequence."""
     return summed_length * (100 - min_score) / 100
 
@@ -54,7 +56,7 @@ def score_pairs(pairs: DataFrame, one: str, other: str, min_score: float = 0) ->
     by_containment = 200.0 * shared / (shared + shorter)
 
     # The edit distance is never more than the number of characters outside the longest common subsequence.
-    spare = F.floor(both * (100 - F.greatest(by_containment, F.lit(min_score))) / 100 + 1e-9).cast(INT)
+    spare = F.floor(both * (100 - F.greatest(by_containment, F.lit(min_score))) / 100 + SLACK).cast(INT)
     is_near = F.call_function("levenshtein", rest, other_rest, spare) >= 0
     described = pairs.withColumn("_parts", once(parts)).withColumn("_is_near", once((spare > 0) & is_near))
     promising = described.where((by_containment >= min_score) | F.col("_is_near"))
@@ -72,7 +74,7 @@ def subsequence_lengths(texts: pa.Array, others: pa.Array) -> pa.Array:
     All pairs advance together, one character of the other text per step. A long text is taken 64 characters at a
     time, and each step's carry is kept for the same step of the next 64.
     """
-    (codes, starts, lengths), (other_codes, other_starts, other_lengths) = _code_points(texts), _code_points(others)
+    (codes, starts, lengths), (other_codes, other_starts, other_lengths) = code_points(texts), code_points(others)
     found, carries = np.zeros(len(texts), np.int32), np.zeros(len(other_codes), bool)
     longest_other_first = np.argsort(-other_lengths)
     for first in range(0, lengths.max(initial=0), WORD_BITS):
@@ -91,7 +93,7 @@ def subsequence_lengths(texts: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(found)
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The characters of all texts end to end, and each text's start and length."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")[0].as_py()
     lengths = pc.utf8_length(texts).to_numpy()

@@ -1,93 +1,81 @@
-"""Blocking keys for records whose shared words are all common, such as the tracks of a compilation credit.
+"""Finding the records that lie mostly within a probe, or within which it does.
 
-A record's words are ordered from the rarest to the most frequent, and it signs with its pairs of common words and with
-each of them alone. Two records meet on such a signature only if it *leads* in one of them, which means that the rarer
-words it skips are short enough to drop. This is prefix filtering (Chaudhuri et al., 2006), and finds the records that
-lie mostly within one another.
-
-Records with the same signature and the same words after it are *kin*: a probe that one of them contains, all do. So a
-few can stand in for the rest, which keeps the candidates per probe few even if one artist has a third of all tracks.
+A text's words are ordered from the rarest to the most frequent. Its signature is the first few, which together are too
+long to drop, so a text that holds most of it has one of them. This is prefix filtering (Chaudhuri et al., 2006). A rare
+signature is looked up word by word. A text with only common words, such as a track of a compilation credit, has its
+mask of words compared with all those of the tile instead.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from cratehouse.matching.scoring import droppable_length, text_length
-from cratehouse.operators.joins import lookup_join
-
-# A record with more common words than this is long: it is found by its single words, as its pairs would be too many.
-SHORT_RECORD_WORDS = 12
-
-
-def signatures(records: DataFrame, common_words: DataFrame, min_score: float) -> DataFrame:
-    """One row per record and signature, as its ``block``, with whether it ``leads`` and a hash of its ``kin``."""
-    record = ("number", "is_probe", "measure")
-    words = records.select(*record, "words", F.explode("words").alias("word"))
-    common = lookup_join(words, common_words, ["word"], spread_by=["number"], how="inner")
-    by_frequency = F.sort_array(F.collect_list(F.struct("count", "word"))).word
-    ordered = common.groupBy(*record, "words").agg(by_frequency.alias("common"))
-
-    # What all of a record's signatures need is worked out once, as columns.
-    length = text_length(F.col("words"))
-    described = ordered.select(
-        *record,
-        "common",
-        length.alias("length"),
-        (length - droppable_length(length, min_score)).alias("least_kept"),
-        F.xxhash64("words").alias("identity"),
-    )
-    signed = F.concat(_containment_signatures(), _long_record_signatures())
-    return described.select(*record, F.inline(signed))
-
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
-def _signature(block: Column, leads: Column, kin: Column) -> Column:
-    return F.struct(block.alias("block"), leads.alias("leads"), kin.alias("kin"))
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from cratehouse.matching.masks import BLOCK_PAIRS, Pairs, batched, scan
+from cratehouse.matching.scoring import SLACK, droppable_length
+from cratehouse.matching.tiles import best_per_tile
+from cratehouse.matching.words import Words, containment_scores, runs, split_words
+from cratehouse.runtime import ship_with_tasks
 
-def _own_signature(*parts: Column) -> Column:
-    """A signature that always leads, and for which only records with the very same words are kin."""
-    return _signature(F.xxhash64(*parts), F.lit(True), F.col("identity"))
+ship_with_tasks(__name__)
 
+RECORDS_PER_SALT = 250_000
 
-def _from(place: Column) -> Column:
-    """The common words from a place on, which counts from 0."""
-    return F.slice("common", place + 1, F.size("common"))
 
+def most_contained(asked: DataFrame, offered: DataFrame, max_gap: int, min_score: float, rare_up_to: int) -> DataFrame:
+    """Per probe and tile, the record with which the shared words score best, if that reaches the score."""
+    search = partial(contained_texts, min_score=min_score, rare_up_to=rare_up_to)
+    return best_per_tile(asked, offered, search, max_gap, RECORDS_PER_SALT)
 
-def _is_long() -> Column:
-    return F.size("common") > SHORT_RECORD_WORDS
 
+def contained_texts(
+    texts: pa.Array, others: pa.Array, min_score: float, rare_up_to: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of the rows of all pairs whose shared words reach the score against either text, with that score."""
+    words, other_words = split_words(texts, others)
+    yield from _within(words, other_words, min_score, rare_up_to)
+    for other, one, score in _within(other_words, words, min_score, rare_up_to):
+        yield one, other, score
 
-def _is_enough(kept: Column) -> Column:
-    return text_length(kept) >= F.col("least_kept")
 
+def _within(inner: Words, outer: Words, min_score: float, rare_up_to: int) -> Iterator[tuple[np.ndarray, ...]]:
+    droppable = droppable_length(inner.lengths, min_score) + SLACK
+    counts = np.bincount(outer.code, minlength=len(outer.vocabulary))
+    signed = _signatures(inner, counts, droppable)
+    is_rare = np.bincount(inner.owner[signed], counts[inner.code[signed]], len(droppable)) <= rare_up_to
+    signed = signed[is_rare[inner.owner[signed]]]
 
-def _containment_signatures() -> Column:
-    def keeping(signed: Column, kept: Column) -> Column:
-        # A leading signature's score also depends on how much its record drops, and so on the record's length.
-        kin = F.xxhash64(kept, F.when(_is_enough(kept), F.col("length")))
-        return _signature(F.xxhash64(signed), _is_enough(kept), kin)
+    own, needed, absent = _word_masks(inner), _word_masks(inner, droppable[inner.owner]), ~_word_masks(outer)
+    most_dropped = np.clip(droppable // np.minimum.reduceat(inner.weight, inner.starts), 0, 64).astype(np.uint8)
 
-    def of_word(word: Column, place: Column) -> Column:
-        def with_partner(partner: Column, step: Column) -> Column:
-            return keeping(F.array(word, partner), kept=F.concat(F.array(word), _from(place + step + 1)))
+    def passes(one: np.ndarray, other: np.ndarray | slice) -> np.ndarray:
+        lacking = own[one] & absent[other]
+        return (lacking & needed[one] == 0) & (np.bitwise_count(lacking) <= most_dropped[one])
 
-        pairs = F.transform(_from(place + 1), with_partner)
-        return F.concat(pairs, F.array(keeping(F.array(word), kept=F.array(word))))
+    def by_word() -> Iterator[Pairs]:
+        holders, starts = outer.owner[np.argsort(outer.code)], np.cumsum(counts) - counts
+        blocks = np.cumsum(counts[inner.code[signed]]) // BLOCK_PAIRS
+        for places in np.split(signed, 1 + np.flatnonzero(np.diff(blocks))):
+            run, held = runs(starts[inner.code[places]], counts[inner.code[places]])
+            one, other = inner.owner[places][run], holders[held]
+            kept = passes(one, other)
+            yield one[kept], other[kept]
 
-    # A long record still needs its pairs if its longest words are enough for it to lie mostly within a short one.
-    lengths = F.sort_array(F.transform("common", lambda word: F.length(word) + 1), asc=False)
-    longest = F.aggregate(F.slice(lengths, 1, SHORT_RECORD_WORDS), F.lit(-1), lambda so_far, length: so_far + length)
-    signs_pairs = ~_is_long() | (longest >= F.col("least_kept"))
-    return F.flatten(F.transform(F.when(signs_pairs, F.col("common")).otherwise(F.array()), of_word))
+    for one, other in batched(chain(by_word(), scan(np.flatnonzero(~is_rare), range(len(absent)), passes))):
+        score = containment_scores(inner, one, outer, other)
+        yield one[score >= min_score], other[score >= min_score], score[score >= min_score]
 
 
-def _long_record_signatures() -> Column:
-    """Lets each word of a long record meet the other side's records that have it as a leading word."""
+def _signatures(words: Words, counts: np.ndarray, droppable: np.ndarray) -> np.ndarray:
+    """The places of the words whose rarer fellows in the text could all be dropped."""
+    by_rarity = np.argsort(words.owner << 32 | counts[words.code])
+    before = np.cumsum(words.weight[by_rarity]) - words.weight[by_rarity]
+    return by_rarity[before - before[words.starts][words.owner] <= droppable[words.owner]]
 
-    def signed(words: Column, long_one_is_probe: Column) -> Column:
-        return F.transform(words, lambda word: _own_signature(long_one_is_probe, word))
 
-    all_if_long = F.when(_is_long(), F.col("common")).otherwise(F.array())
-    leading = F.filter("common", lambda _, place: _is_enough(_from(place)))
-    return F.concat(signed(all_if_long, F.col("is_probe")), signed(leading, ~F.col("is_probe")))
+def _word_masks(words: Words, heavier_than: np.ndarray | int = 0) -> np.ndarray:
+    bits = (words.weight > heavier_than).astype(np.uint64) << (words.code & 63).astype(np.uint64)
+    return np.bitwise_or.reduceat(bits, words.starts)

@@ -140,3 +140,18 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 def stop(*_) -> None:
     """Stands in for a step of a job, to end the job there."""
     raise InterruptedError
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics of every stage that the block ran."""
+    context, stages = spark._jsc.sc(), []
+
+    def latest_stage() -> int:
+        spark.range(1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    last_before = latest_stage()
+    yield stages
+    stages += [context.statusStore().lastStageAttempt(stage) for stage in range(last_before + 1, latest_stage())]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cratehouse.matching import fuzzy_join, grams
+from cratehouse.matching import fuzzy_join, grams, signatures, tiles
 from cratehouse.matching.clusters import recording_clusters
 from cratehouse.matching.scoring import score_pairs, subsequence_lengths
 from cratehouse.queries import linkage
@@ -17,7 +17,7 @@ from cratehouse.queries.layers import WITH_MATCHED_SQL, WITH_TRACKS_SQL
 from cratehouse.queries.popularity import RECORDING_CODES_SQL, SONG_KEY_SQL, VALID_ISRC_SQL
 from cratehouse.runtime import local_frame
 from cratehouse.schemas import INT, TEXT, schema
-from tests.support import AS_IF_LARGE, rows_of, run_sql, settings, tracks
+from tests.support import AS_IF_LARGE, recorded_stages, rows_of, run_sql, settings, tracks
 
 RECORDS = schema(id=INT, words=ArrayType(TEXT), measure=INT)
 
@@ -150,6 +150,46 @@ def test_a_hot_artist_does_not_make_the_candidates_quadratic(spark, monkeypatch)
     assert sum(compared) < pairs_of_the_hot_artist / 50
 
 
+def test_a_record_is_shuffled_whole_and_not_once_per_word_or_gram(spark):
+    probes, index = made_up_songs(4000)
+    tables = [local_frame(spark, records, RECORDS) for records in (probes, index)]
+    with settings(spark, AS_IF_LARGE), recorded_stages(spark) as stages:
+        assert fuzzy_join.best_matches(*tables, max_gap=3).collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * (len(probes) + len(index))
+
+
+def test_tiles_and_their_shares_of_probes_change_no_match_and_no_tie(spark, monkeypatch):
+    monkeypatch.setattr(grams, "RECORDS_PER_SALT", 150)
+    monkeypatch.setattr(signatures, "RECORDS_PER_SALT", 150)
+    monkeypatch.setattr(tiles, "PROBES_PER_TASK", 60)
+    # Half of the records have one measure, which so fills several tiles, and some have a copy.
+    probes, index = ([(key, words, max(at, 20) - 25) for key, words, at in side] for side in made_up_songs(600))
+    index += [(-key - 1, words, measure + key % 3) for key, words, measure in index[:200]]
+    best = {
+        probe: min((-score, gap, match) for match, (score, gap) in found.items())
+        for probe, found in qualifying_pairs(probes, index, 3).items()
+    }
+    matches = fuzzy_join.best_matches(*[local_frame(spark, side, RECORDS) for side in (probes, index)], max_gap=3)
+    assert rows_of(matches) == sorted((probe, match, -score, gap) for probe, (score, gap, match) in best.items())
+
+
+@pytest.mark.parametrize("min_score", [50, 75, 90, 100])
+def test_masks_and_signatures_lose_no_pair_at_any_score(min_score):
+    random = Random(3)
+
+    def words():
+        return sorted({"".join(random.choices("abé", k=random.randint(1, 4))) for _ in range(random.randint(1, 4))})
+
+    ones, others = ([words() for _ in range(80)] for _ in range(2))
+    texts = [pa.array(map(" ".join, side)) for side in (ones, others)]
+    found = {}
+    for batch in [*signatures.contained_texts(*texts, min_score, 10), *grams.alike_texts(*texts, min_score)]:
+        for one, other, score in zip(*batch):
+            found[one, other] = max(score, found.get((one, other), 0))
+    scores = {(row, column): plain_score(a, b) for row, a in enumerate(ones) for column, b in enumerate(others)}
+    assert found == {pair: score for pair, score in scores.items() if score >= min_score}
+
+
 def song_truth(folder):
     def songs(sql):
         rows = run_sql(f"SELECT id, {SONG_KEY_SQL}, duration_ms FROM ({sql})", folder).fetchall()
