@@ -54,14 +54,15 @@ def link_entries(entries: DataFrame, tracks: DataFrame, codes: DataFrame) -> Dat
     named = tracks.select("track_id", "artist_name", "track_name", "duration_ms")
     coded = materialize(named.join(codes, "track_id", "left"))
     by_code = coded.where(F.isnotnull("isrc")).groupBy("isrc").agg(F.min("track_id").alias("first_with_code"))
-    by_id = coded.select("track_id", F.col("track_id").alias("own_track"), F.col("isrc").alias("own_code"))
+    by_id = coded.select("track_id", F.lit(True).alias("is_known"), F.col("isrc").alias("own_code"))
 
     linked = entries.withColumn("isrc", valid_isrc(F.col("isrc")))
     linked = lookup_join(linked, by_code, ["isrc"], spread_by=["entry_id"])
     linked = lookup_join(linked, by_id, ["track_id"], spread_by=["entry_id"])
-    own_if_same_code = F.when(F.col("own_code") == F.col("isrc"), F.col("own_track"))
-    track = F.coalesce(own_if_same_code, "first_with_code", "own_track").alias("exact_track")
-    method = F.when(F.isnotnull("first_with_code"), "isrc").when(F.isnotnull("own_track"), "track_id").alias("method")
+    own_track = F.when(F.col("is_known"), F.col("track_id"))
+    own_if_same_code = F.when(F.col("own_code") == F.col("isrc"), own_track)
+    track = F.coalesce(own_if_same_code, "first_with_code", own_track).alias("exact_track")
+    method = F.when(F.isnotnull("first_with_code"), "isrc").when(F.col("is_known"), "track_id").alias("method")
     exact = materialize(linked.select("entry_id", "artists", "title", "duration_ms", track, method))
 
     found = exact.where(F.isnotnull("method")).select("entry_id", "exact_track", "method")
