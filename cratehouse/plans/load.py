@@ -34,7 +34,7 @@ def build_warehouse(house: Lakehouse, matched: DataFrame, run_date: date | None
     def replace(name: str, rows: DataFrame) -> None:
         counts[name] = house.gold[name].replace(rows)["n_rows"]
 
-    _publish(house, matched, star.popularity_fact(matched, run_date), star.number_members, replace)
+    _publish(house, matched, star.popularity_fact(matched, run_date), _stored_members, star.number_members, replace)
     return counts
 
 
@@ -55,7 +55,8 @@ def extend_warehouse(
 
     house.require_settled("load")
     popularity = star.popularity_fact(matched if relisted is None else relisted, run_date)
-    _publish(house, matched, popularity, number_new, lambda name, rows: house.gold[name].upsert(rows))
+    # Members read as one partition would pull their join with a whole stored dimension into a single task.
+    _publish(house, matched, popularity, materialize, number_new, lambda name, rows: house.gold[name].upsert(rows))
     return validate_warehouse(house, run_date)
 
 
@@ -63,6 +64,7 @@ def _publish(
     house: Lakehouse,
     matched: DataFrame,
     popularity: DataFrame,
+    store: Callable[[DataFrame], DataFrame],
     number: Callable[[DataFrame, star.Dimension], DataFrame],
     write: Callable[[str, DataFrame], object],
 ) -> None:
@@ -76,7 +78,7 @@ def _publish(
         return stored(kind.table, number(members, kind))
 
     def artists_and_regions() -> DataFrame:
-        members = _stored_members(star.artist_members(matched))
+        members = store(star.artist_members(matched))
         artists, dim_region = concurrently(
             house.spark,
             lambda: number(members, star.ARTIST),
@@ -85,7 +87,7 @@ def _publish(
         return stored(star.ARTIST.table, star.link_regions(artists, dim_region))
 
     def genres_and_years() -> list[DataFrame]:
-        pairs = _stored_members(matched.select("genre", "year", "decade").distinct())
+        pairs = store(matched.select("genre", "year", "decade").distinct())
         return concurrently(
             house.spark,
             lambda: dimension(star.GENRE, star.genre_members(pairs)),
