@@ -26,6 +26,7 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    scan_twice: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, with the result of a plain left or inner join.
 
@@ -36,14 +37,20 @@ def lookup_join(
 
     Hot keys are found in a sample of ``keys_like``, a plain scan with much the same keys, or else of ``rows``. If those
     are more than a scan they are stored first, so that they are computed only once.
+
+    With ``scan_twice``, hot keys need no salt: the lookup rows of at most ``MAX_HOT_KEYS`` frequent keys are broadcast
+    to one scan of ``rows``, and a second scan shuffles only the other keys. That suits wide rows and a narrow lookup.
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, list(on), how)
     if keys_like is None:
         keys_like = rows = materialize(rows) if _is_costly(rows) else rows
-    hot_keys = _hot_keys(keys_like, on, rows_per_salt)
+    frequent_keys = _frequent_keys(keys_like, on, rows_per_salt)
+    hot_keys = [(key_hash, n_salts) for key_hash, n_salts in frequent_keys if n_salts > 1]
     if not hot_keys:
         return rows.join(lookup, list(on), how)
+    if scan_twice:
+        return _join_frequent_in_place(rows, lookup, on, how, [key_hash for key_hash, _ in frequent_keys])
 
     salts = F.broadcast(local_frame(rows.sparkSession, hot_keys, schema(_key_hash=LONG, _n_salts=INT)))
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
@@ -65,10 +72,23 @@ def _is_costly(table: DataFrame) -> bool:
     return bool(COSTLY_STEP.search(table._jdf.queryExecution().optimizedPlan().toString()))
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
+def _join_frequent_in_place(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, key_hashes: list[int]
+) -> DataFrame:
+    frequent = F.broadcast(local_frame(rows.sparkSession, zip(key_hashes), schema(_key_hash=LONG)))
+    stored = materialize(lookup) if _is_costly(lookup) else lookup
+
+    def part(table: DataFrame, kind: str) -> DataFrame:
+        return table.join(frequent, F.xxhash64(*on) == F.col("_key_hash"), kind)
+
+    in_place = part(rows, "left_semi").join(F.broadcast(part(stored, "left_semi")), list(on), how)
+    return in_place.unionByName(part(rows, "left_anti").join(stored, list(on), how))
+
+
+def _frequent_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
     """The hashes of the most frequent keys and how many salts each needs. The estimate affects only the balance."""
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled_per_salt = rows_per_salt * SAMPLED_SHARE
     counts = rows.select(*on).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*on)).count()
-    frequent = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    frequent = counts.where(F.col("count") > min(sampled_per_salt, 1)).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return [(key_hash, min(math.ceil(count / sampled_per_salt), most_salts)) for key_hash, count in frequent]

@@ -60,7 +60,7 @@ def outdated_tracks(matched: DataFrame, origins: DataFrame) -> DataFrame:
     columns = ["artist_key", *ORIGIN_COLUMNS]
     superseded = matched.select(columns).distinct().subtract(origins.select(columns))
     moved = materialize(origins.join(superseded, "artist_key", "left_semi").select("artist_key"))
-    return lookup_join(matched, moved, ["artist_key"], spread_by=["track_id"], how="inner")
+    return lookup_join(matched, moved, ["artist_key"], spread_by=["track_id"], how="inner", scan_twice=True)
 
 
 def attach_origins(tracks: DataFrame, origins: DataFrame, listings: DataFrame | None = None) -> DataFrame:
@@ -68,7 +68,8 @@ def attach_origins(tracks: DataFrame, origins: DataFrame, listings: DataFrame |
 
     If the tracks aren't stored, pass the typed ``listings`` behind them, which show the hot artists without a shuffle.
     """
-    joined = lookup_join(tracks, origins, ["artist_key"], spread_by=["track_id"], keys_like=listings)
+    stored = listings is None
+    joined = lookup_join(tracks, origins, ["artist_key"], spread_by=["track_id"], keys_like=listings, scan_twice=stored)
     method = F.when(has_place(), BY_ARTIST_KEY).otherwise(NO_MATCH)
     return joined.select(*tracks.columns, *ORIGIN_COLUMNS, method.alias("match_method"))
 

@@ -1,5 +1,6 @@
 """The star schema: four dimensions and two facts made from the matched tracks, and the joins that undo them."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -90,10 +91,15 @@ def track_fact(matched: DataFrame, dim_artist: DataFrame, dim_genre: DataFrame,
     fact = tracks = matched.withColumnsRenamed({"track_id": "track_sk", "track_name": "title", "genre": "genre_name"})
     for dimension, members in zip(FACT_DIMENSIONS, (dim_artist, dim_genre, dim_time)):
         keys = members.select(*dimension.natural_key, dimension.surrogate_key)
-        fact = lookup_join(fact, keys, dimension.natural_key, spread_by=["track_sk"], keys_like=tracks)
+        fact = _with_members(fact, keys, dimension.natural_key, tracks)
     return fact.withColumn("spotify_track_id", F.col("track_sk")).select(*FACT_TRACK.names)
 
 
+def _with_members(fact: DataFrame, members: DataFrame, on: Sequence[str], stored: DataFrame) -> DataFrame:
+    """One of a chain of lookups that starts from a ``stored`` table, which only the first of them scans twice."""
+    return lookup_join(fact, members, on, spread_by=["track_sk"], keys_like=stored, scan_twice=fact is stored)
+
+
 def popularity_fact(tracks: DataFrame, run_date: date | None = None) -> DataFrame:
     """Each track's popularity on the run date, by default today.
 
@@ -151,7 +157,7 @@ class Star(NamedTuple):
         tracks = fact = self.fact_track
         artists = lookup_join(self.dim_artist, self.dim_region, ["region_sk"], spread_by=["artist_sk"])
         for dimension, members in zip(FACT_DIMENSIONS, (artists, self.dim_genre, self.dim_time)):
-            tracks = lookup_join(tracks, members, [dimension.surrogate_key], spread_by=["track_sk"], keys_like=fact)
+            tracks = _with_members(tracks, members, [dimension.surrogate_key], fact)
         return tracks.join(self.fact_track_popularity, "track_sk", "left")
 
     def flattened(self) -> DataFrame:

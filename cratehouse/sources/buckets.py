@@ -28,7 +28,7 @@ def write(rows: DataFrame, folder: str, key: Sequence[str], n_buckets: int) -> N
     spark = rows.sparkSession
     writer = files.replacing(rows, files.qualified(spark, folder))
     with _catalogue_entry(spark) as name:
-        writer.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(name, format="parquet")
+        writer.bucketBy(n_buckets, *key).sortBy(*key).saveAsTable(name, format="parquet", compression=files.TABLE_CODEC)
     files.write_text(spark, f"{folder}/{COUNT_FILE}", str(n_buckets))
 
 

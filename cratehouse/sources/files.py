@@ -11,6 +11,9 @@ SPARK_OUTPUT_NAME = re.compile(r"part-\d|\w+=|_temporary$|_changes$|\.spark-stag
 # Set on every write, so that the cluster's defaults can't keep stale partitions or leave out the success marker.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Stored tables are mostly ids and names, which Zstandard packs far better than Spark's default, Snappy.
+TABLE_CODEC = "zstd"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -28,7 +28,7 @@ def _everything(rows: DataFrame) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    files.replacing(rows, folder).save(format="parquet", partitionBy=partition_by)
+    files.replacing(rows, folder).save(format="parquet", partitionBy=partition_by, compression=files.TABLE_CODEC)
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,8 @@ class Table:
         observation = Observation()
         partition = self._stored_columns(rows.where(F.col(self.partition_by) == value))
         writer = partition.observe(observation, F.count("*").alias("n_rows")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=self.partition_by)
+        dynamic = writer.option("partitionOverwriteMode", "dynamic")
+        dynamic.parquet(self.path, partitionBy=self.partition_by, compression=files.TABLE_CODEC)
         if not observation.get["n_rows"]:
             # Spark replaces only the partitions that get a row.
             _overwrite(self._no_rows().drop(self.partition_by), f"{self.path}/{self.partition_by}={value}")
