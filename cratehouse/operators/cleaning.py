@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cratehouse.functions.names import name_key
 from cratehouse.functions.numbers import decade_of, parse_integer, parse_number
+from cratehouse.operators.key_filters import split_repeated
 from cratehouse.operators.ranking import best_per_key
 from cratehouse.schemas import FEATURES
 
@@ -56,3 +57,12 @@ def best_listings(records: DataFrame, tie_break: str = "row_idx") -> DataFrame:
 def clean_tracks(records: DataFrame, tie_break: str = "row_idx") -> DataFrame:
     """The silver tracks. Only the records that win are typed, after the single shuffle."""
     return typed_tracks(best_listings(records, tie_break))
+
+
+def clean_stored_tracks(records: DataFrame, tie_break: str = "row_idx") -> DataFrame:
+    """The rows of :func:`clean_tracks` from stored records, which are scanned thrice so that only repeats are shuffled.
+
+    That pays when all columns are needed, as most tracks are listed once.
+    """
+    repeated, single = split_repeated(records.where(F.isnotnull("track_id")), ["track_id"])
+    return clean_tracks(repeated, tie_break).unionByName(typed_tracks(single))

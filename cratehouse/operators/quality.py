@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from cratehouse.functions.predicates import all_of, any_of
 from cratehouse.functions.statistics import percentage, total
+from cratehouse.operators.key_filters import split_repeated
 from cratehouse.operators.reshaping import side_by_side, union_all, with_every
 from cratehouse.operators.star import FACT_DIMENSIONS, Star
 from cratehouse.schemas import UNIT_FEATURES, VALID_RANGES
@@ -158,5 +159,8 @@ def inventory(datasets: Mapping[str, tuple[DataFrame, str]], label: str = "datas
         table.select(F.lit(name).alias(label), F.col(key).cast("string").alias("key"), F.lit(1).alias("row"))
         for name, (table, key) in datasets.items()
     )
-    by_dataset = with_every(keys, label, list(datasets)).groupBy(label)
-    return by_dataset.agg(F.count("row").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
+    # Only keys that may repeat are shuffled themselves; the others are counted where they lie.
+    repeated, single = split_repeated(keys, [label, "key"])
+    distinct = repeated.groupBy(label, "key").agg(F.count("*").alias("row")).unionByName(single)
+    by_dataset = with_every(distinct, label, list(datasets)).groupBy(label)
+    return by_dataset.agg(total(F.col("row")).alias("n_rows"), F.count("key").alias("n_keys"))

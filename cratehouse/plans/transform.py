@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cratehouse import schemas
 from cratehouse.operators import quality
-from cratehouse.operators.cleaning import clean_tracks
+from cratehouse.operators.cleaning import clean_stored_tracks
 from cratehouse.operators.origins import attach_origins, collapse_lookup, coverage_metrics, newer_origins
 from cratehouse.plans.lakehouse import Lakehouse
 from cratehouse.plans.reports import write_report
@@ -31,7 +31,7 @@ def transform(house: Lakehouse, lookup_path: str | None = None, run_date: date |
 
 def store_tracks(house: Lakehouse, records: DataFrame, tie_break: str = "row_idx") -> int:
     """Replace the silver tracks with the cleaned raw records and return their number."""
-    return house.tracks.replace(clean_tracks(records, tie_break))["n_rows"]
+    return house.tracks.replace(clean_stored_tracks(records, tie_break))["n_rows"]
 
 
 def read_origins(house: Lakehouse, lookup_path: str | None = None) -> DataFrame:
