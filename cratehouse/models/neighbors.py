@@ -18,14 +18,15 @@ from cratehouse.models.cells import Cells
 from cratehouse.models.sound_space import point_matrix, sound_points, squared_distances
 from cratehouse.operators.ranking import uniform_draw
 from cratehouse.runtime import materialize, ship_with_tasks
-from cratehouse.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
+from cratehouse.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, TEXT, schema
 
 ship_with_tasks(__name__)
 
 # Cells are what Spark distributes; leaves are the blocks in which a task compares points with one matrix product.
 MIN_CELL_POINTS, CELL_POINTS, LEAF_POINTS = 2_000, 200_000, 256
 MAX_CELLS, SAMPLE_PER_CELL, MIN_SAMPLE = 2**17, 32, 4096
-QUERIES_PER_BLOCK = 32_768
+# A task's working arrays cover only so many tracks at a time, however many its cell holds or is visited by.
+QUERIES_PER_BLOCK, ROWS_PER_STEP = 16_384, 2048
 
 NEIGHBORS = schema(track_id=TEXT, neighbors=ArrayType(schema(distance=DOUBLE, neighbor_id=TEXT, same_genre=BOOLEAN)))
 AT_HOME = schema(
@@ -77,17 +78,28 @@ def _plan_cells(points: DataFrame, n: int, cell_points: int) -> Cells:
 
 def _untied(point: pa.Array, hashes: pa.Array) -> np.ndarray:
     """Coordinates nudged by under a billionth, so that cuts also divide a mass of tracks with identical features."""
-    matrix = point_matrix(point)
-    ten_bits_per_axis = (np.asarray(hashes)[:, None] >> 10 * np.arange(matrix.shape[1])) & 1023
-    return matrix + ten_bits_per_axis * 2.0**-40
+    matrix, hashes = np.empty((len(point), len(FEATURES))), np.asarray(hashes)
+    for block in _blocks(len(point)):
+        ten_bits_per_axis = (hashes[block, None] >> 10 * np.arange(len(FEATURES))) & 1023
+        matrix[block] = point_matrix(point[block]) + ten_bits_per_axis * 2.0**-40
+    return matrix
+
+
+def _blocks(n: int) -> list[slice]:
+    """Slices that cover ``n`` rows; one even if there are none, so that a result keeps its type."""
+    return [slice(start, start + ROWS_PER_STEP) for start in range(0, max(n, 1), ROWS_PER_STEP)]
 
 
 def _search_home(residents: pa.Table, cells: Cells, k: int) -> pa.Table:
     """A cell's tracks with their neighbours in it, the squared ``reach`` of the farthest, and the cells within it."""
     points = _untied(residents["point"], residents["hash"])
     found, reach = _nearest(points, points, np.full(len(points), np.inf), k)
-    rows, other_cells = cells.others_within(points, reach)
-    to_visit = _lists(np.bincount(rows, minlength=len(points)), pa.array(other_cells[np.argsort(rows)]))
+
+    def within_reach(block: slice) -> pa.Array:
+        rows, other_cells = cells.others_within(points[block], reach[block])
+        return _lists(np.bincount(rows, minlength=len(reach[block])), pa.array(other_cells[np.argsort(rows)]))
+
+    to_visit = pa.chunked_array(map(within_reach, _blocks(len(points))))
     added = {"neighbors": _describe(residents, residents, found), "reach": reach, "other_cells": to_visit}
     return pa.table(dict(zip(residents.column_names, residents.columns)) | added, to_arrow_schema(AT_HOME))
 
@@ -107,7 +119,7 @@ def _nearest(queries: np.ndarray, points: np.ndarray, reach: np.ndarray, k: int)
     """
     leaves = Cells.around(points, len(points) / LEAF_POINTS)
     members = dict(_grouped(np.arange(len(points)), leaves.locate(points)))
-    best, found = np.repeat(reach[:, None], k, axis=1), np.full((len(queries), k), -1)
+    best, found = np.repeat(reach[:, None], k, axis=1), np.full((len(queries), k), -1, np.int32)
 
     def compare(rows: np.ndarray, candidates: np.ndarray) -> None:
         distances = squared_distances(queries[rows], points[candidates])
@@ -126,12 +138,15 @@ def _nearest(queries: np.ndarray, points: np.ndarray, reach: np.ndarray, k: int)
             if leaf in members:
                 compare(visiting, members[leaf])
 
+    def within_reach(some: np.ndarray) -> np.ndarray:
+        rows, other_leaves = leaves.others_within(queries[some], best[some].max(axis=1))
+        return np.array([some[rows], other_leaves], np.int32)
+
     # Queries go in blocks, which bounds the memory, and in the order of their leaves, so a block needs few of them.
     own_leaf = leaves.locate(queries)
     for block in np.array_split(np.argsort(own_leaf), 1 + len(queries) // QUERIES_PER_BLOCK):
         visit(block, own_leaf[block])
-        rows, other_leaves = leaves.others_within(queries[block], best[block].max(axis=1))
-        visit(block[rows], other_leaves)
+        visit(*np.hstack([within_reach(block[step]) for step in _blocks(len(block))]))
     return found, best.max(axis=1)
 
 
@@ -141,16 +156,22 @@ def _grouped(values: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.nda
     return zip(distinct, np.split(values[order], starts[1:]))
 
 
-def _describe(seekers: pa.Table, residents: pa.Table, found: np.ndarray) -> pa.Array:
+def _describe(seekers: pa.Table, residents: pa.Table, found: np.ndarray) -> pa.ChunkedArray:
     """Each seeker's found residents as a list of their true distance, id and agreement in genre."""
-    seeker, resident = np.nonzero(found >= 0)[0], found[found >= 0]
-    offsets = point_matrix(seekers["point"])[seeker] - point_matrix(residents["point"])[resident]
-    fields = {
-        "distance": pa.array(np.linalg.norm(offsets, axis=1)),
-        "neighbor_id": residents["track_id"].take(resident).combine_chunks(),
-        "same_genre": pc.equal(seekers["genre"].take(seeker), residents["genre"].take(resident)).combine_chunks(),
-    }
-    return _lists((found >= 0).sum(axis=1), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+    ids, genres = (residents[name].combine_chunks() for name in ("track_id", "genre"))
+    points = point_matrix(residents["point"])
+
+    def described(block: slice) -> pa.Array:
+        some, is_found = seekers[block], found[block] >= 0
+        seeker, resident = np.nonzero(is_found)[0], found[block][is_found]
+        fields = {
+            "distance": pa.array(np.linalg.norm(point_matrix(some["point"])[seeker] - points[resident], axis=1)),
+            "neighbor_id": ids.take(resident),
+            "same_genre": pc.equal(some["genre"].take(seeker), genres.take(resident)).combine_chunks(),
+        }
+        return _lists(is_found.sum(axis=1), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+    return pa.chunked_array(map(described, _blocks(len(found))))
 
 
 def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:

@@ -1,14 +1,17 @@
 """Models against plain NumPy on the same rows, and on held-out rows."""
 
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cratehouse.models import fixed_effects, genre_model, kmeans, linear, match_model, neighbors, popularity_model
+from cratehouse.models.cells import Cells
 from cratehouse.models.holdout import is_held_out
 from cratehouse.plans import training
 from cratehouse.queries import learning
@@ -174,6 +177,20 @@ def test_neighbors_cross_small_cells_and_a_mass_of_twins(spark):
     assert_true_neighbors(from_points(spark, points), cell_points=40)
 
 
+def test_searching_a_large_cell_takes_little_more_memory_than_its_tracks():
+    n, random = 60_000, np.random.default_rng(0)
+    points, names = random.normal(size=(n, len(FEATURES))), [str(number) for number in range(n)]
+    cell = pa.table({"track_id": names, "genre": names, "point": list(points), "hash": range(n), "cell": [1] * n})
+    tracemalloc.start()
+    try:
+        searched = neighbors._search_home(cell, Cells.around(points, 1), 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(searched["neighbors"].combine_chunks().flatten()) == 5 * n
+    assert peak < 6 * cell.nbytes
+
+
 def test_with_few_tracks_all_others_are_neighbors(spark):
     assert_true_neighbors(from_points(spark, random_points(4), tempo=0.5), cell_points=1)
     assert neighbors.similar_tracks(from_points(spark, random_points(1))).isEmpty()
