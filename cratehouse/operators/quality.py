@@ -138,14 +138,18 @@ def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
 def load_metrics(star: Star) -> DataFrame:
     """One row with each gold table's size, the duplicate and orphan fact keys, and whether the load ``passed``."""
     fact = star.fact_track
-    every_row = union_all(table.select(F.lit(name).alias("table")) for name, table in star._asdict().items())
-    sizes = every_row.agg(*[F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in star._fields])
+    every_row = union_all(
+        table.select(F.lit(name).alias("table"), *(["genre_sk"] if name == "fact_track" else []))
+        for name, table in star._asdict().items()
+    )
+    without_genre = F.count_if((F.col("table") == "fact_track") & F.isnull("genre_sk")).alias("null_genre_sk")
+    sizes = [F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in star._fields]
     duplicates = key_metrics(fact, "track_sk").select(F.col("n_surplus").alias("duplicate_track_sk"))
     dimensions = {dimension.surrogate_key: getattr(star, dimension.table) for dimension in FACT_DIMENSIONS}
     orphans = orphan_counts(fact, dimensions).toDF(*[f"orphan_{dimension.name}" for dimension in FACT_DIMENSIONS])
-    without_genre = fact.agg(F.count_if(F.isnull("genre_sk")).alias("null_genre_sk"))
     passed = all_of(F.col(measure) == 0 for measure in BLOCKING_LOAD_MEASURES)
-    return side_by_side(sizes, duplicates, orphans, without_genre).withColumn("passed", passed)
+    metrics = side_by_side(every_row.agg(*sizes, without_genre), duplicates, orphans)
+    return metrics.select(*metrics.drop("null_genre_sk").columns, "null_genre_sk", passed.alias("passed"))
 
 
 def load_problems(metrics: Row) -> list[str]:

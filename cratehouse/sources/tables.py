@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratehouse.operators.joins import fits_broadcast
+from cratehouse.operators.key_filters import split_by_keys
 from cratehouse.operators.ranking import best_per_key
 from cratehouse.operators.reshaping import overlay, union_all
 from cratehouse.runtime import local_frame
@@ -207,9 +209,17 @@ class KeyedTable(Table):
     def _current_rows(self, base: DataFrame | None, keep: RowFilter) -> DataFrame:
         if change_sets := self._live_change_sets():
             changed = self._newest_rows(change_sets, keep)
-            return changed if base is None else overlay(keep(base), changed, self.key)
+            return changed if base is None else self._overlaid(keep(base), changed, change_sets, keep)
         return self._no_rows() if base is None else keep(base)
 
+    def _overlaid(self, base: DataFrame, changed: DataFrame, sets: list[ChangeSet], keep: RowFilter) -> DataFrame:
+        """Of a whole table without buckets, only the rows that a large change may have replaced are shuffled."""
+        keys = union_all(self._scan(one.path).select(*self.key) for one in sets)
+        if keep is not _everything or fits_broadcast(keys) or buckets.stored_count(self.spark, self.path):
+            return overlay(base, changed, self.key)
+        touched, untouched = split_by_keys(base, keys, self.key)
+        return overlay(touched, changed, self.key).unionByName(untouched)
+
     def _merge_full_tiers(self, live: list[ChangeSet], retire: bool) -> None:
         """What an earlier merge superseded can go now; what this one supersedes stays for readers under way."""
         superseded = self._written - {change_set.path for change_set in live} if retire else set()
